@@ -1,0 +1,130 @@
+"""PageRank and shortest paths over weighted (``source``, ``target``, ``weight``) edges, one row per pair.
+
+Any number of trips aggregates to at most one edge per pair of zones. The edge list is stored and counted, and
+that count picks the method. Within the broadcast limit the edges are handed to tasks, which iterate in NumPy
+without a shuffle per step. Beyond it every step is a distributed join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripstrata.operators.joins import can_broadcast
+from tripstrata.operators.materialize import materialize
+
+EDGE_BYTES = 24
+
+
+def nodes_of(edges: DataFrame) -> DataFrame:
+    """Every ``node`` at either end of an edge, with the total weight that leaves it as ``outflow``."""
+    ends = F.stack(F.lit(2), "source", "weight", "target", F.col("weight") * 0).alias("node", "leaving")
+    return edges.select(ends).groupBy("node").agg(F.sum("leaving").alias("outflow"))
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """Each ``node`` with its ``outflow`` and ``rank``, iterated until a step moves less than ``tolerance`` in all.
+
+    Rank follows edges in proportion to their weight. A node without outflow spreads its rank over all nodes.
+    """
+    stored = materialize(edges.select("source", "target", "weight"))
+    compact = can_broadcast(edges.sparkSession, stored.count * EDGE_BYTES)
+    return (_pagerank_in_task if compact else _pagerank_by_joins)(stored.rows, damping, tolerance)
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """The least total ``distance`` from each ``source`` to every other ``target`` that it reaches.
+
+    ``weight`` is that of the direct edge, if there is one. Weights must be positive.
+    """
+    stored = materialize(edges.select("source", "target", "weight"))
+    compact = can_broadcast(edges.sparkSession, stored.count * EDGE_BYTES)
+    paths = (_paths_in_tasks if compact else _paths_by_joins)(stored.rows)
+    return paths.join(stored.rows, ["source", "target"], "left")
+
+
+def _pagerank_in_task(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    def solve(table: pa.Table) -> pa.Table:
+        sources, targets, weights = (column.to_numpy() for column in table.columns)
+        nodes = np.union1d(sources, targets)
+        sources, targets = np.searchsorted(nodes, sources), np.searchsorted(nodes, targets)
+        outflow = np.bincount(sources, weights, len(nodes))
+        shares, rank, moved = weights / outflow[sources], np.full(len(nodes), 1 / len(nodes)), 1.0
+        while moved >= tolerance:
+            inflow = np.bincount(targets, rank[sources] * shares, len(nodes)) + rank[outflow == 0].sum() / len(nodes)
+            updated = (1 - damping) / len(nodes) + damping * inflow
+            rank, moved = updated, np.abs(updated - rank).sum()
+        return pa.table({"node": nodes, "outflow": outflow, "rank": rank})
+
+    return edges.groupBy().applyInArrow(solve, "node bigint, outflow double, rank double")
+
+
+def _pagerank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    is_sink = F.col("outflow") == 0
+    nodes = materialize(nodes_of(edges), sinks=F.count_if(is_sink))
+    ranks, in_sinks = nodes.rows.withColumn("rank", F.lit(1 / nodes.count)), nodes["sinks"] / nodes.count
+    while True:
+        per_weight = ranks.select(F.col("node").alias("source"), F.try_divide("rank", "outflow").alias("share"))
+        inflow = (
+            edges.join(per_weight, "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("share") * F.col("weight")).alias("inflow"))
+        )
+        updated = (1 - damping + damping * in_sinks) / nodes.count + damping * F.coalesce("inflow", F.lit(0.0))
+        step = ranks.join(inflow, "node", "left").select(
+            "node", F.col("outflow").cast("double"), updated.alias("rank"), F.abs(updated - F.col("rank")).alias("moved")
+        )
+        state = materialize(step, moved=F.sum("moved"), in_sinks=F.sum(F.when(is_sink, F.col("rank")).otherwise(0)))
+        ranks, in_sinks = state.rows.drop("moved"), state["in_sinks"]
+        if state["moved"] < tolerance:
+            return ranks
+
+
+def _paths_in_tasks(edges: DataFrame) -> DataFrame:
+    """Broadcast the edges and share the origins out; each origin is relaxed until nothing gets shorter."""
+    sources, targets, weights = (column.to_numpy() for column in edges.toArrow().columns)
+    nodes = np.union1d(sources, targets)
+    indexed = (nodes, np.searchsorted(nodes, sources), np.searchsorted(nodes, targets), weights)
+    graph = edges.sparkSession.sparkContext.broadcast(indexed)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, starts, ends, lengths = graph.value
+        for origin in (origin for batch in batches for origin in batch["source"].to_pylist()):
+            best, known = np.where(ids == origin, 0.0, np.inf), None
+            while not np.array_equal(best, known):
+                known = best.copy()
+                np.minimum.at(best, ends, known[starts] + lengths)
+            reached = np.isfinite(best) & (ids != origin)
+            found = {"source": np.full(reached.sum(), origin), "target": ids[reached], "distance": best[reached]}
+            yield pa.record_batch(found)
+
+    origins = edges.select("source").distinct().repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
+    return origins.mapInArrow(search, "source bigint, target bigint, distance double")
+
+
+def _paths_by_joins(edges: DataFrame) -> DataFrame:
+    """Extend only the paths that the last step improved, by one edge, until none improves."""
+    onward = edges.toDF("target", "further", "weight")
+    paths = edges.select("source", "target", F.col("weight").alias("distance"), F.lit(True).alias("improved"))
+    while True:
+        longer = (
+            paths.where("improved")
+            .join(onward, "target")
+            .where(F.col("further") != F.col("source"))
+            .select("source", F.col("further").alias("target"), (F.col("distance") + F.col("weight")).alias("distance"))
+        )
+        known = paths.select("source", "target", "distance", F.col("distance").alias("known"))
+        is_better = F.coalesce(F.min("distance") < F.min("known"), F.lit(True))
+        step = (
+            known.unionByName(longer, allowMissingColumns=True)
+            .groupBy("source", "target")
+            .agg(F.min("distance").alias("distance"), is_better.alias("improved"))
+        )
+        state = materialize(step, improved=F.count_if("improved"))
+        paths = state.rows
+        if not state["improved"]:
+            return paths.drop("improved")

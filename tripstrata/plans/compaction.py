@@ -1,0 +1,97 @@
+"""Rewriting a table's small data files into few large ones."""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripstrata.plans.reconciliation import per_file, side_by_side
+from tripstrata.session import in_parallel
+from tripstrata.sources.inputs import small_table
+from tripstrata.sources.versioned import Segment, Version, VersionedTable
+
+log = logging.getLogger(__name__)
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+class RowsChanged(RuntimeError):
+    """The rewritten files do not hold the same rows as the originals. Nothing was committed."""
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """Segments of one partition that are to become ``files`` data files."""
+
+    segments: list[Segment]
+    files: int
+
+
+def count_files(table: VersionedTable, segments: Iterable[Segment]) -> int:
+    """The number of data files in some segments."""
+    return sum(table.data.count(f"{table.folder_of(segment)}/*.parquet") for segment in segments)
+
+
+def plan_rewrite(table: VersionedTable, segments: list[Segment], target_bytes: int) -> Rewrite | None:
+    """Choose those of a partition's segments whose files average under half the target, if merging them helps."""
+    sizes = {segment: table.data.size(table.folder_of(segment)) for segment in segments if segment.rows}
+    files = {segment: count_files(table, [segment]) for segment in sizes}
+    small = [segment for segment in sizes if sizes[segment] < files[segment] * target_bytes / 2]
+    if len(small) == 1 and small[0].compacted:
+        return None
+    wanted = max(1, math.ceil(sum(sizes[segment] for segment in small) / target_bytes))
+    return Rewrite(small, wanted) if wanted < sum(files[segment] for segment in small) else None
+
+
+def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Rewrite]:
+    """Compact every partition that needs it, verify the rows, commit one version, and return what was rewritten.
+
+    Each task reads about ``target_bytes`` of neighbouring small files and writes one file, so nothing is
+    shuffled and a large month spreads over as many tasks as it has target files.
+    """
+    base = table.current()
+    planned = (plan_rewrite(table, base.segments_of([partition]), target_bytes) for partition in base.revisions)
+    rewrites = [rewrite for rewrite in planned if rewrite]
+    if not rewrites:
+        return []
+
+    def run(rewrite: Rewrite) -> Segment:
+        (written,) = table.stage(table.scan(base, rewrite.segments).coalesce(rewrite.files))
+        return replace(written, revision=rewrite.segments[0].revision, compacted=True)
+
+    old = [segment for rewrite in rewrites for segment in rewrite.segments]
+    new = in_parallel(table.spark, run, rewrites)
+    before, after = in_parallel(table.spark, fingerprint, [table.scan(base, old), table.scan(base, new)])
+    if before != after:
+        raise RowsChanged(f"compacting {table.path} would change its rows")
+    version = table.commit(base, "replace", new, old)
+    log.info("%s: version %d compacts %d partitions", table.path, version.number, len(rewrites))
+    return rewrites
+
+
+def fingerprint(rows: DataFrame) -> tuple:
+    """The row count and the sum of all row hashes: equal for the same rows, repeats included, in any order."""
+    columns = [rows[index] for index in range(len(rows.columns))]
+    # The hash skips nulls, so their positions are hashed as well.
+    row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())
+
+
+def compare_layouts(table: VersionedTable, before: Version, after: Version) -> DataFrame:
+    """Rows and data files of each month of bronze or silver in two versions, with its revenue in the second."""
+    files = [
+        (name, count_files(table, before.segments_of([name])), count_files(table, after.segments_of([name])))
+        for name in before.revisions
+        if before.rows_of(name)
+    ]
+    figures = side_by_side(
+        small_table(table.spark, files, "source_file string, files_before bigint, files_after bigint"),
+        per_file(table.scan(before), "rows_before"),
+        per_file(table.scan(after), "rows_after", "total_revenue"),
+    )
+    return figures.select("source_file", "rows_before", "rows_after", "total_revenue", "files_before", "files_after")

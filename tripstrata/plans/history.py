@@ -1,0 +1,81 @@
+"""Questions about a versioned table's past."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripstrata.functions.amounts import from_hundredths, hundredths, two_decimals
+from tripstrata.sources.inputs import small_table
+from tripstrata.sources.versioned import WRITE_ID, VersionedTable
+
+
+def growth(table: VersionedTable) -> DataFrame:
+    """How a table grew from its first to its current version, from the log alone; no row below two versions."""
+    summary = table.history().agg(
+        F.count("*").alias("versions"),
+        F.min_by("total_rows", "version_no").alias("first_total"),
+        F.max_by("total_rows", "version_no").alias("current_total"),
+        F.max("total_rows").alias("largest_total"),
+        F.count_if(F.col("operation") == "rollback").alias("rollbacks"),
+    )
+    return summary.where(F.col("versions") > 1)
+
+
+def files_as_of(bronze: VersionedTable, numbers: Iterable[int]) -> DataFrame:
+    """Rows, billed amount and latest pickup of every file, as each of the given bronze versions shows it.
+
+    Versions share the segments that they have in common. Each segment is therefore scanned once and its
+    totals are handed to every version that lists it, instead of scanning the table once per version.
+    """
+    versions = [bronze.version(number) for number in numbers]
+    listed = [(version.number, segment) for version in versions for segment in version.segments]
+    members = small_table(
+        bronze.spark,
+        [(number, segment.write, segment.partition) for number, segment in listed],
+        f"version_no bigint, {WRITE_ID} string, source_file string",
+    )
+    per_segment = (
+        bronze.scan(bronze.current(), {segment for _, segment in listed}, write_id=True)
+        .groupBy(WRITE_ID, F.col("_source_file").alias("source_file"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(hundredths(F.col("total_amount"))).alias("cents"),
+            F.max("tpep_pickup_datetime").alias("latest"),
+        )
+    )
+    return (
+        per_segment.join(members, [WRITE_ID, "source_file"])
+        .groupBy("version_no", "source_file")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            from_hundredths(F.sum("cents")).alias("billed_amount"),
+            F.max("latest").alias("latest_pickup"),
+        )
+    )
+
+
+def revenue_changes(table: VersionedTable, key: str, earlier: int, later: int) -> DataFrame:
+    """Trips and revenue of each key of a summary's later version, against an earlier version."""
+
+    def side(number: int, suffix: str) -> DataFrame:
+        figures = table.read(number).select(key, "total_trips", "total_revenue")
+        return figures.toDF(key, f"trips_{suffix}", f"revenue_{suffix}")
+
+    zero = F.lit(0)
+    return (
+        side(later, "after")
+        .join(side(earlier, "before"), key, "left")
+        .fillna(0, ["trips_before"])
+        .select(
+            key,
+            "trips_before",
+            "trips_after",
+            (F.col("trips_after") - F.col("trips_before")).alias("trips_change"),
+            "revenue_before",
+            "revenue_after",
+            two_decimals(F.coalesce("revenue_after", zero) - F.coalesce("revenue_before", zero)).alias("revenue_change"),
+        )
+    )

@@ -1,0 +1,185 @@
+"""The layers, views and runs, end to end over a folder of input tables.
+
+Queries that store tables build a warehouse of their own in the session's shared checkpoint folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripstrata.functions.months import month_of_file, month_range
+from tripstrata.operators.cleaning import rejected_rows
+from tripstrata.plans import bronze, gold, incremental, reconciliation, runs, seeding, silver, views
+from tripstrata.plans.loading import store_files
+from tripstrata.plans.reconciliation import per_file, side_by_side
+from tripstrata.plans.view_tests import run_tests
+from tripstrata.plans.warehouse import Warehouse
+from tripstrata.sources.inputs import read_clean_trips, read_raw_trips, small_table
+from tripstrata.sources.landing import files_in
+
+# First and last month of the monthly schedule.
+SCHEDULE = ("2024-01", "2024-10")
+
+
+def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after every monthly file has been requested twice: each row once, with its file and load time."""
+    warehouse, landing = Warehouse.scratch(spark), seeding.landed(read_raw_trips(spark, data_dir))
+    bronze.ingest_files(warehouse, landing)
+    bronze.ingest_files(warehouse, landing)
+    return warehouse.bronze.read()
+
+
+def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after every month has gone through bronze: one decoded and enriched row per clean trip."""
+    return seeding.with_bronze_and_silver(read_raw_trips(spark, data_dir)).silver.read()
+
+
+def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table: every row that cleaning drops, with all its reasons."""
+    quarantine = Warehouse.scratch(spark).quarantine
+    store_files(quarantine, quarantine.current(), rejected_rows(read_raw_trips(spark, data_dir)), {})
+    return quarantine.read()
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four gold tables, stacked, after two full refreshes from the stored silver table."""
+    warehouse = seeding.with_silver_only(read_raw_trips(spark, data_dir))
+    gold.refresh(warehouse)
+    gold.refresh(warehouse)
+    return gold.stacked({each.name: warehouse.gold(each.name).read() for each in gold.SUMMARIES}, "gold_table")
+
+
+def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All figures for every summary key after the months have been merged into the stored state one by one."""
+    warehouse = seeding.with_silver_only(read_raw_trips(spark, data_dir))
+    for name in warehouse.silver.current().revisions:
+        incremental.merge_month(warehouse, month_of_file(name))
+    return incremental.merged_figures(warehouse)
+
+
+def _stored_summary(spark: SparkSession, data_dir: str, summary: gold.Summary) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    gold.refresh_from(warehouse, read_clean_trips(spark, data_dir), [summary])
+    return warehouse.gold(summary.name).read().drop("_created_at").orderBy(summary.key)
+
+
+def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh and return the gold table of demand, mean fare and mean distance per hour of the day."""
+    return _stored_summary(spark, data_dir, gold.BY_HOUR)
+
+
+def trips_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh and return the gold table of trips, revenue and mean tip per payment method."""
+    return _stored_summary(spark, data_dir, gold.BY_PAYMENT)
+
+
+def vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh and return the gold table of trips and mean fare, distance and duration per vendor."""
+    return _stored_summary(spark, data_dir, gold.BY_VENDOR)
+
+
+def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh and return the gold table of trips, revenue, mean fare and mean distance per pickup date."""
+    return _stored_summary(spark, data_dir, gold.BY_DAY)
+
+
+def _report(spark: SparkSession, data_dir: str, report: views.Report) -> DataFrame:
+    return report.of(report.summary.from_trips(read_clean_trips(spark, data_dir)))
+
+
+def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of the day, busiest first, with their share of all trips and their named period."""
+    return _report(spark, data_dir, views.PEAK_HOURS)
+
+
+def revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment methods by revenue, with their shares of revenue and of trips."""
+    return _report(spark, data_dir, views.REVENUE_BY_PAYMENT)
+
+
+def vendor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meter vendors side by side, with fare per mile and market share."""
+    return _report(spark, data_dir, views.VENDOR_COMPARISON)
+
+
+def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips and revenue within the report window, with the change from the day reported before."""
+    return _report(spark, data_dir, views.WEEKLY_TRENDS)
+
+
+def _published(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    gold.refresh_from(warehouse, read_clean_trips(spark, data_dir))
+    views.publish(warehouse)
+    return warehouse
+
+
+def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all eight views over stored gold tables, and return the four staging views, stacked."""
+    return gold.stacked(views.read_views(_published(spark, data_dir), views.STAGING_VIEWS), "view_name")
+
+
+def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of each declared column test on the published views."""
+    return run_tests(spark, views.read_views(_published(spark, data_dir))).as_table(spark)
+
+
+def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every table and view after the latest month has been run twice on top of the earlier ones."""
+    delivered = read_raw_trips(spark, data_dir)
+    latest = files_in(delivered)[-1:]
+    is_latest = F.col("source_file").isin(latest)
+    warehouse = seeding.with_bronze_and_silver(delivered.where(~is_latest)) if latest else _published(spark, data_dir)
+    for month in map(month_of_file, latest):
+        landing = seeding.landed(delivered.where(is_latest))
+        runs.run_month(warehouse, landing, month)
+        runs.run_month(warehouse, landing, month)
+    return reconciliation.relation_sizes(warehouse)
+
+
+def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each scheduled month added to an empty warehouse, with running totals. Other files stay unloaded."""
+    warehouse, landing = Warehouse.scratch(spark), seeding.landed(read_raw_trips(spark, data_dir))
+    runs.backfill(warehouse, landing, *SCHEDULE)
+    return reconciliation.monthly_progress(warehouse, month_range(*SCHEDULE))
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: stop after the latest file's silver rows are written but not committed, then restart.
+
+    Shows per file what a reader saw in between and what every layer holds at the end.
+    """
+    stopped, landing = Warehouse.scratch(spark), seeding.landed(read_raw_trips(spark, data_dir))
+    files = landing.files()
+    bronze.ingest_files(stopped, landing)
+    silver.transform_files(stopped, files[:-1])
+    stopped.silver.stage(silver.silver_rows(stopped.bronze.read(partitions=files[-1:])))
+
+    warehouse = Warehouse(spark, stopped.root)
+    seen_at_stop = warehouse.silver.read()
+    runs.run_landed(warehouse, landing, publish=False)
+
+    commits = dict.fromkeys(files, 0)
+    known = set()
+    for number in range(1, warehouse.bronze.current().number + 1):
+        for segment in set(warehouse.bronze.version(number).segments) - known:
+            known.add(segment)
+            commits[segment.partition] += 1
+    figures = side_by_side(
+        small_table(spark, commits.items(), "source_file string, bronze_commits bigint"),
+        per_file(warehouse.bronze.read(), "bronze_rows"),
+        per_file(seen_at_stop, "silver_rows_at_stop"),
+        per_file(warehouse.silver.read(), "silver_rows"),
+        reconciliation.gold_trips(warehouse),
+    )
+    return figures.select(
+        "source_file", "bronze_rows", "silver_rows_at_stop", "silver_rows", "bronze_commits", "gold_trips"
+    )
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files through the three layers, and reconcile rows and money between the stored tables."""
+    warehouse = seeding.with_bronze_and_silver(read_raw_trips(spark, data_dir))
+    gold.refresh(warehouse)
+    return reconciliation.audit_loads(warehouse)

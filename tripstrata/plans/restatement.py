@@ -1,0 +1,125 @@
+"""Months that the publisher issued again.
+
+Reissued rows carry a ``revision``. The rows of one file and revision are the whole file, so the highest
+revision replaces everything before it, and revisions are never mixed.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripstrata.functions.amounts import money_sum
+from tripstrata.functions.labels import first_match
+from tripstrata.functions.months import month_of_file
+from tripstrata.functions.times import month_label, pickup_date
+from tripstrata.operators.cleaning import clean_trips
+from tripstrata.operators.materialize import materialize
+from tripstrata.plans import bronze, gold, silver
+from tripstrata.plans.loading import Load
+from tripstrata.plans.upsert import upsert
+from tripstrata.plans.warehouse import Warehouse
+from tripstrata.schemas import DELIVERED
+
+DAILY_TOTALS = "daily_totals"
+
+
+@dataclass(frozen=True)
+class Issues:
+    """One issue of each of some files: its revision by file name, and all their delivered rows."""
+
+    revisions: dict[str, int]
+    rows: DataFrame
+
+
+def latest_issues(reissued: DataFrame) -> Issues:
+    """The highest revision of every reissued file."""
+    # One row per monthly file. As literals they become a scan filter, which skips the superseded issues.
+    revisions = dict(reissued.groupBy("source_file").agg(F.max("revision")).collect())
+    is_latest = F.lit(False)
+    for revision in set(revisions.values()):
+        files = [name for name, latest in revisions.items() if latest == revision]
+        is_latest |= (F.col("revision") == revision) & F.col("source_file").isin(files)
+    return Issues(revisions, reissued.where(is_latest).drop("revision"))
+
+
+def restate(warehouse: Warehouse, issues: Issues) -> list[Load]:
+    """Replace reissued months in bronze and silver, each in one commit per layer, and bring gold up to date.
+
+    A revision that is not higher than the stored one is ignored. Returns what happened in bronze.
+    """
+    loads = bronze.replace_files(warehouse, issues.rows, issues.revisions)
+    silver.transform_files(warehouse, issues.revisions)
+    silver.quarantine_files(warehouse, issues.revisions.keys() & warehouse.quarantine.current().revisions.keys())
+    if not gold.is_current(warehouse):
+        gold.refresh(warehouse)
+    return loads
+
+
+def changed_rows(delivered: DataFrame, issues: Issues) -> DataFrame:
+    """The distinct trip rows whose number of copies differs between a file's first and its latest issue.
+
+    Trips have no id, so a corrected trip appears twice: as it was and as it is. Both sides go through one
+    aggregation, which counts copies before the shuffle and treats null and NaN as equal to themselves.
+    """
+    old = delivered.where(F.col("source_file").isin(*issues.revisions)).select(*DELIVERED.names, F.lit(False))
+    new = issues.rows.select(*DELIVERED.names, F.lit(True).alias("is_new"))
+    return (
+        new.union(old)
+        .groupBy(*DELIVERED.names)
+        .agg(F.count_if(~F.col("is_new")).alias("old_copies"), F.count_if("is_new").alias("new_copies"))
+        .where(F.col("old_copies") != F.col("new_copies"))
+    )
+
+
+def daily_totals(trips: DataFrame) -> DataFrame:
+    """Silver trips and their revenue per pickup date."""
+    totals = [F.count("*").alias("total_trips"), money_sum("total_amount").alias("total_revenue")]
+    return trips.groupBy(pickup_date()).agg(*totals)
+
+
+def store_daily_totals(warehouse: Warehouse, trips: DataFrame) -> None:
+    """Fill the daily totals table from the silver trips of first issues."""
+    table = warehouse.gold(DAILY_TOTALS)
+    table.overwrite(table.current(), daily_totals(trips), notes={"revisions": {}})
+
+
+def upsert_daily_totals(warehouse: Warehouse, issues: Issues) -> DataFrame:
+    """Recompute the reissued months' days, apply the differences in one commit, and list every day's change.
+
+    A clean trip lies in its file's month, so no other day can be affected. Issues that are not newer than
+    the applied ones are ignored, which makes a repeated upsert change nothing.
+    """
+    table = warehouse.gold(DAILY_TOTALS)
+    base = table.current()
+    applied = base.notes.get("revisions", {})
+    newer = {name: revision for name, revision in issues.revisions.items() if revision > applied.get(name, 0)}
+    fresh = daily_totals(clean_trips(issues.rows.where(F.col("source_file").isin(*newer)), warehouse.limits))
+
+    restated = month_label(F.col("pickup_date")).isin(*map(month_of_file, newer))
+    old_trips, new_trips = F.col("old_trips"), F.col("new_trips")
+    differs = (old_trips != new_trips) | ~F.col("old_revenue").eqNullSafe(F.col("new_revenue"))
+    kind = first_match({"insert": old_trips == 0, "delete": new_trips == 0, "update": differs}, "keep")
+    days = (
+        table.scan(base)
+        .toDF("pickup_date", "old_trips", "old_revenue")
+        .join(fresh, "pickup_date", "full")
+        .select(
+            "pickup_date",
+            "old_trips",
+            F.when(restated, F.col("total_trips")).otherwise(old_trips).alias("new_trips"),
+            "old_revenue",
+            F.when(restated, F.col("total_revenue")).otherwise(F.col("old_revenue")).alias("new_revenue"),
+        )
+        .fillna(0, ["old_trips", "new_trips"])
+        .withColumn("change_kind", kind)
+    )
+    if newer:
+        days = materialize(days).rows
+        changes = days.where(F.col("change_kind") != "keep").select(
+            "pickup_date", new_trips.alias("total_trips"), F.col("new_revenue").alias("total_revenue")
+        )
+        upsert(table, base, changes, ["pickup_date"], F.col("total_trips") > 0, {"revisions": applied | newer})
+    return days

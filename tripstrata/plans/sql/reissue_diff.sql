@@ -1,0 +1,7 @@
+SELECT source_file, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, ratecodeid,
+    store_and_fwd_flag, pulocationid, dolocationid, payment_type, fare_amount, extra, mta_tax, tip_amount,
+    tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee,
+    count(*) FILTER (revision = 0) AS old_copies, count(*) FILTER (revision > 0) AS new_copies
+FROM (SELECT * FROM first_issues UNION ALL SELECT * FROM latest_issues)
+WHERE source_file IN (SELECT source_file FROM reissued_trips)
+GROUP BY ALL HAVING old_copies <> new_copies
