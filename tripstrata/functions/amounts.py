@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,3 +67,8 @@ def is_finite(value: Column) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value moved into ``[low, high]``; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def constant(numbers: list, array_type: str) -> Column:
+    """A literal array of numbers, handed to Spark in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(numbers)), array_type)

@@ -12,6 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.functions.amounts import constant
+
 # A light ridge penalty pulls rare categories towards "no effect" and leaves unseen ones at exactly that.
 SOLVER_OPTIONS = {"regParam": 1e-4, "standardization": False, "tol": 1e-4, "weightCol": "weight"}
 
@@ -29,7 +31,7 @@ class AdditiveModel:
 
     def score(self) -> Column:
         """The model's sum over the columns that are named as in training."""
-        effects = (F.from_json(F.lit(str(list(each))), "array<double>")[F.col(name)] for name, each in self.effects.items())
+        effects = (constant(list(each), "array<double>")[F.col(name)] for name, each in self.effects.items())
         return sum([*effects, *(F.col(name) * slope for name, slope in self.slopes.items())], F.lit(self.intercept))
 
 

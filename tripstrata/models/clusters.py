@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.functions.amounts import constant
 from tripstrata.operators.materialize import materialize
 
 ATTEMPTS = 10
@@ -33,28 +34,30 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 20) -> D
 
     There are fewer clusters only if there are fewer distinct profiles.
     """
-    profiles = materialize(hourly_profiles(trips, min_trips))
-    zones = profiles.rows.withColumn("features", array_to_vector(F.col("profile")))
-    number, distance = F.lit(None), F.lit(None)
-    if profiles.count:
-        zones, centres, in_order = _fit(zones, clusters)
-        squares = F.zip_with("profile", F.lit(centres)[F.col("prediction")], lambda own, mean: (own - mean) ** 2)
-        number = F.array_position(F.lit(in_order), F.col("prediction"))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return zones.select(
-        "pickup_location_id",
-        "total_trips",
-        number.cast("long").alias("cluster_no"),
-        distance.cast("double").alias("centre_distance"),
-    )
-
-
-def _fit(zones: DataFrame, clusters: int) -> tuple[DataFrame, list[list[float]], list[int]]:
-    """The assigned zones, the centres, and the used clusters by lowest zone. Starts over if one ends up empty."""
+    zones = materialize(hourly_profiles(trips, min_trips)).rows
+    examples = [row.profile for row in zones.select("profile").distinct().take(clusters + 1)]
     for attempt in range(ATTEMPTS):
-        fitted = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=10_000, tol=1e-12).fit(zones)
-        assigned = fitted.transform(zones)
-        lowest = dict(assigned.groupBy("prediction").agg(F.min("pickup_location_id")).collect())
-        if len(lowest) == clusters or len(lowest) == zones.select("profile").distinct().count():
-            return assigned, [centre.tolist() for centre in fitted.clusterCenters()], sorted(lowest, key=lowest.get)
+        centres = examples if len(examples) <= clusters else _fit_centres(zones, clusters, seed=attempt)
+        assigned = _with_nearest(zones, centres)
+        lowest = dict(assigned.groupBy("nearest").agg(F.min("pickup_location_id")).collect())
+        if len(lowest) == len(centres):
+            in_order = F.lit(sorted(lowest, key=lowest.get)).cast("array<bigint>")
+            number = F.array_position(in_order, F.col("nearest")).alias("cluster_no")
+            return assigned.select("pickup_location_id", "total_trips", number, "centre_distance")
     raise RuntimeError(f"k-means left a cluster empty in each of {ATTEMPTS} attempts")
+
+
+def _fit_centres(zones: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=10_000, tol=1e-12)
+    fitted = kmeans.fit(zones.select(array_to_vector(F.col("profile")).alias("features")))
+    return [centre.tolist() for centre in fitted.clusterCenters()]
+
+
+def _with_nearest(zones: DataFrame, centres: list[list[float]]) -> DataFrame:
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) ** 2)
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    distances = F.transform(constant(centres, "array<array<double>>"), distance)
+    least = F.array_min(distances)
+    return zones.withColumns({"centre_distance": least, "nearest": F.array_position(distances, least)})

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.amounts import nan_as_null
-from tripstrata.functions.labels import PAYMENT_METHODS
+from tripstrata.functions.labels import PAYMENT_METHODS, VENDORS
 from tripstrata.functions.times import PLAUSIBLE_MINUTES, month_of, pickup_month, trip_minutes
 from tripstrata.models.additive import AdditiveModel, fit_additive
 from tripstrata.operators.materialize import materialize

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT column_name, cell.kind, cell.text, count(*) AS copies
+    SELECT column_name, cell.kind, count(*) AS copies,
+        if(cell.kind = 'DOUBLE' AND cell.text IN ('-nan', '-0.0'), cell.text[2:], cell.text) AS text
     FROM (
         UNPIVOT (SELECT {kind: typeof(COLUMNS(*)), text: CAST(COLUMNS(*) AS VARCHAR)} FROM raw_trips)
         ON COLUMNS(*) INTO NAME column_name VALUE cell

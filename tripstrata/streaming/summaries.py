@@ -75,6 +75,8 @@ def _upsert_updates(
     def sink(changed: DataFrame, _: int) -> None:
         upsert(table, table.current(), changed, keys, keep)
 
+    if not (base := table.current()).schema:
+        table.commit(base, "create", schema=aggregate.schema)
     with overriding(aggregate.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
         drain(aggregate.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
