@@ -16,7 +16,12 @@ from tripstrata.functions.months import file_of_month
 # February is missing, and March and November hold a change of the clocks.
 MONTHS = ("2023-12", "2024-01", "2024-03", "2024-04", "2024-10", "2024-11")
 EVOLVED = retyped(
-    schemas.DELIVERED, vendorid="int", payment_type="int", passenger_count="bigint", ratecodeid="bigint", district_fee="double"
+    schemas.DELIVERED,
+    vendorid="int",
+    payment_type="int",
+    passenger_count="bigint",
+    ratecodeid="bigint",
+    district_fee="double",
 )
 ODD_VALUES = {
     "vendorid": [None, 6, 7],
@@ -33,6 +38,7 @@ ODD_VALUES = {
     "total_amount": [None, 0.0, -7.25],
     "airport_fee": [None, 1.75],
 }
+LOGGED_COUNTS = ["7", "120", "007", None, "", "-1", "1.0", "٣", "5\n", "9" * 18, "9" * 19]
 
 
 def _random_trip(rng: random.Random, month: str) -> dict:
@@ -78,7 +84,8 @@ def _raw_trips(rng: random.Random) -> list[dict]:
 
 
 def _reissued_trips(rng: random.Random, raw: list[dict]) -> list[dict]:
-    rows = [trip("2024-02-02", revision=3), trip("2024-02-03", revision=4), trip("2024-08-05", fare_amount=0.0, revision=1)]
+    rows = [trip("2024-02-02", revision=3), trip("2024-02-03", revision=4)]
+    rows.append(trip("2024-08-05", fare_amount=0.0, revision=1))
     for month, revision in (("2024-01", 1), ("2024-01", 5), ("2024-03", 2), ("2024-06", 1)):
         kept = [row for row in raw if row["source_file"] == file_of_month(month) and rng.random() < 0.97]
         rows += [row | {"revision": revision} for row in [*kept, *(_random_trip(rng, month) for _ in range(5))]]
@@ -88,7 +95,8 @@ def _reissued_trips(rng: random.Random, raw: list[dict]) -> list[dict]:
 def _evolved_trips(rng: random.Random) -> list[dict]:
     return [
         _random_trip(rng, month)
-        | {"passenger_count": rng.choice([1, 2, None]), "ratecodeid": 1, "district_fee": rng.choice([0.75, 0.0, None, NAN])}
+        | {"passenger_count": rng.choice([1, 2, None]), "ratecodeid": 1}
+        | {"district_fee": rng.choice([0.75, 0.0, None, NAN])}
         for month in ("2024-11", "2025-01")
         for _ in range(40)
     ]
@@ -113,36 +121,52 @@ def _catalog(rng: random.Random) -> dict[str, list[tuple]]:
         for index, snapshot_id in enumerate(own):
             previous = own[index - 1] if index else None
             parent = rng.choice([previous] * 12 + [None, 0, rng.choice(own), rng.choice(own), rng.choice(ids)])
-            counts = [rng.choice(["7", "120", "007", None, "", "-1", "1.0", "٣", "5\n", "9" * 18, "9" * 19]) for _ in range(3)]
+            counts = [rng.choice(LOGGED_COUNTS) for _ in range(3)]
             summary = rng.choice([None, *[(rng.choice(["append", "Replace ", None]), *counts)] * 5])
             millis = rng.choice([rng.randrange(2 * 10**12), -1, 1_710_037_800_999])
             snapshots.append((snapshot_id, table_id, parent, index * spacing, millis, summary))
             for _ in range(rng.randrange(5)):
                 path, status = f"data/{rng.randrange(25)} .parquet", rng.choice(["added"] * 4 + ["deleted", "ADDED"])
                 size = rng.choice([0, 1000, 2**25 - 1, 2**25])
-                entries[snapshot_id, path] = (snapshot_id, status, path, rng.choice([None, *files[:3]]), rng.randrange(99), size)
+                source = rng.choice([None, *files[:3]])
+                entries[snapshot_id, path] = (snapshot_id, status, path, source, rng.randrange(99), size)
         current = rng.choice([*own[-1:] * 8, *own, None, 0, rng.choice(ids)])
-        tables.append((table_id, table_id // 5, rng.choice(["bronze", "silver"] * 2 + ["gold", "Bronze"]), "t", current))
-    near_misses = [files[0].upper(), " " + files[0], files[0] + ".part", files[0] + "\n", "yellow_tripdata_2024-13.parquet"]
+        layer = rng.choice(["bronze", "silver"] * 2 + ["gold", "Bronze"])
+        tables.append((table_id, table_id // 5, layer, "t", current))
+    near_misses = [files[0].upper(), " " + files[0], files[0] + ".part", files[0] + "\n"]
+    near_misses.append("yellow_tripdata_2024-13.parquet")
+    listings = [(rng.randrange(9), rng.choice(files[:4] * 3 + near_misses), None, None) for _ in range(90)]
+    times = [datetime(2024, 3, 10, 2, 30), datetime(1999, 12, 31)]
+    listings += [(*listing[:2], rng.choice([0, 7, 7, 9]), rng.choice(times)) for listing in listings[:50] * 2]
     return {
         "catalog_tables": tables[:-3],
         "table_snapshots": snapshots,
         "manifest_entries": [*entries.values(), (0, "added", "orphan", files[0], 1, 1)],
-        "landing_files": [(rng.randrange(9), rng.choice(files[:4] * 3 + near_misses), None, None) for _ in range(90)],
+        "landing_files": listings,
     }
 
 
+def _records(rows: list[tuple], names: list[str]) -> list[dict]:
+    return [dict(zip(names, row, strict=True)) for row in rows]
+
+
 @cache
 def tables() -> dict[str, list[dict]]:
     rng = random.Random(7)
     raw = _raw_trips(rng)
-    zones = [(1, "North", "Field", "Airport"), (2, "north ", "Twin", None), (3, None, "Twin", None), (4, "Unknown", None, None), (80, "Süd", '"Quay"', "Outer")]
+    zones = [
+        (1, "North", "Field", "Airport"),
+        (2, "north ", "Twin", None),
+        (3, None, "Twin", None),
+        (4, "Unknown", None, None),
+        (80, "Süd", '"Quay"', "Outer"),
+    ]
     as_tuples = {"taxi_zones": zones, "column_checks": _column_checks(), **_catalog(rng)}
     return {
         "raw_trips": raw,
         "reissued_trips": _reissued_trips(rng, raw),
         "evolved_trips": _evolved_trips(rng),
-        **{name: [dict(zip(schemas.INPUTS[name].names, row, strict=True)) for row in rows] for name, rows in as_tuples.items()},
+        **{name: _records(rows, schemas.INPUTS[name].names) for name, rows in as_tuples.items()},
     }
 
 

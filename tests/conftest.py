@@ -5,8 +5,10 @@ import os
 import pytest
 
 from tests import awkward_inputs
+from tripstrata.operators.joins import BROADCAST_SETTING
+from tripstrata.operators.ordered import HOT_KEY_SETTING
 from tripstrata.plans.warehouse import Warehouse
-from tripstrata.session import build_session, local_settings
+from tripstrata.session import build_session, local_settings, overriding
 from tripstrata.sources.landing import LandingFolder
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -14,11 +16,12 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session that retries a failed task, in a zone with daylight saving, which no result may depend on."""
     folder = tmp_path_factory.mktemp("session")
     session = build_session(
         {
             **local_settings(4),
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
@@ -29,6 +32,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def tight_size_limits(spark):
+    """Make small inputs take the paths of very large ones: nothing may be broadcast, and most keys are hot."""
+    settings = {BROADCAST_SETTING: "0", HOT_KEY_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overriding(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["default", "tight"])
+def any_size_limits(request):
+    if request.param == "tight":
+        request.getfixturevalue("tight_size_limits")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tripstrata import schemas
 from tripstrata.functions.months import file_of_month
@@ -18,6 +18,7 @@ from tripstrata.operators.cleaning import clean_trips
 
 NAN, INF = float("nan"), float("inf")
 JANUARY, FEBRUARY, MARCH = map(file_of_month, ("2024-01", "2024-02", "2024-03"))
+TYPES = {"int": IntegerType()} | {column.dataType.simpleString(): column.dataType for column in schemas.TRIP}
 
 
 def trip(at: str | datetime | None = "2024-01-15 08:00", seconds: float | None = 900, month=None, **changes) -> dict:
@@ -75,9 +76,4 @@ def three_months() -> list[dict]:
 def retyped(schema: StructType, **types: str) -> StructType:
     """The schema with some columns given another type, or added."""
     columns = {column.name: column.dataType.simpleString() for column in schema} | types
-    return StructType([_field(name, kind) for name, kind in columns.items()])
-
-
-def _field(name: str, kind: str):
-    json_name = {"bigint": "long", "int": "integer"}.get(kind, kind)
-    return StructType.fromJson({"fields": [{"name": name, "type": json_name, "nullable": True, "metadata": {}}]})[0]
+    return StructType([StructField(name, TYPES[kind]) for name, kind in columns.items()])

@@ -9,30 +9,48 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tripstrata.catalog import queries as catalog
 from tripstrata.crosscheck import statement
-from tripstrata.plans import layer_queries, upkeep_queries
+from tripstrata.plans import queries as plans
 from tripstrata.quality import queries as quality
 from tripstrata.reports import queries as reports
 from tripstrata.streaming import queries as streaming
+from tripstrata.upkeep import queries as upkeep
 
 QUERIES = {
     "plans": {
-        **vars(layer_queries),
-        **vars(upkeep_queries),
-        "bronze_rows": lambda *inputs: layer_queries.bronze_ingest(*inputs).drop("_ingested_at"),
-        "silver_rows": lambda *inputs: layer_queries.silver_transform(*inputs).drop("_ingested_at", "_transformed_at"),
+        **vars(plans),
+        "bronze_rows": lambda *inputs: plans.bronze_ingest(*inputs).drop("_ingested_at"),
+        "silver_rows": lambda *inputs: plans.silver_transform(*inputs).drop("_ingested_at", "_transformed_at"),
     },
+    "upkeep": vars(upkeep),
     "catalog": vars(catalog),
     "quality": vars(quality),
     "reports": vars(reports),
     "streaming": vars(streaming),
 }
 STATEMENTS = sorted(
-    (package, path.name.removesuffix(".sql")) for package in QUERIES for path in (files("tripstrata") / package / "sql").iterdir()
+    (package, path.name.removesuffix(".sql"))
+    for package in QUERIES
+    for path in (files("tripstrata") / package / "sql").iterdir()
 )
 
+# The queries that measure some data and pick their method by its size.
+SIZE_DEPENDENT = [
+    ("quality", "duplicate_trips"),
+    ("quality", "reversal_netting"),
+    ("quality", "route_fare_outliers"),
+    ("reports", "congestion_index"),
+    ("reports", "route_duration_percentiles"),
+    ("streaming", "stream_silver_transform"),
+]
+
 
 @pytest.mark.parametrize("inputs", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("package", "name"), STATEMENTS)
 def test_query_matches_sql(spark, request, package, name, inputs):
     data_dir = request.getfixturevalue(inputs)
     assert_matches_sql(QUERIES[package][name](spark, data_dir), statement(package, name), data_dir)
+
+
+@pytest.mark.parametrize(("package", "name"), SIZE_DEPENDENT)
+def test_the_method_for_large_data_matches_sql_too(spark, awkward_dir, tight_size_limits, package, name):
+    assert_matches_sql(QUERIES[package][name](spark, awkward_dir), statement(package, name), awkward_dir)

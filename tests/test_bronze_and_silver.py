@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, tuples
 from tests.rows import FEBRUARY, JANUARY, MARCH, arrow, frame, land, retyped, three_months, trip
 from tripstrata import schemas
-from tripstrata.plans import bronze, silver
 from tripstrata.operators.evolution import SchemaMismatch
+from tripstrata.plans import bronze, silver
 from tripstrata.plans.loading import Load
+from tripstrata.sources.landing import TripArchive
 
 
 def test_a_month_is_loaded_once_with_its_provenance(spark, warehouse, landing, landing_path):
@@ -31,6 +32,15 @@ def test_a_month_is_loaded_once_with_its_provenance(spark, warehouse, landing, l
     assert stored.select("_source_file", "_ingested_at").dropna().distinct().count() == 3
 
 
+def test_months_can_be_loaded_from_an_archive(spark, warehouse):
+    archive = TripArchive(frame(spark, three_months()))
+    assert bronze.ingest_month(warehouse, archive, "2024-02") == Load(FEBRUARY, "loaded", 1, 1, 1)
+    assert [bronze.is_loaded(warehouse, month) for month in ("2024-01", "2024-02")] == [False, True]
+    assert [load.outcome for load in bronze.ingest_files(warehouse, archive)] == ["loaded", "skipped", "loaded"]
+    with pytest.raises(FileNotFoundError):
+        bronze.ingest_month(warehouse, archive, "2024-04")
+
+
 def test_unfinished_and_stray_files_have_not_landed(warehouse, landing, landing_path):
     for name in (JANUARY + ".part", JANUARY.upper(), "yellow_tripdata_2024-13.parquet", "notes.txt"):
         (landing_path / name).write_text("not a Parquet file")  # made up for the test
@@ -48,7 +58,9 @@ def test_a_file_without_rows_counts_as_loaded(warehouse, landing, landing_path):
 
 def test_later_files_may_respell_widen_reorder_and_add_columns(warehouse, landing, landing_path):
     land(landing_path, [trip(), trip("2024-03-05")])
-    later = retyped(schemas.TRIP, vendorid="int", passenger_count="bigint", payment_type="double", district_fee="double")
+    later = retyped(
+        schemas.TRIP, vendorid="int", passenger_count="bigint", payment_type="double", district_fee="double"
+    )
     table = arrow([trip("2024-02-05", vendorid=2, passenger_count=3, payment_type=2.0, district_fee=0.75)], later)
     table = table.select(table.column_names[::-1]).rename_columns({"vendorid": "VendorID"}).drop_columns("airport_fee")
     pq.write_table(table, landing_path / FEBRUARY)
@@ -81,7 +93,16 @@ def test_silver_takes_one_month_once(spark, warehouse):
     assert silver.transform_month(warehouse, "2024-01") == Load(JANUARY, "skipped", 1)
     stored = warehouse.silver.read()
     assert stored.schema == schemas.SILVER
-    assert tuples(stored.select("_source_file", F.col("_transformed_at") >= F.col("_ingested_at"))) == [(JANUARY, True)] * 2
+    assert tuples(stored.selectExpr("_source_file", "_transformed_at >= _ingested_at")) == [(JANUARY, True)] * 2
+
+
+def test_silver_follows_a_file_that_was_rolled_back_and_loaded_anew(spark, warehouse):
+    bronze.ingest_rows(warehouse, frame(spark, [trip(total_amount=1.0)]))
+    silver.transform_files(warehouse)
+    warehouse.bronze.rollback(0)
+    bronze.ingest_rows(warehouse, frame(spark, [trip(total_amount=2.0)]))
+    assert silver.transform_month(warehouse, "2024-01").outcome == "replaced"
+    assert tuples(warehouse.silver.read().select("total_amount")) == [(2.0,)]
 
 
 def test_silver_warns_and_writes_nothing_for_a_month_that_bronze_lacks(warehouse, caplog):
@@ -96,7 +117,8 @@ def test_a_month_without_clean_trips_is_not_transformed_again(spark, warehouse):
 
 def test_the_transform_time_never_precedes_the_load_time(spark):
     loaded_at = datetime(2030, 1, 1, 12)
-    rows = silver.silver_rows(bronze.with_provenance(frame(spark, [trip()]), loaded_at), transformed_at=datetime(2029, 1, 1))
+    loaded = bronze.with_provenance(frame(spark, [trip()]), loaded_at)
+    rows = silver.silver_rows(loaded, transformed_at=datetime(2029, 1, 1))
     assert tuples(rows.select("_ingested_at", "_transformed_at")) == [(loaded_at, loaded_at)]
 
 

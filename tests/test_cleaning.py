@@ -52,7 +52,7 @@ def test_limits_are_parameters(spark):
 
 
 def test_durations_go_to_the_even_hundredth(spark):
-    seconds = {7.5: 0.12, 22.5: 0.38, -7.5: -0.12, 60.9: 1.02, 7.500001: 0.13, -60: -1.0, 3 * 86_400: 4320.0, None: None}
+    seconds = {7.5: 0.12, 22.5: 0.38, -7.5: -0.12, 60.9: 1.02, 7.500001: 0.13, -60: -1.0, 259_200: 4320.0, None: None}
     trips = silver_frame(spark, [trip(seconds=each) for each in seconds])
     assert tuples(trips.select("trip_duration_minutes")) == [(minutes,) for minutes in seconds.values()]
 

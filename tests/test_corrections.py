@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, tuples
 from tests.rows import FEBRUARY, JANUARY, MARCH, frame, silver_frame, three_months, trip
 from tripstrata import schemas
-from tripstrata.plans import bronze, compaction, restatement, seeding, silver, spillover
+from tripstrata.operators.bags import fingerprint
+from tripstrata.plans import bronze, seeding, silver
 from tripstrata.session import overriding
-from tripstrata.sources.inputs import small_table
+from tripstrata.sources.literals import small_table
+from tripstrata.upkeep import compaction, history, restatement, spillover
 
 
 def issues(spark, *rows) -> restatement.Issues:
@@ -24,7 +26,8 @@ def test_restating_replaces_one_month_and_ignores_older_revisions(spark):
 
     restatement.restate(warehouse, issues(spark, trip(revision=1), trip("2024-01-20", total_amount=7.0, revision=2)))
     for revision in (1, 2):
-        assert [load.outcome for load in restatement.restate(warehouse, issues(spark, trip(revision=revision)))] == ["skipped"]
+        (load,) = restatement.restate(warehouse, issues(spark, trip(revision=revision)))
+        assert load.outcome == "skipped"
 
     assert (warehouse.bronze.current().number, warehouse.silver.current().number) == (4, 4)
     assert warehouse.silver.current().segments_of([FEBRUARY, MARCH]) == others
@@ -33,6 +36,30 @@ def test_restating_replaces_one_month_and_ignores_older_revisions(spark):
     assert tuples(january.select("pickup_date", "total_revenue")) == [(date(2024, 1, 20), 7.0)]
 
 
+def test_a_withdrawn_month_leaves_every_layer_and_can_be_loaded_again(spark):
+    delivered = frame(spark, three_months())
+    warehouse = seeding.with_bronze_and_silver(delivered)
+    silver.quarantine_files(warehouse)
+    for _ in range(2):
+        restatement.withdraw(warehouse, [JANUARY])
+
+    tables = (warehouse.bronze, warehouse.silver, warehouse.quarantine)
+    assert [(table.current().number, table.read().count()) for table in tables] == [(4, 4), (4, 4), (4, 0)]
+    assert warehouse.gold("daily_summary").read().count() == 2
+    assert warehouse.bronze.read(3).count() == 7
+    assert [load.source_file for load in bronze.ingest_rows(warehouse, delivered)] == [JANUARY]
+
+
+def test_the_change_feed_reads_only_the_replaced_month_and_counts_copies(spark):
+    warehouse = seeding.with_bronze_and_silver(frame(spark, three_months()))
+    earlier, at = warehouse.silver.current(), "2024-03-10 02:30"
+    restatement.restate(warehouse, issues(spark, trip(at, revision=1), trip(at, tip_amount=None, revision=1)))
+
+    feed = history.change_feed(warehouse.silver, earlier, warehouse.silver.current())
+    assert all(MARCH in path for path in feed.inputFiles())
+    assert_same_rows(feed.select("tip_amount", "change_kind", "copies"), [(2.0, "delete", 2), (None, "insert", 1)])
+
+
 def test_daily_upsert_commits_once(spark, warehouse):
     restatement.store_daily_totals(warehouse, silver_frame(spark, three_months()))
     reissue = issues(spark, trip(total_amount=None, revision=1), trip("2024-01-20", revision=1))
@@ -43,16 +70,16 @@ def test_daily_upsert_commits_once(spark, warehouse):
 
     table = warehouse.gold(restatement.DAILY_TOTALS)
     assert table.current().number == 2
-    assert_same_rows(
-        table.read(),
-        [(date(2024, 1, 15), 1, None), (date(2024, 1, 20), 1, 12.0), (date(2024, 2, 29), 1, 12.0), (date(2024, 3, 10), 3, 36.0)],
-    )
+    january = [(date(2024, 1, 15), 1, None), (date(2024, 1, 20), 1, 12.0)]
+    assert_same_rows(table.read(), [*january, (date(2024, 2, 29), 1, 12.0), (date(2024, 3, 10), 3, 36.0)])
 
 
 def test_spilled_trips_are_inserted_once_under_their_own_file(spark):
     known, late = trip("2024-01-31 23:50", pulocationid=None), trip("2024-01-31 23:55", month="2024-02")
-    far_off, unsound = trip("2024-01-31 23:56", month="2024-03"), trip("2024-01-31 23:57", month="2024-02", fare_amount=0.0)
-    warehouse = seeding.with_bronze_and_silver(frame(spark, [known, known | {"source_file": FEBRUARY}, late, late, far_off, unsound]))
+    far_off = trip("2024-01-31 23:56", month="2024-03")
+    unsound = trip("2024-01-31 23:57", month="2024-02", fare_amount=0.0)
+    rows = [known, known | {"source_file": FEBRUARY}, late, late, far_off, unsound]
+    warehouse = seeding.with_bronze_and_silver(frame(spark, rows))
     before = warehouse.silver.current()
 
     assert tuples(spillover.merge_spilled(warehouse)) == [(date(2024, 1, 31), 3, 1, 12.0, 2)]
@@ -60,7 +87,8 @@ def test_spilled_trips_are_inserted_once_under_their_own_file(spark):
 
     after = warehouse.silver.current()
     assert after.number == before.number + 1 and set(before.segments) < set(after.segments)
-    assert_same_rows(warehouse.silver.read().select("_source_file", F.minute("pickup_datetime")), [(JANUARY, 50), (FEBRUARY, 55)])
+    stored = warehouse.silver.read().select("_source_file", F.minute("pickup_datetime"))
+    assert_same_rows(stored, [(JANUARY, 50), (FEBRUARY, 55)])
     assert {load.outcome for load in silver.transform_files(warehouse)} == {"skipped"}
 
 
@@ -84,6 +112,7 @@ def test_compaction_changes_files_but_no_row(fragmented):
     assert compaction.compact(table) == []
     assert (file_counts(table), table.current().number) == ([1, 1, 1], 4)
     assert_same_rows(table.read(), table.read(3))
+    assert history.change_feed(table, table.version(3), table.current()).isEmpty()
     assert {load.outcome for load in silver.transform_files(fragmented)} == {"skipped"}
 
 
@@ -106,4 +135,4 @@ def test_a_rewrite_that_loses_repeated_rows_is_not_committed(fragmented, monkeyp
 
 def test_the_fingerprint_sees_a_null_change_places(spark):
     one, other = (small_table(spark, [row], "a bigint, b bigint") for row in ((1, None), (None, 1)))
-    assert compaction.fingerprint(one) != compaction.fingerprint(other)
+    assert fingerprint(one) != fingerprint(other)

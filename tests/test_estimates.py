@@ -45,7 +45,8 @@ def test_quantiles_are_close_in_rank(spark, data_dir):
 
 def test_distinct_routes_are_close_at_every_grain(spark, data_dir):
     sql = f"""
-        SELECT coalesce(CAST(pickup_date AS VARCHAR), pickup_month, 'all'), count(*), count(DISTINCT (pulocationid, dolocationid))
+        SELECT coalesce(CAST(pickup_date AS VARCHAR), pickup_month, 'all'), count(*),
+            count(DISTINCT (pulocationid, dolocationid))
         FROM {ROUTED} GROUP BY ROLLUP (pickup_month, pickup_date) HAVING count(*) > 0
     """
     truth = {period: counts for period, *counts in exact(sql, data_dir)}
@@ -77,7 +78,8 @@ def test_the_sample_estimates_every_hour(spark, data_dir):
 
 def test_the_sample_depends_on_the_seed_but_not_on_the_tasks(spark, sample_dir):
     def drawn(seed: int) -> list[tuple]:
-        return sorted(tuples(sampling.draw_sample(read_clean_trips(spark, sample_dir), 0.1, seed).select("pickup_datetime")))
+        sample = sampling.draw_sample(read_clean_trips(spark, sample_dir), 0.1, seed)
+        return sorted(tuples(sample.select("pickup_datetime")))
 
     usual = drawn(seed=1)
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, tuples
 from tests.rows import INF, JANUARY, NAN
 from tripstrata.functions import amounts, labels, months
-from tripstrata.sources.inputs import small_table
+from tripstrata.sources.literals import small_table
 
 
 def applied(spark, function, values, kind="double") -> list:
@@ -19,7 +19,9 @@ def applied(spark, function, values, kind="double") -> list:
 def test_halves_of_the_scaled_double_go_away_from_zero(spark):
     values = [2.675, 0.125, 1.005, -0.125, 1e20, -INF, None]
     assert applied(spark, amounts.two_decimals, values) == [2.68, 0.13, 1.0, -0.13, 1e20, -INF, None]
-    assert applied(spark, amounts.whole_cents, [2.675, 0.125, 1.005, -0.125, 0.004999999999999999]) == [268, 13, 100, -13, 0]
+    values = [2.675, 0.125, 1.005, -0.125, 0.004999999999999999, 0.005, NAN]
+    cents = F.expr(amounts.whole_cents_sql("pickup_hour"))
+    assert applied(spark, lambda _: cents, values) == [268, 13, 100, -13, 0, 1, None]
 
 
 def test_money_sum_loses_no_cent_beside_a_huge_amount(spark):
@@ -39,9 +41,8 @@ def test_ratio_is_null_for_a_zero_whole(spark):
 
 
 def test_every_hour_has_its_period(spark):
-    expected = (
-        ["Off Peak"] * 7 + ["Morning Rush"] * 3 + ["Off Peak"] + ["Lunch"] * 4 + ["Off Peak"] * 2
-    ) + (["Evening Rush"] * 3 + ["Late Night"] * 4)
+    expected = ["Off Peak"] * 7 + ["Morning Rush"] * 3 + ["Off Peak"] + ["Lunch"] * 4 + ["Off Peak"] * 2
+    expected += ["Evening Rush"] * 3 + ["Late Night"] * 4
     assert applied(spark, lambda _: labels.time_period(), range(24), "bigint") == expected
 
 
@@ -60,5 +61,5 @@ def test_malformed_months_are_refused(month):
 def test_file_names_and_months_convert(spark):
     paths = [f"file:/in/{JANUARY}", f"s3a://yellow_tripdata_old/{JANUARY}/part-0.parquet"]
     assert applied(spark, months.file_of_path, paths, "string") == [JANUARY, JANUARY]
-    assert applied(spark, months.file_month, [JANUARY], "string") == [date(2024, 1, 1)]
+    assert applied(spark, lambda _: months.file_month("pickup_hour"), [JANUARY], "string") == [date(2024, 1, 1)]
     assert months.month_of_file(JANUARY) == "2024-01"

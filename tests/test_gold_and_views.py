@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.rows import JANUARY, frame, silver_frame, three_months, trip
 from tripstrata.crosscheck import statement
-from tripstrata.plans import bronze, gold, incremental, layer_queries, seeding, silver, views
+from tripstrata.plans import bronze, gold, incremental, queries, seeding, silver, views
 from tripstrata.plans.view_tests import VIEW_TESTS, ColumnTest, run_tests
 from tripstrata.plans.warehouse import Warehouse
-from tripstrata.sources.inputs import small_table
+from tripstrata.sources.literals import small_table
 from tripstrata.sources.versioned import VersionedTable
 
 
@@ -21,7 +21,7 @@ def loaded(spark) -> Warehouse:
 
 
 def all_gold(warehouse) -> list[tuple]:
-    return tuples(gold.stacked({each.name: warehouse.gold(each.name).read() for each in gold.SUMMARIES}, "table"))
+    return tuples(gold.stacked(gold.read_tables(warehouse), "table"))
 
 
 def test_a_refresh_replaces_each_table_in_one_version(loaded):
@@ -49,6 +49,14 @@ def test_views_show_a_later_refresh_without_being_published_again(spark, loaded)
     assert totals == [[6] * 8, [7] * 8]
 
 
+def test_the_catalog_describes_every_view_and_column(spark, loaded):
+    gold.refresh(loaded)
+    views.publish(loaded)
+    for name in map(loaded.qualified, views.STAGING_VIEWS + views.REPORT_VIEWS):
+        assert spark.catalog.getTable(name).description
+        assert all(column.comment for column in spark.sql(f"DESCRIBE {name}").collect())
+
+
 def test_staging_drops_impossible_hours_and_null_labels(spark):
     now = datetime(2024, 1, 1)
     hours = small_table(
@@ -62,13 +70,13 @@ def test_staging_drops_impossible_hours_and_null_labels(spark):
         [("Cash", 1, 5.0, 0.0, now), ("Dispute", 3, -5.0, None, now), (None, 9, 9.0, 9.0, now)],
         "payment_type string, total_trips bigint, total_revenue double, avg_tip double, _created_at timestamp_ntz",
     )
-    shares = views.REVENUE_BY_PAYMENT.of(payments).select("payment_type", "pct_of_total_revenue", "pct_of_total_trips")
+    shares = views.REVENUE_BY_PAYMENT.from_gold(payments).drop("total_trips", "total_revenue", "avg_tip")
     assert tuples(shares) == [("Cash", None, 25.0), ("Dispute", None, 75.0)]
 
 
 def test_daily_changes_start_inside_the_report_window_and_span_gaps(spark):
     days = gold.BY_DAY.from_trips(silver_frame(spark, three_months()))
-    trends = views.WEEKLY_TRENDS.of(days, (date(2024, 1, 16), date(2024, 2, 29)))
+    trends = views.WEEKLY_TRENDS.from_gold(days, (date(2024, 1, 16), date(2024, 2, 29)))
     assert tuples(trends.select("pickup_date", "trips_vs_prev_day", "revenue_vs_prev_day")) == [
         (date(2024, 1, 16), None, None),
         (date(2024, 2, 29), 0.0, -8.5),
@@ -77,7 +85,7 @@ def test_daily_changes_start_inside_the_report_window_and_span_gaps(spark):
 
 @pytest.mark.parametrize("name", [*(each.name for each in gold.SUMMARIES), *views.REPORT_VIEWS])
 def test_summaries_and_reports_come_in_order(spark, small_dir, name):
-    keys = getattr(layer_queries, name)(spark, small_dir).toArrow()[0]
+    keys = getattr(queries, name)(spark, small_dir).toArrow()[0]
     assert keys.to_pylist() == run_sql(statement("plans", name), small_dir)[0].to_pylist()
 
 
@@ -116,7 +124,7 @@ def test_merging_months_in_any_order_equals_a_full_refresh(loaded):
 def test_a_merge_reads_only_the_new_month(loaded, monkeypatch):
     incremental.merge_month(loaded, "2024-02")
     scanned, scan = [], loaded.silver.scan
-    monkeypatch.setattr(loaded.silver, "scan", lambda version, segments: scanned.extend(segments) or scan(version, segments))
+    monkeypatch.setattr(loaded.silver, "scan", lambda version, chosen: scanned.extend(chosen) or scan(version, chosen))
     incremental.merge_month(loaded, "2024-01")
     assert [segment.partition for segment in scanned] == [JANUARY]
 

@@ -56,7 +56,8 @@ def test_tipped_trips_get_higher_probabilities(spark, sample_dir):
 @pytest.mark.parametrize("name", MODELS)
 def test_every_awkward_trip_of_the_latest_month_gets_a_usable_prediction(spark, awkward_dir, name):
     model, condition = MODELS[name]
-    predicted, usable = pandas_of(model.backtest(read_clean_trips(spark, awkward_dir))).iloc[:, -1], clean(awkward_dir, condition)
+    predicted = pandas_of(model.backtest(read_clean_trips(spark, awkward_dir))).iloc[:, -1]
+    usable = clean(awkward_dir, condition)
     assert len(predicted) == len(usable) - len(earlier(usable))
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
 
@@ -85,7 +86,7 @@ def test_the_forecast_beats_both_naive_forecasts(spark, sample_dir):
     counts = counts[counts.iloc[:, :-14].sum(axis=1) > 0].to_numpy()
     known, actual = counts[:, :-14], counts[:, -14:]
 
-    result = pandas_of(queries.zone_demand_forecast(spark, sample_dir)).sort_values(["pickup_location_id", "pickup_date"])
+    result = pandas_of(queries.zone_demand_forecast(spark, sample_dir).orderBy("pickup_location_id", "pickup_date"))
     assert result.actual_trips.tolist() == actual.ravel().tolist()
     error = (result.actual_trips - result.predicted_trips).abs().mean()
     assert error < np.abs(actual - np.tile(known[:, -7:], 2)).mean()
@@ -121,7 +122,8 @@ def test_every_zone_is_nearest_to_its_own_centre(spark, request, inputs):
 
 
 @pytest.mark.parametrize(
-    ("hours", "expected"), [([], []), ([5, 5], [1, 1]), ([9, 3, 9], [1, 2, 1]), ([1] * 30 + [2, 3, 4], [1] * 30 + [2, 3, 4])]
+    ("hours", "expected"),
+    [([], []), ([5, 5], [1, 1]), ([9, 3, 9], [1, 2, 1]), ([1] * 30 + [2, 3, 4], [1] * 30 + [2, 3, 4])],
 )
 def test_there_are_no_more_clusters_than_distinct_profiles(spark, hours, expected):
     rows = [trip(f"2024-01-01 {hour:02d}:00", pulocationid=zone) for zone, hour in enumerate(hours)]
@@ -146,7 +148,8 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     }
     rows = [ordinary(zone) for zone in (1, 2, 3, 4) for _ in range(200)] + list(faults.values())
     top = anomalies.score_trips(silver_frame(spark, rows)).orderBy(F.desc("anomaly_score")).take(len(faults))
-    assert {row.main_factor: row.trip_distance for row in top} == {name: row["trip_distance"] for name, row in faults.items()}
+    planted = {name: row["trip_distance"] for name, row in faults.items()}
+    assert {row.main_factor: row.trip_distance for row in top} == planted
 
 
 @pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -157,5 +160,6 @@ def test_every_clean_trip_gets_a_finite_anomaly_score(spark, request, inputs):
 
 
 def test_a_lone_trip_with_nothing_recorded_is_still_scored(spark):
-    (row,) = anomalies.score_trips(silver_frame(spark, [trip(seconds=None, tip_amount=NAN, pulocationid=None)])).collect()
+    lonely = silver_frame(spark, [trip(seconds=None, tip_amount=NAN, pulocationid=None)])
+    (row,) = anomalies.score_trips(lonely).collect()
     assert row.anomaly_score == pytest.approx(anomalies.UNRECORDED_DEVIATION * 2**0.5)

@@ -1,25 +1,15 @@
-"""PageRank and travel times against direct solutions, by both the compact and the distributed method."""
+"""PageRank and travel times against direct solutions, with and without broadcasts."""
 
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.rows import silver_frame, trip
 from tripstrata.crosscheck import with_shared_views
-from tripstrata.operators.joins import BROADCAST_SETTING
 from tripstrata.reports import network, queries
 
 
-@pytest.fixture(params=["compact", "distributed"])
-def method(spark, request):
-    if request.param == "distributed":
-        spark.conf.set(BROADCAST_SETTING, "0")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
-
-
 def edge_matrix(sql: str, data_dir: str, absent: float) -> tuple[list[int], np.ndarray]:
     edges = tuples(run_sql(with_shared_views(sql), data_dir))
     zones = sorted({zone for edge in edges for zone in edge[:2]})
@@ -30,7 +20,10 @@ def edge_matrix(sql: str, data_dir: str, absent: float) -> tuple[list[int], np.n
 
 
 def solved_ranks(data_dir: str) -> list[tuple]:
-    sql = "SELECT pulocationid, dolocationid, count(*) FROM clean_trips WHERE pulocationid + dolocationid IS NOT NULL GROUP BY ALL"
+    sql = """
+        SELECT pulocationid, dolocationid, count(*) FROM clean_trips
+        WHERE pulocationid + dolocationid IS NOT NULL GROUP BY ALL
+    """
     zones, flows = edge_matrix(sql, data_dir, 0.0)
     outflow, size = flows.sum(axis=1), len(zones)
     flows[outflow == 0] = 1
@@ -49,17 +42,17 @@ def solved_travel_times(data_dir: str) -> list[tuple]:
     for via in range(len(zones)):
         best = np.minimum(best, best[:, [via]] + best[[via], :])
     return [
-        (zones[start], zones[end], float(best[start, end]), float(direct[start, end]) if direct[start, end] < np.inf else None)
-        for start, end in np.argwhere(np.isfinite(best))
-        if start != end
+        (zones[a], zones[b], float(best[a, b]), float(direct[a, b]) if direct[a, b] < np.inf else None)
+        for a, b in np.argwhere(np.isfinite(best))
+        if a != b
     ]
 
 
-def test_flow_rank_on_awkward_trips(spark, awkward_dir, method):
+def test_flow_rank_on_awkward_trips(spark, awkward_dir, any_size_limits):
     assert_same_rows(queries.zone_flow_rank(spark, awkward_dir), solved_ranks(awkward_dir))
 
 
-def test_travel_times_on_awkward_trips(spark, awkward_dir, method):
+def test_travel_times_on_awkward_trips(spark, awkward_dir, any_size_limits):
     assert_same_rows(queries.zone_travel_times(spark, awkward_dir), solved_travel_times(awkward_dir))
 
 
@@ -67,18 +60,17 @@ def test_flow_rank_on_sample_trips(spark, sample_dir):
     assert_same_rows(queries.zone_flow_rank(spark, sample_dir), solved_ranks(sample_dir))
 
 
-def test_travel_times_on_sample_trips(spark, sample_dir, method):
+def test_travel_times_on_sample_trips(spark, sample_dir, any_size_limits):
     assert_same_rows(queries.zone_travel_times(spark, sample_dir), solved_travel_times(sample_dir))
 
 
-def test_no_trips_make_no_network(spark, empty_dir, method):
+def test_no_trips_make_no_network(spark, empty_dir, any_size_limits):
     assert queries.zone_flow_rank(spark, empty_dir).isEmpty()
     assert queries.zone_travel_times(spark, empty_dir).isEmpty()
 
 
 def test_a_detour_can_beat_the_direct_link(spark):
     minutes = {(1, 2): (4, 5, 90), (2, 3): (1, 2, 4, 9), (1, 3): (30, 30, 30), (3, 1): (1, 1)}
-    rows = [trip(seconds=60 * each, pulocationid=a, dolocationid=b) for (a, b), times in minutes.items() for each in times]
-    assert_same_rows(
-        network.quickest_travel_times(silver_frame(spark, rows)), [(1, 2, 5.0, 5.0), (2, 3, 3.0, 3.0), (1, 3, 8.0, 30.0)]
-    )
+    rows = [trip(seconds=60 * each, pulocationid=a, dolocationid=b) for a, b in minutes for each in minutes[a, b]]
+    quickest = network.quickest_travel_times(silver_frame(spark, rows))
+    assert_same_rows(quickest, [(1, 2, 5.0, 5.0), (2, 3, 3.0, 3.0), (1, 3, 8.0, 30.0)])

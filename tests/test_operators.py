@@ -14,7 +14,7 @@ from tests.rows import INF
 from tripstrata.catalog.ancestry import Ancestry
 from tripstrata.operators.ordered import exact_quantiles, magnitude_block, running_totals
 from tripstrata.operators.pointers import find_loops, follow_to_end
-from tripstrata.sources.inputs import small_table
+from tripstrata.sources.literals import small_table
 
 
 def test_magnitude_blocks_keep_the_order_of_any_numbers(spark):
@@ -32,11 +32,11 @@ def test_running_totals_cross_blocks(spark):
     result = running_totals(table, ["key"], ["place"], F.floor(F.col("place") / 16), ["weight"])
     assert_same_rows(
         result.select("key", "place", "weight_running", "weight_total"),
-        [(key, place, so_far, sum(each)) for key, each in weights.items() for place, so_far in enumerate(accumulate(each))],
+        [(key, *so_far, sum(each)) for key, each in weights.items() for so_far in enumerate(accumulate(each))],
     )
 
 
-def test_quantiles_are_exact_with_ties_and_a_dominant_key(spark):
+def test_quantiles_are_exact_with_ties_and_a_dominant_key(spark, any_size_limits):
     rng = random.Random(2)
     groups = [
         [4.0],
@@ -46,7 +46,8 @@ def test_quantiles_are_exact_with_ties_and_a_dominant_key(spark):
         [rng.lognormvariate(2, 1) for _ in range(4000)],
         [10 + rng.random() / 1e6 for _ in range(300)],
     ]
-    rows = small_table(spark, [(key, value) for key, each in enumerate(groups) for value in each], "key int, value double")
+    values = [(key, value) for key, each in enumerate(groups) for value in each]
+    rows = small_table(spark, values, "key int, value double")
     fractions = {"least": 0.0, "median": 0.5, "p90": 0.9, "greatest": 1.0}
     assert_same_rows(
         exact_quantiles(rows, ["key"], "value", fractions),

@@ -4,7 +4,6 @@ import pytest
 
 from tests.comparing import assert_same_rows, tuples
 from tests.rows import JANUARY, land, three_months, trip
-from tripstrata import cli
 from tripstrata.plans import gold, reconciliation, runs
 from tripstrata.plans.warehouse import Warehouse
 
@@ -37,7 +36,9 @@ def test_the_switch_leaves_out_views_and_tests(spark, warehouse, landing, landin
     assert not spark.catalog.databaseExists(warehouse.database)
 
 
-def test_a_failed_step_stops_the_later_ones_and_a_restart_finishes(spark, warehouse, landing, landing_path, monkeypatch):
+def test_a_failed_step_stops_the_later_ones_and_a_restart_finishes(
+    spark, warehouse, landing, landing_path, monkeypatch
+):
     land(landing_path, three_months())
     monkeypatch.setattr(warehouse.silver, "commit", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
@@ -50,40 +51,3 @@ def test_a_failed_step_stops_the_later_ones_and_a_restart_finishes(spark, wareho
     assert [load.outcome for load in report.bronze + report.silver] == ["skipped", "loaded"]
     audit = reconciliation.audit_loads(restarted).select("source_file", "bronze_rows", "silver_rows", "reconciled")
     assert tuples(audit) == [(JANUARY, 3, 2, True)]
-
-
-@pytest.fixture
-def shell(spark, warehouse, capsys):
-    def run(line: str) -> tuple[int, str]:
-        status = cli.main(["--warehouse", warehouse.root, *line.split()], spark)
-        return status, capsys.readouterr().out
-
-    return run
-
-
-def test_layers_can_be_run_one_by_one_from_the_shell(shell, warehouse, landing_path):
-    land(landing_path, three_months())
-    assert "loaded (3 rows read, 3 added, 1 versions)" in shell(f"bronze --landing {landing_path} --month 2024-01")[1]
-    assert "loaded (3 rows read, 2 added, 1 versions)" in shell("silver --month 2024-01")[1]
-    assert "daily_summary holds 2 rows" in shell("gold")[1]
-    assert shell("publish") == (0, "tests: 25 passed, 0 failed\n")
-
-    shell(f"drain --landing {landing_path} --checkpoint {landing_path}-progress")
-    shell("silver --month 2024-03")
-    audit = reconciliation.audit_loads(warehouse).orderBy("source_file")
-    assert tuples(audit.select("bronze_rows", "gold_trips", "reconciled")) == [(3, 2, True), (1, 0, True), (3, 0, False)]
-
-    assert "with 3 rows" in shell("rollback bronze --to 1")[1]
-    assert "rollback" in shell("history bronze")[1]
-    assert "2024-03-10" in shell("show bronze --version 3")[1]
-    assert shell("expire bronze --keep 1")[1].count("reclaimable") == 2
-
-
-def test_a_failing_column_test_fails_the_shell_command(shell, landing_path):
-    land(landing_path, [trip(vendorid=7)])
-    status, output = shell(f"run --landing {landing_path} --month 2024-01")
-    assert (status, output.splitlines()[-1]) == (1, "tests: 24 passed, 1 failed")
-
-    land(landing_path, [trip(vendorid=2)])
-    assert "replaced" in shell(f"restate --landing {landing_path} --month 2024-01 --revision 1")[1]
-    assert shell("publish")[0] == 0

@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, tuples
 from tests.rows import FEBRUARY, JANUARY, MARCH, NAN, arrow, frame, land, three_months, trip
 from tripstrata import schemas
 from tripstrata.plans import bronze
-from tripstrata.sources.inputs import small_table
+from tripstrata.sources.literals import small_table
 from tripstrata.sources.versioned import VersionedTable
 from tripstrata.streaming import layers, summaries
 from tripstrata.streaming.sources import feed_stream, landing_stream
@@ -94,7 +94,10 @@ def test_late_rows_update_the_payment_summary_once(spark, feed):
     summaries.summarise_payments(feed.stream, table, feed.checkpoint)
     assert_same_rows(
         table.read(),
-        [(date(2024, 1, 15), "Credit Card", 2, 12.5, 12.5, 2.0, 2.0), (date(2024, 3, 1), "Cash", 1, 12.0, 10.0, 2.0, None)],
+        [
+            (date(2024, 1, 15), "Credit Card", 2, 12.5, 12.5, 2.0, 2.0),
+            (date(2024, 3, 1), "Cash", 1, 12.0, 10.0, 2.0, None),
+        ],
     )
 
 
@@ -118,7 +121,8 @@ def test_zone_demand_adds_each_batch_once_and_rewrites_only_touched_months(spark
     feed.send(trip("2024-01-31 23:45", passenger_count=2.0))
     summaries.count_zone_demand(feed.stream, table, feed.checkpoint)
 
-    expected = {"01-31 23:00": (1, 2.0), "01-31 23:30": (2, 3.0), "02-01 00:00": (1, 1.0), "03-10 01:30": (1, 1.0), "03-10 02:00": (1, 1.0)}
+    expected = {"01-31 23:00": (1, 2.0), "01-31 23:30": (2, 3.0), "02-01 00:00": (1, 1.0)}
+    expected |= {"03-10 01:30": (1, 1.0), "03-10 02:00": (1, 1.0)}
     assert_same_rows(
         table.read().select("window_start", "total_trips", "total_passengers"),
         [(datetime.fromisoformat(f"2024-{start}"), *counts) for start, counts in expected.items()],

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, tuples
-from tripstrata.plans import history
 from tripstrata.plans.upsert import upsert
-from tripstrata.sources.inputs import small_table
+from tripstrata.sources.literals import small_table
 from tripstrata.sources.scratch import new_folder, shared_folder
 from tripstrata.sources.versioned import ConcurrentCommit, UnreadableVersion, VersionedTable
+from tripstrata.upkeep import history
 
 
 @pytest.fixture
@@ -63,7 +63,7 @@ def test_rows_are_invisible_until_committed(table):
 
 
 def test_a_failed_write_leaves_no_version(spark, table):
-    failing = spark.range(100).select(F.lit("a").alias("part"), F.when(F.col("id") == 99, F.raise_error("lost")).cast("long"))
+    failing = spark.range(100).selectExpr("'a' AS part", "if(id = 99, raise_error('lost'), id) AS id")
     with pytest.raises(Exception, match="lost"):
         table.overwrite(table.current(), failing.toDF("part", "value"))
     assert table.current().number == 0

@@ -66,7 +66,8 @@ class Ancestry:
 
     def sizes_and_roots(self) -> DataFrame:
         """Every snapshot with its ``ancestry_size`` and ``root_snapshot_id``, which is null if it ends in a loop."""
-        ends = follow_to_end(self.links.rows.select("run", "parent_run", "parent_position").toDF("node", "target", "distance"))
+        links = self.links.rows.selectExpr("run AS node", "parent_run AS target", "parent_position AS distance")
+        ends = follow_to_end(links)
         traced = self.members.join(ends.rows.withColumnRenamed("node", "run"), "run", "left").fillna(False, ["endless"])
         rooted = traced.where(~F.col("endless")).select(
             "snapshot_id",
@@ -84,7 +85,7 @@ class Ancestry:
 
 def _sizes_around_loops(snapshots: DataFrame) -> DataFrame:
     """Ancestry sizes of snapshots that lead into a loop: the steps up to the loop, plus the loop's length."""
-    parents = materialize(snapshots.select("snapshot_id", "parent_snapshot_id", "table_id").toDF("node", "target", "table_id")).rows
+    parents = materialize(snapshots.selectExpr("snapshot_id AS node", "parent_snapshot_id AS target", "table_id")).rows
     loops = find_loops(parents.select("node", "target"))
     on_loop = loops.select(F.col("landing").alias("node"), "loop_id").distinct()
     approach = follow_to_end(parents.join(on_loop, "node", "left_anti").withColumn("distance", F.lit(1).cast("long")))

@@ -1,4 +1,4 @@
-"""Which data files a version holds, and what follows for loading, compaction and expiry.
+"""Which data files a version holds, and what follows for compaction, expiry and storage costs.
 
 A file is live in a snapshot if the snapshot's ancestry added it and does not delete its path. Files of commits
 that a rollback left on a dead branch are therefore not live.
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tripstrata.catalog.ancestry import Ancestry
 from tripstrata.catalog.history import COMMIT_ORDER
-from tripstrata.functions.months import FILE_PATTERN
+from tripstrata.functions.amounts import percent, sum_where
 
 MIB = 1024 * 1024
+FILE = ["table_id", "file_path"]
 
 
 def live_files(tips: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
@@ -29,31 +30,13 @@ def current_files(tables: DataFrame, snapshots: DataFrame, entries: DataFrame) -
     return live_files(tables.withColumnRenamed("current_snapshot_id", "tip"), snapshots, entries)
 
 
-def monthly_listings(listings: DataFrame) -> DataFrame:
-    """The distinct ``warehouse_id`` and ``file_name`` of landed files that are named exactly as a monthly file."""
-    return listings.where(F.col("file_name").rlike(rf"\A{FILE_PATTERN}\z")).select("warehouse_id", "file_name").distinct()
-
-
-def find_pending_loads(listings: DataFrame, tables: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each warehouse's landed monthly files that bronze or silver lacks, with the layer to resume at, in order."""
-    layers = ("bronze", "silver")
-    loaded = (
-        current_files(tables.where(F.col("layer").isin(*layers)), snapshots, entries)
-        .groupBy("warehouse_id", F.col("source_file").alias("file_name"))
-        .agg(*(F.bool_or(F.col("layer") == layer).alias(f"in_{layer}") for layer in layers))
-    )
-    in_month_order = Window.partitionBy("warehouse_id").orderBy("file_name")  # at most one row per month
+def stored_files(tables: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every file that any version of a catalog table added, with its greatest logged record count and size."""
     return (
-        monthly_listings(listings)
-        .join(loaded, ["warehouse_id", "file_name"], "left")
-        .fillna(False)
-        .where(~(F.col("in_bronze") & F.col("in_silver")))
-        .select(
-            "warehouse_id",
-            "file_name",
-            F.when(F.col("in_bronze"), "silver").otherwise("bronze").alias("next_layer"),
-            F.row_number().over(in_month_order).cast("long").alias("load_order"),
-        )
+        entries.where(F.col("entry_status") == "added")
+        .join(snapshots.join(tables, "table_id", "left_semi"), "snapshot_id")
+        .groupBy(*FILE)
+        .agg(F.max("record_count").alias("record_count"), F.max("file_size_bytes").alias("file_size_bytes"))
     )
 
 
@@ -86,12 +69,27 @@ def find_expirable_files(tables: DataFrame, snapshots: DataFrame, entries: DataF
     newest_first = Window.partitionBy("table_id").orderBy(*map(F.desc, COMMIT_ORDER))
     # Spark cuts each task's rows down to the limit before it shuffles them for this ranking.
     recent = snapshots.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= keep)
-    kept = tables.select("table_id", F.col("current_snapshot_id").alias("tip")).union(recent.select("table_id", "snapshot_id"))
-    needed = live_files(kept.distinct(), snapshots, entries).select("table_id", "file_path").distinct()
-    ever_added = (
-        entries.where(F.col("entry_status") == "added")
-        .join(snapshots.join(tables, "table_id", "left_semi"), "snapshot_id")
-        .groupBy("table_id", "file_path")
-        .agg(F.max("record_count").alias("record_count"), F.max("file_size_bytes").alias("file_size_bytes"))
+    kept = tables.select("table_id", "current_snapshot_id").union(recent.select("table_id", "snapshot_id"))
+    needed = live_files(kept.toDF("table_id", "tip").distinct(), snapshots, entries).select(*FILE).distinct()
+    return stored_files(tables, snapshots, entries).join(needed, FILE, "left_anti")
+
+
+def measure_storage(tables: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per warehouse and layer, the files and bytes in storage, and how much of that only earlier versions need."""
+    live = current_files(tables, snapshots, entries).select(*FILE, F.lit(True).alias("is_live")).distinct()
+    size, is_live = F.col("file_size_bytes"), F.col("is_live")
+    return (
+        stored_files(tables, snapshots, entries)
+        .join(live, FILE, "left")
+        .groupBy("table_id", is_live)
+        .agg(F.count("*").alias("files"), F.sum(size).alias("file_size_bytes"))
+        .join(tables, "table_id")
+        .groupBy("warehouse_id", "layer")
+        .agg(
+            F.sum("files").alias("stored_files"),
+            F.sum(size).alias("stored_bytes"),
+            sum_where(is_live, F.col("files")).alias("live_files"),
+            sum_where(is_live, size).alias("live_bytes"),
+            percent(sum_where(is_live.isNull(), size), F.sum(size)).alias("history_pct"),
+        )
     )
-    return ever_added.join(needed, ["table_id", "file_path"], "left_anti")

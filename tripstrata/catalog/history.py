@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.functions.times import from_epoch_millis
 from tripstrata.operators.ordered import running_totals
 
 COMMIT_ORDER = ("sequence_number", "snapshot_id")
@@ -16,15 +17,20 @@ def commit_block() -> Column:
     return F.floor(F.col("sequence_number") / COMMITS_PER_BLOCK)
 
 
-def logged_count(name: str) -> Column:
-    """A count from the snapshot summary, where it is text. Anything but plain digits counts as 0."""
+def readable_count(name: str) -> Column:
+    """A count from the snapshot summary, where it is text; null for anything but plain digits."""
     text = F.col("summary")[name]
-    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("long")).otherwise(0)
+    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("long"))
+
+
+def logged_count(name: str) -> Column:
+    """A count from the snapshot summary, and 0 where it cannot be read."""
+    return F.coalesce(readable_count(name), F.lit(0))
 
 
 def with_current_marker(snapshots: DataFrame, tables: DataFrame) -> DataFrame:
     """Add ``is_current``: whether the snapshot is the one that its table's readers see."""
-    current = tables.select("table_id", "current_snapshot_id", F.lit(True)).toDF("table_id", "snapshot_id", "is_current")
+    current = tables.selectExpr("table_id", "current_snapshot_id AS snapshot_id", "true AS is_current")
     return snapshots.join(current, ["table_id", "snapshot_id"], "left").fillna(False, ["is_current"])
 
 
@@ -32,12 +38,12 @@ def list_versions(snapshots: DataFrame, tables: DataFrame) -> DataFrame:
     """Every snapshot with its place in commit order, its UTC time, operation, row counts and current marker."""
     commits = snapshots.withColumn("commits", F.lit(1))
     numbered = running_totals(commits, ["table_id"], COMMIT_ORDER, commit_block(), ["commits"])
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    whole_second = F.col("timestamp_ms") - F.pmod("timestamp_ms", F.lit(1000))
     return with_current_marker(numbered, tables).select(
         "table_id",
         "snapshot_id",
         F.col("commits_running").alias("ordinal"),
-        F.timestamp_add("SECOND", F.floor(F.col("timestamp_ms") / 1000), epoch).cast("string").alias("committed_utc"),
+        from_epoch_millis(whole_second).cast("string").alias("committed_utc"),
         F.coalesce("summary.operation", F.lit("?")).alias("operation"),
         logged_count("added_records").alias("rows_added"),
         logged_count("total_records").alias("total_rows"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.catalog import ancestry, files, history
+from tripstrata.catalog import ancestry, files, health, history, landings
 from tripstrata.sources.inputs import read_tables
 
 LOG = ("table_snapshots", "catalog_tables")
@@ -26,9 +26,39 @@ def snapshot_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ancestry.trace_lineage(*read_tables(spark, data_dir, *LOG))
 
 
+def snapshot_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions whose log entry is damaged or disagrees with their data files or their parent."""
+    return health.audit_snapshot_log(*read_tables(spark, data_dir, "table_snapshots", "manifest_entries"))
+
+
+def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver and gold tables that have fallen behind the layer that they are computed from."""
+    return health.find_stale_tables(*read_tables(spark, data_dir, *LOG))
+
+
 def pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's landed monthly files that still need loading, and the layer to resume at."""
-    return files.find_pending_loads(*read_tables(spark, data_dir, "landing_files", *METADATA))
+    return landings.find_pending_loads(*read_tables(spark, data_dir, "landing_files", *METADATA))
+
+
+def landing_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unfinished, misnamed, stray, empty and changing files in each warehouse's landing folder."""
+    return landings.find_landing_problems(*read_tables(spark, data_dir, "landing_files"))
+
+
+def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in each warehouse's series of monthly files."""
+    return landings.find_missing_months(*read_tables(spark, data_dir, "landing_files"))
+
+
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each monthly file took from landing to bronze, and from bronze to silver."""
+    return landings.measure_load_latency(*read_tables(spark, data_dir, "landing_files", *METADATA))
+
+
+def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storage that each warehouse's layers take up, and the share of it that only history needs."""
+    return files.measure_storage(*read_tables(spark, data_dir, *METADATA))
 
 
 def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

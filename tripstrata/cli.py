@@ -1,4 +1,4 @@
-"""Run the warehouse's jobs from a shell or a scheduler. The exit status is 1 if a column test fails."""
+"""Run the warehouse's jobs from a shell or a scheduler. The exit status is 1 if a test or an audit fails."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.analyses import ANALYSES, run_analysis
 from tripstrata.functions.months import checked_month, file_of_month
-from tripstrata.plans import bronze, compaction, gold, history, incremental, restatement, runs, silver, spillover, views
+from tripstrata.plans import bronze, gold, incremental, reconciliation, runs, silver, views
 from tripstrata.plans.loading import Load
 from tripstrata.plans.view_tests import Verdicts, run_tests
 from tripstrata.plans.warehouse import DEFAULT_REPORT_WINDOW, Warehouse
@@ -19,16 +20,21 @@ from tripstrata.sources.landing import LandingFolder
 from tripstrata.sources.versioned import VersionedTable
 from tripstrata.streaming.layers import load_bronze
 from tripstrata.streaming.sources import landing_stream
+from tripstrata.upkeep import compaction, history, restatement, spillover
 
-Handler = Callable[[Warehouse, argparse.Namespace], Verdicts | None]
+# A handler returns the exit status, or nothing for success.
+Handler = Callable[[Warehouse, argparse.Namespace], int | None]
 
 ROW_TABLES = ("bronze", "silver", "quarantine")
 GOLD_TABLES = tuple(summary.name for summary in gold.SUMMARIES)
 MONTH = {"type": checked_month, "required": True, "metavar": "YYYY-MM"}
 OPTIONS = {
     "table": {"choices": ROW_TABLES + GOLD_TABLES},
+    "view": {"choices": views.STAGING_VIEWS + views.REPORT_VIEWS},
+    "analysis": {"choices": sorted(ANALYSES), "metavar": "ANALYSIS", "help": "one of %(choices)s"},
     "--landing": {"required": True, "help": "folder with the monthly files"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
+    "--zones": {"help": "the zone lookup as Parquet"},
     "--month": MONTH,
     "--first": MONTH,
     "--last": MONTH,
@@ -36,10 +42,13 @@ OPTIONS = {
     "--no-publish": {"action": "store_true", "help": "leave out the views and their tests"},
     "--merge-gold": {"action": "store_true", "help": "merge new months into gold instead of rescanning silver"},
     "--version": {"type": int, "help": "an earlier version instead of the current one"},
-    "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
+    "--since": {"type": int, "required": True, "help": "the version to compare with"},
     "--to": {"type": int, "required": True, "help": "the version to restore; 0 is the empty table"},
     "--keep": {"type": int, "required": True, "help": "how many versions stay readable"},
+    "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
+    "--output": {"help": "write all rows to this new Parquet folder instead of printing some"},
 }
+RESULT_OPTIONS = ("--rows", "--output")
 COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
 
@@ -78,21 +87,21 @@ def _gold(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 @command("publish")
-def _publish(warehouse: Warehouse, _: argparse.Namespace) -> Verdicts:
+def _publish(warehouse: Warehouse, _: argparse.Namespace) -> int:
     """Publish the staging and report views, and run their column tests."""
     views.publish(warehouse)
-    return run_tests(warehouse.spark, views.read_views(warehouse))
+    return _print_verdicts(run_tests(warehouse.spark, views.read_views(warehouse)))
 
 
 @command("run", "--landing", "--month", "--no-publish", "--merge-gold")
-def _run(warehouse: Warehouse, args: argparse.Namespace) -> Verdicts | None:
+def _run(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Take one month through all layers, the views and the tests."""
     landing = _landing(warehouse, args)
     return _print_run(runs.run_month(warehouse, landing, args.month, not args.no_publish, args.merge_gold))
 
 
 @command("backfill", "--landing", "--first", "--last", "--no-publish", "--merge-gold")
-def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> Verdicts | None:
+def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Catch up a range of months."""
     landing = _landing(warehouse, args)
     return _print_run(runs.backfill(warehouse, landing, args.first, args.last, not args.no_publish, args.merge_gold))
@@ -105,6 +114,31 @@ def _drain(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(f"bronze: {warehouse.bronze.current().total_rows:,} rows")
 
 
+@command("reconcile")
+def _reconcile(warehouse: Warehouse, _: argparse.Namespace) -> int:
+    """Compare every loaded file's rows across bronze, silver and gold."""
+    files = reconciliation.audit_loads(warehouse).orderBy("source_file").collect()  # one row per month
+    for file in files:
+        counts = f"bronze {file.bronze_rows:,}, silver {file.silver_rows:,}, gold {file.gold_trips:,}"
+        print(f"{file.source_file}: {counts}{'' if file.reconciled else ' (gold differs from silver)'}")
+    return int(not all(file.reconciled for file in files))
+
+
+@command("view", "view", *RESULT_OPTIONS)
+def _view(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print or export a staging or report view."""
+    if not warehouse.is_published(args.view):
+        views.publish(warehouse)
+    _deliver(warehouse.spark.table(warehouse.qualified(args.view)), args)
+
+
+@command("analyse", "analysis", "--zones", *RESULT_OPTIONS)
+def _analyse(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run an audit, report or model on the loaded trips."""
+    zones = warehouse.spark.read.parquet(args.zones) if args.zones else None
+    _deliver(run_analysis(warehouse, args.analysis, zones), args)
+
+
 @command("restate", "--landing", "--month", "--revision")
 def _restate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace a month in all layers with a reissued file."""
@@ -112,10 +146,17 @@ def _restate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _print_loads("bronze", restatement.restate(warehouse, restatement.Issues({names[0]: args.revision}, rows)))
 
 
-@command("recover-spilled", "--rows")
+@command("withdraw", "--month")
+def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Take a month out of all layers."""
+    restatement.withdraw(warehouse, [file_of_month(args.month)])
+    print(f"silver: {warehouse.silver.current().total_rows:,} rows are left")
+
+
+@command("recover-spilled", *RESULT_OPTIONS)
 def _recover_spilled(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge sound trips that came in a neighbouring month's file into silver."""
-    spillover.merge_spilled(warehouse).orderBy("pickup_date").show(args.rows)
+    _deliver(spillover.merge_spilled(warehouse).orderBy("pickup_date"), args)
 
 
 @command("history", "table")
@@ -126,10 +167,17 @@ def _history(warehouse: Warehouse, args: argparse.Namespace) -> None:
     history.growth(table).show()
 
 
-@command("show", "table", "--version", "--rows")
+@command("show", "table", "--version", *RESULT_OPTIONS)
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Print rows of a table, now or as of an earlier version."""
-    _table(warehouse, args).read(args.version).show(args.rows, truncate=32)
+    """Print or export a table, now or as of an earlier version."""
+    _deliver(_table(warehouse, args).read(args.version), args)
+
+
+@command("changes", "table", "--since", *RESULT_OPTIONS)
+def _changes(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print or export the rows that a table has gained and lost since an earlier version."""
+    table = _table(warehouse, args)
+    _deliver(history.change_feed(table, table.version(args.since), table.current()), args)
 
 
 @command("rollback", "table", "--to")
@@ -145,6 +193,8 @@ def _rollback(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge a table's small data files."""
     print(f"{args.table}: {len(compaction.compact(_table(warehouse, args)))} partitions rewritten")
+    if args.table in GOLD_TABLES:
+        warehouse.repoint_gold(args.table)
 
 
 @command("expire", "table", "--keep")
@@ -164,6 +214,13 @@ def _table(warehouse: Warehouse, args: argparse.Namespace) -> VersionedTable:
     return warehouse.gold(args.table) if args.table in GOLD_TABLES else getattr(warehouse, args.table)
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=32)
+
+
 def _print_loads(layer: str, loads: Iterable[Load]) -> None:
     for load in loads:
         counts = f"{load.rows_read:,} rows read, {load.rows_added:,} added, {load.versions} versions"
@@ -175,11 +232,16 @@ def _print_gold(written: dict[str, int]) -> None:
         print(f"gold: {name} holds {rows:,} rows")
 
 
-def _print_run(report: runs.RunReport) -> Verdicts | None:
+def _print_verdicts(verdicts: Verdicts) -> int:
+    print(f"tests: {len(verdicts.failures) - len(verdicts.failed)} passed, {len(verdicts.failed)} failed")
+    return int(not verdicts.passed)
+
+
+def _print_run(report: runs.RunReport) -> int:
     _print_loads("bronze", report.bronze)
     _print_loads("silver", report.silver)
     _print_gold(report.gold)
-    return report.tests
+    return _print_verdicts(report.tests) if report.tests else 0
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -206,9 +268,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    window = tuple(args.report_window)
-    verdicts = args.handler(Warehouse(spark or build_session(), args.warehouse, args.database, report_window=window), args)
-    if verdicts is None:
-        return 0
-    print(f"tests: {len(verdicts.failures) - len(verdicts.failed)} passed, {len(verdicts.failed)} failed")
-    return 0 if verdicts.passed else 1
+    spark = spark or build_session()
+    warehouse = Warehouse(spark, args.warehouse, args.database, report_window=tuple(args.report_window))
+    return args.handler(warehouse, args) or 0

@@ -18,7 +18,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 SKETCH_PRECISION = 14
 
 
-def hourly_quantiles(trips: DataFrame, fractions: Mapping[str, float] = QUANTILES, rank_error: float = 0.001) -> DataFrame:
+def hourly_quantiles(
+    trips: DataFrame, fractions: Mapping[str, float] = QUANTILES, rank_error: float = 0.001
+) -> DataFrame:
     """Quantiles of fare, distance and duration per pickup hour, each within ``rank_error`` of the true rank."""
     measures = ("fare_amount", "trip_distance", "duration_minutes")
 
@@ -45,8 +47,8 @@ def daily_route_sketches(trips: DataFrame) -> DataFrame:
 
 def distinct_routes(daily_sketches: DataFrame) -> DataFrame:
     """Estimated distinct routes per day, per month and overall, from the daily sketches alone."""
-    day = F.col("pickup_date")
-    periods = F.create_map(F.lit("day"), day.cast("string"), F.lit("month"), month_label(day), F.lit("all"), F.lit("all"))
+    day, overall = F.col("pickup_date"), F.lit("all")
+    periods = F.create_map(F.lit("day"), day.cast("string"), F.lit("month"), month_label(day), overall, overall)
     return (
         daily_sketches.select(F.explode(periods).alias("grain", "period_key"), "total_trips", "routes")
         .groupBy("grain", "period_key")

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and stay inside generated code."""
+"""Expressions built from Spark's own functions, which stay inside generated code.
+
+Those whose name ends in ``_sql`` take and return SQL text. Catalog views need that form, and for the wide
+projections that every job shares it saves hundreds of calls from Python into the JVM.
+"""

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-import json
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Adding this and cutting off the fraction takes exact halves, and nothing below them, to the next whole number.
+JUST_UNDER_HALF = math.nextafter(0.5, 0)
 
-def hundredths(amount: Column) -> Column:
+
+def hundredths_sql(amount: str) -> str:
     """The amount times 100, as an exact whole number wherever the amount has at most two decimals.
 
     Doubles add whole numbers without error up to 2**53. A sum of hundredths is therefore the same in any
     order and on any partitioning, where a plain sum of billions of fares drifts by cents. Other values,
     NaN and infinities are only scaled.
     """
-    whole = F.rint(amount * 100)
-    return F.when(whole / 100 == amount, whole).otherwise(amount * 100)
+    whole = f"rint({amount} * 100)"
+    return f"if({whole} / 100 = {amount}, {whole}, {amount} * 100)"
+
+
+def sum_hundredths(amount: str) -> Column:
+    """Aggregate: the exact sum of an amount in hundredths, skipping nulls, and null without values."""
+    return F.expr(f"sum({hundredths_sql(amount)})")
 
 
 def from_hundredths(value: Column) -> Column:
@@ -24,24 +32,27 @@ def from_hundredths(value: Column) -> Column:
     return F.round(value) / 100
 
 
+def money_sum(amount: str) -> Column:
+    """Aggregate: an amount's sum to the cent, skipping nulls, and null without values."""
+    return from_hundredths(sum_hundredths(amount))
+
+
 def two_decimals(value: Column) -> Column:
     """The value with two decimals; halves of the scaled double go away from zero."""
     return from_hundredths(value * 100)
 
 
-def money_sum(column: str) -> Column:
-    """Aggregate: the column's sum to the cent, skipping nulls, and null without values."""
-    return from_hundredths(F.sum(hundredths(F.col(column))))
+def two_decimals_sql(value: str) -> str:
+    """:func:`two_decimals` for use in a view."""
+    return f"round(({value}) * 100) / 100"
 
 
-def whole_cents(amount: Column) -> Column:
-    """The nearest whole number of cents, halves away from zero.
+def whole_cents_sql(amount: str) -> str:
+    """The nearest whole number of cents, halves away from zero; null if there is no such ``bigint``.
 
     Meant for use on every row: unlike ``round``, it does not go through a decimal object.
     """
-    scaled = amount * 100
-    nearest_even = F.rint(scaled)
-    return F.when(F.abs(scaled - nearest_even) == 0.5, scaled + F.signum(scaled) * 0.5).otherwise(nearest_even)
+    return f"try_cast({amount} * 100 + signum({amount}) * {JUST_UNDER_HALF}D AS bigint)"
 
 
 def ratio(part: Column, whole: Column) -> Column:
@@ -51,12 +62,12 @@ def ratio(part: Column, whole: Column) -> Column:
 
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, null where ``whole`` is zero."""
-    return ratio(part * 100.0, whole)
+    return F.try_divide(part * 100.0, whole)
 
 
 def nan_as_null(value: Column) -> Column:
     """The value, with NaN treated as not reported."""
-    return F.when(~F.isnan(value), value)
+    return F.nanvl(value, F.lit(None))
 
 
 def is_finite(value: Column) -> Column:
@@ -69,6 +80,6 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def constant(numbers: list, array_type: str) -> Column:
-    """A literal array of numbers, handed to Spark in one piece instead of element by element."""
-    return F.from_json(F.lit(json.dumps(numbers)), array_type)
+def sum_where(condition: Column, value: Column) -> Column:
+    """Aggregate: the sum of a value over the rows that meet a condition, and 0 if none does."""
+    return F.sum(F.when(condition, value).otherwise(0))

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripstrata.functions.quoting import text_sql
+
 # The publisher's code lists, and the label of any code that is null or not listed.
 VENDORS = {1: "Creative Mobile Technologies", 2: "VeriFone"}
 PAYMENT_METHODS = {1: "Credit Card", 2: "Cash", 3: "No Charge", 4: "Dispute", 5: "Unknown", 6: "Voided"}
@@ -26,17 +28,27 @@ def first_match(conditions: Mapping[str, Column], default: str | None = None) ->
     return case.otherwise(default)
 
 
-def decode(code: Column, labels: Mapping[int, str]) -> Column:
+def all_matches(conditions: Mapping[str, Column]) -> Column:
+    """The labels of all conditions that hold, in order and joined by commas."""
+    return F.concat_ws(",", *(F.when(condition, label) for label, condition in conditions.items()))
+
+
+def decode_sql(code: str, labels: Mapping[int, str]) -> str:
     """A code's label, or ``Unknown``."""
-    return first_match({label: code == value for value, label in labels.items()}, UNKNOWN)
+    return _case_sql({f"{code} = {value}": label for value, label in labels.items()}, UNKNOWN)
 
 
 def time_period_sql(hour: str) -> str:
-    """SQL that names the period of the day for the column called ``hour``."""
-    cases = (f"WHEN {hour} BETWEEN {first} AND {last} THEN '{name}'" for name, (first, last) in TIME_PERIODS.items())
-    return f"CASE {' '.join(cases)} ELSE '{OFF_PEAK}' END"
+    """The name of the period of the day that an hour belongs to."""
+    periods = {f"{hour} BETWEEN {first} AND {last}": name for name, (first, last) in TIME_PERIODS.items()}
+    return _case_sql(periods, OFF_PEAK)
 
 
 def time_period() -> Column:
     """A silver trip's ``time_period``."""
     return F.expr(time_period_sql("pickup_hour")).alias("time_period")
+
+
+def _case_sql(labels: Mapping[str, str], default: str) -> str:
+    cases = " ".join(f"WHEN {condition} THEN {text_sql(label)}" for condition, label in labels.items())
+    return f"CASE {cases} ELSE {text_sql(default)} END"

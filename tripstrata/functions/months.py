@@ -7,9 +7,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A month's file is called yellow_tripdata_YYYY-MM.parquet.
+from tripstrata.functions.times import month_label
+
+# A month's file is called yellow_tripdata_YYYY-MM.parquet, with .part added while it is being downloaded.
 FILE_PREFIX = "yellow_tripdata_"
 FILE_SUFFIX = ".parquet"
+UNFINISHED_SUFFIX = ".part"
 
 MONTH_PATTERN = "[0-9]{4}-(?:0[1-9]|1[0-2])"
 FILE_PATTERN = FILE_PREFIX + MONTH_PATTERN + re.escape(FILE_SUFFIX)
@@ -42,11 +45,25 @@ def month_range(first: str, last: str) -> list[str]:
     return [f"{index // 12:04d}-{index % 12 + 1:02d}" for index in range(start, end + 1)]
 
 
-def file_month(name: Column) -> Column:
+def file_month_sql(name: str) -> str:
     """The first day of the month that a trip file covers."""
     # Slicing bytes jumps to the offset, while slicing text decodes every character before it.
-    month = F.substring(name.cast("binary"), len(FILE_PREFIX) + 1, MONTH_LENGTH)
-    return month.cast("string").cast("date")
+    return f"date(string(substring(binary({name}), {len(FILE_PREFIX) + 1}, {MONTH_LENGTH})))"
+
+
+def file_month(column: str) -> Column:
+    """The first day of the month of the trip file that a column names."""
+    return F.expr(file_month_sql(column))
+
+
+def file_of_day(day: Column) -> Column:
+    """The name of the trip file that covers a date."""
+    return F.concat(F.lit(FILE_PREFIX), month_label(day), F.lit(FILE_SUFFIX))
+
+
+def is_trip_file(name: Column) -> Column:
+    """Whether a name is exactly that of a monthly trip file."""
+    return name.rlike(rf"\A{FILE_PATTERN}\z")
 
 
 def file_of_path(path: Column) -> Column:

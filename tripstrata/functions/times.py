@@ -25,24 +25,24 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in seconds, with microseconds as the fraction."""
-    return (end - start).cast("decimal(18,6)").cast("double")
+def micros_between(start: str, end: str) -> Column:
+    """The time from one column to another in whole microseconds."""
+    return F.expr(f"bigint({_micros_sql(start, end)})")
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """``end - start`` in whole microseconds."""
-    return F.rint(seconds_between(start, end) * 1_000_000).cast("long")
+def minutes_between(start: str, end: str) -> Column:
+    """The time from one column to another in minutes, at full precision."""
+    return F.expr(f"{_seconds_sql(start, end)} / 60")
 
 
-def minutes_between(start: Column, end: Column) -> Column:
-    """``end - start`` in minutes, at full precision."""
-    return seconds_between(start, end) / 60
+def duration_sql(start: str, end: str) -> str:
+    """The time from one column to another in minutes with two decimals; halves go to the even hundredth."""
+    return f"rint({_micros_sql(start, end)} / 600000) / 100"
 
 
-def minutes_to_two_decimals(start: Column, end: Column) -> Column:
-    """``end - start`` in minutes with two decimals; halves go to the even hundredth."""
-    return F.rint(micros_between(start, end) / 600_000) / 100
+def from_epoch_millis(millis: Column) -> Column:
+    """Milliseconds since 1970 as a UTC time without a zone."""
+    return F.timestamp_add("MILLISECOND", millis, wall_clock(datetime(1970, 1, 1)))
 
 
 def month_of(moment: Column) -> Column:
@@ -50,6 +50,11 @@ def month_of(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 
 
+def month_number(moment: Column) -> Column:
+    """A count of calendar months, in which neighbouring months differ by one, also across a year's end."""
+    return F.year(moment) * 12 + F.month(moment)
+
+
 def month_label(day: Column) -> Column:
     """A date's month as ``YYYY-MM``. Group by :func:`month_of` first: text costs more than dates."""
     return F.substring(day.cast("string"), 1, 7)
@@ -57,7 +62,7 @@ def month_label(day: Column) -> Column:
 
 def pickup_date() -> Column:
     """A silver trip's ``pickup_date``."""
-    return F.col("pickup_datetime").cast("date").alias("pickup_date")
+    return F.expr("date(pickup_datetime) AS pickup_date")
 
 
 def pickup_month() -> Column:
@@ -67,4 +72,12 @@ def pickup_month() -> Column:
 
 def trip_minutes() -> Column:
     """A silver trip's duration in minutes, at full precision."""
-    return minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    return minutes_between("pickup_datetime", "dropoff_datetime")
+
+
+def _seconds_sql(start: str, end: str) -> str:
+    return f"double(CAST({end} - {start} AS decimal(18, 6)))"
+
+
+def _micros_sql(start: str, end: str) -> str:
+    return f"rint({_seconds_sql(start, end)} * 1000000)"

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.amounts import constant
+from tripstrata.functions.quoting import constant
 
 # A light ridge penalty pulls rare categories towards "no effect" and leaves unseen ones at exactly that.
 SOLVER_OPTIONS = {"regParam": 1e-4, "standardization": False, "tol": 1e-4, "weightCol": "weight"}

@@ -45,7 +45,8 @@ def traits() -> dict[str, Column]:
         "duration": F.col("trip_duration_minutes") / miles,
         "tip": 1 + F.col("tip_amount") / fare,
     }
-    return {name: F.when(is_finite(value), F.log(F.greatest(value, F.lit(SMALLEST_TRAIT)))) for name, value in plain.items()}
+    smallest = F.lit(SMALLEST_TRAIT)
+    return {name: F.when(is_finite(value), F.log(F.greatest(value, smallest))) for name, value in plain.items()}
 
 
 def score_trips(trips: DataFrame) -> DataFrame:

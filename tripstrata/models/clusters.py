@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.amounts import constant
+from tripstrata.functions.quoting import constant
 from tripstrata.operators.materialize import materialize
 
 ATTEMPTS = 10

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.reports.demand import daily_pickups
-from tripstrata.sources.inputs import small_table
+from tripstrata.sources.literals import small_table
 
 WEEKDAYS = range(7)
 HALF_LIFE_WEEKS = 6
@@ -39,11 +39,12 @@ def forecast_pickups(history: DataFrame, first: date, last: date, horizon_days:
 
     weight = F.pow(0.5, F.floor(F.datediff(F.lit(last), "pickup_date") / 7) / HALF_LIFE_WEEKS)
     horizon = F.sequence(F.lit(last + timedelta(1)), F.lit(last + timedelta(horizon_days)))
+    predicted = F.col("level") * F.col("factors")[weekday]
     return (
         history.groupBy("pickup_location_id")
         .agg((F.sum(count * weight) / total_weight).alias("level"), F.array(*factors).alias("factors"))
         .withColumn("pickup_date", F.explode(horizon))
-        .select("pickup_location_id", "pickup_date", (F.col("level") * F.col("factors")[weekday]).alias("predicted_trips"))
+        .select("pickup_location_id", "pickup_date", predicted.alias("predicted_trips"))
     )
 
 

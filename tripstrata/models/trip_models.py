@@ -80,7 +80,8 @@ class FareModel(TripModel):
         )
         recency = F.pow(0.5, F.months_between(F.lit(cells["newest"]), "pickup_month"))
         features = self._features()
-        return fit_additive(cells.rows.withColumns({**features, "weight": F.col("trips") * recency}), {}, list(features))
+        weighted = cells.rows.withColumns({**features, "weight": F.col("trips") * recency})
+        return fit_additive(weighted, {}, list(features))
 
     def predict(self, fitted: AdditiveModel, trips: DataFrame) -> DataFrame:
         fare = F.greatest(fitted.score(), F.lit(0.0)).alias(self.prediction_name)

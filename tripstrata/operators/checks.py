@@ -1,7 +1,7 @@
 """Declarative column checks: ``not_null``, ``unique`` and ``accepted_values``.
 
-However many checks are declared, each kind costs one scan of just the columns that it names. Values are
-counted before they are shuffled, and the declarations are joined as data.
+However many checks are declared, each model is scanned once, and only for the columns that they name. Values
+are counted before they are shuffled, and the declarations are joined to those counts as data.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, TimestampNTZType
 
 from tripstrata.functions.amounts import is_finite
-from tripstrata.operators.joins import join_null_safe, stack
-from tripstrata.sources.inputs import small_table
+from tripstrata.functions.quoting import name_sql
+from tripstrata.operators.joins import stack
+from tripstrata.sources.literals import small_table
 
 NOT_NULL, UNIQUE, ACCEPTED_VALUES = KINDS = ("not_null", "unique", "accepted_values")
 
@@ -48,15 +49,16 @@ def evaluate_checks(models: Mapping[str, DataFrame], checks: DataFrame) -> DataF
         kind.isin(*KINDS) & ~((kind == ACCEPTED_VALUES) & (F.col("slot") == "moment"))
     )
 
-    # At most three rows per column of a model, whatever the number of checks.
-    needed = runnable.select("check_kind", "column_no").distinct().collect()
-    zero = F.lit(0).cast("long")
-    counted = [runnable.select("check_id", zero.alias("failing_rows"), zero.alias("failing_values"))]
-    for name, failures in {NOT_NULL: _nulls, UNIQUE: _repeats, ACCEPTED_VALUES: _unlisted}.items():
-        if chosen := sorted(columns[row.column_no] for row in needed if row.check_kind == name):
-            found = failures(models, chosen, runnable.where(kind == name))
-            counted.append(found.select("check_id", "failing_rows", "failing_values"))
-    totals = stack(counted).groupBy("check_id").agg(*(F.sum(c).alias(c) for c in ("failing_rows", "failing_values")))
+    # At most one row per column of a model, whatever the number of checks.
+    checked = runnable.groupBy("column_no").agg(F.bool_or(kind != NOT_NULL)).collect()
+    failures = runnable.selectExpr("check_id", "0L AS copies")
+    if checked:
+        counts = _value_counts(models, {columns[no]: by_value for no, by_value in sorted(checked)})
+        judged = counts.join(runnable.withColumns(_parsed_lists()), "column_no")
+        failures = failures.union(judged.where(_fails()).select("check_id", "copies"))
+    totals = failures.groupBy("check_id").agg(
+        F.sum("copies").alias("failing_rows"), F.count_if(F.col("copies") > 0).alias("failing_values")
+    )
     return checks.join(totals, "check_id", "left")
 
 
@@ -66,58 +68,43 @@ def _slot(data_type: DataType) -> str:
     return "moment" if isinstance(data_type, TimestampNTZType) else "text"
 
 
-def _by_model(columns: list[_Column]) -> dict[str, list[_Column]]:
-    grouped: dict[str, list[_Column]] = {}
-    for column in columns:
-        grouped.setdefault(column.model_name, []).append(column)
-    return grouped
-
-
-def _nulls(models: Mapping[str, DataFrame], columns: list[_Column], checks: DataFrame) -> DataFrame:
-    def count(column: _Column) -> Column:
-        nulls = F.count_if(F.col(column.column_name).isNull())
-        return F.struct(F.lit(column.column_no).alias("column_no"), nulls.alias("failing_rows"))
-
-    per_column = stack(
-        models[model].agg(F.array(*map(count, chosen)).alias("counts")).select(F.inline("counts"))
-        for model, chosen in _by_model(columns).items()
-    )
-    return checks.join(per_column, "column_no").withColumn("failing_values", F.least("failing_rows", F.lit(1)))
-
-
-def _value_counts(models: Mapping[str, DataFrame], columns: list[_Column]) -> DataFrame:
-    """One row per column and non-null value, with its number of ``copies``."""
-
-    def cell(column: _Column) -> Column:
-        value = F.col(column.column_name)
-        slots = [(value if slot == column.slot else F.lit(None)).cast(kind).alias(slot) for slot, kind in SLOTS.items()]
-        return F.struct(F.lit(column.column_no).alias("column_no"), value.isNotNull().alias("present"), *slots)
-
-    cells = stack(
-        models[model].select(F.inline(F.array(*map(cell, chosen)))) for model, chosen in _by_model(columns).items()
-    )
-    return cells.where("present").groupBy("column_no", *SLOTS).agg(F.count("*").alias("copies"))
-
-
-def _failures(values: DataFrame, key: str) -> DataFrame:
-    return values.groupBy(key).agg(F.sum("copies").alias("failing_rows"), F.count("*").alias("failing_values"))
-
-
-def _repeats(models: Mapping[str, DataFrame], columns: list[_Column], checks: DataFrame) -> DataFrame:
-    repeated = _value_counts(models, columns).where(F.col("copies") > 1)
-    return checks.join(_failures(repeated, "column_no"), "column_no")
-
-
-def _unlisted(models: Mapping[str, DataFrame], columns: list[_Column], checks: DataFrame) -> DataFrame:
-    entry = F.col("entry")
-    decimal = F.when(entry.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), entry.try_cast("double"))
-    parsed = {
-        "whole": F.regexp_extract(entry, r"\A(-?[0-9]+)(\.0+)?\z", 1).try_cast("bigint"),
-        "real": F.when(is_finite(decimal), decimal),
-        "text": entry,
-    }
-    listed = checks.select("check_id", "slot", F.explode("accepted_values").alias("entry")).select(
-        "check_id", *(F.when(F.col("slot") == slot, value).alias(slot) for slot, value in parsed.items())
+def _value_counts(models: Mapping[str, DataFrame], by_value: Mapping[_Column, bool]) -> DataFrame:
+    """The ``copies`` of each column's null and, for the columns that are checked by value, of all other values."""
+    cells: dict[str, list[str]] = {}
+    for column, all_values in by_value.items():
+        name = name_sql(column.column_name)
+        slots = (f"CAST({name if slot == column.slot else 'NULL'} AS {to}) AS {slot}" for slot, to in SLOTS.items())
+        cell = f"struct({column.column_no} AS column_no, {name} IS NULL AS is_null, {', '.join(slots)})"
+        cells.setdefault(column.model_name, []).append(cell if all_values else f"if({name} IS NULL, {cell}, NULL)")
+    scans = (models[model].selectExpr(f"explode(array({', '.join(own)})) AS cell") for model, own in cells.items())
+    counted = stack(scans).where("cell IS NOT NULL").select("cell.*")
+    return counted.groupBy(*counted.columns).agg(F.count("*").alias("copies"))
+
+
+def _parsed_lists() -> dict[str, Column]:
+    """A check's list as whole and as real numbers; an entry that is no such number becomes null."""
+
+    def whole(entry: Column) -> Column:
+        return F.regexp_extract(entry, r"\A(-?[0-9]+)(\.0+)?\z", 1).try_cast("bigint")
+
+    def real(entry: Column) -> Column:
+        number = entry.try_cast("double")
+        return F.when(entry.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z") & is_finite(number), number)
+
+    listed = F.col("accepted_values")
+    return {"accepted_wholes": F.transform(listed, whole), "accepted_reals": F.transform(listed, real)}
+
+
+def _fails() -> Column:
+    return F.expr(
+        f"""
+        CASE
+            WHEN check_kind = '{NOT_NULL}' THEN is_null
+            WHEN is_null THEN false
+            WHEN check_kind = '{UNIQUE}' THEN copies > 1
+            WHEN slot = 'whole' THEN array_contains(accepted_wholes, whole) IS NOT TRUE
+            WHEN slot = 'real' THEN array_contains(accepted_reals, real) IS NOT TRUE
+            ELSE array_contains(accepted_values, text) IS NOT TRUE
+        END
+        """
     )
-    seen = _value_counts(models, columns).join(checks.select("check_id", "column_no"), "column_no")
-    return _failures(join_null_safe(seen, listed, ["check_id", *parsed], "left_anti"), "check_id")

@@ -10,11 +10,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.labels import PAYMENT_METHODS, VENDORS, decode
-from tripstrata.functions.months import file_month
-from tripstrata.functions.times import minutes_to_two_decimals, month_of
+from tripstrata.functions.labels import PAYMENT_METHODS, VENDORS, all_matches, decode_sql
+from tripstrata.functions.months import file_month, file_month_sql
+from tripstrata.functions.times import duration_sql, month_number
 from tripstrata.schemas import CHARGES
 
+# The columns that decide whether a delivered row is clean.
+JUDGED_COLUMNS = ("source_file", "tpep_pickup_datetime", "passenger_count", "trip_distance", "fare_amount")
+
+# Silver's trip columns in terms of a delivered row.
+SILVER_LAYOUT = (
+    f"{decode_sql('vendorid', VENDORS)} AS vendor_name",
+    "tpep_pickup_datetime AS pickup_datetime",
+    "tpep_dropoff_datetime AS dropoff_datetime",
+    "bigint(hour(tpep_pickup_datetime)) AS pickup_hour",
+    "bigint(weekday(tpep_pickup_datetime)) AS pickup_day_of_week",
+    "passenger_count",
+    "trip_distance",
+    f"{duration_sql('tpep_pickup_datetime', 'tpep_dropoff_datetime')} AS trip_duration_minutes",
+    "pulocationid AS pickup_location_id",
+    "dolocationid AS dropoff_location_id",
+    "ratecodeid AS ratecode_id",
+    "store_and_fwd_flag",
+    *CHARGES,
+    "total_amount",
+    f"{decode_sql('payment_type', PAYMENT_METHODS)} AS payment_type",
+    "source_file AS _source_file",
+)
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -27,29 +50,33 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
-def has_sound_values(limits: Limits = DEFAULT_LIMITS) -> Column:
-    """Fare and distance are positive and within the limits, and somebody was on board.
+def has_sound_charge(limits: Limits = DEFAULT_LIMITS) -> Column:
+    """Fare and distance are positive and within the limits.
 
     The comparisons are plain so that they reach the Parquet scan. Spark orders NaN above every number, so
-    only the passenger count, which has no upper limit, needs a test for it.
+    the upper limits exclude it.
     """
-    fare, distance, passengers = F.col("fare_amount"), F.col("trip_distance"), F.col("passenger_count")
-    return (
-        ((fare > 0) & (fare <= limits.max_fare))
-        & ((distance > 0) & (distance <= limits.max_distance))
-        & ((passengers > 0) & ~F.isnan(passengers))
+    return F.expr(
+        f"""
+        fare_amount > 0 AND fare_amount <= double('{limits.max_fare}')
+        AND trip_distance > 0 AND trip_distance <= double('{limits.max_distance}')
+        """
     )
 
 
+def has_sound_values(limits: Limits = DEFAULT_LIMITS) -> Column:
+    """The charge is sound, and somebody was on board."""
+    return has_sound_charge(limits) & F.expr("passenger_count > 0 AND NOT isnan(passenger_count)")
+
+
 def in_file_month() -> Column:
     """The pickup lies in the month that the row's file covers; null without a pickup."""
-    return month_of(F.col("tpep_pickup_datetime")) == file_month(F.col("source_file"))
+    return F.expr(f"trunc(date(tpep_pickup_datetime), 'month') = {file_month_sql('source_file')}")
 
 
 def months_after_file() -> Column:
     """Calendar months from the file's month to the pickup's: negative for earlier pickups."""
-    pickup, covered = F.col("tpep_pickup_datetime"), file_month(F.col("source_file"))
-    return (F.year(pickup) - F.year(covered)) * 12 + F.month(pickup) - F.month(covered)
+    return month_number(F.col("tpep_pickup_datetime")) - month_number(file_month("source_file"))
 
 
 def is_clean(limits: Limits = DEFAULT_LIMITS) -> Column:
@@ -83,28 +110,9 @@ def reject_conditions(limits: Limits = DEFAULT_LIMITS) -> dict[str, Column]:
     }
 
 
-def silver_layout(delivered: DataFrame, *extra: Column | str) -> DataFrame:
-    """Decode, derive and rename delivered rows into silver's trip columns, followed by ``extra``."""
-    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    return delivered.select(
-        decode(F.col("vendorid"), VENDORS).alias("vendor_name"),
-        pickup.alias("pickup_datetime"),
-        dropoff.alias("dropoff_datetime"),
-        F.hour(pickup).cast("long").alias("pickup_hour"),
-        F.weekday(pickup).cast("long").alias("pickup_day_of_week"),
-        "passenger_count",
-        "trip_distance",
-        minutes_to_two_decimals(pickup, dropoff).alias("trip_duration_minutes"),
-        F.col("pulocationid").alias("pickup_location_id"),
-        F.col("dolocationid").alias("dropoff_location_id"),
-        F.col("ratecodeid").alias("ratecode_id"),
-        "store_and_fwd_flag",
-        *CHARGES,
-        "total_amount",
-        decode(F.col("payment_type"), PAYMENT_METHODS).alias("payment_type"),
-        F.col("source_file").alias("_source_file"),
-        *extra,
-    )
+def silver_layout(delivered: DataFrame, *kept: str) -> DataFrame:
+    """Decode, derive and rename delivered rows into silver's trip columns, followed by the ``kept`` columns."""
+    return delivered.selectExpr(*SILVER_LAYOUT, *kept)
 
 
 def clean_trips(delivered: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -114,8 +122,7 @@ def clean_trips(delivered: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
 
 def rejected_rows(delivered: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The rows that :func:`clean_trips` drops, unchanged, with all their ``reasons`` joined by commas."""
-    reasons = [F.when(condition, reason) for reason, condition in reject_conditions(limits).items()]
-    return delivered.where(is_rejected(limits)).withColumn("reasons", F.concat_ws(",", *reasons))
+    return delivered.where(is_rejected(limits)).withColumn("reasons", all_matches(reject_conditions(limits)))
 
 
 def with_route(trips: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
+from tripstrata.functions.quoting import name_sql
+
 # Casts that keep every value, and so need no look at the data.
 LOSSLESS = {
     "bigint": {"tinyint", "smallint", "int"},
@@ -41,7 +43,7 @@ def conform(delivered: DataFrame, stored: StructType) -> DataFrame:
 
 
 def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(name_sql(name))
 
 
 def _refuse_lossy_casts(rows: DataFrame, incoming: dict[str, DataType], stored: StructType) -> None:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tripstrata.operators.materialize import materialize
+from tripstrata.operators.materialize import Materialized, materialize
 
 BROADCAST_SETTING = "spark.tripstrata.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -21,7 +22,7 @@ def can_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
+def store_lookup(rows: DataFrame) -> Materialized:
     """Compute the small side of a join once, and broadcast it only if it measures small enough.
 
     Below ``spark.tripstrata.broadcastBytes`` the trips are joined where they lie. Above it the join
@@ -34,7 +35,13 @@ def as_lookup(rows: DataFrame) -> DataFrame:
         if isinstance(column.dataType, (StringType, BinaryType)):
             width += F.coalesce(F.octet_length(column.name), F.lit(0))
     stored = materialize(rows, size=F.sum(width))
-    return stored.rows.hint("broadcast" if can_broadcast(rows.sparkSession, stored["size"] or 0) else "merge")
+    strategy = "broadcast" if can_broadcast(rows.sparkSession, stored["size"] or 0) else "merge"
+    return replace(stored, rows=stored.rows.hint(strategy))
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """The rows of :func:`store_lookup`, ready to be joined."""
+    return store_lookup(rows).rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

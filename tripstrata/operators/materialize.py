@@ -9,20 +9,30 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripstrata.sources.scratch import new_folder
+from tripstrata.sources.scratch import ScratchFolder
 
 
 @dataclass(frozen=True)
 class Materialized:
-    """Stored rows, their number, and the aggregates that were measured while writing them."""
+    """Stored rows, their number, and the aggregates that were measured while writing them.
+
+    Used in a ``with`` block, the rows are removed at its end. Otherwise they stay for lazy results to read.
+    """
 
     rows: DataFrame
     count: int
     measured: Mapping[str, Any]
+    folder: ScratchFolder
 
     def __getitem__(self, name: str) -> Any:
         return self.measured[name]
 
+    def __enter__(self) -> Materialized:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.folder.discard()
+
 
 def materialize(rows: DataFrame, **aggregates: Column) -> Materialized:
     """Write rows to the shared checkpoint folder and read them back.
@@ -31,8 +41,8 @@ def materialize(rows: DataFrame, **aggregates: Column) -> Materialized:
     The named aggregates are taken in the same pass, so a loop's stop test costs no job of its own.
     """
     spark, observation = rows.sparkSession, Observation()
-    folder = new_folder(spark, "step")
+    folder = ScratchFolder(spark, "step")
     metrics = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    rows.observe(observation, F.count("*").alias("_count"), *metrics).write.parquet(folder)
+    rows.observe(observation, F.expr("count(*) AS _count"), *metrics).write.parquet(folder.path)
     measured = observation.get
-    return Materialized(spark.read.schema(rows.schema).parquet(folder), measured["_count"], measured)
+    return Materialized(spark.read.schema(rows.schema).parquet(folder.path), measured["_count"], measured, folder)

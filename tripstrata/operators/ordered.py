@@ -1,4 +1,4 @@
-"""Running totals and exact quantiles that never sort a whole group in one task.
+"""Running totals and exact quantiles that never sort a large group in one task.
 
 A window over a key puts all the key's rows into one task. Here the sort order is cut into blocks instead.
 Blocks are totalled in parallel, a short window over those totals gives each block its offset, and rows are
@@ -7,15 +7,20 @@ ordered only inside their own block.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.amounts import clamp
+from tripstrata.operators.joins import as_lookup, store_lookup
 
 BLOCKS_PER_DOUBLING = 64
 
+# A key with more rows than this is too large to be sorted in one piece.
+HOT_KEY_SETTING = "spark.tripstrata.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
+
 
 def magnitude_block(value: Column) -> Column:
     """A block number that never decreases with the value. A block spans about one percent of its values."""
@@ -28,37 +33,35 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<weight>_running``, the key's sum up to and including the row, and ``<weight>_total``.
 
-    ``block`` must not decrease along ``order``, and neither it nor a key may be null.
+    ``block`` must not decrease along ``order``, and neither it nor a key may be null. The rows are read twice.
     """
     blocked = rows.withColumn("_block", block)
-    return _accumulate(blocked, _block_offsets(blocked, keys, weights), keys, order, weights)
+    return (
+        blocked.join(_block_offsets(blocked, keys, weights), [*keys, "_block"])
+        .withColumns({f"{name}_running": _running(name, keys, order) for name in weights})
+        .drop("_block", *(f"{name}_{part}" for name in weights for part in ("in_block", "before")))
+    )
 
 
 def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column]) -> DataFrame:
     """Per key, its ``value_count`` and the values at the named positions in ascending order.
 
-    Positions count from 1 and are expressions of ``value_count``. Equal values are counted before the first
-    shuffle, and only the blocks that hold a wanted position are sorted. Keys and values must not be null.
+    Positions count from 1 and are expressions of ``value_count``. Keys and values must not be null. The keys
+    are counted first: small ones are simply sorted, and hot ones are searched block by block.
     """
-    histogram = (
-        rows.groupBy(*keys, value).agg(F.count("*").alias("copies")).withColumn("_block", magnitude_block(F.col(value)))
-    )
+    values = rows.select(*keys, value, F.lit(1).alias("copies"))
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot = store_lookup(values.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
+    if hot.count:
+        small, large = (values.join(hot.rows, list(keys), how) for how in ("left_anti", "left_semi"))
+        ranked = _rank_all(small, keys, value).unionByName(_rank_near(large, keys, value, positions.values()))
+    else:
+        ranked = _rank_all(values, keys, value)
 
-    def holds(position: Column, before: Column, size: str) -> Column:
-        return (position > before) & (position <= before + F.col(size))
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(_covers(position, F.col("copies_before"), F.col("copies")), F.col(value)))
 
-    wanted = F.array(*(holds(position, F.col("copies_before"), "copies_in_block") for position in positions.values()))
-    blocks = (
-        _block_offsets(histogram, keys, ["copies"])
-        .withColumn("value_count", F.col("copies_total"))
-        .where(F.array_contains(wanted, True))
-    )
-    before = F.col("copies_running") - F.col("copies")
-    return (
-        _accumulate(histogram, blocks, keys, [value], ["copies"])
-        .groupBy(*keys, "value_count")
-        .agg(*(F.max(F.when(holds(at, before, "copies"), F.col(value))).alias(name) for name, at in positions.items()))
-    )
+    return ranked.groupBy(*keys, "value_count").agg(*(value_at(at).alias(name) for name, at in positions.items()))
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
@@ -72,7 +75,42 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions:
     return order_statistics(rows, keys, value, positions).select(*keys, "value_count", *quantiles)
 
 
+def _covers(position: Column, before: Column, size: Column) -> Column:
+    return (position > before) & (position <= before + size)
+
+
+def _rank_all(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Every value with the ``copies_before`` it and its key's ``value_count``."""
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return values.withColumns(
+        {"copies_before": F.row_number().over(ascending) - 1, "value_count": F.count("*").over(whole)}
+    )
+
+
+def _rank_near(values: DataFrame, keys: Sequence[str], value: str, positions: Iterable[Column]) -> DataFrame:
+    """As :func:`_rank_all`, but only for the distinct values of the blocks that hold one of the positions.
+
+    All other rows are dropped where they are scanned, and equal values are counted before the shuffle.
+    """
+    blocked = values.withColumn("_block", magnitude_block(F.col(value)))
+    holds = [_covers(position, F.col("copies_before"), F.col("copies_in_block")) for position in positions]
+    wanted = (
+        _block_offsets(blocked, keys, ["copies"])
+        .withColumnRenamed("copies_total", "value_count")
+        .where(F.array_contains(F.array(*holds), True))
+    )
+    return (
+        blocked.join(as_lookup(wanted), [*keys, "_block"])
+        .groupBy(*keys, "_block", "copies_before", "value_count", value)
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("copies_before", _running("copies", keys, [value]) - F.col("copies"))
+        .drop("_block")
+    )
+
+
 def _block_offsets(blocked: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Per key and block, each weight's sum within the block, before it, and over the whole key."""
     along = Window.partitionBy(*keys).orderBy("_block")
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -84,12 +122,6 @@ def _block_offsets(blocked: DataFrame, keys: Sequence[str], weights: Sequence[st
     )
 
 
-def _accumulate(
-    blocked: DataFrame, offsets: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]
-) -> DataFrame:
+def _running(weight: str, keys: Sequence[str], order: Sequence[str]) -> Column:
     so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        blocked.join(offsets, [*keys, "_block"])
-        .withColumns({f"{name}_running": F.col(f"{name}_before") + F.sum(name).over(so_far) for name in weights})
-        .drop("_block", *(f"{name}_{part}" for name in weights for part in ("in_block", "before")))
-    )
+    return F.col(f"{weight}_before") + F.sum(weight).over(so_far)

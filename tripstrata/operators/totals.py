@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.amounts import from_hundredths, hundredths, ratio
+from tripstrata.functions.amounts import hundredths_sql
 
 # The silver column behind each reported figure.
 SUMS = {"total_revenue": "total_amount"}
@@ -24,21 +24,23 @@ MEANS = {
 
 AVERAGED = tuple(dict.fromkeys(MEANS.values()))
 SUMMED = (*SUMS.values(), *AVERAGED)
-SUBTOTAL_COLUMNS = ("total_trips", *(f"{name}_sum" for name in SUMMED), *(f"{name}_count" for name in AVERAGED))
+
+# The columns of a subtotal, and how each is taken from silver trips.
+SUBTOTAL_COLUMNS = {
+    "total_trips": "count(*)",
+    **{f"{name}_sum": f"sum({hundredths_sql(name)})" for name in SUMMED},
+    **{f"{name}_count": f"count({name})" for name in AVERAGED},
+}
 
 
 def subtotals(trips: DataFrame, *keys: Column | str) -> DataFrame:
     """One subtotal of silver trips per key. Sums that nobody reads are pruned from the scan."""
-    return trips.groupBy(*keys).agg(
-        F.count("*").alias("total_trips"),
-        *(F.sum(hundredths(F.col(name))).alias(f"{name}_sum") for name in SUMMED),
-        *(F.count(name).alias(f"{name}_count") for name in AVERAGED),
-    )
+    return trips.groupBy(*keys).agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in SUBTOTAL_COLUMNS.items()))
 
 
 def added_up() -> list[Column]:
     """The aggregates that add subtotals together."""
-    return [F.sum(name).alias(name) for name in SUBTOTAL_COLUMNS]
+    return [F.expr(f"sum({name}) AS {name}") for name in SUBTOTAL_COLUMNS]
 
 
 def combine(parts: DataFrame, *keys: Column | str) -> DataFrame:
@@ -47,16 +49,14 @@ def combine(parts: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def figure(name: str) -> Column:
-    """A subtotal's sum or mean with two decimals; null without values."""
-    return from_hundredths(_in_hundredths(name)).alias(name)
+    """A subtotal's sum or mean with two decimals, halves away from zero; null without values."""
+    return F.expr(f"round({_in_hundredths_sql(name)}) / 100 AS {name}")
 
 
 def precise_figure(name: str) -> Column:
     """A subtotal's sum or mean at full precision; null without values."""
-    return (_in_hundredths(name) / 100).alias(name)
+    return F.expr(f"{_in_hundredths_sql(name)} / 100 AS {name}")
 
 
-def _in_hundredths(name: str) -> Column:
-    if name in SUMS:
-        return F.col(f"{SUMS[name]}_sum")
-    return ratio(F.col(f"{MEANS[name]}_sum"), F.col(f"{MEANS[name]}_count"))
+def _in_hundredths_sql(name: str) -> str:
+    return f"{SUMS[name]}_sum" if name in SUMS else f"try_divide({MEANS[name]}_sum, {MEANS[name]}_count)"

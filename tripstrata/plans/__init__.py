@@ -1 +1 @@
-"""The warehouse and the jobs that load, publish, correct and maintain it."""
+"""The warehouse, and the jobs that take monthly files through its layers to the published views."""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,14 +17,16 @@ from pyspark.sql.types import StructType
 from tripstrata.functions.months import file_of_month
 from tripstrata.functions.times import utc_now, wall_clock
 from tripstrata.operators.evolution import conform
-from tripstrata.plans.loading import MISSING, SKIPPED, Load, store_files
+from tripstrata.plans.loading import MISSING, SKIPPED, Load, commit_files
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.schemas import PROVENANCE
-from tripstrata.sources.landing import LandingFolder
+from tripstrata.sources.landing import MonthlyFiles
 from tripstrata.sources.versioned import Version
 
 log = logging.getLogger(__name__)
 
+FIRST_ISSUE = 0
+
 
 def with_provenance(delivered: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Delivered rows in the bronze layout: their own columns, ``_source_file`` and ``_ingested_at``."""
@@ -36,25 +39,30 @@ def as_delivered(bronze_rows: DataFrame) -> DataFrame:
     return bronze_rows.withColumnRenamed("_source_file", "source_file")
 
 
-def ingest_month(warehouse: Warehouse, landing: LandingFolder, month: str) -> Load:
-    """Load one month (``YYYY-MM``) unless bronze has it. Raises ``FileNotFoundError`` if it has not landed."""
-    (load,) = ingest_files(warehouse, landing, [file_of_month(month)])
+def is_loaded(warehouse: Warehouse, month: str) -> bool:
+    """Whether bronze holds a month (``YYYY-MM``), even if its file had no rows."""
+    return file_of_month(month) in warehouse.bronze.current().partitions
+
+
+def ingest_month(warehouse: Warehouse, source: MonthlyFiles, month: str) -> Load:
+    """Load one month (``YYYY-MM``) unless bronze has it. Raises ``FileNotFoundError`` if it has not arrived."""
+    (load,) = ingest_files(warehouse, source, [file_of_month(month)])
     if load.outcome == MISSING:
-        raise FileNotFoundError(landing.folder / load.source_file)
+        raise FileNotFoundError(f"{load.source_file} has not arrived")
     return load
 
 
-def ingest_files(warehouse: Warehouse, landing: LandingFolder, files: Iterable[str] | None = None) -> list[Load]:
-    """Load the named files, or all that have landed, and report on each in month order."""
-    landed, stored = set(landing.files()), warehouse.bronze.current().revisions
-    wanted = sorted(landed if files is None else set(files))
+def ingest_files(warehouse: Warehouse, source: MonthlyFiles, files: Iterable[str] | None = None) -> list[Load]:
+    """Load the named files, or all that have arrived, and report on each in month order."""
+    arrived, stored = set(source.files()), warehouse.bronze.current().partitions
+    wanted = sorted(arrived if files is None else set(files))
     loads = {}
-    for names, delivered in landing.scans([name for name in wanted if name in landed and name not in stored]):
+    for names, delivered in source.scans([name for name in wanted if name in arrived and name not in stored]):
         loads |= {load.source_file: load for load in ingest_rows(warehouse, delivered, names)}
     versions = warehouse.bronze.current().number
     for name in wanted:
-        if name not in landed and name not in stored:
-            log.warning("%s has not landed in %s", name, landing.folder.path)
+        if name not in arrived and name not in stored:
+            log.warning("%s has not arrived", name)
             loads[name] = Load(name, MISSING, versions)
     return [loads.get(name, Load(name, SKIPPED, versions)) for name in wanted]
 
@@ -65,15 +73,10 @@ def ingest_rows(warehouse: Warehouse, delivered: DataFrame, files: Iterable[str]
     With ``files``, only those are considered, and no job runs if all are loaded. Without, every new file
     among the rows is loaded and only those are reported.
     """
-    base, name = warehouse.bronze.current(), F.col("source_file")
-    stored = set(base.revisions)
-    if files is None:
-        return _store(warehouse, base, delivered.where(~name.isin(*stored)) if stored else delivered, {})
-    wanted = set(files)
-    pending = dict.fromkeys(wanted - stored, 0)
-    loads = _store(warehouse, base, delivered.where(name.isin(*pending)), pending) if pending else []
-    skipped = [Load(file, SKIPPED, base.number + len(loads)) for file in wanted & stored]
-    return sorted(loads + skipped, key=lambda load: load.source_file)
+    if files is not None:
+        return replace_files(warehouse, delivered, dict.fromkeys(files, FIRST_ISSUE))
+    base = warehouse.bronze.current()
+    return _store(warehouse, base, delivered.where(~F.col("source_file").isin(*base.partitions)), {})
 
 
 def replace_files(warehouse: Warehouse, delivered: DataFrame, revisions: Mapping[str, int]) -> list[Load]:
@@ -87,5 +90,11 @@ def replace_files(warehouse: Warehouse, delivered: DataFrame, revisions: Mapping
 
 
 def _store(warehouse: Warehouse, base: Version, delivered: DataFrame, revisions: Mapping[str, int]) -> list[Load]:
+    """Write all files in one job. Those named in ``revisions`` count as loaded even if they have no rows."""
     trip_columns = StructType([column for column in base.schema if column.name not in PROVENANCE.names])
-    return store_files(warehouse.bronze, base, with_provenance(conform(delivered, trip_columns)), revisions)
+    rows = with_provenance(conform(delivered, trip_columns))
+    staged = [
+        replace(segment, revision=revisions.get(segment.partition, FIRST_ISSUE))
+        for segment in warehouse.bronze.stage(rows, revisions)
+    ]
+    return commit_files(warehouse.bronze, base, staged, rows.schema)

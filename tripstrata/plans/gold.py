@@ -30,9 +30,9 @@ class Summary:
     figures: tuple[str, ...]
 
     def from_subtotals(self, parts: DataFrame, created_at: datetime) -> DataFrame:
-        """The table's rows, from subtotals that are keyed at least as finely as the table."""
+        """The table's rows, from one subtotal per key."""
         refreshed = wall_clock(created_at).alias("_created_at")
-        return combine(parts, self.key).select(self.key, "total_trips", *map(figure, self.figures), refreshed)
+        return parts.select(self.key, "total_trips", *map(figure, self.figures), refreshed)
 
     def from_trips(self, trips: DataFrame, created_at: datetime | None = None) -> DataFrame:
         """The table's rows, from silver trips."""
@@ -65,15 +65,16 @@ def refresh_from(
 ) -> dict[str, int]:
     """Replace gold tables with summaries of the given trips, which are scanned once for all of them."""
     parts = shared_subtotals(trips, summaries)
-    if len(summaries) > 1:
-        parts = materialize(parts).rows
-    return write_summaries(warehouse, dict.fromkeys(summaries, parts), silver_version)
+    if len(summaries) == 1:
+        return write_summaries(warehouse, {summaries[0]: parts}, silver_version)
+    with materialize(parts) as stored:
+        return write_summaries(warehouse, {each: combine(stored.rows, each.key) for each in summaries}, silver_version)
 
 
 def write_summaries(
     warehouse: Warehouse, parts: Mapping[Summary, DataFrame], silver_version: int | None
 ) -> dict[str, int]:
-    """Overwrite each gold table from its subtotals, in one new version, and let published views follow."""
+    """Overwrite each gold table from one subtotal per key, in one new version, and let published views follow."""
     created_at = utc_now()
 
     def write(summary: Summary) -> tuple[str, int]:
@@ -87,6 +88,11 @@ def write_summaries(
     return dict(in_parallel(warehouse.spark, write, parts))
 
 
+def read_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The current rows of all gold tables, by name."""
+    return {summary.name: warehouse.gold(summary.name).read() for summary in SUMMARIES}
+
+
 def is_current(warehouse: Warehouse) -> bool:
     """Whether every gold table was computed from the current version of silver."""
     silver = warehouse.silver.current().number

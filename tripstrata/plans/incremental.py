@@ -34,7 +34,7 @@ def merge_files(warehouse: Warehouse, silver: Version, files: Collection[str]) -
     state = warehouse.gold(STATE_TABLE)
     base = state.current()
     counted = base.notes.get("merged", {})
-    contents = {name: [revision, silver.rows_of(name)] for name, revision in silver.revisions.items()}
+    contents = {name: [segment.load, silver.rows_of(name)] for name, segment in silver.partitions.items()}
     merged = {name: contents[name] for name in sorted({*counted, *files}) if name in contents}
     if merged == counted:
         return False
@@ -51,7 +51,7 @@ def merge_files(warehouse: Warehouse, silver: Version, files: Collection[str]) -
 def refresh(warehouse: Warehouse) -> dict[str, int]:
     """Merge whatever silver has gained, then rewrite the gold tables from the state alone."""
     silver = warehouse.silver.current()
-    merge_files(warehouse, silver, silver.revisions)
+    merge_files(warehouse, silver, silver.partitions)
     state = _state(warehouse)
     parts = {
         each: state.where(F.col("gold_table") == each.name).withColumn(each.key, F.col("group_key").cast(each.key_type))
@@ -72,8 +72,8 @@ def _state(warehouse: Warehouse) -> DataFrame:
 
 
 def _by_summary(trips: DataFrame) -> DataFrame:
-    keys = [
-        F.struct(F.lit(each.name).alias("gold_table"), F.col(each.key).cast("string").alias("group_key"))
-        for each in gold.SUMMARIES
-    ]
-    return gold.shared_subtotals(trips).select(F.inline(F.array(*keys)), *SUBTOTAL_COLUMNS)
+    """The trips' finest subtotals, each repeated under its key in every summary."""
+    keys = ", ".join(f"'{each.name}', string({each.key})" for each in gold.SUMMARIES)
+    return gold.shared_subtotals(trips).selectExpr(
+        f"stack({len(gold.SUMMARIES)}, {keys}) AS (gold_table, group_key)", *SUBTOTAL_COLUMNS
+    )

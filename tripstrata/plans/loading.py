@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tripstrata.sources.versioned import Version, VersionedTable
+from tripstrata.sources.versioned import Segment, Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -26,38 +27,39 @@ class Load:
     rows_added: int = 0
 
 
-def store_files(table: VersionedTable, base: Version, rows: DataFrame, revisions: Mapping[str, int]) -> list[Load]:
-    """Write the rows of any number of files in one job, then commit one version per file in month order.
-
-    A file that the table already holds is replaced. Files named in ``revisions`` are recorded with that
-    revision, and count as loaded even if they have no rows.
-    """
+def commit_files(table: VersionedTable, base: Version, staged: Iterable[Segment], schema: StructType) -> list[Load]:
+    """Commit one version per staged file, in month order. A file that the table already holds is replaced."""
     loads = []
-    for segment in table.stage(rows, revisions):
+    for segment in staged:
         name, earlier = segment.partition, base.segments_of([segment.partition])
-        added = replace(segment, revision=revisions.get(name, 0))
-        base = table.commit(base, "overwrite" if earlier else "append", [added], earlier, rows.schema)
+        base = table.commit(base, "overwrite" if earlier else "append", [segment], earlier, schema)
         loads.append(Load(name, REPLACED if earlier else LOADED, base.number, segment.rows, segment.rows))
         log.info("%s: version %d adds %d rows of %s", table.path, base.number, segment.rows, name)
     return loads
 
 
+def store_files(table: VersionedTable, rows: DataFrame) -> list[Load]:
+    """Write the rows of any number of whole files in one job, then commit them file by file."""
+    return commit_files(table, table.current(), table.stage(rows), rows.schema)
+
+
 def derive_files(
     source: VersionedTable,
     target: VersionedTable,
     transform: Callable[[DataFrame], DataFrame],
     files: Iterable[str] | None = None,
 ) -> list[Load]:
-    """Carry files from one table into the next, reading only those that it lacks or holds in another revision."""
+    """Carry files from one table into the next, reading only those that it lacks or took from an earlier load."""
     upstream, base = source.current(), target.current()
-    offered, stored = upstream.revisions, base.revisions
+    offered, stored = upstream.partitions, {name: segment.load for name, segment in base.partitions.items()}
     wanted = sorted(offered if files is None else set(files))
-    pending = {name: offered[name] for name in wanted if name in offered and stored.get(name) != offered[name]}
+    pending = [name for name in wanted if name in offered and stored.get(name) != offered[name].load]
 
     loads = {}
     if pending:
         rows = transform(source.scan(upstream, upstream.segments_of(pending)))
-        for load in store_files(target, base, rows, pending):
+        staged = [segment.stemming_from(offered[segment.partition]) for segment in target.stage(rows, pending)]
+        for load in commit_files(target, base, staged, rows.schema):
             loads[load.source_file] = replace(load, rows_read=upstream.rows_of(load.source_file))
     versions = base.number + len(loads)
     for name in wanted:

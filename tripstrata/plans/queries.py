@@ -15,8 +15,9 @@ from tripstrata.plans.loading import store_files
 from tripstrata.plans.reconciliation import per_file, side_by_side
 from tripstrata.plans.view_tests import run_tests
 from tripstrata.plans.warehouse import Warehouse
-from tripstrata.sources.inputs import read_clean_trips, read_raw_trips, small_table
-from tripstrata.sources.landing import files_in
+from tripstrata.sources.inputs import read_archive, read_clean_trips, read_raw_trips, read_tables
+from tripstrata.sources.landing import by_revision
+from tripstrata.sources.literals import small_table
 
 # First and last month of the monthly schedule.
 SCHEDULE = ("2024-01", "2024-10")
@@ -24,12 +25,37 @@ SCHEDULE = ("2024-01", "2024-10")
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after every monthly file has been requested twice: each row once, with its file and load time."""
-    warehouse, landing = Warehouse.scratch(spark), seeding.landed(read_raw_trips(spark, data_dir))
-    bronze.ingest_files(warehouse, landing)
-    bronze.ingest_files(warehouse, landing)
+    warehouse, archive = Warehouse.scratch(spark), read_archive(spark, data_dir)
+    bronze.ingest_files(warehouse, archive)
+    for name in archive.files():
+        bronze.ingest_month(warehouse, archive, month_of_file(name))
     return warehouse.bronze.read()
 
 
+def skip_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer first issues (revision 0) and reissues to bronze in order, and log what became of each delivery."""
+    first_issues, reissued = read_tables(spark, data_dir, "raw_trips", "reissued_trips")
+    deliveries = reissued.unionByName(first_issues.withColumn("revision", F.lit(bronze.FIRST_ISSUE)))
+    warehouse, log = Warehouse.scratch(spark), []
+    for revision, row_counts, rows in by_revision(deliveries):
+        for load in bronze.ingest_rows(warehouse, rows, row_counts):
+            log.append((load.source_file, revision, row_counts[load.source_file], load.outcome))
+    outcomes = small_table(spark, log, "source_file string, revision bigint, offered_rows bigint, outcome string")
+    return side_by_side(outcomes, per_file(warehouse.bronze.read(), "stored_rows"))
+
+
+def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after files with a new column and other number types have joined the earlier ones."""
+    earlier, later = read_tables(spark, data_dir, "raw_trips", "evolved_trips")
+    warehouse = seeding.with_bronze(earlier)
+    bronze.ingest_rows(warehouse, later)
+    stored = warehouse.bronze.read()
+    # If every later file was skipped, the table has not gained their new columns; they read as null.
+    absent = [each for each in later.drop("source_file").schema if each.name not in stored.columns]
+    nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in absent]
+    return stored.select(*stored.drop("_source_file", "_ingested_at").columns, *nulls, "_source_file")
+
+
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after every month has gone through bronze: one decoded and enriched row per clean trip."""
     return seeding.with_bronze_and_silver(read_raw_trips(spark, data_dir)).silver.read()
@@ -38,7 +64,7 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every row that cleaning drops, with all its reasons."""
     quarantine = Warehouse.scratch(spark).quarantine
-    store_files(quarantine, quarantine.current(), rejected_rows(read_raw_trips(spark, data_dir)), {})
+    store_files(quarantine, rejected_rows(read_raw_trips(spark, data_dir)))
     return quarantine.read()
 
 
@@ -47,23 +73,17 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = seeding.with_silver_only(read_raw_trips(spark, data_dir))
     gold.refresh(warehouse)
     gold.refresh(warehouse)
-    return gold.stacked({each.name: warehouse.gold(each.name).read() for each in gold.SUMMARIES}, "gold_table")
+    return gold.stacked(gold.read_tables(warehouse), "gold_table")
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All figures for every summary key after the months have been merged into the stored state one by one."""
     warehouse = seeding.with_silver_only(read_raw_trips(spark, data_dir))
-    for name in warehouse.silver.current().revisions:
+    for name in warehouse.silver.current().partitions:
         incremental.merge_month(warehouse, month_of_file(name))
     return incremental.merged_figures(warehouse)
 
 
-def _stored_summary(spark: SparkSession, data_dir: str, summary: gold.Summary) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    gold.refresh_from(warehouse, read_clean_trips(spark, data_dir), [summary])
-    return warehouse.gold(summary.name).read().drop("_created_at").orderBy(summary.key)
-
-
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh and return the gold table of demand, mean fare and mean distance per hour of the day."""
     return _stored_summary(spark, data_dir, gold.BY_HOUR)
@@ -84,35 +104,24 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_summary(spark, data_dir, gold.BY_DAY)
 
 
-def _report(spark: SparkSession, data_dir: str, report: views.Report) -> DataFrame:
-    return report.of(report.summary.from_trips(read_clean_trips(spark, data_dir)))
-
-
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the day, busiest first, with their share of all trips and their named period."""
-    return _report(spark, data_dir, views.PEAK_HOURS)
+    return views.PEAK_HOURS.from_trips(read_clean_trips(spark, data_dir))
 
 
 def revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment methods by revenue, with their shares of revenue and of trips."""
-    return _report(spark, data_dir, views.REVENUE_BY_PAYMENT)
+    return views.REVENUE_BY_PAYMENT.from_trips(read_clean_trips(spark, data_dir))
 
 
 def vendor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter vendors side by side, with fare per mile and market share."""
-    return _report(spark, data_dir, views.VENDOR_COMPARISON)
+    return views.VENDOR_COMPARISON.from_trips(read_clean_trips(spark, data_dir))
 
 
 def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips and revenue within the report window, with the change from the day reported before."""
-    return _report(spark, data_dir, views.WEEKLY_TRENDS)
-
-
-def _published(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    gold.refresh_from(warehouse, read_clean_trips(spark, data_dir))
-    views.publish(warehouse)
-    return warehouse
+    return views.WEEKLY_TRENDS.from_trips(read_clean_trips(spark, data_dir))
 
 
 def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,21 +136,21 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every table and view after the latest month has been run twice on top of the earlier ones."""
-    delivered = read_raw_trips(spark, data_dir)
-    latest = files_in(delivered)[-1:]
-    is_latest = F.col("source_file").isin(latest)
-    warehouse = seeding.with_bronze_and_silver(delivered.where(~is_latest)) if latest else _published(spark, data_dir)
-    for month in map(month_of_file, latest):
-        landing = seeding.landed(delivered.where(is_latest))
-        runs.run_month(warehouse, landing, month)
-        runs.run_month(warehouse, landing, month)
+    warehouse, archive = Warehouse.scratch(spark), read_archive(spark, data_dir)
+    if not archive.files():
+        return reconciliation.relation_sizes(_published(spark, data_dir))
+    *earlier, latest = archive.files()
+    bronze.ingest_files(warehouse, archive, earlier)
+    silver.transform_files(warehouse, earlier)
+    runs.run_month(warehouse, archive, month_of_file(latest))
+    runs.run_month(warehouse, archive, month_of_file(latest))
     return reconciliation.relation_sizes(warehouse)
 
 
 def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each scheduled month added to an empty warehouse, with running totals. Other files stay unloaded."""
-    warehouse, landing = Warehouse.scratch(spark), seeding.landed(read_raw_trips(spark, data_dir))
-    runs.backfill(warehouse, landing, *SCHEDULE)
+    warehouse = Warehouse.scratch(spark)
+    runs.backfill(warehouse, read_archive(spark, data_dir), *SCHEDULE)
     return reconciliation.monthly_progress(warehouse, month_range(*SCHEDULE))
 
 
@@ -150,32 +159,23 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Shows per file what a reader saw in between and what every layer holds at the end.
     """
-    stopped, landing = Warehouse.scratch(spark), seeding.landed(read_raw_trips(spark, data_dir))
-    files = landing.files()
-    bronze.ingest_files(stopped, landing)
+    stopped, archive = Warehouse.scratch(spark), read_archive(spark, data_dir)
+    files = archive.files()
+    bronze.ingest_files(stopped, archive)
     silver.transform_files(stopped, files[:-1])
     stopped.silver.stage(silver.silver_rows(stopped.bronze.read(partitions=files[-1:])))
 
     warehouse = Warehouse(spark, stopped.root)
     seen_at_stop = warehouse.silver.read()
-    runs.run_landed(warehouse, landing, publish=False)
-
-    commits = dict.fromkeys(files, 0)
-    known = set()
-    for number in range(1, warehouse.bronze.current().number + 1):
-        for segment in set(warehouse.bronze.version(number).segments) - known:
-            known.add(segment)
-            commits[segment.partition] += 1
-    figures = side_by_side(
-        small_table(spark, commits.items(), "source_file string, bronze_commits bigint"),
+    runs.run_landed(warehouse, archive, publish=False)
+
+    return side_by_side(
         per_file(warehouse.bronze.read(), "bronze_rows"),
         per_file(seen_at_stop, "silver_rows_at_stop"),
         per_file(warehouse.silver.read(), "silver_rows"),
+        reconciliation.commits_per_file(warehouse.bronze, "bronze_commits"),
         reconciliation.gold_trips(warehouse),
     )
-    return figures.select(
-        "source_file", "bronze_rows", "silver_rows_at_stop", "silver_rows", "bronze_commits", "gold_trips"
-    )
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,3 +183,16 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = seeding.with_bronze_and_silver(read_raw_trips(spark, data_dir))
     gold.refresh(warehouse)
     return reconciliation.audit_loads(warehouse)
+
+
+def _stored_summary(spark: SparkSession, data_dir: str, summary: gold.Summary) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    gold.refresh_from(warehouse, read_clean_trips(spark, data_dir), [summary])
+    return warehouse.gold(summary.name).read().drop("_created_at").orderBy(summary.key)
+
+
+def _published(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    gold.refresh_from(warehouse, read_clean_trips(spark, data_dir))
+    views.publish(warehouse)
+    return warehouse

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tripstrata.functions.amounts import from_hundredths, hundredths, money_sum, percent
-from tripstrata.functions.months import FILE_PREFIX, FILE_SUFFIX, file_of_month
-from tripstrata.functions.times import month_label
+from tripstrata.functions.amounts import from_hundredths, money_sum, percent, sum_hundredths
+from tripstrata.functions.months import file_of_day, file_of_month
 from tripstrata.operators.joins import stack
 from tripstrata.plans import gold, views
 from tripstrata.plans.warehouse import Warehouse
-from tripstrata.sources.inputs import small_table
+from tripstrata.sources.literals import small_table
+from tripstrata.sources.versioned import VersionedTable
 
 
 def per_file(rows: DataFrame, count: str, amount: str | None = None) -> DataFrame:
@@ -25,13 +26,16 @@ def per_file(rows: DataFrame, count: str, amount: str | None = None) -> DataFram
 
 def gold_trips(warehouse: Warehouse) -> DataFrame:
     """Per ``source_file``, the trips that the daily summary shows within that file's month."""
-    name = F.concat(F.lit(FILE_PREFIX), month_label(F.col("pickup_date")), F.lit(FILE_SUFFIX)).alias("source_file")
+    name = file_of_day(F.col("pickup_date")).alias("source_file")
     return warehouse.gold(gold.BY_DAY.name).read().groupBy(name).agg(F.sum("total_trips").alias("gold_trips"))
 
 
-def file_list(spark: SparkSession, files: Iterable[str]) -> DataFrame:
-    """File names as a one-column table."""
-    return small_table(spark, [(name,) for name in files], "source_file string")
+def commits_per_file(table: VersionedTable, count: str) -> DataFrame:
+    """Per ``source_file``, the number of readable versions that wrote rows of it, from the log alone."""
+    numbers = range(table.oldest_readable(), table.current().number + 1)
+    written = {segment for number in numbers for segment in table.version(number).segments}
+    commits = Counter(segment.partition for segment in written)
+    return small_table(table.spark, commits.items(), f"source_file string, {count} bigint")
 
 
 def side_by_side(files: DataFrame, *figures: DataFrame) -> DataFrame:
@@ -44,7 +48,7 @@ def side_by_side(files: DataFrame, *figures: DataFrame) -> DataFrame:
 def audit_loads(warehouse: Warehouse) -> DataFrame:
     """Reconcile every loaded file's rows and money across bronze, silver and gold."""
     layers = side_by_side(
-        file_list(warehouse.spark, warehouse.bronze.current().revisions),
+        small_table(warehouse.spark, zip(warehouse.bronze.current().partitions), "source_file string"),
         per_file(warehouse.bronze.read(), "bronze_rows", "bronze_amount"),
         per_file(warehouse.silver.read(), "silver_rows", "silver_amount"),
         gold_trips(warehouse),
@@ -69,7 +73,7 @@ def monthly_progress(warehouse: Warehouse, months: Iterable[str]) -> DataFrame:
     kept = (
         warehouse.silver.read()
         .groupBy(F.col("_source_file").alias("source_file"))
-        .agg(F.count("*").alias("silver_added"), F.sum(hundredths(F.col("total_amount"))).alias("cents"))
+        .agg(F.count("*").alias("silver_added"), sum_hundredths("total_amount").alias("cents"))
     )
     added = side_by_side(
         small_table(warehouse.spark, schedule, "run_month string, source_file string"),
@@ -90,7 +94,7 @@ def monthly_progress(warehouse: Warehouse, months: Iterable[str]) -> DataFrame:
 def relation_sizes(warehouse: Warehouse) -> DataFrame:
     """The rows of each layer's tables and published views, and the number of trips that they cover."""
     layers = {"bronze": warehouse.bronze.read(), "silver": warehouse.silver.read()}
-    summaries = {each.name: warehouse.gold(each.name).read() for each in gold.SUMMARIES} | views.read_views(warehouse)
+    summaries = gold.read_tables(warehouse) | views.read_views(warehouse)
     schema = "relation_name string, row_count bigint, total_trips bigint"
     zeros = small_table(warehouse.spark, [(name, 0, 0) for name in layers | summaries], schema)
     parts = [

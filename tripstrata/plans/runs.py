@@ -13,7 +13,7 @@ from tripstrata.plans import bronze, gold, incremental, silver, views
 from tripstrata.plans.loading import MISSING, Load
 from tripstrata.plans.view_tests import Verdicts, run_tests
 from tripstrata.plans.warehouse import Warehouse
-from tripstrata.sources.landing import LandingFolder
+from tripstrata.sources.landing import MonthlyFiles
 
 
 @dataclass(frozen=True)
@@ -31,18 +31,18 @@ class RunReport:
 
 
 def run_month(
-    warehouse: Warehouse, landing: LandingFolder, month: str, publish: bool = True, merge_gold: bool = False
+    warehouse: Warehouse, source: MonthlyFiles, month: str, publish: bool = True, merge_gold: bool = False
 ) -> RunReport:
     """Take one month (``YYYY-MM``) through all layers; its file must have landed.
 
     ``publish=False`` leaves out the views and their tests. ``merge_gold=True`` updates gold from the new
     month alone instead of recomputing it from all of silver.
     """
-    return _after_bronze(warehouse, [bronze.ingest_month(warehouse, landing, month)], publish, merge_gold)
+    return _after_bronze(warehouse, [bronze.ingest_month(warehouse, source, month)], publish, merge_gold)
 
 
 def backfill(
-    warehouse: Warehouse, landing: LandingFolder, first: str, last: str, publish: bool = True, merge_gold: bool = False
+    warehouse: Warehouse, source: MonthlyFiles, first: str, last: str, publish: bool = True, merge_gold: bool = False
 ) -> RunReport:
     """Catch up all months from ``first`` through ``last``, reporting those whose file is missing.
 
@@ -50,14 +50,12 @@ def backfill(
     months together, and gold is computed once.
     """
     files = map(file_of_month, month_range(first, last))
-    return _after_bronze(warehouse, bronze.ingest_files(warehouse, landing, files), publish, merge_gold)
+    return _after_bronze(warehouse, bronze.ingest_files(warehouse, source, files), publish, merge_gold)
 
 
-def run_landed(
-    warehouse: Warehouse, landing: LandingFolder, publish: bool = True, merge_gold: bool = False
-) -> RunReport:
+def run_landed(warehouse: Warehouse, source: MonthlyFiles, publish: bool = True, merge_gold: bool = False) -> RunReport:
     """Catch up whichever months have landed, as :func:`backfill` does for a range."""
-    return _after_bronze(warehouse, bronze.ingest_files(warehouse, landing), publish, merge_gold)
+    return _after_bronze(warehouse, bronze.ingest_files(warehouse, source), publish, merge_gold)
 
 
 def _after_bronze(warehouse: Warehouse, ingested: list[Load], publish: bool, merge_gold: bool) -> RunReport:

@@ -7,15 +7,6 @@ from pyspark.sql import DataFrame
 from tripstrata.plans import bronze, silver
 from tripstrata.plans.loading import store_files
 from tripstrata.plans.warehouse import Warehouse
-from tripstrata.sources.landing import LandingFolder
-from tripstrata.sources.scratch import new_folder
-
-
-def landed(delivered: DataFrame) -> LandingFolder:
-    """A new landing folder with the rows as monthly files."""
-    landing = LandingFolder(delivered.sparkSession, new_folder(delivered.sparkSession, "landing"))
-    landing.unstack(delivered)
-    return landing
 
 
 def with_bronze(delivered: DataFrame) -> Warehouse:
@@ -35,6 +26,5 @@ def with_bronze_and_silver(delivered: DataFrame) -> Warehouse:
 def with_silver_only(delivered: DataFrame) -> Warehouse:
     """A new warehouse whose silver comes straight from the archive, for jobs that never look at bronze."""
     warehouse = Warehouse.scratch(delivered.sparkSession)
-    trips = silver.silver_rows(bronze.with_provenance(delivered))
-    store_files(warehouse.silver, warehouse.silver.current(), trips, {})
+    store_files(warehouse.silver, silver.silver_rows(bronze.with_provenance(delivered)))
     return warehouse

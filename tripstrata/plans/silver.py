@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.months import file_of_month
@@ -21,17 +21,17 @@ from tripstrata.plans.warehouse import Warehouse
 from tripstrata.schemas import DELIVERED
 
 
-def load_times(transformed_at: datetime | None = None) -> list[Column]:
-    """Silver's audit columns. The transform time never precedes the load, even if clocks disagree."""
-    now = wall_clock(transformed_at or utc_now())
-    return [F.col("_ingested_at"), F.greatest(F.col("_ingested_at"), now).alias("_transformed_at")]
+def as_silver(delivered: DataFrame, transformed_at: datetime | None = None) -> DataFrame:
+    """Loaded rows with all of silver's columns. The transform time never precedes the load, even if clocks disagree."""
+    now = F.greatest("_ingested_at", wall_clock(transformed_at or utc_now()))
+    return silver_layout(delivered, "_ingested_at").withColumn("_transformed_at", now)
 
 
 def silver_rows(
     bronze_rows: DataFrame, limits: Limits = DEFAULT_LIMITS, transformed_at: datetime | None = None
 ) -> DataFrame:
     """The clean trips among bronze rows, with all of silver's columns."""
-    return silver_layout(as_delivered(bronze_rows).where(is_clean(limits)), *load_times(transformed_at))
+    return as_silver(as_delivered(bronze_rows).where(is_clean(limits)), transformed_at)
 
 
 def quarantine_rows(bronze_rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstrata.functions.labels import OFF_PEAK, PAYMENT_METHODS, TIME_PERIODS, VENDORS
 from tripstrata.operators.checks import ACCEPTED_VALUES, NOT_NULL, UNIQUE, evaluate_checks
 from tripstrata.plans.views import REPORT_VIEWS, REPORTS, STAGING_VIEWS
-from tripstrata.sources.inputs import small_table
+from tripstrata.sources.literals import small_table
 
 log = logging.getLogger(__name__)
 

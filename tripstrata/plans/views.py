@@ -8,28 +8,27 @@ one row per day of the report window.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tripstrata.functions.amounts import two_decimals_sql
 from tripstrata.functions.labels import time_period_sql
+from tripstrata.functions.quoting import text_sql
 from tripstrata.plans import gold
+from tripstrata.plans.glossary import commented_columns_sql
 from tripstrata.plans.warehouse import DEFAULT_REPORT_WINDOW, Warehouse
 from tripstrata.session import in_parallel
 
 
-def _two_decimals(value: str) -> str:
-    return f"round(({value}) * 100) / 100"
-
-
 def _share(column: str) -> str:
-    return _two_decimals(f"try_divide(100 * double({column}), sum({column}) OVER ())")
+    return two_decimals_sql(f"try_divide(100 * double({column}), sum({column}) OVER ())")
 
 
 def _change(column: str) -> str:
-    return _two_decimals(f"double({column} - lag({column}) OVER (ORDER BY pickup_date))")
+    return two_decimals_sql(f"double({column} - lag({column}) OVER (ORDER BY pickup_date))")
 
 
 @dataclass(frozen=True)
@@ -40,6 +39,7 @@ class Report:
     """
 
     name: str
+    purpose: str
     summary: gold.Summary
     reportable: str
     adds: Mapping[str, str]
@@ -50,7 +50,7 @@ class Report:
         return f"stg_{self.summary.name}"
 
     def staging_sql(self, source: str, window: tuple[date, date]) -> str:
-        figures = ", ".join(f"{_two_decimals(name)} AS {name}" for name in self.summary.figures)
+        figures = ", ".join(f"{two_decimals_sql(name)} AS {name}" for name in self.summary.figures)
         condition = self.reportable.format(first=f"DATE '{window[0]}'", last=f"DATE '{window[1]}'")
         return f"SELECT {self.summary.key}, total_trips, {figures}, _created_at FROM {source} WHERE {condition}"
 
@@ -62,13 +62,18 @@ class Report:
         """The staging view's rows for the given gold rows."""
         return gold_rows.sparkSession.sql(self.staging_sql("{gold}", window), gold=gold_rows)
 
-    def of(self, gold_rows: DataFrame, window: tuple[date, date] = DEFAULT_REPORT_WINDOW) -> DataFrame:
+    def from_gold(self, gold_rows: DataFrame, window: tuple[date, date] = DEFAULT_REPORT_WINDOW) -> DataFrame:
         """The report view's rows for the given gold rows."""
         return gold_rows.sparkSession.sql(self.report_sql(f"({self.staging_sql('{gold}', window)})"), gold=gold_rows)
 
+    def from_trips(self, trips: DataFrame, window: tuple[date, date] = DEFAULT_REPORT_WINDOW) -> DataFrame:
+        """The report view's rows for the given silver trips, in one plan that stores nothing."""
+        return self.from_gold(self.summary.from_trips(trips), window)
+
 
 PEAK_HOURS = Report(
     "peak_hours",
+    "When cabs are wanted: the hours of the day, busiest first",
     gold.BY_HOUR,
     reportable="pickup_hour BETWEEN 0 AND 23",
     adds={"pct_of_daily_trips": _share("total_trips"), "time_period": time_period_sql("pickup_hour")},
@@ -76,6 +81,7 @@ PEAK_HOURS = Report(
 )
 REVENUE_BY_PAYMENT = Report(
     "revenue_by_payment",
+    "How the money comes in: payment methods with their tips and shares",
     gold.BY_PAYMENT,
     reportable="payment_type IS NOT NULL",
     adds={"pct_of_total_revenue": _share("total_revenue"), "pct_of_total_trips": _share("total_trips")},
@@ -83,10 +89,11 @@ REVENUE_BY_PAYMENT = Report(
 )
 VENDOR_COMPARISON = Report(
     "vendor_comparison",
+    "Who records the trips: meter vendors with their prices and market shares",
     gold.BY_VENDOR,
     reportable="vendor_name IS NOT NULL",
     adds={
-        "fare_per_mile": _two_decimals("try_divide(avg_fare, avg_distance)"),
+        "fare_per_mile": two_decimals_sql("try_divide(avg_fare, avg_distance)"),
         "market_share_pct": _share("total_trips"),
     },
     order="total_trips DESC, vendor_name",
@@ -94,6 +101,7 @@ VENDOR_COMPARISON = Report(
 # One row per day in spite of its name. A change is taken against the previous row, also across missing days.
 WEEKLY_TRENDS = Report(
     "weekly_trends",
+    "How business moves: every day of the report window against the one before",
     gold.BY_DAY,
     reportable="pickup_date BETWEEN {first} AND {last}",
     adds={"trips_vs_prev_day": _change("total_trips"), "revenue_vs_prev_day": _change("total_revenue")},
@@ -107,19 +115,26 @@ REPORT_VIEWS = tuple(report.name for report in REPORTS)
 
 def publish(warehouse: Warehouse) -> None:
     """Create or update the eight views in the warehouse's database. They show later gold refreshes unchanged."""
-    spark, qualified = warehouse.spark, warehouse.qualified
-
-    def create(report: Report) -> None:
-        warehouse.register_gold(report.summary.name)
-        staging = report.staging_sql(qualified(report.summary.name), warehouse.report_window)
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified(report.staging_name)} AS {staging}")
-        on_top = report.report_sql(qualified(report.staging_name))
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified(report.name)} AS {on_top}")
-
     warehouse.create_database()
-    in_parallel(spark, create, REPORTS)
+    in_parallel(warehouse.spark, lambda report: _publish_report(warehouse, report), REPORTS)
 
 
 def read_views(warehouse: Warehouse, names: tuple[str, ...] = STAGING_VIEWS + REPORT_VIEWS) -> dict[str, DataFrame]:
     """Published views by name."""
     return {name: warehouse.spark.table(warehouse.qualified(name)) for name in names}
+
+
+def _publish_report(warehouse: Warehouse, report: Report) -> None:
+    summary = report.summary
+    columns = (summary.key, "total_trips", *summary.figures)
+    warehouse.register_gold(summary.name)
+    staging = report.staging_sql(warehouse.qualified(summary.name), warehouse.report_window)
+    reportable = f"The reportable rows of {summary.name}"
+    _create_view(warehouse, report.staging_name, reportable, (*columns, "_created_at"), staging)
+    on_top = report.report_sql(warehouse.qualified(report.staging_name))
+    _create_view(warehouse, report.name, report.purpose, (*columns, *report.adds), on_top)
+
+
+def _create_view(warehouse: Warehouse, name: str, purpose: str, columns: Sequence[str], query: str) -> None:
+    described = f"({commented_columns_sql(columns)}) COMMENT {text_sql(purpose)}"
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.qualified(name)} {described} AS {query}")

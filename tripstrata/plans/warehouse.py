@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tripstrata import schemas
+from tripstrata.functions.quoting import name_sql, text_sql
 from tripstrata.operators.cleaning import DEFAULT_LIMITS, Limits
 from tripstrata.sources.scratch import new_folder
 from tripstrata.sources.storage import Folder
@@ -57,30 +58,30 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         """The catalog name of a published table or view."""
-        return f"`{self.database}`.{name}"
+        return f"{name_sql(self.database)}.{name_sql(name)}"
 
     def create_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root + '/catalog')}")
+        location = text_sql(f"{self.root}/catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name_sql(self.database)} LOCATION {location}")
+
+    def is_published(self, name: str) -> bool:
+        """Whether the catalog has a table or view of this warehouse by that name."""
+        return self.spark.catalog.tableExists(self.qualified(name))
 
     def register_gold(self, name: str) -> None:
-        """Enter a gold table into the catalog as an external Parquet table."""
-        if not self.repoint_gold(name):
+        """Enter a gold table's current version into the catalog as an external Parquet table."""
+        if self.is_published(name):
+            self.repoint_gold(name)
+        else:
             columns, location = self.gold(name).read().schema.toDDL(), self._gold_location(name)
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet LOCATION {location}")
 
-    def repoint_gold(self, name: str) -> bool:
-        """Switch a registered gold table, and so the views on it, to the current version. False if unregistered."""
-        catalog = self.spark.catalog
-        registered = catalog.databaseExists(f"`{self.database}`") and catalog.tableExists(self.qualified(name))
-        if registered:
+    def repoint_gold(self, name: str) -> None:
+        """Switch a gold table's catalog entry, if it has one, and so the views on it, to the current version."""
+        if self.is_published(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {self._gold_location(name)}")
-        return registered
 
     def _gold_location(self, name: str) -> str:
         table = self.gold(name)
         (folder,) = [table.folder_of(segment) for segment in table.current().segments] or ["empty"]
-        return _quoted(table.data / folder)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return text_sql(table.data / folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.amounts import from_hundredths, hundredths, whole_cents
+from tripstrata.functions.amounts import from_hundredths, hundredths_sql, sum_hundredths, whole_cents_sql
 from tripstrata.functions.labels import first_match
 from tripstrata.functions.times import pickup_date
 from tripstrata.operators.cleaning import DEFAULT_LIMITS, Limits, is_clean, with_route
@@ -22,12 +22,11 @@ def find_total_mismatches(trips: DataFrame) -> DataFrame:
     A missing charge counts as zero. Trips without a total, or with a NaN or absurdly large amount, cannot be
     compared and are left out.
     """
-    total, charges = F.col("total_amount"), [F.coalesce(name, F.lit(0.0)) for name in CHARGES]
-    comparable = total.isNotNull() & (F.greatest(*map(F.abs, (total, *charges))) <= MAX_COMPARABLE_AMOUNT)
-    gap = (whole_cents(total) - sum(map(whole_cents, charges))).try_cast("long")
+    comparable = F.greatest(*map(F.abs, ("total_amount", *CHARGES))) <= MAX_COMPARABLE_AMOUNT
+    charged = " + ".join(f"coalesce({whole_cents_sql(name)}, 0)" for name in CHARGES)
+    gap = F.when(comparable, F.expr(f"{whole_cents_sql('total_amount')} - ({charged})"))
     return (
-        trips.where(comparable)
-        .select("vendor_name", gap.alias("gap_cents"), pickup_date())
+        trips.select("vendor_name", gap.alias("gap_cents"), pickup_date())
         .where(F.col("gap_cents") != 0)
         .groupBy("vendor_name", "gap_cents")
         .agg(
@@ -55,11 +54,11 @@ def net_reversals(delivered: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
     reversed_identity = [F.when(F.col("reversals").isNotNull(), F.col(name)).alias(f"_{name}") for name in identity]
     groups = trips.groupBy(
         F.col("tpep_pickup_datetime").cast("date").alias("pickup_date"), "reversals", *reversed_identity
-    ).agg(F.count("*").alias("trips"), F.sum(hundredths(total)).alias("cents"))
+    ).agg(F.count("*").alias("trips"), sum_hundredths("total_amount").alias("cents"))
 
     cancelled = F.least("trips", F.coalesce("reversals", F.lit(0)))
     left = F.col("trips") - cancelled
-    net_cents = F.when(cancelled == 0, F.col("cents")).when(left > 0, left * hundredths(F.col("_total_amount")))
+    net_cents = F.when(cancelled == 0, F.col("cents")).when(left > 0, left * F.expr(hundredths_sql("_total_amount")))
     return groups.groupBy("pickup_date").agg(
         F.sum("trips").alias("total_trips"),
         F.sum(cancelled).alias("cancelled_trips"),

@@ -2,59 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField
+from pyspark.sql.types import DataType, NumericType
 
-from tripstrata.functions.amounts import is_finite, ratio
+from tripstrata.functions.amounts import is_finite, ratio, sum_where
 from tripstrata.functions.labels import first_match
+from tripstrata.functions.months import file_month, file_of_day
 from tripstrata.functions.times import minutes_between
 from tripstrata.operators.checks import evaluate_checks
-from tripstrata.operators.cleaning import DEFAULT_LIMITS, Limits, in_file_month, months_after_file, reject_conditions
-from tripstrata.operators.joins import as_lookup
-from tripstrata.schemas import RIDE, TRIP_COLUMNS
-
-
-def count_reject_reasons(delivered: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Per file and reason, the rows that fail it and those that fail nothing else.
-
-    The second count is what relaxing that one rule would win back. Each row's reasons are packed into one
-    number, so the scan feeds a single small aggregation and the reasons are unfolded afterwards.
-    """
-    conditions = reject_conditions(limits)
-    bits = {reason: 1 << position for position, reason in enumerate(conditions)}
-    packed = sum(F.when(conditions[reason], bit).otherwise(0) for reason, bit in bits.items())
-    reasons = F.array(*(F.struct(F.lit(name).alias("reason"), F.lit(bit).alias("bit")) for name, bit in bits.items()))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    return (
-        delivered.groupBy("source_file", packed.alias("packed"))
-        .count()
-        .select("*", F.inline(reasons))
-        .groupBy("source_file", "reason")
-        .agg(
-            F.sum("count").alias("file_rows"),
-            rows_where(F.col("packed").bitwiseAND(F.col("bit")) != 0).alias("failing_rows"),
-            rows_where(F.col("packed") == F.col("bit")).alias("sole_reason_rows"),
-        )
-    )
-
-
-def classify_misdated(delivered: DataFrame) -> DataFrame:
-    """Per file, the pickups outside its month: spill-over from a neighbouring month, a wrong clock, or missing."""
-    pickup, offset = F.col("tpep_pickup_datetime"), months_after_file()
-    kinds = {"previous_month": offset == -1, "next_month": offset == 1, "far_past": offset < 0, "far_future": offset > 0}
-    return (
-        delivered.where(pickup.isNull() | ~in_file_month())
-        .groupBy("source_file", first_match(kinds, "missing").alias("offset_kind"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(pickup).alias("earliest_pickup"),
-            F.max(pickup).alias("latest_pickup"),
-        )
-    )
+from tripstrata.operators.cleaning import in_file_month
+from tripstrata.operators.histograms import value_counts
+from tripstrata.operators.joins import as_lookup, stack
+from tripstrata.schemas import RIDE, RIDE_DETAILS
 
 
 def run_declared_checks(rows: DataFrame, checks: DataFrame) -> DataFrame:
@@ -73,13 +33,12 @@ def find_duplicates(delivered: DataFrame) -> DataFrame:
     """
     rows = delivered.where(F.col("tpep_pickup_datetime").isNotNull()).withColumn("ride_hash", F.xxhash64(*RIDE))
     suspects = rows.groupBy("ride_hash").count().where(F.col("count") > 1).select("ride_hash")
-    details = F.struct(*(name for name in TRIP_COLUMNS if name not in RIDE))
     return (
         rows.join(as_lookup(suspects), "ride_hash", "left_semi")
         .groupBy(*RIDE)
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct(details).alias("variant_count"),
+            F.count_distinct(F.struct(*RIDE_DETAILS)).alias("variant_count"),
             F.count_distinct("source_file").alias("file_count"),
             F.count_if(F.col("total_amount") < 0).alias("negative_rows"),
         )
@@ -90,36 +49,27 @@ def find_duplicates(delivered: DataFrame) -> DataFrame:
 def profile_columns(delivered: DataFrame) -> DataFrame:
     """Per file and numeric column: missing, zero, negative and exactly counted distinct values, range and mean.
 
-    Null, NaN and infinite values count as missing. All measures come from one histogram of values, which is
-    built in a single scan and counted before the shuffle.
+    Null, NaN and infinite values count as missing. All measures come from the columns' value counts. Each
+    column is read once, together with the others of its type.
     """
-    numeric = [column for column in delivered.schema if isinstance(column.dataType, NumericType)]
-
-    def cell(number: int, column: StructField) -> Column:
-        # Whole numbers beyond 2**53 can share a double; their lowest bits keep them distinct.
-        value = F.col(column.name)
-        low_bits = value.bitwiseAND(0xFFF) if isinstance(column.dataType, IntegralType) else F.lit(0)
-        return F.struct(F.lit(number), value.cast("double"), low_bits.cast("int")).cast(
-            "struct<column_no: int, value: double, low_bits: int>"
-        )
-
-    cells = delivered.select("source_file", F.inline(F.array(*(cell(*each) for each in enumerate(numeric)))))
-    histogram = cells.groupBy(*cells.columns).count()
-    value, copies = F.when(is_finite(F.col("value")), F.col("value")), F.col("count")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, copies).otherwise(0))
-
-    name = F.array(*(F.lit(column.name) for column in numeric))[F.col("column_no")]
-    return histogram.groupBy("source_file", name.alias("column_name")).agg(
+    by_type: dict[DataType, list[str]] = {}
+    for column in delivered.schema:
+        if isinstance(column.dataType, NumericType):
+            by_type.setdefault(column.dataType, []).append(column.name)
+    month = file_month("source_file").alias("month")
+    histogram = stack(value_counts(delivered, month, columns) for columns in by_type.values())
+
+    number, copies = F.col("value").cast("double"), F.col("copies")
+    value = F.when(is_finite(number), number)
+    return histogram.groupBy(file_of_day(F.col("month")).alias("source_file"), "column_name").agg(
         F.sum(copies).alias("row_count"),
-        rows_where(value.isNull()).alias("missing_count"),
-        rows_where(value == 0).alias("zero_count"),
-        rows_where(value < 0).alias("negative_count"),
+        sum_where(value.isNull(), copies).alias("missing_count"),
+        sum_where(value == 0, copies).alias("zero_count"),
+        sum_where(value < 0, copies).alias("negative_count"),
         F.count(value).alias("distinct_count"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-        ratio(F.sum(value * copies), rows_where(value.isNotNull())).alias("mean_value"),
+        ratio(F.sum(value * copies), sum_where(value.isNotNull(), copies)).alias("mean_value"),
     )
 
 
@@ -137,6 +87,6 @@ def find_feed_gaps(delivered: DataFrame, longer_than_minutes: int = 60) -> DataF
         .groupBy("vendorid", pickup.cast("date").alias("day"), slot.alias("slot"))
         .agg(F.min(pickup).alias("gap_end"), F.max(pickup).alias("last_pickup"))
         .select("vendorid", previous_end.alias("gap_start"), "gap_end")
-        .withColumn("gap_minutes", minutes_between(F.col("gap_start"), F.col("gap_end")))
+        .withColumn("gap_minutes", minutes_between("gap_start", "gap_end"))
         .where(F.col("gap_minutes") > longer_than_minutes)
     )

@@ -4,18 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.quality import billing, deliveries, values
+from tripstrata.quality import billing, deliveries, rejects, values
 from tripstrata.sources.inputs import read_clean_trips, read_raw_trips, read_tables
 
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that each cleaning rule rejects per file, and those that it alone rejects."""
-    return deliveries.count_reject_reasons(read_raw_trips(spark, data_dir))
+    return rejects.count_reject_reasons(read_raw_trips(spark, data_dir))
 
 
 def misdated_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups outside their file's month, split into spill-over and wrong clocks."""
-    return deliveries.classify_misdated(read_raw_trips(spark, data_dir))
+    return rejects.classify_misdated(read_raw_trips(spark, data_dir))
+
+
+def delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each monthly file looks whole, judged by its rejects, its empty days and its volume."""
+    return rejects.score_deliveries(read_raw_trips(spark, data_dir))
+
+
+def cleaning_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid trips and revenue that each vendor and payment method loses to the passenger rule."""
+    return rejects.measure_cleaning_bias(read_raw_trips(spark, data_dir))
 
 
 def declared_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:

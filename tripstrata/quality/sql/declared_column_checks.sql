@@ -14,7 +14,8 @@ counted AS (
             WHEN 'unique' THEN text IS NOT NULL AND copies > 1
             ELSE text IS NOT NULL AND len(list_filter(coalesce(accepted_values, []), lambda entry:
                 if(kind = 'VARCHAR', entry = text,
-                    regexp_full_match(entry, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(entry AS DOUBLE) = TRY_CAST(text AS DOUBLE))
+                    regexp_full_match(entry, '-?[0-9]+(\.[0-9]+)?')
+                    AND TRY_CAST(entry AS DOUBLE) = TRY_CAST(text AS DOUBLE))
             )) = 0
         END
     ) AS failing

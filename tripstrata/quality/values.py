@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.amounts import percent, ratio
 from tripstrata.functions.labels import PAYMENT_METHODS, VENDORS, first_match
+from tripstrata.functions.months import file_month, file_of_day
 from tripstrata.functions.times import PLAUSIBLE_MINUTES, month_label, pickup_month, trip_minutes
 from tripstrata.operators.cleaning import DEFAULT_LIMITS, Limits, is_clean
+from tripstrata.operators.histograms import value_counts
+from tripstrata.operators.materialize import materialize
 from tripstrata.operators.ordered import magnitude_block, running_totals
 
 CODE_LISTS = {"vendorid": VENDORS, "payment_type": PAYMENT_METHODS}
@@ -24,23 +27,18 @@ def find_unmapped_codes(delivered: DataFrame, zones: DataFrame, limits: Limits =
     This reads delivered rows because silver keeps labels only. Codes are counted first, so the zone lookup
     meets one row per code and file.
     """
-    column, code = F.col("column_name"), F.col("raw_code")
-    counts = (
-        delivered.where(is_clean(limits))
-        .unpivot("source_file", [*CODE_LISTS, *ZONE_COLUMNS], "column_name", "raw_code")
-        .groupBy(column, code, "source_file")
-        .count()
-    )
+    column, code, month = F.col("column_name"), F.col("value"), file_month("source_file").alias("month")
+    counts = value_counts(delivered.where(is_clean(limits)), month, [*CODE_LISTS, *ZONE_COLUMNS])
     for name, labels in CODE_LISTS.items():
         counts = counts.where((column != name) | code.isNull() | ~code.isin(*labels))
-    zone_ids = zones.select(F.explode(F.lit(list(ZONE_COLUMNS))).alias("column_name"), zones.locationid.alias("raw_code"))
+    zone_ids = zones.select(F.explode(F.lit(list(ZONE_COLUMNS))), "locationid").toDF("column_name", "value")
     return (
-        counts.join(zone_ids, ["column_name", "raw_code"], "left_anti")
-        .groupBy(column, code)
+        counts.join(zone_ids, ["column_name", "value"], "left_anti")
+        .groupBy(column, code.alias("raw_code"))
         .agg(
-            F.sum("count").alias("total_trips"),
-            F.min("source_file").alias("first_file"),
-            F.max("source_file").alias("last_file"),
+            F.sum("copies").alias("total_trips"),
+            file_of_day(F.min("month")).alias("first_file"),
+            file_of_day(F.max("month")).alias("last_file"),
         )
     )
 
@@ -71,21 +69,16 @@ def measure_drift(trips: DataFrame, measures: Sequence[str] = DRIFT_MEASURES) ->
     Each month's histogram is used twice: as the current side of its own month and as the previous side of
     the next. Cumulative shares come from blockwise running totals, so no month is sorted in one task.
     """
-    keys, value, copies, none = ["measure_name", "pickup_month"], F.col("value"), F.col("count"), F.lit(0).cast("long")
-    histogram = (
-        trips.select(pickup_month(), *measures)
-        .unpivot("pickup_month", list(measures), "measure_name", "value")
-        .where(value.isNotNull() & ~F.isnan(value))
-        .groupBy(*keys, value)
-        .count()
-    )
-    month = F.col("pickup_month")
+    keys, value = ["measure_name", "pickup_month"], F.col("value")
+    histogram = value_counts(trips, pickup_month(), measures).where(value.isNotNull() & ~F.isnan(value))
+    month, copies, none = F.col("pickup_month"), F.col("copies"), F.lit(0).cast("long")
     sides = F.stack(F.lit(2), month, copies, none, F.add_months(month, 1), none, copies)
-    paired = (
-        histogram.select("measure_name", value, sides.alias("pickup_month", "current", "previous"))
+    paired = materialize(
+        histogram.withColumnRenamed("column_name", "measure_name")
+        .select("measure_name", value, sides.alias("pickup_month", "current", "previous"))
         .groupBy(*keys, value)
         .agg(F.sum("current").alias("current"), F.sum("previous").alias("previous"))
-    )
+    ).rows
     current, previous = (ratio(F.col(f"{side}_running"), F.col(f"{side}_total")) for side in ("current", "previous"))
     return (
         running_totals(paired, keys, ["value"], magnitude_block(value), ["current", "previous"])

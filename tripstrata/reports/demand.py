@@ -1,20 +1,17 @@
-"""Demand over time: through the week, within a day, and per zone from day to day.
+"""Demand over time: through the week, and per zone from day to day.
 
 Every function takes silver trips. Windows run over aggregates whose size the calendar bounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.amounts import percent, ratio
-from tripstrata.functions.times import PLAUSIBLE_MINUTES, micros_between, pickup_date, trip_minutes
+from tripstrata.functions.times import PLAUSIBLE_MINUTES, pickup_date, trip_minutes
 from tripstrata.operators.materialize import Materialized, materialize
 
-MINUTE_MICROS = 60_000_000
-DAY_MICROS = 24 * 60 * MINUTE_MICROS
-
 
 def by_hour_of_week(trips: DataFrame) -> DataFrame:
     """Trips, mean fare and traffic speed for all 168 hours of the week. Speed rests on plausible durations only."""
@@ -39,66 +36,6 @@ def by_hour_of_week(trips: DataFrame) -> DataFrame:
     )
 
 
-def daily_concurrency(trips: DataFrame) -> DataFrame:
-    """Each day's peak number of trips under way, when it was first reached, and the minutes that trips occupied.
-
-    Trips of up to 24 hours become +1 and -1 events, with a fresh +1 at midnight for those that cross it, which
-    makes the days independent. Events are swept within each minute, and the minutes within each day, so even
-    one extremely busy day is spread over many tasks.
-    """
-    midnight = F.col("day").cast("timestamp_ntz")
-    spans = (
-        trips.where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
-        .withColumn("day", pickup_date())
-        .select(
-            "day",
-            micros_between(midnight, F.col("pickup_datetime")).alias("start"),
-            micros_between(midnight, F.col("dropoff_datetime")).alias("end"),
-        )
-    )
-    start, end = F.col("start"), F.col("end")
-    counts = end - start <= DAY_MICROS
-
-    def event(condition: Column, days_later: Column, at: Column, change: int) -> Column:
-        day = F.date_add("day", days_later).alias("service_date")
-        return F.struct(day, at.cast("long").alias("at"), F.when(condition, change).otherwise(0).alias("change"))
-
-    overnight = (end > DAY_MICROS).cast("int")
-    events = F.array(
-        event(counts, F.lit(0), start, 1),
-        event(counts & (end > DAY_MICROS), F.lit(1), F.lit(0), 1),
-        event(counts & (end != DAY_MICROS), overnight, end - overnight * DAY_MICROS, -1),
-    )
-    instants = (
-        spans.select(F.inline(events))
-        .where(F.col("change") != 0)
-        .groupBy("service_date", "at")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("minute", F.floor(F.col("at") / MINUTE_MICROS))
-    )
-
-    within_minute = Window.partitionBy("service_date", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    minutes = (
-        instants.withColumn("rise", F.sum("change").over(within_minute))
-        .groupBy("service_date", "minute")
-        .agg(
-            F.sum("change").alias("net"),
-            F.max(F.struct("rise", (-F.col("at")).alias("earliness"))).alias("top"),
-            F.sum(F.col("change") * (F.col("at") - F.col("minute") * MINUTE_MICROS)).alias("late_micros"),
-        )
-    )
-    # An event changes the number under way for the rest of its day.
-    occupied = F.sum(F.col("net") * (24 * 60 - F.col("minute"))) - F.sum("late_micros") / MINUTE_MICROS
-    at_minute_start = F.sum("net").over(Window.partitionBy("service_date").orderBy("minute")) - F.col("net")
-    days = (
-        minutes.withColumn("level", at_minute_start + F.col("top.rise"))
-        .groupBy("service_date")
-        .agg(F.max(F.struct("level", "top.earliness")).alias("peak"), occupied.alias("occupied_minutes"))
-    )
-    peak_at = F.timestamp_add("MICROSECOND", -F.col("peak.earliness"), F.col("service_date").cast("timestamp_ntz"))
-    return days.select("service_date", F.col("peak.level").alias("peak_trips"), peak_at.alias("peak_at"), "occupied_minutes")
-
-
 def daily_pickups(trips: DataFrame) -> Materialized:
     """``total_trips`` per pickup zone and date, with the ``first`` and ``last`` date of all the trips."""
     counts = trips.groupBy("pickup_location_id", pickup_date()).agg(F.count("*").alias("total_trips"))

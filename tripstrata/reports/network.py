@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.cleaning import with_route
-from tripstrata.operators.graphs import pagerank, shortest_paths
 from tripstrata.operators.materialize import materialize
 from tripstrata.operators.ordered import exact_quantiles
+from tripstrata.operators.pagerank import pagerank
+from tripstrata.operators.paths import shortest_paths
 from tripstrata.operators.pointers import find_loops
 from tripstrata.reports.places import timed_routes
 from tripstrata.schemas import ROUTE
@@ -28,7 +29,7 @@ def rank_by_flow(trips: DataFrame) -> DataFrame:
     """Each zone's PageRank over the trip flows: the share of cabs that it holds in the long run."""
     return pagerank(trip_flows(trips)).select(
         F.col("node").alias("location_id"),
-        F.col("outflow").cast("long").alias("outgoing_trips"),
+        F.col("outflow").alias("outgoing_trips"),
         F.col("rank").alias("flow_rank"),
     )
 

@@ -18,6 +18,10 @@ from tripstrata.operators.ordered import exact_quantiles
 from tripstrata.operators.totals import combine, figure, subtotals
 from tripstrata.schemas import ROUTE
 
+# The service zone of airports in the zone lookup, and the tariff code of the flat airport fare.
+AIRPORT = "Airport"
+FLAT_FARE_TARIFF = 2
+
 
 def with_zone_attribute(rows: DataFrame, zones: DataFrame, attribute: str, suffix: str) -> DataFrame:
     """Add a zone attribute of both ends as ``pickup_<suffix>`` and ``dropoff_<suffix>``; null for unlisted zones."""
@@ -97,6 +101,27 @@ def flows_between_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def airport_traffic(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips ``from`` and ``to`` each airport per period of the day, with revenue, flat fares and airport fees.
+
+    A trip from one airport to another counts at both.
+    """
+    ends = F.stack(F.lit(2), F.lit("from"), ROUTE[0], F.lit("to"), ROUTE[1]).alias("direction", "location_id")
+    traffic = (
+        trips.select("*", time_period())
+        .select("*", ends)
+        .groupBy("location_id", "direction", "time_period")
+        .agg(
+            F.count("*").alias("total_trips"),
+            money_sum("total_amount").alias("total_revenue"),
+            percent(F.count_if(F.col("ratecode_id") == FLAT_FARE_TARIFF), F.count("*")).alias("flat_fare_pct"),
+            money_sum("airport_fee").alias("airport_fees"),
+        )
+    )
+    airports = zones.where(F.col("service_zone") == AIRPORT).select("locationid", "zone_name")
+    return airports.toDF("location_id", "airport").join(traffic, "location_id")
+
+
 def timed_routes(trips: DataFrame) -> DataFrame:
     """The trips that name both zones and end after they start, with their duration as ``minutes``."""
     timed = with_route(trips).where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
@@ -106,5 +131,6 @@ def timed_routes(trips: DataFrame) -> DataFrame:
 def travel_time_percentiles(trips: DataFrame) -> DataFrame:
     """The exact median and 90th percentile of the duration on every route in every period of the day."""
     durations = timed_routes(trips).select(*ROUTE, time_period(), "minutes")
-    quantiles = exact_quantiles(durations, [*ROUTE, "time_period"], "minutes", {"median_minutes": 0.5, "p90_minutes": 0.9})
+    fractions = {"median_minutes": 0.5, "p90_minutes": 0.9}
+    quantiles = exact_quantiles(durations, [*ROUTE, "time_period"], "minutes", fractions)
     return quantiles.withColumnRenamed("value_count", "total_trips")

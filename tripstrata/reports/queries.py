@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.operators.cleaning import is_clean, silver_layout
-from tripstrata.reports import demand, network, places, revenue
-from tripstrata.schemas import CHARGES
+from tripstrata.reports import demand, network, places, revenue, traffic
 from tripstrata.sources.inputs import read_clean_trips, read_table, read_tables
-from tripstrata.sources.landing import files_in
+from tripstrata.sources.landing import TripArchive
 
 
 def _trips_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -26,6 +24,11 @@ def calendar_week_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.by_calendar_week(read_clean_trips(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into the effects of trip volume, trip length and price per mile."""
+    return revenue.monthly_bridge(read_clean_trips(spark, data_dir))
+
+
 def monthly_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's share of trips and its tipping, from month to month."""
     return revenue.payment_mix(read_clean_trips(spark, data_dir))
@@ -34,9 +37,8 @@ def monthly_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per charge over files of both schemas, with the district fee that only later files have."""
     earlier, later = read_tables(spark, data_dir, "raw_trips", "evolved_trips")
-    new_files = later.where(~F.col("source_file").isin(files_in(earlier)))
-    delivered = earlier.unionByName(new_files, allowMissingColumns=True)
-    return revenue.by_charge(silver_layout(delivered.where(is_clean()), "district_fee"), (*CHARGES, "district_fee"))
+    new_files = later.where(~F.col("source_file").isin(TripArchive(earlier).files()))
+    return revenue.by_charge(earlier.unionByName(new_files, allowMissingColumns=True))
 
 
 def distance_band_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,12 @@ def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's peak number of trips under way at once: the fleet that the day needed."""
-    return demand.daily_concurrency(read_clean_trips(spark, data_dir))
+    return traffic.daily_concurrency(read_clean_trips(spark, data_dir))
+
+
+def congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer than on empty streets trips take in each hour of weekdays and weekends."""
+    return traffic.congestion(read_clean_trips(spark, data_dir))
 
 
 def zone_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +86,11 @@ def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.flows_between_boroughs(*_trips_and_zones(spark, data_dir))
 
 
+def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, flat fares and fees from and to each airport in each period of the day."""
+    return places.airport_traffic(*_trips_and_zones(spark, data_dir))
+
+
 def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the bad-case travel time of every route in every period of the day."""
     return places.travel_time_percentiles(read_clean_trips(spark, data_dir))

@@ -1,6 +1,6 @@
 """Where the money comes from: by dimension, week, payment method, charge and trip length.
 
-Every function takes silver trips. They are aggregated first; windows and unpivots see only the aggregates.
+Trips are aggregated first; windows and unpivots see only the aggregates.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.amounts import from_hundredths, hundredths, money_sum, nan_as_null, percent, ratio, two_decimals
+from tripstrata.functions.amounts import is_finite, money_sum, nan_as_null, percent, ratio, two_decimals
 from tripstrata.functions.labels import first_match, time_period
-from tripstrata.functions.times import month_label, pickup_date, pickup_month
+from tripstrata.functions.times import month_label, month_number, pickup_date, pickup_month
+from tripstrata.operators.cleaning import DEFAULT_LIMITS, Limits, is_clean, silver_layout
 from tripstrata.operators.totals import added_up, figure, precise_figure, subtotals
-from tripstrata.schemas import CHARGES
+from tripstrata.schemas import CHARGES, LATER_CHARGES
 
 CUBE_DIMENSIONS = ("pickup_month", "time_period", "vendor_name", "payment_type")
 
@@ -62,6 +63,34 @@ def by_calendar_week(trips: DataFrame) -> DataFrame:
     )
 
 
+def monthly_bridge(trips: DataFrame) -> DataFrame:
+    """Why revenue moved from one calendar month to the next: more trips, longer trips, or a higher price per mile.
+
+    Revenue is trips times miles per trip times revenue per mile. The three factors are switched to the new
+    month's one after the other, so their effects add up to the change. Trips without a usable total are left out.
+    """
+    months = (
+        trips.where(is_finite(F.col("total_amount")))
+        .groupBy(pickup_month())
+        .agg(
+            F.count("*").alias("total_trips"),
+            F.sum("trip_distance").alias("total_miles"),
+            money_sum("total_amount").alias("total_revenue"),
+        )
+    )
+    month_before = Window.orderBy(month_number(F.col("pickup_month"))).rangeBetween(-1, -1)  # over one row per month
+    count, miles, revenue = figures = [F.col(name) for name in ("total_trips", "total_miles", "total_revenue")]
+    count_before, miles_before, revenue_before = (F.first(each).over(month_before) for each in figures)
+    with_new_count, with_new_miles = revenue_before * count / count_before, revenue_before * miles / miles_before
+    return months.select(
+        month_label(F.col("pickup_month")).alias("pickup_month"),
+        *figures,
+        (with_new_count - revenue_before).alias("volume_effect"),
+        (with_new_miles - with_new_count).alias("distance_effect"),
+        (revenue - with_new_miles).alias("price_effect"),
+    )
+
+
 def payment_mix(trips: DataFrame) -> DataFrame:
     """Each payment method's share of a month's trips and of the month before's, and how its riders tip."""
     tip = nan_as_null(F.col("tip_amount"))
@@ -70,7 +99,7 @@ def payment_mix(trips: DataFrame) -> DataFrame:
         percent(F.count_if(tip > 0), F.count(tip)).alias("tipped_pct"),
         percent(F.sum(tip), F.sum(F.when(tip.isNotNull(), F.col("fare_amount")))).alias("tip_pct_of_fare"),
     )
-    by_month = Window.orderBy(F.year("pickup_month") * 12 + F.month("pickup_month"))  # over six rows per month
+    by_month = Window.orderBy(month_number(F.col("pickup_month")))  # over six rows per month
     count = F.sum("total_trips")
     own_before = F.coalesce(count.over(by_month.partitionBy("payment_type").rangeBetween(-1, -1)), F.lit(0))
     shares = cells.select(
@@ -85,25 +114,35 @@ def payment_mix(trips: DataFrame) -> DataFrame:
     return shares.withColumn("pickup_month", month_label(F.col("pickup_month")))
 
 
-def by_charge(trips: DataFrame, charges: Sequence[str] = CHARGES) -> DataFrame:
-    """Per month and charge, the trips that report it, those that pay it, and its sum (null if never reported)."""
+def by_charge(delivered: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Per month and charge, the clean trips that report it, those that pay it, and its sum (null if never reported).
+
+    This reads delivered rows, because silver lacks the charges that only later files have.
+    """
 
     def figures(name: str) -> Column:
-        charge = nan_as_null(F.col(name))
         return F.struct(
             F.lit(name).alias("charge_name"),
-            F.count(charge).alias("reported_trips"),
-            F.count_if(charge != 0).alias("charged_trips"),
-            from_hundredths(F.sum(hundredths(charge))).alias("amount"),
+            F.count(name).alias("reported_trips"),
+            F.count_if(F.col(name) != 0).alias("charged_trips"),
+            money_sum(name).alias("amount"),
         )
 
-    months = trips.groupBy(pickup_month()).agg(F.array(*map(figures, charges)).alias("charges"))
-    return months.select(month_label(F.col("pickup_month")).alias("pickup_month"), F.inline("charges"))
+    later = [name for name in LATER_CHARGES if name in delivered.columns]
+    charges = [*CHARGES, *later]
+    return (
+        silver_layout(delivered.where(is_clean(limits)), *later)
+        .select(pickup_month(), *(nan_as_null(F.col(name)).alias(name) for name in charges))
+        .groupBy("pickup_month")
+        .agg(F.array(*map(figures, charges)).alias("charges"))
+        .select(month_label(F.col("pickup_month")).alias("pickup_month"), F.inline("charges"))
+    )
 
 
 def by_distance_band(trips: DataFrame, edges: Sequence[float] = DISTANCE_EDGES) -> DataFrame:
     """Each vendor's price per mile and market share among trips of similar length."""
-    band = first_match({f"{low}-{high}": F.col("trip_distance") <= high for low, high in pairwise(edges)}, f"{edges[-1]}+")
+    bands = {f"{low}-{high}": F.col("trip_distance") <= high for low, high in pairwise(edges)}
+    band = first_match(bands, f"{edges[-1]}+")
     band_trips = F.sum("total_trips").over(Window.partitionBy("distance_band"))
     return (
         trips.groupBy(band.alias("distance_band"), "vendor_name")

@@ -1,4 +1,5 @@
-SELECT CASE WHEN trip_distance > 20 THEN '20-100' WHEN trip_distance > 10 THEN '10-20' WHEN trip_distance > 5 THEN '5-10'
+SELECT CASE WHEN trip_distance > 20 THEN '20-100' WHEN trip_distance > 10 THEN '10-20'
+        WHEN trip_distance > 5 THEN '5-10'
         WHEN trip_distance > 2 THEN '2-5' WHEN trip_distance > 1 THEN '1-2' ELSE '0-1' END AS distance_band,
     vendor_name, count(*) AS total_trips, avg(fare_amount) AS avg_fare,
     sum(fare_amount) / sum(trip_distance) AS fare_per_mile,

@@ -9,4 +9,5 @@ WITH cells AS (
 SELECT c.pickup_month, c.payment_label AS payment_type, c.total_trips, c.share AS pct_of_month_trips,
     CASE WHEN c.month_before IN (SELECT pickup_month FROM cells) THEN coalesce(earlier.share, 0) END AS prev_month_pct,
     c.tipped_pct, c.tip_pct_of_fare
-FROM cells c LEFT JOIN cells earlier ON earlier.pickup_month = c.month_before AND earlier.payment_label = c.payment_label
+FROM cells c
+LEFT JOIN cells earlier ON earlier.pickup_month = c.month_before AND earlier.payment_label = c.payment_label

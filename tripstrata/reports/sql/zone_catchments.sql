@@ -1,5 +1,6 @@
 WITH RECURSIVE flows AS (
-    SELECT pulocationid, dolocationid, count(*) AS trips FROM clean_trips WHERE pulocationid <> dolocationid GROUP BY ALL
+    SELECT pulocationid, dolocationid, count(*) AS trips FROM clean_trips WHERE pulocationid <> dolocationid
+    GROUP BY ALL
 ),
 links AS (
     SELECT pulocationid AS location_id, first(dolocationid ORDER BY trips DESC, dolocationid) AS main_destination_id

@@ -60,8 +60,12 @@ CHARGES = (
     "airport_fee",
 )
 
+# Charges that only later files have. Bronze gains their columns with the first such file.
+LATER_CHARGES = ("district_fee",)
+
 # Trips have no id. These columns tell one ride from another.
 RIDE = ("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocationid", "dolocationid")
+RIDE_DETAILS = tuple(name for name in TRIP_COLUMNS if name not in RIDE)
 
 # The two zones of a silver trip.
 ROUTE = ("pickup_location_id", "dropoff_location_id")

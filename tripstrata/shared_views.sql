@@ -9,15 +9,9 @@ judged_rows AS NOT MATERIALIZED (
             fare_amount > 0 AND fare_amount <= 500 AND trip_distance > 0 AND trip_distance <= 100
             AND passenger_count > 0 AND NOT isnan(passenger_count + fare_amount + trip_distance), false
         ) AS sound,
-        CASE vendorid WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone' ELSE 'Unknown' END AS vendor_name
-    FROM (SELECT *, CAST(0 AS BIGINT) AS revision FROM raw_trips UNION ALL BY NAME SELECT * FROM reissued_trips)
-),
-first_issues AS NOT MATERIALIZED (SELECT * FROM judged_rows WHERE revision = 0),
-latest_issues AS NOT MATERIALIZED (
-    SELECT * FROM judged_rows QUALIFY revision = max(revision) OVER (PARTITION BY source_file)
-),
-clean_trips AS NOT MATERIALIZED (
-    SELECT *,
+        CASE vendorid
+            WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone' ELSE 'Unknown'
+        END AS vendor_name,
         CASE payment_type
             WHEN 1 THEN 'Credit Card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No Charge' WHEN 4 THEN 'Dispute'
             WHEN 6 THEN 'Voided' ELSE 'Unknown'
@@ -32,7 +26,21 @@ clean_trips AS NOT MATERIALIZED (
         END AS time_period,
         (epoch_us(dropoff) - epoch_us(pickup)) / 6e7 AS minutes,
         round_even((epoch_us(dropoff) - epoch_us(pickup)) / 6e5, 0) / 100 AS trip_duration_minutes
-    FROM first_issues WHERE sound AND month_offset = 0
+    FROM (SELECT *, CAST(0 AS BIGINT) AS revision FROM raw_trips UNION ALL BY NAME SELECT * FROM reissued_trips)
+),
+first_issues AS NOT MATERIALIZED (SELECT * FROM judged_rows WHERE revision = 0),
+latest_issues AS NOT MATERIALIZED (
+    SELECT * FROM judged_rows QUALIFY revision = max(revision) OVER (PARTITION BY source_file)
+),
+clean_trips AS NOT MATERIALIZED (SELECT * FROM first_issues WHERE sound AND month_offset = 0),
+reissue_changes AS (
+    SELECT source_file, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+        ratecodeid, store_and_fwd_flag, pulocationid, dolocationid, payment_type, fare_amount, extra, mta_tax,
+        tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee,
+        count(*) FILTER (revision = 0) AS old_copies, count(*) FILTER (revision > 0) AS new_copies
+    FROM (SELECT * FROM first_issues UNION ALL SELECT * FROM latest_issues)
+    WHERE source_file IN (SELECT source_file FROM reissued_trips)
+    GROUP BY ALL HAVING old_copies <> new_copies
 ),
 file_counts AS (
     SELECT source_file,
@@ -60,7 +68,8 @@ rejections AS NOT MATERIALIZED (
 -- All figures for the keys of all four summaries. Means are in hundredths, so that an exact half stays one.
 summary_means AS (
     SELECT
-        CASE WHEN grouping(pickup_hour) = 0 THEN 'trips_by_hour' WHEN grouping(payment_label) = 0 THEN 'trips_by_payment'
+        CASE WHEN grouping(pickup_hour) = 0 THEN 'trips_by_hour'
+            WHEN grouping(payment_label) = 0 THEN 'trips_by_payment'
             WHEN grouping(vendor_name) = 0 THEN 'vendor_summary' ELSE 'daily_summary' END AS gold_table,
         concat(pickup_hour, payment_label, vendor_name, pickup_date) AS group_key,
         pickup_hour, pickup_date,
@@ -85,6 +94,10 @@ gold_rows AS (
         coalesce(pickup_date BETWEEN DATE '2024-01-01' AND DATE '2024-10-31', true) AS reportable
     FROM summary_means
 ),
+listings AS (
+    SELECT *, regexp_full_match(file_name, 'yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet') AS is_monthly
+    FROM landing_files
+),
 -- Every snapshot (the tip) with itself and each of its ancestors.
 ancestry (tip, snapshot_id, parent_snapshot_id) AS (
     SELECT snapshot_id, snapshot_id, parent_snapshot_id FROM table_snapshots

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tripstrata import schemas
 from tripstrata.operators.cleaning import clean_trips
+from tripstrata.sources.landing import TripArchive
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,14 +25,11 @@ def read_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_trips")
 
 
+def read_archive(spark: SparkSession, data_dir: str) -> TripArchive:
+    """The same rows as a source of monthly files for the loading jobs."""
+    return TripArchive(read_raw_trips(spark, data_dir))
+
+
 def read_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that pass cleaning, in the silver layout, straight from the raw rows."""
     return clean_trips(read_raw_trips(spark, data_dir))
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows of metadata as a DataFrame whose size Spark knows and that needs no Python worker."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,10 +1,11 @@
-"""The landing folder, in which the publisher's monthly trip files arrive."""
+"""Where the publisher's monthly trip files are found: in a landing folder, or stacked in an archive table."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import groupby
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,21 @@ from tripstrata.session import in_parallel
 from tripstrata.sources.storage import Folder
 
 
+class MonthlyFiles(Protocol):
+    """What the loading jobs need from a source of monthly files."""
+
+    def files(self) -> list[str]:
+        """The names of the files that are there, in month order."""
+
+    def scans(self, files: Sequence[str]) -> Iterator[tuple[list[str], DataFrame]]:
+        """Yield the named files, in as few groups as possible, each group with its delivered rows."""
+
+
 def with_source_file(scan: DataFrame) -> DataFrame:
     """Put the name of each row's monthly file in front of a scan of such files."""
     return scan.select(file_of_path(F.col("_metadata.file_path")).alias("source_file"), "*")
 
 
-def files_in(delivered: DataFrame) -> list[str]:
-    """The names of the files that delivered rows came in, in month order: at most one per calendar month."""
-    return sorted(row.source_file for row in delivered.select("source_file").distinct().collect())
-
-
 class LandingFolder:
     """A folder of monthly files. A month too large for one file is a folder of Parquet parts by that name."""
 
@@ -48,12 +54,31 @@ class LandingFolder:
             scan = self.spark.read.schema(schema).parquet(*(self.folder / name for name in names))
             yield names, with_source_file(scan)
 
-    def unstack(self, delivered: DataFrame) -> list[str]:
-        """Lay an archive of delivered rows out as monthly files again, in one pass, and return their names."""
-        draft, prefix = f"_unstack-{uuid.uuid4().hex}", "source_file="
-        delivered.write.partitionBy("source_file").parquet(self.folder / draft)
-        names = [entry.removeprefix(prefix) for entry in self.folder.names(f"{draft}/{prefix}*")]
-        for name in names:
-            self.folder.move(f"{draft}/{prefix}{name}", self.folder / name)
-        self.folder.delete(draft)
-        return names
+
+class TripArchive:
+    """Monthly files stacked into one table of delivered rows, each row with its ``source_file``."""
+
+    def __init__(self, delivered: DataFrame):
+        self.delivered = delivered
+
+    def files(self) -> list[str]:
+        """The files that the rows came in, in month order: at most one per calendar month."""
+        return sorted(self._names)
+
+    def scans(self, files: Sequence[str]) -> Iterator[tuple[list[str], DataFrame]]:
+        """Yield all the named files with one scan, which skips the other files' row groups."""
+        if files:
+            yield list(files), self.delivered.where(F.col("source_file").isin(*files))
+
+    @cached_property
+    def _names(self) -> set[str]:
+        return {row.source_file for row in self.delivered.select("source_file").distinct().collect()}
+
+
+def by_revision(issues: DataFrame) -> Iterator[tuple[int, dict[str, int], DataFrame]]:
+    """Split delivered rows by ascending ``revision``: yield it, the row count of each of its files, and its rows."""
+    # One row per delivered file.
+    deliveries = sorted(issues.groupBy("revision", "source_file").count().collect())
+    for revision, files in groupby(deliveries, key=lambda delivery: delivery.revision):
+        rows = issues.where(F.col("revision") == revision).drop("revision")
+        yield revision, {name: count for _, name, count in files}, rows

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tripstrata.sources.storage import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,3 +35,20 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+class ScratchFolder(Folder):
+    """A new folder of its own within the shared folder, which is removed again at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, new_folder(spark, purpose))
+
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
+    def discard(self) -> None:
+        """Remove the folder, once nothing reads from it any more."""
+        self._fs.delete(self._hadoop_path(self.path), True)

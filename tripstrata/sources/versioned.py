@@ -23,12 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstrata.functions.times import utc_now
-from tripstrata.sources.inputs import small_table
+from tripstrata.session import overriding
+from tripstrata.sources.literals import small_table
 from tripstrata.sources.storage import Folder
 
 WRITE_ID = "_write"
 HISTORY_SCHEMA = "version_no bigint, committed_at timestamp_ntz, operation string, rows_added bigint, total_rows bigint"
 
+# A task meets few partitions, so it keeps a file open for each instead of sorting, and spilling, all its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class UnreadableVersion(LookupError):
     """The version never existed or has expired."""
@@ -40,14 +44,22 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Segment:
-    """The rows that one write put into one partition. An empty segment records a load without rows."""
+    """The rows that one write put into one partition. An empty segment records a load without rows.
+
+    ``load`` names the write by which the rows first entered the warehouse, and ``revision`` their issue. Both
+    are passed on to whatever is derived from them, which is how a later layer sees that it is out of date.
+    """
 
     write: str
     partition: str | None
     rows: int
+    load: str
     revision: int = 0
     compacted: bool = False
 
+    def stemming_from(self, source: Segment) -> Segment:
+        return replace(self, load=source.load, revision=source.revision)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -62,6 +74,11 @@ class Version:
     def total_rows(self) -> int:
         return sum(segment.rows for segment in self.segments)
 
+    @property
+    def partitions(self) -> dict[str | None, Segment]:
+        """Every loaded partition with its newest segment."""
+        return {segment.partition: segment for segment in self.segments}
+
     @property
     def revisions(self) -> dict[str, int]:
         """Every loaded partition with the revision of the data that it holds."""
@@ -153,11 +170,11 @@ class VersionedTable:
         """
         write, written = uuid.uuid4().hex, Observation()
         folder = f"{WRITE_ID}={write}"
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(
-            self.data / folder, partitionBy=self.partition_by
-        )
+        with overriding(rows.sparkSession, UNSORTED_WRITES if self.partition_by else {}):
+            counted = rows.observe(written, F.expr("count(*) AS rows"))
+            counted.write.parquet(self.data / folder, partitionBy=self.partition_by)
         counts = dict.fromkeys(partitions, 0) | self._count_partitions(folder, rows.schema, written.get["rows"])
-        segments = [Segment(write, partition, counts[partition]) for partition in sorted(counts)]
+        segments = [Segment(write, partition, counts[partition], load=write) for partition in sorted(counts)]
         self._own_folders.update(map(self.folder_of, segments))
         return segments
 

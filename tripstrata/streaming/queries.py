@@ -6,11 +6,13 @@ table that the stream has filled in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.operators.cleaning import JUDGED_COLUMNS
 from tripstrata.plans.warehouse import Warehouse
+from tripstrata.schemas import TRIP_COLUMNS
 from tripstrata.sources.inputs import read_raw_trips, read_tables
 from tripstrata.sources.scratch import new_folder
 from tripstrata.sources.versioned import VersionedTable
@@ -18,18 +20,6 @@ from tripstrata.streaming import layers, summaries
 from tripstrata.streaming.replay import replay_files, replay_rows
 
 
-def _filled(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[[DataFrame, VersionedTable, str], None],
-    open_table: Callable[[SparkSession, str], VersionedTable] = VersionedTable,
-) -> DataFrame:
-    table, checkpoint = open_table(spark, new_folder(spark, "table")), new_folder(spark, "progress")
-    for stream in replay_rows(read_raw_trips(spark, data_dir)):
-        job(stream, table, checkpoint)
-    return table.read()
-
-
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after a stream has picked the monthly files up from a landing folder."""
     warehouse, checkpoint = Warehouse.scratch(spark), new_folder(spark, "progress")
@@ -50,19 +40,34 @@ def stream_silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct trip row once, whichever file, batch or run its repeats came in."""
-    return _filled(spark, data_dir, layers.deduplicate, layers.distinct_trips_table).drop("pickup_month")
+    table = layers.distinct_trips_table(spark, new_folder(spark, "table"))
+    return _replay_into(table, layers.deduplicate, data_dir, TRIP_COLUMNS).drop("pickup_month")
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary per pickup date and payment method that a stream has kept current."""
-    return _filled(spark, data_dir, summaries.summarise_payments)
+    table = VersionedTable(spark, new_folder(spark, "table"))
+    used = (*JUDGED_COLUMNS, "payment_type", "tip_amount", "total_amount")
+    return _replay_into(table, summaries.summarise_payments, data_dir, used)
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and passengers per zone and sliding hour."""
-    return _filled(spark, data_dir, summaries.count_zone_demand, summaries.zone_demand_table).drop("window_month")
+    table = summaries.zone_demand_table(spark, new_folder(spark, "table"))
+    used = (*JUDGED_COLUMNS, "pulocationid")
+    return _replay_into(table, summaries.count_zone_demand, data_dir, used).drop("window_month")
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that still stand at the end: vendor days on which cleaning rejects over a quarter of the rows."""
-    return _filled(spark, data_dir, summaries.alert_on_rejects)
+    table = VersionedTable(spark, new_folder(spark, "table"))
+    return _replay_into(table, summaries.alert_on_rejects, data_dir, (*JUDGED_COLUMNS, "vendorid"))
+
+
+def _replay_into(
+    table: VersionedTable, job: Callable[[DataFrame, VersionedTable, str], None], data_dir: str, used: Sequence[str]
+) -> DataFrame:
+    checkpoint = new_folder(table.spark, "progress")
+    for stream in replay_rows(read_raw_trips(table.spark, data_dir).select(*used)):
+        job(stream, table, checkpoint)
+    return table.read()

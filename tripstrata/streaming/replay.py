@@ -1,7 +1,8 @@
 """Replaying an archive of delivered rows to a stream in instalments, as for a backfill or a trial run.
 
 Each generator releases one more instalment and yields the stream. The caller drains it, which stops the
-query, so every instalment after the first is picked up from saved progress.
+query, so every instalment after the first is picked up from saved progress. The rows are copied unchanged,
+and the copy is removed when the replay ends.
 """
 
 from __future__ import annotations
@@ -11,31 +12,40 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.session import overriding
 from tripstrata.sources.landing import LandingFolder
-from tripstrata.sources.scratch import new_folder
-from tripstrata.sources.storage import Folder
+from tripstrata.sources.scratch import ScratchFolder
+from tripstrata.sources.versioned import UNSORTED_WRITES
 from tripstrata.streaming.sources import feed_stream, landing_stream
 
 
 def replay_files(delivered: DataFrame, instalments: int = 2) -> Iterator[DataFrame]:
     """Let whole monthly files land, interleaved so that later instalments bring earlier months too."""
-    spark = delivered.sparkSession
-    waiting, landing = (LandingFolder(spark, new_folder(spark, purpose)) for purpose in ("waiting", "landing"))
-    files = waiting.unstack(delivered)
-    for instalment in range(instalments):
-        for name in files[instalment::instalments]:
-            waiting.folder.move(name, landing.folder / name)
-        yield landing_stream(landing)
+    with ScratchFolder(delivered.sparkSession, "replay") as scratch:
+        landing = LandingFolder(delivered.sparkSession, scratch / "landing")
+        waiting = _split(delivered, "source_file", scratch)
+        for instalment in range(instalments):
+            for name in list(waiting)[instalment::instalments]:
+                scratch.move(waiting[name], landing.folder / name)
+            yield landing_stream(landing)
 
 
 def replay_rows(delivered: DataFrame, instalments: int = 2) -> Iterator[DataFrame]:
-    """Deal all rows to the instalments at random, so that every day receives late rows and repeats are split."""
-    spark = delivered.sparkSession
-    feed = Folder(spark, new_folder(spark, "feed"))
-    dealt = delivered.withColumn("instalment", F.floor(F.rand(seed=0) * instalments))
-    # Streams do not look into folders whose name starts with an underscore.
-    dealt.write.partitionBy("instalment").parquet(feed / "_waiting")
-    for instalment in range(instalments):
-        if feed.exists(f"_waiting/instalment={instalment}"):
-            feed.move(f"_waiting/instalment={instalment}", feed / str(instalment))
-        yield feed_stream(spark, feed.path)
+    """Deal all rows to the instalments at random, so that every day receives late rows and repeats are split.
+
+    Columns that the stream does not use need not be among the rows; it would read them as null.
+    """
+    with ScratchFolder(delivered.sparkSession, "replay") as scratch:
+        dealt = delivered.withColumn("instalment", F.floor(F.rand(seed=0) * instalments))
+        waiting = _split(dealt, "instalment", scratch)
+        for instalment in map(str, range(instalments)):
+            if instalment in waiting:
+                scratch.move(waiting[instalment], scratch / f"feed/{instalment}")
+            yield feed_stream(delivered.sparkSession, scratch / "feed")
+
+
+def _split(rows: DataFrame, column: str, scratch: ScratchFolder) -> dict[str, str]:
+    """Write one folder per value of a column, in one pass, and return the folders by value."""
+    with overriding(rows.sparkSession, UNSORTED_WRITES):
+        rows.write.partitionBy(column).parquet(scratch / "waiting")
+    return {name.partition("=")[2]: f"waiting/{name}" for name in scratch.names(f"waiting/{column}=*")}

@@ -58,7 +58,7 @@ def alert_on_rejects(
     """
     total, rejected = F.col("total_rows"), F.col("rejected_rows")
     counts = (
-        silver_layout(delivered.where(in_file_month()), is_rejected(limits).alias("rejected"))
+        silver_layout(delivered.where(in_file_month()).withColumn("rejected", is_rejected(limits)), "rejected")
         .groupBy(pickup_date(), "vendor_name")
         .agg(F.count("*").alias("total_rows"), F.count_if("rejected").alias("rejected_rows"))
         .withColumn("rejected_pct", percent(rejected, total))
@@ -95,14 +95,14 @@ def count_zone_demand(
     """
 
     def add(base: Version, batch: DataFrame, notes: Mapping) -> None:
-        counts = materialize(_window_counts(batch), months=F.collect_set("window_month"))
-        merged = (
-            table.scan(base, base.segments_of(counts["months"]))
-            .unionByName(counts.rows)
-            .groupBy(*WINDOW_KEYS, "window_month")
-            .agg(F.sum("total_trips").alias("total_trips"), F.sum("total_passengers").alias("total_passengers"))
-        )
-        table.overwrite(base, merged.select(*base.schema.names), counts["months"], notes)
+        with materialize(_window_counts(batch), months=F.collect_set("window_month")) as counts:
+            merged = (
+                table.scan(base, base.segments_of(counts["months"]))
+                .unionByName(counts.rows)
+                .groupBy(*WINDOW_KEYS, "window_month")
+                .agg(F.sum("total_trips").alias("total_trips"), F.sum("total_passengers").alias("total_passengers"))
+            )
+            table.overwrite(base, merged.select(*base.schema.names), counts["months"], notes)
 
     trips = clean_trips(delivered, limits).where(F.col("pickup_location_id").isNotNull())
     pickups = trips.select("pickup_location_id", "pickup_datetime", "passenger_count")

@@ -8,12 +8,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tripstrata.operators.bags import fingerprint
 from tripstrata.plans.reconciliation import per_file, side_by_side
-from tripstrata.session import in_parallel
-from tripstrata.sources.inputs import small_table
-from tripstrata.sources.versioned import Segment, Version, VersionedTable
+from tripstrata.session import in_parallel, overriding
+from tripstrata.sources.literals import small_table
+from tripstrata.sources.versioned import UNSORTED_WRITES, Segment, Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -55,17 +55,19 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> lis
     shuffled and a large month spreads over as many tasks as it has target files.
     """
     base = table.current()
-    planned = (plan_rewrite(table, base.segments_of([partition]), target_bytes) for partition in base.revisions)
+    planned = (plan_rewrite(table, base.segments_of([partition]), target_bytes) for partition in base.partitions)
     rewrites = [rewrite for rewrite in planned if rewrite]
     if not rewrites:
         return []
 
     def run(rewrite: Rewrite) -> Segment:
         (written,) = table.stage(table.scan(base, rewrite.segments).coalesce(rewrite.files))
-        return replace(written, revision=rewrite.segments[0].revision, compacted=True)
+        return replace(written.stemming_from(rewrite.segments[0]), compacted=True)
 
     old = [segment for rewrite in rewrites for segment in rewrite.segments]
-    new = in_parallel(table.spark, run, rewrites)
+    # Set once around all the writes, so that the first to finish does not take the setting from the others.
+    with overriding(table.spark, UNSORTED_WRITES):
+        new = in_parallel(table.spark, run, rewrites)
     before, after = in_parallel(table.spark, fingerprint, [table.scan(base, old), table.scan(base, new)])
     if before != after:
         raise RowsChanged(f"compacting {table.path} would change its rows")
@@ -74,19 +76,11 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> lis
     return rewrites
 
 
-def fingerprint(rows: DataFrame) -> tuple:
-    """The row count and the sum of all row hashes: equal for the same rows, repeats included, in any order."""
-    columns = [rows[index] for index in range(len(rows.columns))]
-    # The hash skips nulls, so their positions are hashed as well.
-    row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())
-
-
 def compare_layouts(table: VersionedTable, before: Version, after: Version) -> DataFrame:
     """Rows and data files of each month of bronze or silver in two versions, with its revenue in the second."""
     files = [
         (name, count_files(table, before.segments_of([name])), count_files(table, after.segments_of([name])))
-        for name in before.revisions
+        for name in before.partitions
         if before.rows_of(name)
     ]
     figures = side_by_side(

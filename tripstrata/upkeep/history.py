@@ -7,9 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.amounts import from_hundredths, hundredths, two_decimals
-from tripstrata.sources.inputs import small_table
-from tripstrata.sources.versioned import WRITE_ID, VersionedTable
+from tripstrata.functions.amounts import from_hundredths, sum_hundredths, two_decimals
+from tripstrata.operators.bags import differing_rows
+from tripstrata.sources.literals import small_table
+from tripstrata.sources.versioned import WRITE_ID, Version, VersionedTable
+
+LOAD_TIMES = ("_ingested_at", "_transformed_at", "_created_at")
 
 
 def growth(table: VersionedTable) -> DataFrame:
@@ -42,7 +45,7 @@ def files_as_of(bronze: VersionedTable, numbers: Iterable[int]) -> DataFrame:
         .groupBy(WRITE_ID, F.col("_source_file").alias("source_file"))
         .agg(
             F.count("*").alias("rows"),
-            F.sum(hundredths(F.col("total_amount"))).alias("cents"),
+            sum_hundredths("total_amount").alias("cents"),
             F.max("tpep_pickup_datetime").alias("latest"),
         )
     )
@@ -57,6 +60,22 @@ def files_as_of(bronze: VersionedTable, numbers: Iterable[int]) -> DataFrame:
     )
 
 
+def change_feed(table: VersionedTable, earlier: Version, later: Version) -> DataFrame:
+    """The rows to ``insert`` or ``delete``, and how many ``copies``, to get from one version to another.
+
+    Only the segments that the versions do not share are read. Load times are left out, so a row that was
+    merely written again, by a reissue or by compaction, is no change.
+    """
+    before, after = set(earlier.segments), set(later.segments)
+    old, new = (table.scan(later, segments).drop(*LOAD_TIMES) for segments in (before - after, after - before))
+    gained = F.col("new_copies") - F.col("old_copies")
+    return (
+        differing_rows(old, new)
+        .withColumns({"change_kind": F.when(gained > 0, "insert").otherwise("delete"), "copies": F.abs(gained)})
+        .drop("old_copies", "new_copies")
+    )
+
+
 def revenue_changes(table: VersionedTable, key: str, earlier: int, later: int) -> DataFrame:
     """Trips and revenue of each key of a summary's later version, against an earlier version."""
 
@@ -64,7 +83,7 @@ def revenue_changes(table: VersionedTable, key: str, earlier: int, later: int) -
         figures = table.read(number).select(key, "total_trips", "total_revenue")
         return figures.toDF(key, f"trips_{suffix}", f"revenue_{suffix}")
 
-    zero = F.lit(0)
+    gain = F.coalesce("revenue_after", F.lit(0)) - F.coalesce("revenue_before", F.lit(0))
     return (
         side(later, "after")
         .join(side(earlier, "before"), key, "left")
@@ -76,6 +95,6 @@ def revenue_changes(table: VersionedTable, key: str, earlier: int, later: int) -
             (F.col("trips_after") - F.col("trips_before")).alias("trips_change"),
             "revenue_before",
             "revenue_after",
-            two_decimals(F.coalesce("revenue_after", zero) - F.coalesce("revenue_before", zero)).alias("revenue_change"),
+            two_decimals(gain).alias("revenue_change"),
         )
     )

@@ -1,6 +1,6 @@
 """History, corrections and maintenance, end to end over a folder of input tables.
 
-Each query builds a warehouse of its own in the session's shared checkpoint folder.
+Queries that store tables build a warehouse of their own in the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.operators.materialize import materialize
-from tripstrata.plans import bronze, gold, history, restatement, seeding, spillover
+from tripstrata.plans import bronze, gold, seeding, silver
 from tripstrata.plans.loading import LOADED
-from tripstrata.plans.reconciliation import file_list, per_file, side_by_side
+from tripstrata.plans.reconciliation import per_file, side_by_side
 from tripstrata.plans.warehouse import Warehouse
-from tripstrata.sources.inputs import read_clean_trips, read_raw_trips, read_table, read_tables, small_table
-from tripstrata.sources.landing import files_in
+from tripstrata.sources.inputs import read_archive, read_clean_trips, read_raw_trips, read_table, read_tables
+from tripstrata.sources.landing import by_revision
+from tripstrata.sources.literals import small_table
+from tripstrata.upkeep import history, restatement, spillover
+
+ISSUES = ("raw_trips", "reissued_trips")
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +27,11 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.select("version_no", "operation", "rows_added", "total_rows", "is_current")
 
 
+def load_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How bronze grew from its first monthly load to its last, from the log alone."""
+    return history.growth(seeding.with_bronze(read_raw_trips(spark, data_dir)).bronze)
+
+
 def as_of_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that bronze shows as of each of its versions, with their rows, billed amount and latest pickup."""
     table = seeding.with_bronze(read_raw_trips(spark, data_dir)).bronze
@@ -36,7 +45,7 @@ def rollback_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table, undone = warehouse.bronze, warehouse.bronze.current()
     table.rollback(max(undone.number - 1, 0))
     after_rollback, in_undone_version = table.read(), table.scan(undone)
-    loads = bronze.ingest_rows(warehouse, delivered, undone.revisions)
+    loads = bronze.ingest_rows(warehouse, delivered, undone.partitions)
 
     reloads = [(load.source_file, load.outcome == LOADED) for load in loads]
     figures = side_by_side(
@@ -51,44 +60,15 @@ def rollback_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the latest month changed in the payment summary, from its stored versions before and after."""
     warehouse, trips = Warehouse.scratch(spark), read_clean_trips(spark, data_dir)
-    latest = files_in(read_raw_trips(spark, data_dir))[-1:]
+    latest = read_archive(spark, data_dir).files()[-1:]
     gold.refresh_from(warehouse, trips.where(~F.col("_source_file").isin(latest)), [gold.BY_PAYMENT])
     gold.refresh_from(warehouse, trips, [gold.BY_PAYMENT])
     return history.revenue_changes(warehouse.gold(gold.BY_PAYMENT.name), gold.BY_PAYMENT.key, earlier=1, later=2)
 
 
-def skip_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer first issues (revision 0) and reissues to bronze in order, and log what became of each delivery."""
-    first_issues, reissued = read_tables(spark, data_dir, "raw_trips", "reissued_trips")
-    deliveries = reissued.unionByName(first_issues.withColumn("revision", F.lit(0)))
-    warehouse = Warehouse.scratch(spark)
-
-    offered: dict[int, dict[str, int]] = {}
-    for revision, name, rows in deliveries.groupBy("revision", "source_file").count().collect():
-        offered.setdefault(revision, {})[name] = rows
-    log = []
-    for revision, files in sorted(offered.items()):
-        loads = bronze.ingest_rows(warehouse, deliveries.where(F.col("revision") == revision).drop("revision"), files)
-        log += [(load.source_file, revision, files[load.source_file], load.outcome) for load in loads]
-    outcomes = small_table(spark, log, "source_file string, revision bigint, offered_rows bigint, outcome string")
-    return side_by_side(outcomes, per_file(warehouse.bronze.read(), "stored_rows"))
-
-
-def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after files with a new column and other number types have joined the earlier ones."""
-    earlier, later = read_tables(spark, data_dir, "raw_trips", "evolved_trips")
-    warehouse = seeding.with_bronze(earlier)
-    bronze.ingest_rows(warehouse, later)
-    stored = warehouse.bronze.read()
-    # If every later file was skipped, the table has not gained their new columns; they read as null.
-    absent = [each for each in later.drop("source_file").schema if each.name not in stored.columns]
-    nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in absent]
-    return stored.select(*stored.drop("_source_file", "_ingested_at").columns, *nulls, "_source_file")
-
-
 def restate_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's stored revision, rows and revenue after the reissued months have been replaced in all layers."""
-    first_issues, reissued = read_tables(spark, data_dir, "raw_trips", "reissued_trips")
+    first_issues, reissued = read_tables(spark, data_dir, *ISSUES)
     warehouse = seeding.with_bronze_and_silver(first_issues)
     restatement.restate(warehouse, restatement.latest_issues(reissued))
     return side_by_side(
@@ -98,6 +78,16 @@ def restate_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that a copy of silver must insert and delete to follow the restatement of the reissued months."""
+    first_issues, reissued = read_tables(spark, data_dir, *ISSUES)
+    warehouse, issues = seeding.with_silver_only(first_issues), restatement.latest_issues(reissued)
+    copied = warehouse.silver.current()
+    bronze.replace_files(warehouse, issues.rows, issues.revisions)
+    silver.transform_files(warehouse)
+    return history.change_feed(warehouse.silver, copied, warehouse.silver.current())
+
+
 def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert stored daily totals with the reissued months, and show whether each day was kept or changed."""
     warehouse = Warehouse.scratch(spark)
@@ -108,10 +98,15 @@ def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip rows that each reissued file's latest issue added or removed."""
-    first_issues, reissued = read_tables(spark, data_dir, "raw_trips", "reissued_trips")
+    first_issues, reissued = read_tables(spark, data_dir, *ISSUES)
     return restatement.changed_rows(first_issues, restatement.latest_issues(reissued))
 
 
+def reissue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reissued file, the rides that were added, withdrawn or corrected, in which columns, and for what sum."""
+    return restatement.summarise_corrections(reissue_diff(spark, data_dir))
+
+
 def merge_spilled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge trips from neighbouring months' files into silver, and report the insertions per pickup date."""
     return spillover.merge_spilled(seeding.with_bronze_and_silver(read_raw_trips(spark, data_dir)))
@@ -119,19 +114,15 @@ def merge_spilled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every reissue to bronze, expire all but the current version, and count the rows freed in storage."""
-    first_issues, reissued = read_tables(spark, data_dir, "raw_trips", "reissued_trips")
+    first_issues, reissued = read_tables(spark, data_dir, *ISSUES)
     warehouse = seeding.with_bronze(first_issues)
-    for revision, files in sorted(reissued.groupBy("revision").agg(F.collect_set("source_file")).collect()):
-        issue = reissued.where(F.col("revision") == revision).drop("revision")
-        bronze.replace_files(warehouse, issue, dict.fromkeys(files, revision))
+    for revision, files, rows in by_revision(reissued):
+        bronze.replace_files(warehouse, rows, dict.fromkeys(files, revision))
 
     table = warehouse.bronze
     before = materialize(per_file(table.read_storage(), "stored_rows_before")).rows
     table.expire(keep=1)
     figures = side_by_side(
-        file_list(spark, table.current().revisions),
-        before,
-        per_file(table.read(), "current_rows"),
-        per_file(table.read_storage(), "stored_rows_after"),
+        before, per_file(table.read(), "current_rows"), per_file(table.read_storage(), "stored_rows_after")
     )
     return figures.withColumn("freed_rows", F.col("stored_rows_before") - F.col("stored_rows_after"))

@@ -1,4 +1,4 @@
-"""Months that the publisher issued again.
+"""Months that the publisher issued again or took back.
 
 Reissued rows carry a ``revision``. The rows of one file and revision are the whole file, so the highest
 revision replaces everything before it, and revisions are never mixed.
@@ -6,22 +6,24 @@ revision replaces everything before it, and revisions are never mixed.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.amounts import money_sum
-from tripstrata.functions.labels import first_match
+from tripstrata.functions.amounts import from_hundredths, hundredths_sql, money_sum
+from tripstrata.functions.labels import all_matches, first_match
 from tripstrata.functions.months import month_of_file
 from tripstrata.functions.times import month_label, pickup_date
+from tripstrata.operators.bags import differing_rows
 from tripstrata.operators.cleaning import clean_trips
 from tripstrata.operators.materialize import materialize
 from tripstrata.plans import bronze, gold, silver
 from tripstrata.plans.loading import Load
 from tripstrata.plans.upsert import upsert
 from tripstrata.plans.warehouse import Warehouse
-from tripstrata.schemas import DELIVERED
+from tripstrata.schemas import DELIVERED, RIDE, RIDE_DETAILS
 
 DAILY_TOTALS = "daily_totals"
 
@@ -52,25 +54,54 @@ def restate(warehouse: Warehouse, issues: Issues) -> list[Load]:
     """
     loads = bronze.replace_files(warehouse, issues.rows, issues.revisions)
     silver.transform_files(warehouse, issues.revisions)
-    silver.quarantine_files(warehouse, issues.revisions.keys() & warehouse.quarantine.current().revisions.keys())
+    silver.quarantine_files(warehouse, issues.revisions.keys() & warehouse.quarantine.current().partitions.keys())
     if not gold.is_current(warehouse):
         gold.refresh(warehouse)
     return loads
 
 
+def withdraw(warehouse: Warehouse, files: Collection[str]) -> None:
+    """Take files out of every layer, so that they count as not loaded, and bring gold up to date.
+
+    No data is rewritten, and earlier versions still show the files.
+    """
+    for table in (warehouse.bronze, warehouse.silver, warehouse.quarantine):
+        base = table.current()
+        if segments := base.segments_of(files):
+            table.commit(base, "delete", drop=segments)
+    if not gold.is_current(warehouse):
+        gold.refresh(warehouse)
+
+
 def changed_rows(delivered: DataFrame, issues: Issues) -> DataFrame:
     """The distinct trip rows whose number of copies differs between a file's first and its latest issue.
 
-    Trips have no id, so a corrected trip appears twice: as it was and as it is. Both sides go through one
-    aggregation, which counts copies before the shuffle and treats null and NaN as equal to themselves.
+    Trips have no id, so a corrected trip appears twice: as it was and as it is.
     """
-    old = delivered.where(F.col("source_file").isin(*issues.revisions)).select(*DELIVERED.names, F.lit(False))
-    new = issues.rows.select(*DELIVERED.names, F.lit(True).alias("is_new"))
-    return (
-        new.union(old)
-        .groupBy(*DELIVERED.names)
-        .agg(F.count_if(~F.col("is_new")).alias("old_copies"), F.count_if("is_new").alias("new_copies"))
-        .where(F.col("old_copies") != F.col("new_copies"))
+    first_issues = delivered.where(F.col("source_file").isin(*issues.revisions))
+    return differing_rows(first_issues.select(*DELIVERED.names), issues.rows.select(*DELIVERED.names))
+
+
+def summarise_corrections(changes: DataFrame) -> DataFrame:
+    """Condense :func:`changed_rows` into what the publisher did to the rides, and what it did to the billed sum.
+
+    A ride that only gained rows was ``added`` and one that only lost rows was ``withdrawn``. One that did both
+    was ``corrected``, in the columns in which those rows disagree.
+    """
+
+    def disagrees(name: str) -> Column:
+        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+
+    gained = F.col("new_copies") - F.col("old_copies")
+    kind = first_match({"added": F.min(gained) > 0, "withdrawn": F.max(gained) < 0}, "corrected")
+    columns = all_matches({name: disagrees(name) for name in RIDE_DETAILS})
+    rides = changes.groupBy("source_file", *RIDE).agg(
+        kind.alias("change_kind"),
+        F.when(kind == "corrected", columns).alias("changed_columns"),
+        F.sum(gained * F.expr(hundredths_sql("total_amount"))).alias("cents"),
+    )
+    return rides.groupBy("source_file", "change_kind", "changed_columns").agg(
+        F.count("*").alias("rides"), from_hundredths(F.sum("cents")).alias("amount_change")
     )
 
 
