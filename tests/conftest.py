@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
             **local_settings(4),
             "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
+            # On so few rows, optimised machine code and a class loader per session cost more than they save.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),

@@ -12,6 +12,7 @@ from tripstrata.crosscheck import statement
 from tripstrata.plans import queries as plans
 from tripstrata.quality import queries as quality
 from tripstrata.reports import queries as reports
+from tripstrata.session import in_parallel
 from tripstrata.streaming import queries as streaming
 from tripstrata.upkeep import queries as upkeep
 
@@ -44,11 +45,12 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("inputs", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("package", "name"), STATEMENTS)
-def test_query_matches_sql(spark, request, package, name, inputs):
-    data_dir = request.getfixturevalue(inputs)
-    assert_matches_sql(QUERIES[package][name](spark, data_dir), statement(package, name), data_dir)
+def test_query_matches_sql(spark, small_dir, awkward_dir, empty_dir, package, name):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[package][name](spark.newSession(), data_dir), statement(package, name), data_dir)
+
+    in_parallel(spark, compare, [small_dir, awkward_dir, empty_dir])
 
 
 @pytest.mark.parametrize(("package", "name"), SIZE_DEPENDENT)

@@ -5,10 +5,9 @@ import pytest
 from tests.comparing import tuples
 from tests.rows import frame, land, three_months, trip
 from tripstrata import cli
-from tripstrata.analyses import ANALYSES, run_analysis
+from tripstrata.analyses import ANALYSES, Inputs, run_analysis
 from tripstrata.plans import reconciliation, seeding
 from tripstrata.session import in_parallel
-from tripstrata.sources.inputs import read_table
 
 
 @pytest.fixture
@@ -64,8 +63,16 @@ def test_results_can_be_printed_and_exported(spark, shell, landing_path, tmp_pat
     assert shell("reconcile")[0] == 0
 
 
-def test_every_analysis_runs_on_the_stored_layers(spark, awkward_dir):
+def test_every_analysis_runs_on_the_stored_layers(spark, awkward_dir, landing_path):
+    land(landing_path, [trip("2024-05-05"), *three_months()])
     warehouse = seeding.with_bronze_and_silver(frame(spark, three_months()))
-    zones = read_table(spark, awkward_dir, "taxi_zones")
-    sizes = in_parallel(spark, lambda name: (name, len(tuples(run_analysis(warehouse, name, zones)))), ANALYSES)
-    assert {("trip_anomaly_scores", 6), ("reject_reasons", 30), ("top_routes", 3)} <= set(sizes)
+    inputs = Inputs(warehouse, f"{awkward_dir}/taxi_zones.parquet", str(landing_path))
+    sizes = in_parallel(spark, lambda name: (name, len(tuples(run_analysis(name, inputs)))), ANALYSES)
+    assert {("trip_anomaly_scores", 6), ("reject_reasons", 30), ("top_routes", 3), ("missing_months", 1)} <= set(sizes)
+
+
+def test_recovered_trips_reach_gold_and_reconcile(shell, landing_path):
+    land(landing_path, [*three_months(), trip("2024-01-31 23:55", month="2024-02")])
+    assert shell(f"catch-up --landing {landing_path} --no-publish --merge-gold")[0] == 0
+    assert "daily_summary holds 5 rows" in shell("recover-spilled")[1]
+    assert shell("reconcile")[0] == 0

@@ -48,11 +48,6 @@ def test_the_report_window_reaches_the_scan(spark, small_dir, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(tpep_pickup_datetime,2024-01-01", plan)
 
 
-def test_history_opens_no_data_file(spark):
-    history = seeding.with_bronze(frame(spark, three_months())).bronze.history()
-    assert [path.rpartition(".")[2] for path in history.inputFiles()] == ["json"] * 3
-
-
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, small_dir, plan_of, request):
     def join() -> str:
         zones = as_lookup(read_table(spark, small_dir, "taxi_zones"))

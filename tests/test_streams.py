@@ -13,7 +13,7 @@ from tripstrata import schemas
 from tripstrata.plans import bronze
 from tripstrata.sources.literals import small_table
 from tripstrata.sources.versioned import VersionedTable
-from tripstrata.streaming import layers, summaries
+from tripstrata.streaming import layers, repeats, summaries
 from tripstrata.streaming.sources import feed_stream, landing_stream
 
 
@@ -73,15 +73,15 @@ def test_enriched_trips_survive_a_repeated_batch(spark, feed):
 
 
 def test_repeats_are_dropped_across_batches_files_and_restarts(spark, feed):
-    table = layers.distinct_trips_table(spark, feed.output)
+    table = repeats.distinct_trips_table(spark, feed.output)
     first = [trip(), trip(tip_amount=NAN), trip(None, month="2024-01"), trip("2084-05-05", month="2024-01")]
     later = [trip(store_and_fwd_flag="n"), trip(store_and_fwd_flag="N "), trip("2002-01-01", month="2024-03")]
     feed.send(*first, *first)
-    layers.deduplicate(feed.stream, table, feed.checkpoint)
+    repeats.deduplicate(feed.stream, table, feed.checkpoint)
     feed.forget_last_batch()
     feed.send(*(row | {"source_file": MARCH} for row in first), *later)
     feed.send(*later)
-    layers.deduplicate(feed.stream, layers.distinct_trips_table(spark, feed.output), feed.checkpoint)
+    repeats.deduplicate(feed.stream, repeats.distinct_trips_table(spark, feed.output), feed.checkpoint)
     assert_same_rows(table.read().select(*schemas.TRIP_COLUMNS), frame(spark, first + later, schemas.TRIP))
 
 

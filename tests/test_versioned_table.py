@@ -57,9 +57,10 @@ def test_unknown_versions_are_refused(table, number):
 
 def test_rows_are_invisible_until_committed(table):
     append(table, ("a", 1))
-    table.stage(rows_of(table, ("a", 2)))
+    (staged,) = table.stage(rows_of(table, ("a", 2)))
     assert tuples(reopened(table).read()) == [("a", 1)]
     assert table.read_storage().count() == 2
+    assert [folder.endswith(staged.write) for folder in table.uncommitted()] == [True]
 
 
 def test_a_failed_write_leaves_no_version(spark, table):
@@ -94,6 +95,7 @@ def test_rollback_keeps_the_undone_version_readable(table):
     table.rollback(0)
     assert table.read().isEmpty()
     assert tuples(history.growth(table)) == [(4, 1, 0, 2, 2)]
+    assert_same_rows(table.history().select("version_no", "parent_no"), [(1, 0), (2, 1), (3, 1), (4, 0)])
 
 
 def test_expiry_frees_only_what_no_kept_version_needs(table):

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tripstrata.catalog import ancestry, files, health, history, landings
+from tripstrata.catalog.inventory import Inventory, list_landing
 from tripstrata.estimates import sketches
 from tripstrata.models import anomalies, clusters, forecast
 from tripstrata.models.trip_models import DurationModel, FareModel, TipModel
+from tripstrata.operators.cleaning import Limits
 from tripstrata.plans.bronze import as_delivered
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.quality import billing, deliveries, rejects, values
@@ -14,6 +17,18 @@ from tripstrata.reports import demand, network, places, revenue, traffic
 
 # Each analysis with the inputs that it takes, in order.
 ANALYSES = {
+    "snapshot_history": (history.list_versions, "snapshots", "tables"),
+    "table_growth": (history.summarise_growth, "snapshots", "tables"),
+    "snapshot_lineage": (ancestry.trace_lineage, "snapshots", "tables"),
+    "snapshot_log_audit": (health.audit_snapshot_log, "snapshots", "entries"),
+    "stale_tables": (health.find_stale_tables, "snapshots", "tables"),
+    "pending_loads": (landings.find_pending_loads, "listings", "tables", "snapshots", "entries"),
+    "landing_problems": (landings.find_landing_problems, "listings"),
+    "missing_months": (landings.find_missing_months, "listings"),
+    "load_latency": (landings.measure_load_latency, "listings", "tables", "snapshots", "entries"),
+    "storage_footprint": (files.measure_storage, "tables", "snapshots", "entries"),
+    "compaction_candidates": (files.find_compaction_candidates, "tables", "snapshots", "entries"),
+    "expirable_files": (files.find_expirable_files, "tables", "snapshots", "entries"),
     "reject_reasons": (rejects.count_reject_reasons, "bronze", "limits"),
     "misdated_pickups": (rejects.classify_misdated, "bronze"),
     "delivery_scorecard": (rejects.score_deliveries, "bronze", "limits"),
@@ -57,15 +72,45 @@ ANALYSES = {
 }
 
 
-def run_analysis(warehouse: Warehouse, name: str, zones: DataFrame | None = None) -> DataFrame:
-    """One of :data:`ANALYSES` on the warehouse's current tables. Those that name zones need the zone lookup."""
+class Inputs:
+    """What the analyses take from a warehouse, its zone lookup and its landing folder; each is opened when needed."""
+
+    def __init__(self, warehouse: Warehouse, zones_path: str | None = None, landing_path: str | None = None):
+        self.warehouse = warehouse
+        self.zones_path = zones_path
+        self.landing_path = landing_path
+        self._inventory = Inventory(warehouse.spark, [warehouse.root])
+
+    def bronze(self) -> DataFrame:
+        return as_delivered(self.warehouse.bronze.read())
+
+    def silver(self) -> DataFrame:
+        return self.warehouse.silver.read()
+
+    def limits(self) -> Limits:
+        return self.warehouse.limits
+
+    def tables(self) -> DataFrame:
+        return self._inventory.tables()
+
+    def snapshots(self) -> DataFrame:
+        return self._inventory.snapshots()
+
+    def entries(self) -> DataFrame:
+        return self._inventory.entries()
+
+    def zones(self) -> DataFrame:
+        if not self.zones_path:
+            raise ValueError("this analysis needs the zone lookup")
+        return self.warehouse.spark.read.parquet(self.zones_path)
+
+    def listings(self) -> DataFrame:
+        if not self.landing_path:
+            raise ValueError("this analysis needs the landing folder")
+        return list_landing(self.warehouse.spark, self.landing_path, self.tables().first().warehouse_id)
+
+
+def run_analysis(name: str, inputs: Inputs) -> DataFrame:
+    """One of :data:`ANALYSES`, on the current state of a warehouse."""
     analysis, *needed = ANALYSES[name]
-    if "zones" in needed and zones is None:
-        raise ValueError(f"{name} needs the zone lookup")
-    inputs = {
-        "bronze": lambda: as_delivered(warehouse.bronze.read()),
-        "silver": warehouse.silver.read,
-        "zones": lambda: zones,
-        "limits": lambda: warehouse.limits,
-    }
-    return analysis(*(inputs[each]() for each in needed))
+    return analysis(*(getattr(inputs, each)() for each in needed))

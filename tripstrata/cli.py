@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.analyses import ANALYSES, run_analysis
+from tripstrata.analyses import ANALYSES, Inputs, run_analysis
 from tripstrata.functions.months import checked_month, file_of_month
 from tripstrata.plans import bronze, gold, incremental, reconciliation, runs, silver, views
 from tripstrata.plans.loading import Load
@@ -34,7 +34,8 @@ OPTIONS = {
     "analysis": {"choices": sorted(ANALYSES), "metavar": "ANALYSIS", "help": "one of %(choices)s"},
     "--landing": {"required": True, "help": "folder with the monthly files"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
-    "--zones": {"help": "the zone lookup as Parquet"},
+    "--zones": {"help": "the zone lookup as Parquet, for analyses that name zones"},
+    "--landed-in": {"help": "the landing folder, for analyses of its files"},
     "--month": MONTH,
     "--first": MONTH,
     "--last": MONTH,
@@ -107,6 +108,12 @@ def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return _print_run(runs.backfill(warehouse, landing, args.first, args.last, not args.no_publish, args.merge_gold))
 
 
+@command("catch-up", "--landing", "--no-publish", "--merge-gold")
+def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Catch up whichever months have landed."""
+    return _print_run(runs.run_landed(warehouse, _landing(warehouse, args), not args.no_publish, args.merge_gold))
+
+
 @command("drain", "--landing", "--checkpoint")
 def _drain(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Stream all newly landed files into bronze, then stop."""
@@ -132,11 +139,10 @@ def _view(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _deliver(warehouse.spark.table(warehouse.qualified(args.view)), args)
 
 
-@command("analyse", "analysis", "--zones", *RESULT_OPTIONS)
+@command("analyse", "analysis", "--zones", "--landed-in", *RESULT_OPTIONS)
 def _analyse(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run an audit, report or model on the loaded trips."""
-    zones = warehouse.spark.read.parquet(args.zones) if args.zones else None
-    _deliver(run_analysis(warehouse, args.analysis, zones), args)
+    """Run an audit, report or model on the loaded trips or on the tables' metadata."""
+    _deliver(run_analysis(args.analysis, Inputs(warehouse, args.zones, args.landed_in)), args)
 
 
 @command("restate", "--landing", "--month", "--revision")
@@ -155,8 +161,9 @@ def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 @command("recover-spilled", *RESULT_OPTIONS)
 def _recover_spilled(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Merge sound trips that came in a neighbouring month's file into silver."""
+    """Merge sound trips that came in a neighbouring month's file into silver, and refresh gold."""
     _deliver(spillover.merge_spilled(warehouse).orderBy("pickup_date"), args)
+    _print_gold(gold.refresh_if_stale(warehouse))
 
 
 @command("history", "table")
@@ -200,10 +207,13 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
 @command("expire", "table", "--keep")
 def _expire(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Retire a table's old versions, and list the folders that nothing needs any more."""
-    expiry = _table(warehouse, args).expire(args.keep)
+    table = _table(warehouse, args)
+    expiry = table.expire(args.keep)
     print(f"{args.table}: the oldest readable version is {expiry.oldest_readable}")
     for folder in expiry.reclaimable:
         print(f"reclaimable: {folder}")
+    for folder in table.uncommitted():
+        print(f"never committed: {folder}")
 
 
 def _landing(warehouse: Warehouse, args: argparse.Namespace) -> LandingFolder:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Durations, in minutes and with both ends included, that a working meter clock can have measured.
 PLAUSIBLE_MINUTES = (1, 180)
 
+EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def utc_now() -> datetime:
     """The current UTC time without a zone, as the audit columns store it."""
@@ -42,7 +44,12 @@ def duration_sql(start: str, end: str) -> str:
 
 def from_epoch_millis(millis: Column) -> Column:
     """Milliseconds since 1970 as a UTC time without a zone."""
-    return F.timestamp_add("MILLISECOND", millis, wall_clock(datetime(1970, 1, 1)))
+    return F.timestamp_add("MILLISECOND", millis, F.expr(EPOCH_SQL))
+
+
+def epoch_millis(column: str) -> Column:
+    """A column of UTC times without a zone as whole milliseconds since 1970."""
+    return F.expr(f"floor({_micros_sql(EPOCH_SQL, column)} / 1000)")
 
 
 def month_of(moment: Column) -> Column:

@@ -60,6 +60,11 @@ def refresh(warehouse: Warehouse) -> dict[str, int]:
     return refresh_from(warehouse, warehouse.silver.scan(silver), silver_version=silver.number)
 
 
+def refresh_if_stale(warehouse: Warehouse) -> dict[str, int]:
+    """As :func:`refresh`, but do nothing if silver has not changed since the last one."""
+    return {} if is_current(warehouse) else refresh(warehouse)
+
+
 def refresh_from(
     warehouse: Warehouse, trips: DataFrame, summaries: Sequence[Summary] = SUMMARIES, silver_version: int | None = None
 ) -> dict[str, int]:

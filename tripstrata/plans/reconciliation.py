@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType
 
 from tripstrata.functions.amounts import from_hundredths, money_sum, percent, sum_hundredths
 from tripstrata.functions.months import file_of_day, file_of_month
+from tripstrata.functions.times import pickup_month
 from tripstrata.operators.joins import stack
 from tripstrata.plans import gold, views
 from tripstrata.plans.warehouse import Warehouse
@@ -46,11 +47,20 @@ def side_by_side(files: DataFrame, *figures: DataFrame) -> DataFrame:
 
 
 def audit_loads(warehouse: Warehouse) -> DataFrame:
-    """Reconcile every loaded file's rows and money across bronze, silver and gold."""
+    """Reconcile every loaded file's rows and money across bronze, silver and gold.
+
+    A trip that was recovered from a neighbouring file counts towards its pickup's month, as it does in gold.
+    """
+    in_silver = (
+        warehouse.silver.read()
+        .groupBy(pickup_month())
+        .agg(F.count("*").alias("silver_rows"), money_sum("total_amount").alias("silver_amount"))
+        .withColumn("source_file", file_of_day(F.col("pickup_month")))
+    )
     layers = side_by_side(
         small_table(warehouse.spark, zip(warehouse.bronze.current().partitions), "source_file string"),
         per_file(warehouse.bronze.read(), "bronze_rows", "bronze_amount"),
-        per_file(warehouse.silver.read(), "silver_rows", "silver_amount"),
+        in_silver,
         gold_trips(warehouse),
     )
     received, kept = F.col("bronze_rows"), F.col("silver_rows")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.functions.labels import OFF_PEAK, PAYMENT_METHODS, TIME_PERIODS, VENDORS
 from tripstrata.operators.checks import ACCEPTED_VALUES, NOT_NULL, UNIQUE, evaluate_checks
-from tripstrata.plans.views import REPORT_VIEWS, REPORTS, STAGING_VIEWS
 from tripstrata.sources.literals import small_table
 
 log = logging.getLogger(__name__)
@@ -26,21 +25,34 @@ class ColumnTest(NamedTuple):
     values: Sequence[str] = ()
 
 
-def _key(model: str, column: str) -> list[ColumnTest]:
-    return [ColumnTest(model, column, NOT_NULL), ColumnTest(model, column, UNIQUE)]
-
-
+# The tests of each staging and report view.
 VIEW_TESTS = (
-    *(ColumnTest(view, "total_trips", NOT_NULL) for view in STAGING_VIEWS + REPORT_VIEWS),
-    *(test for report in REPORTS for test in _key(report.name, report.summary.key)),
-    *_key("stg_trips_by_hour", "pickup_hour"),
-    *_key("stg_daily_summary", "pickup_date"),
+    ColumnTest("stg_daily_summary", "pickup_date", NOT_NULL),
+    ColumnTest("stg_daily_summary", "pickup_date", UNIQUE),
+    ColumnTest("stg_daily_summary", "total_trips", NOT_NULL),
     ColumnTest("stg_daily_summary", "total_revenue", NOT_NULL),
     ColumnTest("stg_daily_summary", "avg_fare", NOT_NULL),
+    ColumnTest("stg_trips_by_hour", "pickup_hour", NOT_NULL),
+    ColumnTest("stg_trips_by_hour", "pickup_hour", UNIQUE),
+    ColumnTest("stg_trips_by_hour", "total_trips", NOT_NULL),
     ColumnTest("stg_trips_by_payment", "payment_type", ACCEPTED_VALUES, tuple(PAYMENT_METHODS.values())),
-    ColumnTest("peak_hours", "time_period", ACCEPTED_VALUES, (*TIME_PERIODS, OFF_PEAK)),
+    ColumnTest("stg_trips_by_payment", "total_trips", NOT_NULL),
     # Unknown is left out on purpose: a vendor code without a name should be noticed.
     ColumnTest("stg_vendor_summary", "vendor_name", ACCEPTED_VALUES, tuple(VENDORS.values())),
+    ColumnTest("stg_vendor_summary", "total_trips", NOT_NULL),
+    ColumnTest("peak_hours", "pickup_hour", NOT_NULL),
+    ColumnTest("peak_hours", "pickup_hour", UNIQUE),
+    ColumnTest("peak_hours", "total_trips", NOT_NULL),
+    ColumnTest("peak_hours", "time_period", ACCEPTED_VALUES, (*TIME_PERIODS, OFF_PEAK)),
+    ColumnTest("revenue_by_payment", "payment_type", NOT_NULL),
+    ColumnTest("revenue_by_payment", "payment_type", UNIQUE),
+    ColumnTest("revenue_by_payment", "total_trips", NOT_NULL),
+    ColumnTest("vendor_comparison", "vendor_name", NOT_NULL),
+    ColumnTest("vendor_comparison", "vendor_name", UNIQUE),
+    ColumnTest("vendor_comparison", "total_trips", NOT_NULL),
+    ColumnTest("weekly_trends", "pickup_date", NOT_NULL),
+    ColumnTest("weekly_trends", "pickup_date", UNIQUE),
+    ColumnTest("weekly_trends", "total_trips", NOT_NULL),
 )
 
 

@@ -42,7 +42,7 @@ class Warehouse:
         self.report_window = report_window
         self.bronze = VersionedTable(spark, f"{self.root}/bronze/trips", schemas.BRONZE, "_source_file")
         self.silver = VersionedTable(spark, f"{self.root}/silver/trips", schemas.SILVER, "_source_file")
-        self.quarantine = VersionedTable(spark, f"{self.root}/silver/quarantine", schemas.QUARANTINE, "source_file")
+        self.quarantine = VersionedTable(spark, f"{self.root}/quarantine/trips", schemas.QUARANTINE, "source_file")
         self._gold: dict[str, VersionedTable] = {}
 
     @classmethod

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,11 @@ class Folder:
         """The bytes stored under an entry."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
+    def modified_at(self, name: str) -> datetime:
+        """When an entry last changed, as a UTC time without a zone."""
+        millis = self._fs.getFileStatus(self._at(name)).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

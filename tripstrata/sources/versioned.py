@@ -28,7 +28,10 @@ from tripstrata.sources.literals import small_table
 from tripstrata.sources.storage import Folder
 
 WRITE_ID = "_write"
-HISTORY_SCHEMA = "version_no bigint, committed_at timestamp_ntz, operation string, rows_added bigint, total_rows bigint"
+HISTORY_SCHEMA = (
+    "version_no bigint, parent_no bigint, committed_at timestamp_ntz, operation string, "
+    "rows_added bigint, rows_deleted bigint, total_rows bigint"
+)
 
 # A task meets few partitions, so it keeps a file open for each instead of sorting, and spilling, all its rows.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
@@ -149,7 +152,10 @@ class VersionedTable:
         return self._scan_folders(self.current(), self.data.names(f"{WRITE_ID}=*"), write_id=False)
 
     def history(self) -> DataFrame:
-        """One row per version with its time, operation and row counts. No data file is opened."""
+        """One row per version with its time, operation and row counts. No data file is opened.
+
+        Rows are counted against ``parent_no``: the version before, or the one that a rollback restored.
+        """
         newest = self.current().number
         if newest:
             records = self.spark.read.schema(HISTORY_SCHEMA).json(self._log.path)
@@ -191,7 +197,7 @@ class VersionedTable:
         dropped = set(drop)
         segments = (*(segment for segment in base.segments if segment not in dropped), *add)
         version = Version(base.number + 1, schema or base.schema, segments, {**base.notes, **(notes or {})})
-        return self._publish(version, operation, sum(segment.rows for segment in add))
+        return self._publish(version, base, operation)
 
     def overwrite(
         self,
@@ -208,7 +214,7 @@ class VersionedTable:
         target = self.version(number) if number else self._versions[0]
         newest = self.current()
         restored = replace(target, number=newest.number + 1, schema=target.schema or newest.schema)
-        return self._publish(restored, "rollback", rows_added=0)
+        return self._publish(restored, target, "rollback")
 
     def expire(self, keep: int) -> Expiry:
         """Retire all but the newest ``keep`` versions and free the data that only retired versions need.
@@ -230,6 +236,11 @@ class VersionedTable:
         left = sorted(filter(self.data.exists, unneeded))
         return Expiry(oldest, [self.data / folder for folder in deleted], [self.data / folder for folder in left])
 
+    def uncommitted(self) -> list[str]:
+        """The folders of writes that no version lists: those of jobs that died, and of jobs that are still running."""
+        listed = {folder.partition("/")[0] for folder in self._folders(range(1, self.current().number + 1))}
+        return [self.data / name for name in self.data.names(f"{WRITE_ID}=*") if name not in listed]
+
     def _scan_folders(self, version: Version, folders: list[str], write_id: bool) -> DataFrame:
         if version.schema is None:
             raise UnreadableVersion(f"{self.path} has never been written")
@@ -256,12 +267,15 @@ class VersionedTable:
         written = self.spark.read.schema(schema).parquet(self.data / folder)
         return dict(written.groupBy(self.partition_by).count().collect())
 
-    def _publish(self, version: Version, operation: str, rows_added: int) -> Version:
+    def _publish(self, version: Version, parent: Version, operation: str) -> Version:
+        own, inherited = set(version.segments), set(parent.segments)
         record = {
             "version_no": version.number,
+            "parent_no": parent.number,
             "committed_at": utc_now().isoformat(),
             "operation": operation,
-            "rows_added": rows_added,
+            "rows_added": sum(segment.rows for segment in own - inherited),
+            "rows_deleted": sum(segment.rows for segment in inherited - own),
             "total_rows": version.total_rows,
             "schema": version.schema.jsonValue(),
             "segments": [asdict(segment) for segment in version.segments],

@@ -1,19 +1,15 @@
-"""Streams that keep rows: bronze loading, cleaning and de-duplication. Each takes a stream of delivered rows."""
+"""Bronze loading and cleaning as streams. Each takes a stream of delivered rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame
 
-from tripstrata.functions.times import month_label
 from tripstrata.operators.cleaning import DEFAULT_LIMITS, Limits, clean_trips
 from tripstrata.operators.joins import as_lookup
 from tripstrata.plans import bronze
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.reports.places import with_zone_attribute
-from tripstrata.schemas import ROUTE, TRIP, TRIP_COLUMNS
-from tripstrata.sources.versioned import VersionedTable
+from tripstrata.schemas import ROUTE
 from tripstrata.streaming.sinks import drain
 
 ENRICHED_COLUMNS = (
@@ -33,8 +29,6 @@ ENRICHED_COLUMNS = (
     "_source_file",
 )
 
-UNDATED = "undated"
-
 
 def load_bronze(monthly_files: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
     """Load a stream of whole monthly files into bronze, one version per file.
@@ -54,39 +48,3 @@ def enriched_trips(delivered: DataFrame, zones: DataFrame, limits: Limits = DEFA
 def append_trips(trips: DataFrame, path: str, checkpoint: str) -> None:
     """Append a stream to a Parquet table. Spark's file sink logs finished batches and ignores a repeated one."""
     drain(trips.writeStream.format("parquet").option("path", path), checkpoint)
-
-
-def distinct_trips_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that :func:`deduplicate` fills: the trip columns, partitioned by pickup month."""
-    return VersionedTable(spark, path, StructType([*TRIP, StructField("pickup_month", StringType())]), "pickup_month")
-
-
-def deduplicate(delivered: DataFrame, table: VersionedTable, checkpoint: str) -> None:
-    """Append each distinct trip row to the table when it is first seen, however late its repeats come."""
-    rows = delivered.select(*TRIP_COLUMNS)
-    drain(rows.writeStream.foreachBatch(lambda batch, _: append_unseen(table, batch)), checkpoint)
-
-
-def append_unseen(table: VersionedTable, batch: DataFrame) -> None:
-    """Append the batch's distinct rows that the table lacks. Doing so twice adds nothing.
-
-    With no limit on lateness, a state store would have to hold a copy of the whole table. The table itself
-    is the memory instead: repeats share their pickup, so only stored rows of the batch's dates are compared.
-    """
-    base, day = table.current(), F.col("tpep_pickup_datetime").cast("date")
-    month = F.when(F.year(day).between(1, 9999), month_label(day)).otherwise(UNDATED)
-    # One row per calendar date in the batch.
-    dates = batch.select(day.alias("tpep_pickup_datetime")).distinct().select(F.unix_date(day), month).collect()
-    stored = table.scan(base, base.segments_of({label for _, label in dates}))
-    candidates = stored.where(day.isNull() | F.unix_date(day).isin([number for number, _ in dates]))
-
-    unseen = (
-        candidates.select(*TRIP_COLUMNS, F.lit(True).alias("stored"))
-        .unionByName(batch.withColumn("stored", F.lit(False)))
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.bool_or("stored").alias("stored"))
-        .where(~F.col("stored"))
-        .select(*TRIP_COLUMNS, month.alias("pickup_month"))
-    )
-    if segments := table.stage(unseen):
-        table.commit(base, "append", segments)

@@ -16,7 +16,7 @@ from tripstrata.schemas import TRIP_COLUMNS
 from tripstrata.sources.inputs import read_raw_trips, read_tables
 from tripstrata.sources.scratch import new_folder
 from tripstrata.sources.versioned import VersionedTable
-from tripstrata.streaming import layers, summaries
+from tripstrata.streaming import layers, repeats, summaries
 from tripstrata.streaming.replay import replay_files, replay_rows
 
 
@@ -40,8 +40,8 @@ def stream_silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct trip row once, whichever file, batch or run its repeats came in."""
-    table = layers.distinct_trips_table(spark, new_folder(spark, "table"))
-    return _replay_into(table, layers.deduplicate, data_dir, TRIP_COLUMNS).drop("pickup_month")
+    table = repeats.distinct_trips_table(spark, new_folder(spark, "table"))
+    return _replay_into(table, repeats.deduplicate, data_dir, TRIP_COLUMNS).drop("pickup_month")
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,7 @@ def restate(warehouse: Warehouse, issues: Issues) -> list[Load]:
     loads = bronze.replace_files(warehouse, issues.rows, issues.revisions)
     silver.transform_files(warehouse, issues.revisions)
     silver.quarantine_files(warehouse, issues.revisions.keys() & warehouse.quarantine.current().partitions.keys())
-    if not gold.is_current(warehouse):
-        gold.refresh(warehouse)
+    gold.refresh_if_stale(warehouse)
     return loads
 
 
@@ -69,8 +68,7 @@ def withdraw(warehouse: Warehouse, files: Collection[str]) -> None:
         base = table.current()
         if segments := base.segments_of(files):
             table.commit(base, "delete", drop=segments)
-    if not gold.is_current(warehouse):
-        gold.refresh(warehouse)
+    gold.refresh_if_stale(warehouse)
 
 
 def changed_rows(delivered: DataFrame, issues: Issues) -> DataFrame:
