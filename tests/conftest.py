@@ -6,7 +6,7 @@ import pytest
 
 from tests import awkward_inputs
 from tripstrata.operators.joins import BROADCAST_SETTING
-from tripstrata.operators.ordered import HOT_KEY_SETTING
+from tripstrata.operators.quantiles import HOT_KEY_SETTING
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.session import build_session, local_settings, overriding
 from tripstrata.sources.landing import LandingFolder
@@ -23,8 +23,8 @@ def spark(tmp_path_factory):
             **local_settings(4),
             "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
-            # On so few rows, optimised machine code and a class loader per session cost more than they save.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Let all tests and their sessions share generated code.
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
@@ -37,8 +37,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def tight_size_limits(spark):
-    """Make small inputs take the paths of very large ones: nothing may be broadcast, and most keys are hot."""
-    settings = {BROADCAST_SETTING: "0", HOT_KEY_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Make small inputs take the paths of very large ones: no broadcasts, hot keys, and several partitions."""
+    settings = {
+        BROADCAST_SETTING: "0",
+        HOT_KEY_SETTING: "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with overriding(spark, settings):
         yield
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -12,7 +13,6 @@ from tripstrata.crosscheck import statement
 from tripstrata.plans import queries as plans
 from tripstrata.quality import queries as quality
 from tripstrata.reports import queries as reports
-from tripstrata.session import in_parallel
 from tripstrata.streaming import queries as streaming
 from tripstrata.upkeep import queries as upkeep
 
@@ -36,23 +36,42 @@ STATEMENTS = sorted(
 
 # The queries that measure some data and pick their method by its size.
 SIZE_DEPENDENT = [
+    ("catalog", "snapshot_history"),
+    ("catalog", "snapshot_lineage"),
+    ("quality", "monthly_value_drift"),
     ("quality", "duplicate_trips"),
     ("quality", "reversal_netting"),
     ("quality", "route_fare_outliers"),
     ("reports", "congestion_index"),
     ("reports", "route_duration_percentiles"),
+    ("reports", "trips_in_progress"),
     ("streaming", "stream_silver_transform"),
 ]
 
 
-@pytest.mark.parametrize(("package", "name"), STATEMENTS)
-def test_query_matches_sql(spark, small_dir, awkward_dir, empty_dir, package, name):
-    def compare(data_dir: str) -> None:
-        assert_matches_sql(QUERIES[package][name](spark.newSession(), data_dir), statement(package, name), data_dir)
+def compare(spark, package: str, name: str, data_dir: str) -> None:
+    assert_matches_sql(QUERIES[package][name](spark, data_dir), statement(package, name), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected comparisons, started side by side, because each alone would leave most cores idle."""
+    pool, started = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        if item.function is test_query_matches_sql:
+            package, name, inputs = map(item.callspec.getparam, ("package", "name", "inputs"))
+            data_dir = request.getfixturevalue(inputs)
+            started[package, name, inputs] = pool.submit(compare, spark.newSession(), package, name, data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
-    in_parallel(spark, compare, [small_dir, awkward_dir, empty_dir])
+
+@pytest.mark.parametrize("inputs", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize(("package", "name"), STATEMENTS)
+def test_query_matches_sql(comparisons, package, name, inputs):
+    comparisons[package, name, inputs].result()
 
 
 @pytest.mark.parametrize(("package", "name"), SIZE_DEPENDENT)
 def test_the_method_for_large_data_matches_sql_too(spark, awkward_dir, tight_size_limits, package, name):
-    assert_matches_sql(QUERIES[package][name](spark, awkward_dir), statement(package, name), awkward_dir)
+    compare(spark, package, name, awkward_dir)

@@ -14,7 +14,7 @@ from tripstrata.session import in_parallel
 def shell(spark, warehouse, capsys):
     def run(line: str) -> tuple[int, str]:
         status = cli.main(["--warehouse", warehouse.root, *line.split()], spark)
-        return status, capsys.readouterr().out
+        return status, "".join(capsys.readouterr())
 
     return run
 
@@ -55,14 +55,23 @@ def test_results_can_be_printed_and_exported(spark, shell, landing_path, tmp_pat
     assert "Evening Rush" in shell("view peak_hours")[1]
     shell(f"analyse duplicate_trips --output {tmp_path}/duplicates")
     assert sorted(row.row_count for row in spark.read.parquet(f"{tmp_path}/duplicates").collect()) == [2, 3]
-    with pytest.raises(ValueError, match="zone lookup"):
-        shell("analyse top_routes")
 
     assert "3 rows are left" in shell("withdraw --month 2024-03")[1]
     assert "delete" in shell("changes daily_summary --since 1")[1]
     assert shell("reconcile")[0] == 0
 
 
+def test_impossible_requests_are_refused_with_a_message(shell, landing_path):
+    requests = {
+        "analyse top_routes": "needs the zone lookup",
+        "show bronze --version 1": "does not exist",
+        f"run --landing {landing_path} --month 2024-01": "has not arrived",
+    }
+    for request, message in requests.items():
+        status, output = shell(request)
+        assert status == 2 and message in output
+
+
 def test_every_analysis_runs_on_the_stored_layers(spark, awkward_dir, landing_path):
     land(landing_path, [trip("2024-05-05"), *three_months()])
     warehouse = seeding.with_bronze_and_silver(frame(spark, three_months()))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import run_sql, tuples
 from tests.rows import NAN, silver_frame, trip
 from tripstrata.crosscheck import with_shared_views
-from tripstrata.models import anomalies, clusters, forecast, queries
+from tripstrata.models import anomalies, clusters, forecast, queries, tariffs
 from tripstrata.models.trip_models import DurationModel, FareModel, TipModel
 from tripstrata.sources.inputs import read_clean_trips
 
@@ -163,3 +163,18 @@ def test_a_lone_trip_with_nothing_recorded_is_still_scored(spark):
     lonely = silver_frame(spark, [trip(seconds=None, tip_amount=NAN, pulocationid=None)])
     (row,) = anomalies.score_trips(lonely).collect()
     assert row.anomaly_score == pytest.approx(anomalies.UNRECORDED_DEVIATION * 2**0.5)
+
+
+def test_rate_cards_recover_a_tariff_change_despite_faulty_trips(spark):
+    per_mile = {"2024-01": 2.5, "2024-02": 2.8}
+    rows = [
+        trip(f"{month}-09", 60 * minutes, trip_distance=miles, fare_amount=3 + rate * miles + 0.5 * minutes)
+        for month, rate in per_mile.items()
+        for miles in range(1, 11)
+        for minutes in range(5, 25)
+    ]
+    faulty = [trip(fare_amount=480.0), trip(seconds=None), trip(seconds=-5), trip(ratecodeid=NAN), trip(ratecodeid=2.0)]
+    all_alike = [trip(ratecodeid=3.0)] * 30
+    cards = tuples(tariffs.rate_cards(silver_frame(spark, rows + faulty + all_alike)).orderBy("pickup_month"))
+    assert [card[:3] for card in cards] == [(month, "Metered", 200) for month in per_mile]
+    assert [card[3:] for card in cards] == [pytest.approx((3, rate, 0.5, 0), abs=1e-5) for rate in per_mile.values()]

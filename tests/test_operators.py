@@ -12,24 +12,31 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, tuples
 from tests.rows import INF
 from tripstrata.catalog.ancestry import Ancestry
-from tripstrata.operators.ordered import exact_quantiles, magnitude_block, running_totals
+from tripstrata.operators.ordered import BLOCK, running_totals, with_blocks
 from tripstrata.operators.pointers import find_loops, follow_to_end
+from tripstrata.operators.quantiles import exact_quantiles, magnitude_band
 from tripstrata.sources.literals import small_table
 
 
-def test_magnitude_blocks_keep_the_order_of_any_numbers(spark):
+def test_magnitude_bands_keep_the_order_of_any_numbers(spark):
     values = [-INF, -1e308, -7.5, -7.4999, -1e-300, 0.0, 5e-324, 0.01, 1.0, 1.0000001, 99.0, 1e308, INF]
     rows = small_table(spark, [(value,) for value in values], "value double")
-    blocks = [block for (block,) in tuples(rows.select(magnitude_block(F.col("value"))))]
-    assert blocks == sorted(blocks)
+    bands = [band for (band,) in tuples(rows.select(magnitude_band(F.col("value"))))]
+    assert bands == sorted(bands)
 
 
-def test_running_totals_cross_blocks(spark):
+def test_a_dominant_key_is_cut_into_blocks_of_similar_size(spark, tight_size_limits):
+    rows = spark.range(4000).selectExpr("if(id < 3000, 0, id) AS key", "id")
+    sizes = [size for _, size in tuples(with_blocks(rows, ["key", "id"]).groupBy(BLOCK).count())]
+    assert len(sizes) == 4 and max(sizes) < 1500
+
+
+def test_running_totals_cross_blocks(spark, any_size_limits):
     rng = random.Random(1)
     weights = {key: [rng.randrange(-3, 9) for _ in range(size)] for key, size in enumerate((1, 40, 500))}
     rows = [(key, place, weight) for key, each in weights.items() for place, weight in enumerate(each)]
     table = small_table(spark, rows, "key int, place int, weight int")
-    result = running_totals(table, ["key"], ["place"], F.floor(F.col("place") / 16), ["weight"])
+    result = running_totals(table, ["key"], ["place"], ["weight"])
     assert_same_rows(
         result.select("key", "place", "weight_running", "weight_total"),
         [(key, *so_far, sum(each)) for key, each in weights.items() for so_far in enumerate(accumulate(each))],
@@ -84,7 +91,7 @@ def test_every_node_finds_its_loop(spark, seed):
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_ancestry_does_not_depend_on_the_commit_order(spark, shuffled):
+def test_ancestry_does_not_depend_on_the_commit_order(spark, tight_size_limits, shuffled):
     rng = random.Random(3)
     parents = {node: node - rng.choice([1] * 9 + [4]) for node in range(1, 400)}
     order = rng.sample(range(10**5), len(parents)) if shuffled else [node * 50 for node in parents]

@@ -14,6 +14,8 @@ from tripstrata.plans import bronze
 from tripstrata.sources.literals import small_table
 from tripstrata.sources.versioned import VersionedTable
 from tripstrata.streaming import layers, repeats, summaries
+from tripstrata.streaming.replay import replay_rows
+from tripstrata.streaming.sinks import drain
 from tripstrata.streaming.sources import feed_stream, landing_stream
 
 
@@ -130,3 +132,11 @@ def test_zone_demand_adds_each_batch_once_and_rewrites_only_touched_months(spark
     assert table.current().segments_of(["2024-03"]) == march
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         summaries.count_zone_demand(feed.stream, table, feed.checkpoint + "-new")
+
+
+def test_a_replay_sends_every_row_once_in_separate_batches(spark, feed):
+    delivered, batches = frame(spark, three_months() * 10), []
+    for stream in replay_rows(delivered, instalments=3):
+        drain(stream.writeStream.foreachBatch(lambda batch, _: batches.append(tuples(batch))), feed.checkpoint)
+    assert len(batches) == 3 and all(batches)
+    assert_same_rows([row for batch in batches for row in batch], delivered)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, tuples
 from tripstrata.plans.upsert import upsert
+from tripstrata.sources.commit_log import ConcurrentCommit, UnreadableVersion
 from tripstrata.sources.literals import small_table
 from tripstrata.sources.scratch import new_folder, shared_folder
-from tripstrata.sources.versioned import ConcurrentCommit, UnreadableVersion, VersionedTable
+from tripstrata.sources.versioned import VersionedTable
 from tripstrata.upkeep import history
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tripstrata.catalog import ancestry, files, health, history, landings
 from tripstrata.catalog.inventory import Inventory, list_landing
 from tripstrata.estimates import sketches
-from tripstrata.models import anomalies, clusters, forecast
+from tripstrata.models import anomalies, clusters, forecast, tariffs
 from tripstrata.models.trip_models import DurationModel, FareModel, TipModel
 from tripstrata.operators.cleaning import Limits
 from tripstrata.plans.bronze import as_delivered
@@ -64,6 +64,7 @@ ANALYSES = {
     "approx_trip_quantiles": (sketches.hourly_quantiles, "silver"),
     "approx_frequent_routes": (sketches.frequent_routes, "silver"),
     "fare_model": (FareModel().backtest, "silver"),
+    "monthly_rate_card": (tariffs.rate_cards, "silver"),
     "duration_model": (DurationModel().backtest, "silver"),
     "tip_model": (TipModel().backtest, "silver"),
     "zone_demand_forecast": (forecast.backtest, "silver"),
@@ -72,6 +73,10 @@ ANALYSES = {
 }
 
 
+class MissingInput(ValueError):
+    """An analysis needs something from outside the warehouse that was not given."""
+
+
 class Inputs:
     """What the analyses take from a warehouse, its zone lookup and its landing folder; each is opened when needed."""
 
@@ -101,12 +106,12 @@ class Inputs:
 
     def zones(self) -> DataFrame:
         if not self.zones_path:
-            raise ValueError("this analysis needs the zone lookup")
+            raise MissingInput("this analysis needs the zone lookup")
         return self.warehouse.spark.read.parquet(self.zones_path)
 
     def listings(self) -> DataFrame:
         if not self.landing_path:
-            raise ValueError("this analysis needs the landing folder")
+            raise MissingInput("this analysis needs the landing folder")
         return list_landing(self.warehouse.spark, self.landing_path, self.tables().first().warehouse_id)
 
 

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.catalog.history import COMMIT_ORDER, commit_block
-from tripstrata.operators.materialize import materialize
+from tripstrata.catalog.history import COMMIT_ORDER
+from tripstrata.operators.materialize import LoopState, materialize
+from tripstrata.operators.ordered import BLOCK, with_blocks
 from tripstrata.operators.pointers import find_loops, follow_to_end
-from tripstrata.session import in_parallel
 
 
 class Ancestry:
@@ -28,11 +28,12 @@ class Ancestry:
     """
 
     def __init__(self, snapshots: DataFrame):
-        block = Window.partitionBy("table_id", "block").orderBy(*COMMIT_ORDER)
+        log = snapshots.select("table_id", *COMMIT_ORDER, "parent_snapshot_id")
+        block = Window.partitionBy("table_id", BLOCK).orderBy(*COMMIT_ORDER)
         continues = F.coalesce(F.col("parent_snapshot_id") == F.lag("snapshot_id").over(block), F.lit(False))
         opener = F.last(F.when(~F.col("continues"), F.struct("snapshot_id", "index")), ignorenulls=True)
         self.members = materialize(
-            snapshots.withColumn("block", commit_block())
+            with_blocks(log, ["table_id", *COMMIT_ORDER])
             .withColumns({"index": F.row_number().over(block), "continues": continues})
             .withColumn("opener", opener.over(block.rowsBetween(Window.unboundedPreceding, 0)))
             .select(
@@ -50,17 +51,7 @@ class Ancestry:
     def of(self, tips: DataFrame) -> DataFrame:
         """For a one-column table of snapshot ids, each known ``tip`` with every ``snapshot_id`` in its ancestry."""
         known = self._places().join(tips.toDF("snapshot_id"), "snapshot_id", "left_semi")
-        reached, jumps, covered = known.toDF("tip", "run", "reach"), self.links, None
-        while jumps.count:
-            further = reached.join(jumps.rows, "run").select("tip", "parent_run", "parent_position")
-            extended = reached.union(further).groupBy("tip", "run").agg(F.max("reach").alias("reach"))
-            halfway = jumps.rows.select("run", F.col("parent_run").alias("via"))
-            doubled = halfway.join(jumps.rows.withColumnRenamed("run", "via"), "via").drop("via")
-            steps = [(extended, {"covered": F.sum("reach")}), (doubled, {})]
-            state, jumps = in_parallel(tips.sparkSession, lambda step: materialize(step[0], **step[1]), steps)
-            if state["covered"] == covered:
-                break
-            reached, covered = state.rows, state["covered"]
+        reached = self._reached_runs(known.toDF("tip", "run", "reach"))
         ancestors = self._places().join(reached, "run").where(F.col("position") <= F.col("reach"))
         return ancestors.select("tip", "snapshot_id")
 
@@ -82,6 +73,24 @@ class Ancestry:
     def _places(self) -> DataFrame:
         return self.members.select("snapshot_id", "run", "position")
 
+    def _reached_runs(self, reached: DataFrame) -> DataFrame:
+        """Extend (``tip``, ``run``, ``reach``) to every run that a tip descends from, up to position ``reach``.
+
+        The links that are followed span twice as many runs in each pass.
+        """
+        jumps, covered = self.links, None
+        reached_state, jumps_state = LoopState(), LoopState()
+        while jumps.count:
+            further = reached.join(jumps.rows, "run").select("tip", "parent_run", "parent_position")
+            extended = reached.union(further).groupBy("tip", "run").agg(F.max("reach").alias("reach"))
+            state = reached_state.store(extended, covered=F.sum("reach"))
+            reached, covered, covered_before = state.rows, state["covered"], covered
+            if covered == covered_before:
+                break
+            halfway = jumps.rows.select("run", F.col("parent_run").alias("via"))
+            jumps = jumps_state.store(halfway.join(jumps.rows.withColumnRenamed("run", "via"), "via").drop("via"))
+        return reached
+
 
 def _sizes_around_loops(snapshots: DataFrame) -> DataFrame:
     """Ancestry sizes of snapshots that lead into a loop: the steps up to the loop, plus the loop's length."""

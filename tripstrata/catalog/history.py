@@ -9,12 +9,6 @@ from tripstrata.functions.times import from_epoch_millis
 from tripstrata.operators.ordered import running_totals
 
 COMMIT_ORDER = ("sequence_number", "snapshot_id")
-COMMITS_PER_BLOCK = 4096
-
-
-def commit_block() -> Column:
-    """Cuts a table's log into stretches of commits, so that one long log is shared among many tasks."""
-    return F.floor(F.col("sequence_number") / COMMITS_PER_BLOCK)
 
 
 def readable_count(name: str) -> Column:
@@ -37,7 +31,7 @@ def with_current_marker(snapshots: DataFrame, tables: DataFrame) -> DataFrame:
 def list_versions(snapshots: DataFrame, tables: DataFrame) -> DataFrame:
     """Every snapshot with its place in commit order, its UTC time, operation, row counts and current marker."""
     commits = snapshots.withColumn("commits", F.lit(1))
-    numbered = running_totals(commits, ["table_id"], COMMIT_ORDER, commit_block(), ["commits"])
+    numbered = running_totals(commits, ["table_id"], COMMIT_ORDER, ["commits"])
     whole_second = F.col("timestamp_ms") - F.pmod("timestamp_ms", F.lit(1000))
     return with_current_marker(numbered, tables).select(
         "table_id",

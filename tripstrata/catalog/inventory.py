@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.times import epoch_millis
 from tripstrata.schemas import INPUTS
+from tripstrata.sources.commit_log import HISTORY_SCHEMA
 from tripstrata.sources.literals import small_table
 from tripstrata.sources.storage import Folder
-from tripstrata.sources.versioned import HISTORY_SCHEMA, WRITE_ID
+from tripstrata.sources.versioned import WRITE_ID
 
 # A file of the table <warehouse>/<layer>/<name>: a commit record, or a data file of one write and partition.
 TABLE_FILE = rf"\A((.*)/([^/]+)/([^/]+))/(?:log|data/{WRITE_ID}=([^/]+)(?:/[^/=]+=([^/]+))?)/[^/]+\z"
@@ -65,10 +66,13 @@ class Inventory:
             .select(*INPUTS["manifest_entries"].names)
         )
 
+    def _of_every_table(self, folder: str) -> list[str]:
+        return [path for root in self.roots for path in Folder(self.spark, root).paths(f"*/*/{folder}")]
+
     @cached_property
     def _commits(self) -> DataFrame:
         schema = f"{HISTORY_SCHEMA}, segments array<struct<write: string, partition: string>>"
-        return self.spark.read.json([f"{root}/*/*/log" for root in self.roots], schema).withColumns(
+        return self.spark.read.json(self._of_every_table("log"), schema).withColumns(
             {
                 "table_id": F.xxhash64(_path_part("table")),
                 "warehouse_id": F.xxhash64(_path_part("warehouse")),
@@ -81,7 +85,7 @@ class Inventory:
         # No column is asked for, so the rows are counted from the footers, whatever a table's schema.
         reader = self.spark.read.schema("unread int").option("recursiveFileLookup", True)
         return (
-            reader.parquet(*(f"{root}/*/*/data" for root in self.roots))
+            reader.parquet(*self._of_every_table("data"))
             .groupBy(F.struct("_metadata.file_path", "_metadata.file_size").alias("_metadata"))
             .count()
             .select(

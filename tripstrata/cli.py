@@ -1,21 +1,27 @@
-"""Run the warehouse's jobs from a shell or a scheduler. The exit status is 1 if a test or an audit fails."""
+"""Run the warehouse's jobs from a shell or a scheduler.
+
+The exit status is 1 if a test or the reconciliation fails, and 2 if a request is refused.
+"""
 
 from __future__ import annotations
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.analyses import ANALYSES, Inputs, run_analysis
+from tripstrata.analyses import ANALYSES, Inputs, MissingInput, run_analysis
 from tripstrata.functions.months import checked_month, file_of_month
+from tripstrata.operators.evolution import SchemaMismatch
 from tripstrata.plans import bronze, gold, incremental, reconciliation, runs, silver, views
 from tripstrata.plans.loading import Load
 from tripstrata.plans.view_tests import Verdicts, run_tests
 from tripstrata.plans.warehouse import DEFAULT_REPORT_WINDOW, Warehouse
 from tripstrata.session import build_session
+from tripstrata.sources.commit_log import ConcurrentCommit, UnreadableVersion
 from tripstrata.sources.landing import LandingFolder
 from tripstrata.sources.versioned import VersionedTable
 from tripstrata.streaming.layers import load_bronze
@@ -25,6 +31,9 @@ from tripstrata.upkeep import compaction, history, restatement, spillover
 # A handler returns the exit status, or nothing for success.
 Handler = Callable[[Warehouse, argparse.Namespace], int | None]
 
+# Problems with a request or its input, for which the message says more than a traceback.
+REFUSALS = (ConcurrentCommit, FileNotFoundError, MissingInput, SchemaMismatch, UnreadableVersion)
+
 ROW_TABLES = ("bronze", "silver", "quarantine")
 GOLD_TABLES = tuple(summary.name for summary in gold.SUMMARIES)
 MONTH = {"type": checked_month, "required": True, "metavar": "YYYY-MM"}
@@ -280,4 +289,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = spark or build_session()
     warehouse = Warehouse(spark, args.warehouse, args.database, report_window=tuple(args.report_window))
-    return args.handler(warehouse, args) or 0
+    try:
+        return args.handler(warehouse, args) or 0
+    except REFUSALS as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 2

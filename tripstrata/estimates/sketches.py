@@ -14,28 +14,28 @@ from tripstrata.schemas import ROUTE
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Some 100 KiB per sketch, and ranks that are off by less than a tenth of a percent.
+QUANTILE_SKETCH_SIZE = 4096
+
 # 2**14 registers: 8 KiB per sketch, and a standard error of about 0.8 percent.
 SKETCH_PRECISION = 14
 
 
-def hourly_quantiles(
-    trips: DataFrame, fractions: Mapping[str, float] = QUANTILES, rank_error: float = 0.001
-) -> DataFrame:
-    """Quantiles of fare, distance and duration per pickup hour, each within ``rank_error`` of the true rank."""
-    measures = ("fare_amount", "trip_distance", "duration_minutes")
+def hourly_quantiles(trips: DataFrame, fractions: Mapping[str, float] = QUANTILES) -> DataFrame:
+    """Quantiles of fare, distance and duration per pickup hour, from one KLL sketch each."""
 
     def summary(name: str) -> Column:
-        estimates = F.percentile_approx(name, list(fractions.values()), round(1 / rank_error))
-        return F.struct(F.lit(name).alias("measure_name"), F.count(name).alias("value_count"), estimates.alias("at"))
+        sketch = F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias("sketch")
+        return F.struct(F.lit(name).alias("measure_name"), F.count(name).alias("value_count"), sketch)
 
     return (
         trips.withColumn("duration_minutes", trip_minutes())
         .groupBy("pickup_hour")
-        .agg(F.array(*map(summary, measures)).alias("summaries"))
+        .agg(F.array(*map(summary, ("fare_amount", "trip_distance", "duration_minutes"))).alias("summaries"))
         .select("pickup_hour", F.inline("summaries"))
         .where(F.col("value_count") > 0)
-        .withColumns({name: F.col("at")[index] for index, name in enumerate(fractions)})
-        .drop("at")
+        .withColumns({name: F.kll_sketch_get_quantile_double("sketch", F.lit(at)) for name, at in fractions.items()})
+        .drop("sketch")
     )
 
 

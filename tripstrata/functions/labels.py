@@ -1,4 +1,4 @@
-"""Names for vendor codes, payment codes and hours of the day."""
+"""Names for vendor, payment and tariff codes, and for hours of the day."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tripstrata.functions.quoting import text_sql
 # The publisher's code lists, and the label of any code that is null or not listed.
 VENDORS = {1: "Creative Mobile Technologies", 2: "VeriFone"}
 PAYMENT_METHODS = {1: "Credit Card", 2: "Cash", 3: "No Charge", 4: "Dispute", 5: "Unknown", 6: "Voided"}
+TARIFFS = {1: "Metered", 2: "Airport flat fare", 3: "Far airport", 4: "Out of town", 5: "Agreed", 6: "Group"}
 UNKNOWN = "Unknown"
 
 # Named periods of the day with their first and last hour, and the name of all other hours.

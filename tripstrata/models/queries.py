@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.models import anomalies, clusters, forecast
+from tripstrata.models import anomalies, clusters, forecast, tariffs
 from tripstrata.models.trip_models import DurationModel, FareModel, TipModel
 from tripstrata.sources.inputs import read_clean_trips
 
@@ -14,6 +14,11 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return FareModel().backtest(read_clean_trips(spark, data_dir))
 
 
+def monthly_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base fare and the rates per mile and minute that each month's fares imply for every tariff."""
+    return tariffs.rate_cards(read_clean_trips(spark, data_dir))
+
+
 def duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest month's trips with their duration as predicted from pickup time, zones and distance."""
     return DurationModel().backtest(read_clean_trips(spark, data_dir))

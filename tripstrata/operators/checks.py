@@ -7,6 +7,7 @@ are counted before they are shuffled, and the declarations are joined to those c
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -70,15 +71,24 @@ def _slot(data_type: DataType) -> str:
 
 def _value_counts(models: Mapping[str, DataFrame], by_value: Mapping[_Column, bool]) -> DataFrame:
     """The ``copies`` of each column's null and, for the columns that are checked by value, of all other values."""
-    cells: dict[str, list[str]] = {}
-    for column, all_values in by_value.items():
-        name = name_sql(column.column_name)
-        slots = (f"CAST({name if slot == column.slot else 'NULL'} AS {to}) AS {slot}" for slot, to in SLOTS.items())
-        cell = f"struct({column.column_no} AS column_no, {name} IS NULL AS is_null, {', '.join(slots)})"
-        cells.setdefault(column.model_name, []).append(cell if all_values else f"if({name} IS NULL, {cell}, NULL)")
-    scans = (models[model].selectExpr(f"explode(array({', '.join(own)})) AS cell") for model, own in cells.items())
-    counted = stack(scans).where("cell IS NOT NULL").select("cell.*")
-    return counted.groupBy(*counted.columns).agg(F.count("*").alias("copies"))
+    by_model = groupby(by_value, key=lambda column: column.model_name)
+    cells = stack(_cells(models[model], {each: by_value[each] for each in own}) for model, own in by_model)
+    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("copies"))
+    return counts.withColumn("is_null", F.expr(" AND ".join(f"{slot} IS NULL" for slot in SLOTS)))
+
+
+def _cells(rows: DataFrame, by_value: Mapping[_Column, bool]) -> DataFrame:
+    """One row per value that is to be counted, with its ``column_no`` and the value in its slot."""
+    names = {column: name_sql(column.column_name) for column in by_value}
+    numbers = (f"if({by_value[each]} OR {name} IS NULL, {each.column_no}, NULL)" for each, name in names.items())
+
+    def value_sql(slot: str) -> str:
+        cases = " ".join(f"WHEN {each.column_no} THEN {name}" for each, name in names.items() if each.slot == slot)
+        return f"CASE _column_no {cases} END" if cases else "NULL"
+
+    values = (f"CAST({value_sql(slot)} AS {data_type}) AS {slot}" for slot, data_type in SLOTS.items())
+    numbered = rows.withColumn("_column_no", F.expr(f"explode(array({', '.join(numbers)}))"))
+    return numbered.where("_column_no IS NOT NULL").selectExpr("_column_no AS column_no", *values)
 
 
 def _parsed_lists() -> dict[str, Column]:

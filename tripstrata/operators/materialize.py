@@ -46,3 +46,18 @@ def materialize(rows: DataFrame, **aggregates: Column) -> Materialized:
     rows.observe(observation, F.expr("count(*) AS _count"), *metrics).write.parquet(folder.path)
     measured = observation.get
     return Materialized(spark.read.schema(rows.schema).parquet(folder.path), measured["_count"], measured, folder)
+
+
+class LoopState:
+    """The state of a loop, in which each pass is stored in place of the one before."""
+
+    def __init__(self) -> None:
+        self._previous: Materialized | None = None
+
+    def store(self, rows: DataFrame, **aggregates: Column) -> Materialized:
+        """As :func:`materialize`; afterwards the previous pass can no longer be read."""
+        stored = materialize(rows, **aggregates)
+        if self._previous:
+            self._previous.folder.discard()
+        self._previous = stored
+        return stored

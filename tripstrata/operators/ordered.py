@@ -1,127 +1,52 @@
-"""Running totals and exact quantiles that never sort a large group in one task.
+"""Running totals that never sort a large group in one task.
 
-A window over a key puts all the key's rows into one task. Here the sort order is cut into blocks instead.
-Blocks are totalled in parallel, a short window over those totals gives each block its offset, and rows are
-ordered only inside their own block.
+A window over a key puts all the key's rows into one task. Here the sort order is cut into blocks of similar
+size instead. Blocks are totalled in parallel, a short window over those totals gives each block its offset,
+and rows are ordered only inside their own block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.amounts import clamp
-from tripstrata.operators.joins import as_lookup, store_lookup
+from tripstrata.operators.materialize import materialize
 
-BLOCKS_PER_DOUBLING = 64
+BLOCK = "_block"
 
-# A key with more rows than this is too large to be sorted in one piece.
-HOT_KEY_SETTING = "spark.tripstrata.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
 
+def with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a block number that never decreases along ``order``. Blocks are of similar size however skewed the keys.
 
-def magnitude_block(value: Column) -> Column:
-    """A block number that never decreases with the value. A block spans about one percent of its values."""
-    doublings = clamp(F.log2(F.abs(value) + 1), 0.0, 1024.0)
-    return F.floor(F.signum(value) * doublings * BLOCKS_PER_DOUBLING)
-
-
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, weights: Sequence[str]
-) -> DataFrame:
-    """Add ``<weight>_running``, the key's sum up to and including the row, and ``<weight>_total``.
-
-    ``block`` must not decrease along ``order``, and neither it nor a key may be null. The rows are read twice.
-    """
-    blocked = rows.withColumn("_block", block)
-    return (
-        blocked.join(_block_offsets(blocked, keys, weights), [*keys, "_block"])
-        .withColumns({f"{name}_running": _running(name, keys, order) for name in weights})
-        .drop("_block", *(f"{name}_{part}" for name in weights for part in ("in_block", "before")))
-    )
-
-
-def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column]) -> DataFrame:
-    """Per key, its ``value_count`` and the values at the named positions in ascending order.
-
-    Positions count from 1 and are expressions of ``value_count``. Keys and values must not be null. The keys
-    are counted first: small ones are simply sorted, and hot ones are searched block by block.
+    The borders come from a sample, so whatever relies on them must be stored before it is used twice.
     """
-    values = rows.select(*keys, value, F.lit(1).alias("copies"))
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot = store_lookup(values.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-    if hot.count:
-        small, large = (values.join(hot.rows, list(keys), how) for how in ("left_anti", "left_semi"))
-        ranked = _rank_all(small, keys, value).unionByName(_rank_near(large, keys, value, positions.values()))
-    else:
-        ranked = _rank_all(values, keys, value)
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(_covers(position, F.col("copies_before"), F.col("copies")), F.col(value)))
-
-    return ranked.groupBy(*keys, "value_count").agg(*(value_at(at).alias(name) for name, at in positions.items()))
+    return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
-    """Per key, its ``value_count`` and the named quantiles, interpolated linearly between neighbours."""
-    positions, quantiles = {}, []
-    for name, fraction in fractions.items():
-        exact = (F.col("value_count") - 1) * fraction
-        positions |= {f"{name}_below": F.floor(exact) + 1, f"{name}_above": F.ceil(exact) + 1}
-        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        quantiles.append((below + (exact - F.floor(exact)) * (above - below)).alias(name))
-    return order_statistics(rows, keys, value, positions).select(*keys, "value_count", *quantiles)
-
-
-def _covers(position: Column, before: Column, size: Column) -> Column:
-    return (position > before) & (position <= before + size)
-
-
-def _rank_all(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Every value with the ``copies_before`` it and its key's ``value_count``."""
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return values.withColumns(
-        {"copies_before": F.row_number().over(ascending) - 1, "value_count": F.count("*").over(whole)}
-    )
-
-
-def _rank_near(values: DataFrame, keys: Sequence[str], value: str, positions: Iterable[Column]) -> DataFrame:
-    """As :func:`_rank_all`, but only for the distinct values of the blocks that hold one of the positions.
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Add ``<weight>_running``, the key's sum up to and including the row, and ``<weight>_total``.
 
-    All other rows are dropped where they are scanned, and equal values are counted before the shuffle.
+    Keys must not be null.
     """
-    blocked = values.withColumn("_block", magnitude_block(F.col(value)))
-    holds = [_covers(position, F.col("copies_before"), F.col("copies_in_block")) for position in positions]
-    wanted = (
-        _block_offsets(blocked, keys, ["copies"])
-        .withColumnRenamed("copies_total", "value_count")
-        .where(F.array_contains(F.array(*holds), True))
-    )
+    blocked = materialize(with_blocks(rows, [*keys, *order])).rows
+    so_far = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.join(as_lookup(wanted), [*keys, "_block"])
-        .groupBy(*keys, "_block", "copies_before", "value_count", value)
-        .agg(F.sum("copies").alias("copies"))
-        .withColumn("copies_before", _running("copies", keys, [value]) - F.col("copies"))
-        .drop("_block")
+        blocked.join(block_offsets(blocked, keys, BLOCK, weights), [*keys, BLOCK])
+        .withColumns({f"{name}_running": F.col(f"{name}_before") + F.sum(name).over(so_far) for name in weights})
+        .drop(BLOCK, *(f"{name}_{part}" for name in weights for part in ("within", "before")))
     )
 
 
-def _block_offsets(blocked: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Per key and block, each weight's sum within the block, before it, and over the whole key."""
-    along = Window.partitionBy(*keys).orderBy("_block")
+def block_offsets(rows: DataFrame, keys: Sequence[str], block: str, weights: Sequence[str]) -> DataFrame:
+    """Per key and block, each weight's sum ``_within`` the block, ``_before`` it, and in ``_total`` for the key."""
+    along = Window.partitionBy(*keys).orderBy(block)
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = blocked.groupBy(*keys, "_block").agg(*(F.sum(weight).alias(f"{weight}_in_block") for weight in weights))
+    totals = rows.groupBy(*keys, block).agg(*(F.sum(name).alias(f"{name}_within") for name in weights))
     return totals.select(
         "*",
-        *(F.coalesce(F.sum(f"{name}_in_block").over(earlier), F.lit(0)).alias(f"{name}_before") for name in weights),
-        *(F.sum(f"{name}_in_block").over(whole).alias(f"{name}_total") for name in weights),
+        *(F.coalesce(F.sum(f"{name}_within").over(earlier), F.lit(0)).alias(f"{name}_before") for name in weights),
+        *(F.sum(f"{name}_within").over(whole).alias(f"{name}_total") for name in weights),
     )
-
-
-def _running(weight: str, keys: Sequence[str], order: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.col(f"{weight}_before") + F.sum(weight).over(so_far)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.materialize import materialize
+from tripstrata.operators.materialize import LoopState, materialize
 
 STEPS_PER_CHECKPOINT = 8
 STEPS = [f"step_{number}" for number in range(STEPS_PER_CHECKPOINT + 1)]
@@ -38,9 +38,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     transitions = materialize(_transitions(edges, nodes, damping)).rows
     products = ", ".join(f"sum({one} * {other})" for one in MOVES for other in MOVES)
 
-    visits = nodes.select("node", F.lit(1 / (1 - damping)))
+    loop, visits = LoopState(), nodes.select("node", F.lit(1 / (1 - damping)))
     for checkpoint in count():
-        steps = materialize(
+        steps = loop.store(
             _iterate(visits, transitions),
             total=F.sum(STEPS[-1]),
             moved=F.expr(f"sum(abs({MOVES[-1]}))"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import can_broadcast
-from tripstrata.operators.materialize import materialize
+from tripstrata.operators.materialize import LoopState, materialize
 
 EDGE_BYTES = 24
 
@@ -56,7 +56,7 @@ def _paths_in_tasks(edges: DataFrame) -> DataFrame:
 
 def _paths_by_joins(edges: DataFrame) -> DataFrame:
     """Extend only the paths that the last step improved, by one edge, until none improves."""
-    onward = edges.toDF("target", "further", "weight")
+    loop, onward = LoopState(), edges.toDF("target", "further", "weight")
     paths = edges.select("source", "target", F.col("weight").alias("distance"), F.lit(True).alias("improved"))
     while True:
         longer = (
@@ -72,7 +72,7 @@ def _paths_by_joins(edges: DataFrame) -> DataFrame:
             .groupBy("source", "target")
             .agg(F.min("distance").alias("distance"), is_better.alias("improved"))
         )
-        state = materialize(step, improved=F.count_if("improved"))
+        state = loop.store(step, improved=F.count_if("improved"))
         paths = state.rows
         if not state["improved"]:
             return paths.drop("improved")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.materialize import Materialized, materialize
+from tripstrata.operators.materialize import LoopState, Materialized
 
 
 def follow_to_end(links: DataFrame) -> Materialized:
@@ -19,7 +19,7 @@ def follow_to_end(links: DataFrame) -> Materialized:
     A node that leads into a loop has ``endless`` set, and its target and distance mean nothing. The number of
     such nodes is measured under that name.
     """
-    unfinished = None
+    loop, unfinished = LoopState(), None
     while True:
         onward = links.select("node", "target", "distance").toDF("target", "further", "further_distance")
         step = links.join(onward, "target", "left").select(
@@ -28,7 +28,7 @@ def follow_to_end(links: DataFrame) -> Materialized:
             (F.col("distance") + F.coalesce("further_distance", F.lit(0))).alias("distance"),
             F.col("further").isNotNull().alias("endless"),
         )
-        state = materialize(step, endless=F.count_if("endless"))
+        state = loop.store(step, endless=F.count_if("endless"))
         # Every pass finishes some node of each chain that has an end. If none finished, only loops are left.
         if state["endless"] in (0, unfinished):
             return state
@@ -41,11 +41,11 @@ def find_loops(pointers: DataFrame) -> DataFrame:
     Returns ``node``, ``loop_id`` (the lowest node of that loop) and ``landing``, a node on the loop. Every
     node on a loop is the landing of some node.
     """
-    state, landings = pointers.withColumn("lowest", F.col("target")), None
+    loop, state, landings = LoopState(), pointers.withColumn("lowest", F.col("target")), None
     while True:
         onward = state.select("node", "target", "lowest").toDF("target", "further", "loop_id")
         step = state.select("node", "target", "lowest").join(onward, "target")
-        stored = materialize(
+        stored = loop.store(
             step.select(
                 "node",
                 F.col("further").alias("target"),

@@ -20,8 +20,8 @@ from tripstrata.operators.evolution import conform
 from tripstrata.plans.loading import MISSING, SKIPPED, Load, commit_files
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.schemas import PROVENANCE
+from tripstrata.sources.commit_log import Version
 from tripstrata.sources.landing import MonthlyFiles
-from tripstrata.sources.versioned import Version
 
 log = logging.getLogger(__name__)
 

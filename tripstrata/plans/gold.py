@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.times import pickup_date, utc_now, wall_clock
 from tripstrata.operators.joins import stack
 from tripstrata.operators.materialize import materialize
-from tripstrata.operators.totals import combine, figure, subtotals
+from tripstrata.operators.totals import SUBTOTAL_COLUMNS, combine, figure, subtotals
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.session import in_parallel
 
@@ -29,14 +29,18 @@ class Summary:
     key_type: str
     figures: tuple[str, ...]
 
-    def from_subtotals(self, parts: DataFrame, created_at: datetime) -> DataFrame:
-        """The table's rows, from one subtotal per key."""
-        refreshed = wall_clock(created_at).alias("_created_at")
-        return parts.select(self.key, "total_trips", *map(figure, self.figures), refreshed)
-
-    def from_trips(self, trips: DataFrame, created_at: datetime | None = None) -> DataFrame:
+    def from_trips(self, trips: DataFrame) -> DataFrame:
         """The table's rows, from silver trips."""
-        return self.from_subtotals(shared_subtotals(trips, [self]), created_at or utc_now())
+        return self._finished(subtotals(trips.withColumn("pickup_date", pickup_date()), self.key), utc_now())
+
+    def from_subtotals(self, all_subtotals: DataFrame, created_at: datetime) -> DataFrame:
+        """The table's rows, from the result of :func:`summary_subtotals`."""
+        own = all_subtotals.where(F.col("gold_table") == self.name)
+        return self._finished(own.withColumn(self.key, F.col("group_key").cast(self.key_type)), created_at)
+
+    def _finished(self, per_key: DataFrame, created_at: datetime) -> DataFrame:
+        refreshed = wall_clock(created_at).alias("_created_at")
+        return per_key.select(self.key, "total_trips", *map(figure, self.figures), refreshed)
 
 
 BY_HOUR = Summary("trips_by_hour", "pickup_hour", "bigint", ("avg_fare", "avg_trip_distance"))
@@ -49,15 +53,22 @@ SUMMARIES = (BY_HOUR, BY_PAYMENT, BY_VENDOR, BY_DAY)
 STACKED_FIGURES = ("total_revenue", "avg_fare", "avg_distance", "avg_tip", "avg_duration_minutes")
 
 
-def shared_subtotals(trips: DataFrame, summaries: Sequence[Summary] = SUMMARIES) -> DataFrame:
-    """Subtotals by all the summaries' keys at once: a few hundred rows per day, from one scan of the trips."""
-    return subtotals(trips.withColumn("pickup_date", pickup_date()), *(summary.key for summary in summaries))
+def summary_subtotals(trips: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One subtotal per ``gold_table`` and ``group_key`` for silver trips, added to an ``earlier`` such result.
+
+    The trips are scanned and aggregated once, by all four keys together. Only those subtotals, a few hundred
+    per day, are repeated for each summary.
+    """
+    finest = subtotals(trips.withColumn("pickup_date", pickup_date()), *(summary.key for summary in SUMMARIES))
+    keys = ", ".join(f"'{summary.name}', string({summary.key})" for summary in SUMMARIES)
+    parts = finest.selectExpr(f"stack({len(SUMMARIES)}, {keys}) AS (gold_table, group_key)", *SUBTOTAL_COLUMNS)
+    return combine(parts if earlier is None else parts.unionByName(earlier), "gold_table", "group_key")
 
 
 def refresh(warehouse: Warehouse) -> dict[str, int]:
     """Recompute all gold tables from the whole of silver, and return the rows written to each."""
     silver = warehouse.silver.current()
-    return refresh_from(warehouse, warehouse.silver.scan(silver), silver_version=silver.number)
+    return refresh_from(warehouse, warehouse.silver.scan(silver), silver.number)
 
 
 def refresh_if_stale(warehouse: Warehouse) -> dict[str, int]:
@@ -65,32 +76,30 @@ def refresh_if_stale(warehouse: Warehouse) -> dict[str, int]:
     return {} if is_current(warehouse) else refresh(warehouse)
 
 
-def refresh_from(
-    warehouse: Warehouse, trips: DataFrame, summaries: Sequence[Summary] = SUMMARIES, silver_version: int | None = None
-) -> dict[str, int]:
-    """Replace gold tables with summaries of the given trips, which are scanned once for all of them."""
-    parts = shared_subtotals(trips, summaries)
-    if len(summaries) == 1:
-        return write_summaries(warehouse, {summaries[0]: parts}, silver_version)
-    with materialize(parts) as stored:
-        return write_summaries(warehouse, {each: combine(stored.rows, each.key) for each in summaries}, silver_version)
+def refresh_from(warehouse: Warehouse, trips: DataFrame, silver_version: int | None = None) -> dict[str, int]:
+    """Replace all gold tables with summaries of the given trips."""
+    with materialize(summary_subtotals(trips)) as stored:
+        return write_summaries(warehouse, stored.rows, silver_version)
 
 
-def write_summaries(
-    warehouse: Warehouse, parts: Mapping[Summary, DataFrame], silver_version: int | None
-) -> dict[str, int]:
-    """Overwrite each gold table from one subtotal per key, in one new version, and let published views follow."""
+def write_summaries(warehouse: Warehouse, all_subtotals: DataFrame, silver_version: int | None) -> dict[str, int]:
+    """Replace all gold tables, side by side, from a stored result of :func:`summary_subtotals`."""
     created_at = utc_now()
 
     def write(summary: Summary) -> tuple[str, int]:
-        table = warehouse.gold(summary.name)
-        rows = summary.from_subtotals(parts[summary], created_at).sortWithinPartitions(summary.key)
-        version = table.overwrite(table.current(), rows, notes={"silver_version": silver_version})
-        warehouse.repoint_gold(summary.name)
-        log.info("%s: version %d holds %d rows", table.path, version.number, version.total_rows)
-        return summary.name, version.total_rows
+        rows = summary.from_subtotals(all_subtotals, created_at)
+        return summary.name, replace_table(warehouse, summary, rows, silver_version)
+
+    return dict(in_parallel(warehouse.spark, write, SUMMARIES))
+
 
-    return dict(in_parallel(warehouse.spark, write, parts))
+def replace_table(warehouse: Warehouse, summary: Summary, rows: DataFrame, silver_version: int | None = None) -> int:
+    """Create or overwrite a gold table in one new version, let published views follow, and return its row count."""
+    table, notes = warehouse.gold(summary.name), {"silver_version": silver_version}
+    version = table.overwrite(table.current(), rows.sortWithinPartitions(summary.key), notes=notes)
+    warehouse.repoint_gold(summary.name)
+    log.info("%s: version %d holds %d rows", table.path, version.number, version.total_rows)
+    return version.total_rows
 
 
 def read_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -105,16 +114,12 @@ def is_current(warehouse: Warehouse) -> bool:
 
 
 def stacked(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Summary tables as one long table: their name under ``label``, their key as text, and null for absent figures."""
+    """Summaries as one long table: their name under ``label``, their key as text, and null for absent figures."""
 
     def aligned(name: str, table: DataFrame) -> DataFrame:
         table = table.withColumnRenamed("avg_trip_distance", "avg_distance")
-        absent = F.lit(None).cast("double")
-        return table.select(
-            F.lit(name).alias(label),
-            F.col(table.columns[0]).cast("string").alias("group_key"),
-            "total_trips",
-            *(each if each in table.columns else absent.alias(each) for each in STACKED_FIGURES),
-        )
+        figures = (each if each in table.columns else f"double(NULL) AS {each}" for each in STACKED_FIGURES)
+        key = f"string({table.columns[0]}) AS group_key"
+        return table.selectExpr(f"'{name}' AS {label}", key, "total_trips", *figures)
 
     return stack(aligned(name, table) for name, table in tables.items())

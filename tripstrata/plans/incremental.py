@@ -9,13 +9,12 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripstrata.functions.months import file_of_month
-from tripstrata.operators.totals import MEANS, SUBTOTAL_COLUMNS, combine, figure, precise_figure
+from tripstrata.operators.totals import MEANS, figure, precise_figure
 from tripstrata.plans import gold
 from tripstrata.plans.warehouse import Warehouse
-from tripstrata.sources.versioned import Version
+from tripstrata.sources.commit_log import Version
 
 STATE_TABLE = "running_subtotals"
 
@@ -41,10 +40,9 @@ def merge_files(warehouse: Warehouse, silver: Version, files: Collection[str]) -
 
     reusable = bool(counted) and all(merged.get(name) == content for name, content in counted.items())
     unread = merged.keys() - counted.keys() if reusable else merged.keys()
-    parts = _by_summary(warehouse.silver.scan(silver, silver.segments_of(unread)))
-    if reusable:
-        parts = parts.unionByName(state.scan(base))
-    state.overwrite(base, combine(parts, "gold_table", "group_key"), notes={"merged": merged})
+    trips = warehouse.silver.scan(silver, silver.segments_of(unread))
+    subtotals = gold.summary_subtotals(trips, earlier=state.scan(base) if reusable else None)
+    state.overwrite(base, subtotals, notes={"merged": merged})
     return True
 
 
@@ -52,12 +50,7 @@ def refresh(warehouse: Warehouse) -> dict[str, int]:
     """Merge whatever silver has gained, then rewrite the gold tables from the state alone."""
     silver = warehouse.silver.current()
     merge_files(warehouse, silver, silver.partitions)
-    state = _state(warehouse)
-    parts = {
-        each: state.where(F.col("gold_table") == each.name).withColumn(each.key, F.col("group_key").cast(each.key_type))
-        for each in gold.SUMMARIES
-    }
-    return gold.write_summaries(warehouse, parts, silver.number)
+    return gold.write_summaries(warehouse, _state(warehouse), silver.number)
 
 
 def merged_figures(warehouse: Warehouse) -> DataFrame:
@@ -68,12 +61,4 @@ def merged_figures(warehouse: Warehouse) -> DataFrame:
 
 def _state(warehouse: Warehouse) -> DataFrame:
     state = warehouse.gold(STATE_TABLE)
-    return state.read() if state.current().number else _by_summary(warehouse.silver.read(partitions=()))
-
-
-def _by_summary(trips: DataFrame) -> DataFrame:
-    """The trips' finest subtotals, each repeated under its key in every summary."""
-    keys = ", ".join(f"'{each.name}', string({each.key})" for each in gold.SUMMARIES)
-    return gold.shared_subtotals(trips).selectExpr(
-        f"stack({len(gold.SUMMARIES)}, {keys}) AS (gold_table, group_key)", *SUBTOTAL_COLUMNS
-    )
+    return state.read() if state.current().number else gold.summary_subtotals(warehouse.silver.read(partitions=()))

@@ -9,7 +9,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tripstrata.sources.versioned import Segment, Version, VersionedTable
+from tripstrata.sources.commit_log import Segment, Version
+from tripstrata.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 

@@ -187,7 +187,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_summary(spark: SparkSession, data_dir: str, summary: gold.Summary) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    gold.refresh_from(warehouse, read_clean_trips(spark, data_dir), [summary])
+    gold.replace_table(warehouse, summary, summary.from_trips(read_clean_trips(spark, data_dir)))
     return warehouse.gold(summary.name).read().drop("_created_at").orderBy(summary.key)
 
 

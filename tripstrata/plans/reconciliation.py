@@ -33,8 +33,7 @@ def gold_trips(warehouse: Warehouse) -> DataFrame:
 
 def commits_per_file(table: VersionedTable, count: str) -> DataFrame:
     """Per ``source_file``, the number of readable versions that wrote rows of it, from the log alone."""
-    numbers = range(table.oldest_readable(), table.current().number + 1)
-    written = {segment for number in numbers for segment in table.version(number).segments}
+    written = {segment for number in table.log.readable() for segment in table.log[number].segments}
     commits = Counter(segment.partition for segment in written)
     return small_table(table.spark, commits.items(), f"source_file string, {count} bigint")
 

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.sources.versioned import Version, VersionedTable
+from tripstrata.sources.commit_log import Version
+from tripstrata.sources.versioned import VersionedTable
 
 
 def upsert(

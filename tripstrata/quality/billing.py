@@ -10,7 +10,7 @@ from tripstrata.functions.labels import first_match
 from tripstrata.functions.times import pickup_date
 from tripstrata.operators.cleaning import DEFAULT_LIMITS, Limits, is_clean, with_route
 from tripstrata.operators.joins import as_lookup, join_null_safe
-from tripstrata.operators.ordered import order_statistics
+from tripstrata.operators.quantiles import order_statistics
 from tripstrata.schemas import CHARGES, RIDE, ROUTE
 
 MAX_COMPARABLE_AMOUNT = 1e9

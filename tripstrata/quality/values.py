@@ -13,8 +13,7 @@ from tripstrata.functions.months import file_month, file_of_day
 from tripstrata.functions.times import PLAUSIBLE_MINUTES, month_label, pickup_month, trip_minutes
 from tripstrata.operators.cleaning import DEFAULT_LIMITS, Limits, is_clean
 from tripstrata.operators.histograms import value_counts
-from tripstrata.operators.materialize import materialize
-from tripstrata.operators.ordered import magnitude_block, running_totals
+from tripstrata.operators.ordered import running_totals
 
 CODE_LISTS = {"vendorid": VENDORS, "payment_type": PAYMENT_METHODS}
 ZONE_COLUMNS = ("pulocationid", "dolocationid")
@@ -73,15 +72,15 @@ def measure_drift(trips: DataFrame, measures: Sequence[str] = DRIFT_MEASURES) ->
     histogram = value_counts(trips, pickup_month(), measures).where(value.isNotNull() & ~F.isnan(value))
     month, copies, none = F.col("pickup_month"), F.col("copies"), F.lit(0).cast("long")
     sides = F.stack(F.lit(2), month, copies, none, F.add_months(month, 1), none, copies)
-    paired = materialize(
+    paired = (
         histogram.withColumnRenamed("column_name", "measure_name")
         .select("measure_name", value, sides.alias("pickup_month", "current", "previous"))
         .groupBy(*keys, value)
         .agg(F.sum("current").alias("current"), F.sum("previous").alias("previous"))
-    ).rows
+    )
     current, previous = (ratio(F.col(f"{side}_running"), F.col(f"{side}_total")) for side in ("current", "previous"))
     return (
-        running_totals(paired, keys, ["value"], magnitude_block(value), ["current", "previous"])
+        running_totals(paired, keys, ["value"], ["current", "previous"])
         .groupBy(*keys)
         .agg(
             F.max("current_total").alias("value_count"),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tripstrata.operators.cleaning import with_route
 from tripstrata.operators.materialize import materialize
-from tripstrata.operators.ordered import exact_quantiles
 from tripstrata.operators.pagerank import pagerank
 from tripstrata.operators.paths import shortest_paths
 from tripstrata.operators.pointers import find_loops
+from tripstrata.operators.quantiles import exact_quantiles
 from tripstrata.reports.places import timed_routes
 from tripstrata.schemas import ROUTE
 

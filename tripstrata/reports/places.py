@@ -14,7 +14,7 @@ from tripstrata.functions.labels import UNKNOWN, time_period
 from tripstrata.functions.times import month_label, pickup_month, trip_minutes
 from tripstrata.operators.cleaning import with_route
 from tripstrata.operators.materialize import materialize
-from tripstrata.operators.ordered import exact_quantiles
+from tripstrata.operators.quantiles import exact_quantiles
 from tripstrata.operators.totals import combine, figure, subtotals
 from tripstrata.schemas import ROUTE
 

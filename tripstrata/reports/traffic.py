@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.times import PLAUSIBLE_MINUTES, micros_between, pickup_date
 from tripstrata.operators.joins import as_lookup
-from tripstrata.operators.ordered import exact_quantiles
+from tripstrata.operators.quantiles import exact_quantiles
 from tripstrata.reports.places import timed_routes
 from tripstrata.schemas import ROUTE
 
@@ -22,30 +22,19 @@ DAY_MICROS = DAY_MINUTES * MINUTE_MICROS
 def daily_concurrency(trips: DataFrame) -> DataFrame:
     """Each day's peak number of trips under way, when it was first reached, and the minutes that trips occupied.
 
-    The changes in that number are swept within each minute, and the minutes within each day, so even one
-    extremely busy day is spread over many tasks.
+    A first scan totals the starts and ends per minute, which shows the few minutes that can hold a day's peak.
+    A second sweeps those alone, instant by instant. Both count before they shuffle, and no task sorts a day.
     """
-    at, change, net = F.col("at"), F.col("change"), F.col("net")
-    within_minute = Window.partitionBy("service_date", "minute").orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
-    minutes = (
-        _changes_under_way(trips)
-        .withColumn("minute", F.floor(at / MINUTE_MICROS))
-        .withColumn("rise", F.sum(change).over(within_minute))
-        .groupBy("service_date", "minute")
-        .agg(
-            F.sum(change).alias("net"),
-            F.max(F.struct("rise", (-at).alias("earliness"))).alias("top"),
-            F.sum(change * (at % MINUTE_MICROS).cast("double")).alias("late_micros"),
-        )
-    )
-    # A change holds for the rest of its day.
-    occupied = F.sum(net * (DAY_MINUTES - F.col("minute"))) - F.sum("late_micros") / MINUTE_MICROS
-    at_minute_start = F.sum(net).over(Window.partitionBy("service_date").orderBy("minute")) - net
+    events, minute, at = _starts_and_ends(trips), ["service_date", "minute"], F.col("at")
+    so_far = Window.partitionBy(*minute).orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
     peak_at = F.timestamp_add("MICROSECOND", -F.col("peak.earliness"), F.col("service_date").cast("timestamp_ntz"))
     return (
-        minutes.withColumn("peak_trips", at_minute_start + F.col("top.rise"))
-        .groupBy("service_date")
-        .agg(F.max(F.struct("peak_trips", "top.earliness")).alias("peak"), occupied.alias("occupied_minutes"))
+        events.join(as_lookup(_possible_peak_minutes(events)), minute)
+        .groupBy(*minute, "opening_level", "occupied_minutes", at)
+        .agg(F.sum("change").alias("change"))
+        .withColumn("peak_trips", F.col("opening_level") + F.sum("change").over(so_far))
+        .groupBy("service_date", "occupied_minutes")
+        .agg(F.max(F.struct("peak_trips", (-at).alias("earliness"))).alias("peak"))
         .select("service_date", "peak.peak_trips", peak_at.alias("peak_at"), "occupied_minutes")
     )
 
@@ -73,8 +62,8 @@ def congestion(trips: DataFrame, free_flow_quantile: float = 0.1, min_route_trip
     )
 
 
-def _changes_under_way(trips: DataFrame) -> DataFrame:
-    """The net ``change`` in trips under way ``at`` each microsecond of a ``service_date`` that has one.
+def _starts_and_ends(trips: DataFrame) -> DataFrame:
+    """Each ``change`` by one in the trips under way, ``at`` a microsecond and ``minute`` of a ``service_date``.
 
     Trips of up to 24 hours count. One that crosses midnight starts afresh there, which makes the days
     independent of each other.
@@ -91,10 +80,42 @@ def _changes_under_way(trips: DataFrame) -> DataFrame:
     start, end, offset = F.col("start"), F.col("end"), F.col("offset")
     start_restart_end = F.array(start, F.when(end > DAY_MICROS, DAY_MICROS), F.when(end != DAY_MICROS, end))
     events = F.posexplode(F.when(end - start <= DAY_MICROS, start_restart_end)).alias("event_no", "offset")
-    service_date = F.date_add("pickup_date", (offset >= DAY_MICROS).cast("int"))
     return (
         spans.select("pickup_date", events)
         .where(offset.isNotNull())
-        .groupBy(service_date.alias("service_date"), (offset % DAY_MICROS).alias("at"))
-        .agg(F.sum(F.when(F.col("event_no") < 2, 1).otherwise(-1)).alias("change"))
+        .select(
+            F.date_add("pickup_date", (offset >= DAY_MICROS).cast("int")).alias("service_date"),
+            F.floor(offset % DAY_MICROS / MINUTE_MICROS).alias("minute"),
+            (offset % DAY_MICROS).alias("at"),
+            F.when(F.col("event_no") < 2, 1).otherwise(-1).alias("change"),
+        )
+    )
+
+
+def _possible_peak_minutes(events: DataFrame) -> DataFrame:
+    """The minutes that may hold their day's peak, with their ``opening_level`` and the day's ``occupied_minutes``.
+
+    The peak is at least the highest level on which any minute closes. A minute that stays below that even
+    if all its trips start before any ends is ruled out.
+    """
+    change, net = F.col("change"), F.col("net")
+    minutes = events.groupBy("service_date", "minute").agg(
+        F.sum(change).alias("net"),
+        F.count_if(change > 0).alias("starts"),
+        # A change holds for the rest of its day.
+        F.sum(change * (DAY_MICROS - F.col("at")).cast("double")).alias("micros"),
+    )
+    so_far = Window.partitionBy("service_date").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    whole_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    closing = F.col("closing_level")
+    return (
+        minutes.withColumn("closing_level", F.sum(net).over(so_far))
+        .select(
+            "service_date",
+            "minute",
+            (closing - net).alias("opening_level"),
+            (F.sum("micros").over(whole_day) / MINUTE_MICROS).alias("occupied_minutes"),
+            (closing - net + F.col("starts") >= F.max(closing).over(whole_day)).alias("possible"),
+        )
+        .where("possible")
     )

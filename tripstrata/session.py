@@ -1,10 +1,10 @@
-"""Spark session set-up, and two helpers for working with a session."""
+"""Spark session set-up, and helpers for working with a session."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
+MAX_OPEN_FILES = 16
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,6 +58,14 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, a partitioned write keeps a file open per partition instead of sorting all its rows.
+
+    A task meets few months, and sorting its rows by them would only cost time and spill to disk.
+    """
+    return overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)})
+
+
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item, side by side, and return the results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:

@@ -36,6 +36,10 @@ class Folder:
         """The names of the entries that match a glob, sorted."""
         return sorted(entry.getPath().getName() for entry in self._matches(pattern))
 
+    def paths(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match a glob."""
+        return [entry.getPath().toString() for entry in self._matches(pattern)]
+
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob."""
         return len(self._matches(pattern))

@@ -12,87 +12,25 @@ version can be read for as long as its folders are kept.
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripstrata.functions.times import utc_now
-from tripstrata.session import overriding
+from tripstrata.session import unsorted_writes
+from tripstrata.sources.commit_log import CommitLog, Segment, UnreadableVersion, Version
 from tripstrata.sources.literals import small_table
 from tripstrata.sources.storage import Folder
 
 WRITE_ID = "_write"
-HISTORY_SCHEMA = (
-    "version_no bigint, parent_no bigint, committed_at timestamp_ntz, operation string, "
-    "rows_added bigint, rows_deleted bigint, total_rows bigint"
-)
 
-# A task meets few partitions, so it keeps a file open for each instead of sorting, and spilling, all its rows.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
-
-
-class UnreadableVersion(LookupError):
-    """The version never existed or has expired."""
-
-
-class ConcurrentCommit(RuntimeError):
-    """Another job changed the table after this one had read it. Running this job again is safe."""
-
-
-@dataclass(frozen=True)
-class Segment:
-    """The rows that one write put into one partition. An empty segment records a load without rows.
-
-    ``load`` names the write by which the rows first entered the warehouse, and ``revision`` their issue. Both
-    are passed on to whatever is derived from them, which is how a later layer sees that it is out of date.
-    """
-
-    write: str
-    partition: str | None
-    rows: int
-    load: str
-    revision: int = 0
-    compacted: bool = False
-
-    def stemming_from(self, source: Segment) -> Segment:
-        return replace(self, load=source.load, revision=source.revision)
-
-
-@dataclass(frozen=True)
-class Version:
-    """The contents of a table after one commit. Number 0 is the empty table before the first."""
-
-    number: int
-    schema: StructType | None
-    segments: tuple[Segment, ...] = ()
-    notes: Mapping[str, object] = field(default_factory=dict)
-
-    @property
-    def total_rows(self) -> int:
-        return sum(segment.rows for segment in self.segments)
-
-    @property
-    def partitions(self) -> dict[str | None, Segment]:
-        """Every loaded partition with its newest segment."""
-        return {segment.partition: segment for segment in self.segments}
-
-    @property
-    def revisions(self) -> dict[str, int]:
-        """Every loaded partition with the revision of the data that it holds."""
-        return {segment.partition: segment.revision for segment in self.segments}
-
-    def segments_of(self, partitions: Collection[str] | None) -> list[Segment]:
-        """The segments of some partitions, or of all."""
-        return [segment for segment in self.segments if partitions is None or segment.partition in partitions]
-
-    def rows_of(self, partition: str) -> int:
-        return sum(segment.rows for segment in self.segments_of([partition]))
+# Row groups of this size bound the memory of a task's open files, and let several tasks share one file.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -118,24 +56,20 @@ class VersionedTable:
         self.path = path
         self.partition_by = partition_by
         self.data = Folder(spark, f"{path}/data")
-        self._log = Folder(spark, f"{path}/log")
-        self._versions = {0: Version(0, schema)}
+        self.log = CommitLog(spark, f"{path}/log", schema)
         self._own_folders: set[str] = set()
 
     def current(self) -> Version:
         """The version that readers see."""
-        return self._record(self._log.count("[0-9]*.json"))
+        return self.log[self.log.newest()]
 
     def version(self, number: int) -> Version:
         """A committed version that has not expired."""
-        oldest, newest = self.oldest_readable(), self.current().number
-        if not oldest <= number <= newest:
-            reason = "has expired" if 1 <= number < oldest else "does not exist"
+        readable = self.log.readable()
+        if number not in readable:
+            reason = "has expired" if 1 <= number < readable.start else "does not exist"
             raise UnreadableVersion(f"version {number} of {self.path} {reason}")
-        return self._record(number)
-
-    def oldest_readable(self) -> int:
-        return max((int(name.rpartition("-")[2]) for name in self._log.names("_expired-before-*")), default=1)
+        return self.log[number]
 
     def read(self, number: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the current or an earlier version; with ``partitions``, only those folders are opened."""
@@ -156,13 +90,7 @@ class VersionedTable:
 
         Rows are counted against ``parent_no``: the version before, or the one that a rollback restored.
         """
-        newest = self.current().number
-        if newest:
-            records = self.spark.read.schema(HISTORY_SCHEMA).json(self._log.path)
-        else:
-            records = small_table(self.spark, [], HISTORY_SCHEMA)
-        number = F.col("version_no")
-        return records.withColumns({"is_current": number == newest, "is_readable": number >= self.oldest_readable()})
+        return self.log.as_table()
 
     def folder_of(self, segment: Segment) -> str:
         """A segment's folder within ``data``."""
@@ -176,9 +104,10 @@ class VersionedTable:
         """
         write, written = uuid.uuid4().hex, Observation()
         folder = f"{WRITE_ID}={write}"
-        with overriding(rows.sparkSession, UNSORTED_WRITES if self.partition_by else {}):
+        with unsorted_writes(rows.sparkSession) if self.partition_by else nullcontext():
             counted = rows.observe(written, F.expr("count(*) AS rows"))
-            counted.write.parquet(self.data / folder, partitionBy=self.partition_by)
+            writer = counted.write.option("parquet.block.size", ROW_GROUP_BYTES)
+            writer.parquet(self.data / folder, partitionBy=self.partition_by)
         counts = dict.fromkeys(partitions, 0) | self._count_partitions(folder, rows.schema, written.get["rows"])
         segments = [Segment(write, partition, counts[partition], load=write) for partition in sorted(counts)]
         self._own_folders.update(map(self.folder_of, segments))
@@ -197,7 +126,7 @@ class VersionedTable:
         dropped = set(drop)
         segments = (*(segment for segment in base.segments if segment not in dropped), *add)
         version = Version(base.number + 1, schema or base.schema, segments, {**base.notes, **(notes or {})})
-        return self._publish(version, base, operation)
+        return self.log.append(version, base, operation)
 
     def overwrite(
         self,
@@ -211,10 +140,10 @@ class VersionedTable:
 
     def rollback(self, number: int) -> Version:
         """Make the contents of an earlier version (0: none) current again. Later versions stay readable."""
-        target = self.version(number) if number else self._versions[0]
+        target = self.version(number) if number else self.log[0]
         newest = self.current()
         restored = replace(target, number=newest.number + 1, schema=target.schema or newest.schema)
-        return self._publish(restored, target, "rollback")
+        return self.log.append(restored, target, "rollback")
 
     def expire(self, keep: int) -> Expiry:
         """Retire all but the newest ``keep`` versions and free the data that only retired versions need.
@@ -224,21 +153,19 @@ class VersionedTable:
         """
         if keep < 1:
             raise ValueError("at least the current version must be kept")
-        newest, oldest = self.current().number, self.oldest_readable()
-        if newest - keep >= oldest:
-            oldest = newest - keep + 1
-            self._log.create_text(f"_expired-before-{oldest}", "")
-        unneeded = self._folders(range(1, oldest)) - self._folders(range(oldest, newest + 1))
+        self.log.expire_before(self.log.newest() - keep + 1)
+        kept = self.log.readable()
+        unneeded = self._folders(range(1, kept.start)) - self._folders(kept)
         deleted = sorted(folder for folder in self._own_folders if folder in unneeded)
         for folder in deleted:
             self.data.delete(folder)
             self._own_folders.remove(folder)
         left = sorted(filter(self.data.exists, unneeded))
-        return Expiry(oldest, [self.data / folder for folder in deleted], [self.data / folder for folder in left])
+        return Expiry(kept.start, [self.data / folder for folder in deleted], [self.data / folder for folder in left])
 
     def uncommitted(self) -> list[str]:
         """The folders of writes that no version lists: those of jobs that died, and of jobs that are still running."""
-        listed = {folder.partition("/")[0] for folder in self._folders(range(1, self.current().number + 1))}
+        listed = {folder.partition("/")[0] for folder in self._folders(range(1, self.log.newest() + 1))}
         return [self.data / name for name in self.data.names(f"{WRITE_ID}=*") if name not in listed]
 
     def _scan_folders(self, version: Version, folders: list[str], write_id: bool) -> DataFrame:
@@ -253,7 +180,7 @@ class VersionedTable:
         return rows.to((schema if write_id else version.schema).toNullable())
 
     def _folders(self, numbers: Iterable[int]) -> set[str]:
-        return {self.folder_of(segment) for number in numbers for segment in self._record(number).segments}
+        return {self.folder_of(segment) for number in numbers for segment in self.log[number].segments}
 
     def _count_partitions(self, folder: str, schema: StructType, total: int) -> dict[str | None, int]:
         if not self.partition_by:
@@ -266,30 +193,3 @@ class VersionedTable:
         # Counting by the partition column reads Parquet footers only, and gives one row per folder.
         written = self.spark.read.schema(schema).parquet(self.data / folder)
         return dict(written.groupBy(self.partition_by).count().collect())
-
-    def _publish(self, version: Version, parent: Version, operation: str) -> Version:
-        own, inherited = set(version.segments), set(parent.segments)
-        record = {
-            "version_no": version.number,
-            "parent_no": parent.number,
-            "committed_at": utc_now().isoformat(),
-            "operation": operation,
-            "rows_added": sum(segment.rows for segment in own - inherited),
-            "rows_deleted": sum(segment.rows for segment in inherited - own),
-            "total_rows": version.total_rows,
-            "schema": version.schema.jsonValue(),
-            "segments": [asdict(segment) for segment in version.segments],
-            "notes": version.notes,
-        }
-        try:
-            self._log.create_text(f"{version.number:010d}.json", json.dumps(record))
-        except FileExistsError as taken:
-            raise ConcurrentCommit(f"version {version.number} of {self.path} was committed by another job") from taken
-        return version
-
-    def _record(self, number: int) -> Version:
-        if number not in self._versions:
-            record = json.loads(self._log.read_text(f"{number:010d}.json"))
-            segments = tuple(Segment(**segment) for segment in record["segments"])
-            self._versions[number] = Version(number, StructType.fromJson(record["schema"]), segments, record["notes"])
-        return self._versions[number]

@@ -13,7 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstrata.functions.times import month_label
 from tripstrata.schemas import TRIP, TRIP_COLUMNS
-from tripstrata.sources.versioned import Version, VersionedTable
+from tripstrata.sources.commit_log import Version
+from tripstrata.sources.versioned import VersionedTable
 from tripstrata.streaming.sinks import drain
 
 PICKUP = "tpep_pickup_datetime"

@@ -12,10 +12,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.session import overriding
+from tripstrata.session import unsorted_writes
 from tripstrata.sources.landing import LandingFolder
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.sources.versioned import UNSORTED_WRITES
 from tripstrata.streaming.sources import feed_stream, landing_stream
 
 
@@ -40,12 +39,13 @@ def replay_rows(delivered: DataFrame, instalments: int = 2) -> Iterator[DataFram
         waiting = _split(dealt, "instalment", scratch)
         for instalment in map(str, range(instalments)):
             if instalment in waiting:
-                scratch.move(waiting[instalment], scratch / f"feed/{instalment}")
-            yield feed_stream(delivered.sparkSession, scratch / "feed")
+                scratch.move(waiting[instalment], scratch / instalment)
+            yield feed_stream(delivered.sparkSession, scratch.path)
 
 
 def _split(rows: DataFrame, column: str, scratch: ScratchFolder) -> dict[str, str]:
     """Write one folder per value of a column, in one pass, and return the folders by value."""
-    with overriding(rows.sparkSession, UNSORTED_WRITES):
-        rows.write.partitionBy(column).parquet(scratch / "waiting")
-    return {name.partition("=")[2]: f"waiting/{name}" for name in scratch.names(f"waiting/{column}=*")}
+    # Streams do not look into folders whose name starts with an underscore.
+    with unsorted_writes(rows.sparkSession):
+        rows.write.partitionBy(column).parquet(scratch / "_waiting")
+    return {name.partition("=")[2]: f"_waiting/{name}" for name in scratch.names(f"_waiting/{column}=*")}

@@ -7,7 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripstrata.sources.versioned import Version, VersionedTable
+from tripstrata.sources.commit_log import Version
+from tripstrata.sources.versioned import VersionedTable
 
 BatchSink = Callable[[DataFrame, int], None]
 

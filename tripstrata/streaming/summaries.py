@@ -19,7 +19,8 @@ from tripstrata.operators.materialize import materialize
 from tripstrata.operators.totals import figure, precise_figure, subtotals
 from tripstrata.plans.upsert import upsert
 from tripstrata.session import overriding
-from tripstrata.sources.versioned import Version, VersionedTable
+from tripstrata.sources.commit_log import Version
+from tripstrata.sources.versioned import VersionedTable
 from tripstrata.streaming.sinks import drain, once_per_batch
 
 # Scanning tasks aggregate before the shuffle, so state of a few keys per day needs few stores, and each

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 
 from tripstrata.operators.bags import fingerprint
 from tripstrata.plans.reconciliation import per_file, side_by_side
-from tripstrata.session import in_parallel, overriding
+from tripstrata.session import in_parallel, unsorted_writes
+from tripstrata.sources.commit_log import Segment, Version
 from tripstrata.sources.literals import small_table
-from tripstrata.sources.versioned import UNSORTED_WRITES, Segment, Version, VersionedTable
+from tripstrata.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> lis
 
     old = [segment for rewrite in rewrites for segment in rewrite.segments]
     # Set once around all the writes, so that the first to finish does not take the setting from the others.
-    with overriding(table.spark, UNSORTED_WRITES):
+    with unsorted_writes(table.spark):
         new = in_parallel(table.spark, run, rewrites)
     before, after = in_parallel(table.spark, fingerprint, [table.scan(base, old), table.scan(base, new)])
     if before != after:

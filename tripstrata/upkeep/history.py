@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.amounts import from_hundredths, sum_hundredths, two_decimals
 from tripstrata.operators.bags import differing_rows
+from tripstrata.sources.commit_log import Version
 from tripstrata.sources.literals import small_table
-from tripstrata.sources.versioned import WRITE_ID, Version, VersionedTable
+from tripstrata.sources.versioned import WRITE_ID, VersionedTable
 
 LOAD_TIMES = ("_ingested_at", "_transformed_at", "_created_at")
 

@@ -35,7 +35,7 @@ def load_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_of_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that bronze shows as of each of its versions, with their rows, billed amount and latest pickup."""
     table = seeding.with_bronze(read_raw_trips(spark, data_dir)).bronze
-    return history.files_as_of(table, range(1, table.current().number + 1))
+    return history.files_as_of(table, table.log.readable())
 
 
 def rollback_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +59,11 @@ def rollback_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the latest month changed in the payment summary, from its stored versions before and after."""
-    warehouse, trips = Warehouse.scratch(spark), read_clean_trips(spark, data_dir)
-    latest = read_archive(spark, data_dir).files()[-1:]
-    gold.refresh_from(warehouse, trips.where(~F.col("_source_file").isin(latest)), [gold.BY_PAYMENT])
-    gold.refresh_from(warehouse, trips, [gold.BY_PAYMENT])
-    return history.revenue_changes(warehouse.gold(gold.BY_PAYMENT.name), gold.BY_PAYMENT.key, earlier=1, later=2)
+    warehouse, summary, trips = Warehouse.scratch(spark), gold.BY_PAYMENT, read_clean_trips(spark, data_dir)
+    is_latest = F.col("_source_file").isin(read_archive(spark, data_dir).files()[-1:])
+    gold.replace_table(warehouse, summary, summary.from_trips(trips.where(~is_latest)))
+    gold.replace_table(warehouse, summary, summary.from_trips(trips))
+    return history.revenue_changes(warehouse.gold(summary.name), summary.key, earlier=1, later=2)
 
 
 def restate_months(spark: SparkSession, data_dir: str) -> DataFrame:
