@@ -82,6 +82,15 @@ def test_every_analysis_runs_on_the_stored_layers(spark, awkward_dir, landing_pa
 
 def test_recovered_trips_reach_gold_and_reconcile(shell, landing_path):
     land(landing_path, [*three_months(), trip("2024-01-31 23:55", month="2024-02")])
-    assert shell(f"catch-up --landing {landing_path} --no-publish --merge-gold")[0] == 0
+    assert shell(f"--merge-gold catch-up --landing {landing_path} --no-publish")[0] == 0
     assert "daily_summary holds 5 rows" in shell("recover-spilled")[1]
     assert shell("reconcile")[0] == 0
+
+
+def test_other_limits_move_rows_between_quarantine_and_silver(shell, warehouse, landing_path):
+    land(landing_path, [trip(), trip(fare_amount=600.0)])
+    shell(f"catch-up --landing {landing_path} --no-publish")
+    shell("quarantine")
+    assert "replaced (2 rows read, 2 added" in shell("--max-fare 1000 reclean")[1]
+    assert warehouse.quarantine.read().isEmpty()
+    assert tuples(warehouse.gold("daily_summary").read().select("avg_fare")) == [(305.0,)]

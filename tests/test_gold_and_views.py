@@ -121,13 +121,18 @@ def test_merging_months_in_any_order_equals_a_full_refresh(loaded):
     assert loaded.gold("daily_summary").read(1).schema == loaded.gold("daily_summary").read(2).schema
 
 
-def test_a_merge_reads_only_the_new_month(loaded, monkeypatch):
+def test_a_merge_reads_only_the_new_or_replaced_month(spark, loaded, monkeypatch):
     incremental.merge_month(loaded, "2024-02")
     scanned, scan = [], loaded.silver.scan
     monkeypatch.setattr(loaded.silver, "scan", lambda version, chosen: scanned.extend(chosen) or scan(version, chosen))
     incremental.merge_month(loaded, "2024-01")
     assert [segment.partition for segment in scanned] == [JANUARY]
 
+    bronze.replace_files(loaded, frame(spark, [trip()]), {JANUARY: 1})
+    silver.transform_files(loaded)
+    incremental.merge_month(loaded, "2024-01")
+    assert [segment.partition for segment in scanned] == [JANUARY, JANUARY]
+
 
 def test_a_merge_that_stops_before_its_commit_changes_nothing(loaded, monkeypatch):
     incremental.merge_month(loaded, "2024-01")

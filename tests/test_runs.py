@@ -14,9 +14,9 @@ def test_a_backfill_ends_as_single_runs_do(spark, warehouse, landing, landing_pa
     assert report.missing_months == ["2024-04"]
     assert report.tests.passed
 
-    one_by_one = Warehouse.scratch(spark)
+    one_by_one = Warehouse(spark, f"{warehouse.root}-monthly", merge_gold=True)
     for month in ("2024-01", "2024-02", "2024-03", "2024-05"):
-        runs.run_month(one_by_one, landing, month, publish=False, merge_gold=True)
+        runs.run_month(one_by_one, landing, month, publish=False)
     times = ("_ingested_at", "_transformed_at", "_created_at", "committed_at")
     for layer in ("bronze", "silver"):
         tables = getattr(warehouse, layer), getattr(one_by_one, layer)

@@ -19,10 +19,10 @@ FILE = ["table_id", "file_path"]
 
 def live_files(tips: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
     """Each row of ``tips`` with every manifest entry that is live in the snapshot named by its ``tip`` column."""
-    seen = Ancestry(snapshots).of(tips.select("tip")).join(entries, "snapshot_id")
-    deleted = seen.where(F.col("entry_status") == "deleted").select("tip", "file_path").distinct()
-    live = seen.where(F.col("entry_status") == "added").join(deleted, ["tip", "file_path"], "left_anti")
-    return live.join(tips, "tip")
+    ancestors, status = Ancestry(snapshots).of(tips.select("tip")), F.col("entry_status")
+    added = ancestors.join(tips, "tip").join(entries.where(status == "added"), "snapshot_id")
+    deleted = ancestors.join(entries.where(status == "deleted"), "snapshot_id").select("tip", "file_path")
+    return added.join(deleted.distinct(), ["tip", "file_path"], "left_anti")
 
 
 def current_files(tables: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.analyses import ANALYSES, Inputs, MissingInput, run_analysis
 from tripstrata.functions.months import checked_month, file_of_month
+from tripstrata.operators.cleaning import Limits
 from tripstrata.operators.evolution import SchemaMismatch
-from tripstrata.plans import bronze, gold, incremental, reconciliation, runs, silver, views
+from tripstrata.plans import bronze, gold, reconciliation, runs, silver, views
 from tripstrata.plans.loading import Load
 from tripstrata.plans.view_tests import Verdicts, run_tests
 from tripstrata.plans.warehouse import DEFAULT_REPORT_WINDOW, Warehouse
@@ -50,7 +51,6 @@ OPTIONS = {
     "--last": MONTH,
     "--revision": {"type": int, "required": True, "help": "number of the issue; the first issue is 0"},
     "--no-publish": {"action": "store_true", "help": "leave out the views and their tests"},
-    "--merge-gold": {"action": "store_true", "help": "merge new months into gold instead of rescanning silver"},
     "--version": {"type": int, "help": "an earlier version instead of the current one"},
     "--since": {"type": int, "required": True, "help": "the version to compare with"},
     "--to": {"type": int, "required": True, "help": "the version to restore; 0 is the empty table"},
@@ -90,10 +90,10 @@ def _quarantine(warehouse: Warehouse, _: argparse.Namespace) -> None:
     _print_loads("quarantine", silver.quarantine_files(warehouse))
 
 
-@command("gold", "--merge-gold")
+@command("gold")
 def _gold(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Refresh the four gold tables."""
-    _print_gold(incremental.refresh(warehouse) if args.merge_gold else gold.refresh(warehouse))
+    _print_gold(runs.refresh_gold(warehouse))
 
 
 @command("publish")
@@ -103,24 +103,22 @@ def _publish(warehouse: Warehouse, _: argparse.Namespace) -> int:
     return _print_verdicts(run_tests(warehouse.spark, views.read_views(warehouse)))
 
 
-@command("run", "--landing", "--month", "--no-publish", "--merge-gold")
+@command("run", "--landing", "--month", "--no-publish")
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Take one month through all layers, the views and the tests."""
-    landing = _landing(warehouse, args)
-    return _print_run(runs.run_month(warehouse, landing, args.month, not args.no_publish, args.merge_gold))
+    return _print_run(runs.run_month(warehouse, _landing(warehouse, args), args.month, not args.no_publish))
 
 
-@command("backfill", "--landing", "--first", "--last", "--no-publish", "--merge-gold")
+@command("backfill", "--landing", "--first", "--last", "--no-publish")
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Catch up a range of months."""
-    landing = _landing(warehouse, args)
-    return _print_run(runs.backfill(warehouse, landing, args.first, args.last, not args.no_publish, args.merge_gold))
+    return _print_run(runs.backfill(warehouse, _landing(warehouse, args), args.first, args.last, not args.no_publish))
 
 
-@command("catch-up", "--landing", "--no-publish", "--merge-gold")
+@command("catch-up", "--landing", "--no-publish")
 def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Catch up whichever months have landed."""
-    return _print_run(runs.run_landed(warehouse, _landing(warehouse, args), not args.no_publish, args.merge_gold))
+    return _print_run(runs.run_landed(warehouse, _landing(warehouse, args), not args.no_publish))
 
 
 @command("drain", "--landing", "--checkpoint")
@@ -168,11 +166,17 @@ def _withdraw(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(f"silver: {warehouse.silver.current().total_rows:,} rows are left")
 
 
+@command("reclean")
+def _reclean(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Clean all loaded months again, by the limits now given."""
+    _print_loads("silver", restatement.reclean(warehouse))
+
+
 @command("recover-spilled", *RESULT_OPTIONS)
 def _recover_spilled(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge sound trips that came in a neighbouring month's file into silver, and refresh gold."""
     _deliver(spillover.merge_spilled(warehouse).orderBy("pickup_date"), args)
-    _print_gold(gold.refresh_if_stale(warehouse))
+    _print_gold(runs.update_gold(warehouse))
 
 
 @command("history", "table")
@@ -275,6 +279,9 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="YYYY-MM-DD",
         help="first and last date of the daily reports",
     )
+    parser.add_argument("--max-fare", type=float, default=Limits.max_fare, help="highest fare of a clean trip")
+    parser.add_argument("--max-distance", type=float, default=Limits.max_distance, help="most miles of a clean trip")
+    parser.add_argument("--merge-gold", action="store_true", help="update gold from the changed months alone")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -287,8 +294,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark = spark or build_session()
-    warehouse = Warehouse(spark, args.warehouse, args.database, report_window=tuple(args.report_window))
+    limits, window = Limits(args.max_fare, args.max_distance), tuple(args.report_window)
+    warehouse = Warehouse(spark or build_session(), args.warehouse, args.database, limits, window, args.merge_gold)
     try:
         return args.handler(warehouse, args) or 0
     except REFUSALS as refusal:

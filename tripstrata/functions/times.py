@@ -82,6 +82,14 @@ def trip_minutes() -> Column:
     return minutes_between("pickup_datetime", "dropoff_datetime")
 
 
+def has_plausible_duration() -> Column:
+    """Whether a silver trip's duration lies within :data:`PLAUSIBLE_MINUTES`; null without a dropoff."""
+    # Subtracting timestamps is costly, and a filter with two comparisons would do it twice.
+    shortest, longest = (f"INTERVAL {minutes} MINUTES" for minutes in PLAUSIBLE_MINUTES)
+    middle, reach = f"({longest} + {shortest}) / 2", f"({longest} - {shortest}) / 2"
+    return F.expr(f"abs(dropoff_datetime - pickup_datetime - {middle}) <= {reach}")
+
+
 def _seconds_sql(start: str, end: str) -> str:
     return f"double(CAST({end} - {start} AS decimal(18, 6)))"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.labels import TARIFFS, decode_sql
-from tripstrata.functions.times import PLAUSIBLE_MINUTES, month_label, pickup_month, trip_minutes
+from tripstrata.functions.times import has_plausible_duration, month_label, pickup_month, trip_minutes
 from tripstrata.operators.joins import as_lookup
 
 CARD = ["pickup_month", "ratecode_id"]
@@ -29,9 +29,8 @@ def rate_cards(trips: DataFrame, min_trips: int = 20, max_errors: float = 3.0) -
     errors, since a few mistyped fares would otherwise bend the rates.
     """
     fare = F.col("fare_amount")
-    timed = trips.select(pickup_month(), "ratecode_id", "trip_distance", trip_minutes().alias("minutes"), fare).where(
-        F.col("ratecode_id").isin(*TARIFFS) & F.col("minutes").between(*PLAUSIBLE_MINUTES)
-    )
+    usable = trips.where(F.col("ratecode_id").isin(*TARIFFS) & has_plausible_duration())
+    timed = usable.select(pickup_month(), "ratecode_id", "trip_distance", trip_minutes().alias("minutes"), fare)
     rough = _fit(timed).where(F.col("fitted_trips") >= min_trips)
     expected = F.expr("base_fare + per_mile * trip_distance + per_minute * minutes")
     is_typical = F.abs(fare - expected) <= METER_STEP + max_errors * F.col("typical_error")

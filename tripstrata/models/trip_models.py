@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.amounts import nan_as_null
 from tripstrata.functions.labels import PAYMENT_METHODS, VENDORS
-from tripstrata.functions.times import PLAUSIBLE_MINUTES, month_of, pickup_month, trip_minutes
+from tripstrata.functions.times import PLAUSIBLE_MINUTES, has_plausible_duration, month_of, pickup_month, trip_minutes
 from tripstrata.models.additive import AdditiveModel, fit_additive
 from tripstrata.operators.materialize import materialize
 from tripstrata.schemas import ROUTE
@@ -115,7 +115,7 @@ class DurationModel(TripModel):
     CATEGORIES = {"traffic_hour": 48, "origin": ZONE_SLOTS, "destination": ZONE_SLOTS}
 
     def usable(self, trips: DataFrame) -> DataFrame:
-        return trips.where(trip_minutes().between(*PLAUSIBLE_MINUTES))
+        return trips.where(has_plausible_duration())
 
     def observed(self) -> list[Column]:
         return [trip_minutes().alias("duration_minutes")]

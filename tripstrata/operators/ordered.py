@@ -33,20 +33,21 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], w
     blocked = materialize(with_blocks(rows, [*keys, *order])).rows
     so_far = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.join(block_offsets(blocked, keys, BLOCK, weights), [*keys, BLOCK])
+        blocked.join(_block_offsets(blocked, keys, weights), [*keys, BLOCK])
         .withColumns({f"{name}_running": F.col(f"{name}_before") + F.sum(name).over(so_far) for name in weights})
-        .drop(BLOCK, *(f"{name}_{part}" for name in weights for part in ("within", "before")))
+        .drop(BLOCK, *(f"{name}_before" for name in weights))
     )
 
 
-def block_offsets(rows: DataFrame, keys: Sequence[str], block: str, weights: Sequence[str]) -> DataFrame:
-    """Per key and block, each weight's sum ``_within`` the block, ``_before`` it, and in ``_total`` for the key."""
-    along = Window.partitionBy(*keys).orderBy(block)
+def _block_offsets(blocked: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Per key and block, each weight's sum ``_before`` the block and in ``_total`` for the key."""
+    along = Window.partitionBy(*keys).orderBy(BLOCK)
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = rows.groupBy(*keys, block).agg(*(F.sum(name).alias(f"{name}_within") for name in weights))
+    totals = blocked.groupBy(*keys, BLOCK).agg(*(F.sum(name).alias(name) for name in weights))
     return totals.select(
-        "*",
-        *(F.coalesce(F.sum(f"{name}_within").over(earlier), F.lit(0)).alias(f"{name}_before") for name in weights),
-        *(F.sum(f"{name}_within").over(whole).alias(f"{name}_total") for name in weights),
+        *keys,
+        BLOCK,
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in weights),
+        *(F.sum(name).over(whole).alias(f"{name}_total") for name in weights),
     )

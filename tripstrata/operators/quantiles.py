@@ -1,49 +1,40 @@
 """Exact medians and quantiles per key, also where one key holds a large share of all rows.
 
-The keys are counted first. Small ones are simply sorted. For hot ones, the values are counted per narrow band,
-which shows the bands that hold the wanted positions, and only the distinct values of those are put in order.
+The keys are counted first. Small ones are simply sorted. Of hot ones, equal values are counted before the
+shuffle, and those counts are totalled block by block in many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.amounts import clamp
-from tripstrata.operators.joins import as_lookup, store_lookup
-from tripstrata.operators.ordered import block_offsets, running_totals
-
-BANDS_PER_DOUBLING = 64
+from tripstrata.operators.joins import store_lookup
+from tripstrata.operators.ordered import running_totals
 
 # A key with more rows than this is too large to be sorted in one piece.
 HOT_KEY_SETTING = "spark.tripstrata.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 
-def magnitude_band(value: Column) -> Column:
-    """A band number that never decreases with the value. A band spans about one percent of its values."""
-    doublings = clamp(F.log2(F.abs(value) + 1), 0.0, 1024.0)
-    return F.floor(F.signum(value) * doublings * BANDS_PER_DOUBLING)
-
-
 def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column]) -> DataFrame:
     """Per key, its ``value_count`` and the values at the named positions in ascending order.
 
     Positions count from 1 and are expressions of ``value_count``. Keys and values must not be null.
     """
-    values = rows.select(*keys, value, F.lit(1).alias("copies"))
+    values = rows.select(*keys, value)
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     hot = store_lookup(values.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
     if hot.count:
         small, large = (values.join(hot.rows, list(keys), how) for how in ("left_anti", "left_semi"))
-        ranked = _rank_all(small, keys, value).unionByName(_rank_near(large, keys, value, positions.values()))
+        ranked = _rank_in_one_piece(small, keys, value).unionByName(_rank_in_blocks(large, keys, value))
     else:
-        ranked = _rank_all(values, keys, value)
+        ranked = _rank_in_one_piece(values, keys, value)
 
     def value_at(position: Column) -> Column:
-        return F.max(F.when(_covers(position, F.col("copies_before"), F.col("copies")), F.col(value)))
+        return F.max(F.when(position.between(F.col("first_position"), F.col("last_position")), F.col(value)))
 
     return ranked.groupBy(*keys, "value_count").agg(*(value_at(at).alias(name) for name, at in positions.items()))
 
@@ -59,36 +50,21 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions:
     return order_statistics(rows, keys, value, positions).select(*keys, "value_count", *quantiles)
 
 
-def _covers(position: Column, before: Column, size: Column) -> Column:
-    return (position > before) & (position <= before + size)
-
-
-def _rank_all(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Every value with the ``copies_before`` it and its key's ``value_count``."""
+def _rank_in_one_piece(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Every value with the ``first_position`` and ``last_position`` that it takes, and its key's ``value_count``."""
     ascending = Window.partitionBy(*keys).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return values.withColumns(
-        {"copies_before": F.row_number().over(ascending) - 1, "value_count": F.count("*").over(whole)}
-    )
-
-
-def _rank_near(values: DataFrame, keys: Sequence[str], value: str, positions: Iterable[Column]) -> DataFrame:
-    """As :func:`_rank_all`, but only for the distinct values of the bands that hold one of the positions.
-
-    All other rows are dropped where they are scanned, and equal values are counted before the shuffle.
-    """
-    banded, band = values.withColumn("_band", magnitude_band(F.col(value))), [*keys, "_band"]
-    holds = [_covers(position, F.col("below_band"), F.col("copies_within")) for position in positions]
-    wanted = (
-        block_offsets(banded, keys, "_band", ["copies"])
-        .withColumnsRenamed({"copies_before": "below_band", "copies_total": "value_count"})
-        .where(F.array_contains(F.array(*holds), True))
-    )
-    histogram = (
-        banded.join(as_lookup(wanted), band)
-        .groupBy(*band, "below_band", "value_count", value)
-        .agg(F.sum("copies").alias("copies"))
+    ranks = {"last_position": F.row_number().over(ascending), "value_count": F.count("*").over(whole)}
+    return values.withColumns(ranks).withColumn("first_position", F.col("last_position"))
+
+
+def _rank_in_blocks(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """As :func:`_rank_in_one_piece`, with one row for all copies of a value."""
+    histogram = values.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    return running_totals(histogram, keys, [value], ["copies"]).select(
+        *keys,
+        value,
+        (F.col("copies_running") - F.col("copies") + 1).alias("first_position"),
+        F.col("copies_running").alias("last_position"),
+        F.col("copies_total").alias("value_count"),
     )
-    before = F.col("below_band") + F.col("copies_running") - F.col("copies")
-    ranked = running_totals(histogram, band, [value], ["copies"])
-    return ranked.select(*keys, value, "copies", before.alias("copies_before"), "value_count")

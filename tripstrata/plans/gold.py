@@ -34,7 +34,7 @@ class Summary:
         return self._finished(subtotals(trips.withColumn("pickup_date", pickup_date()), self.key), utc_now())
 
     def from_subtotals(self, all_subtotals: DataFrame, created_at: datetime) -> DataFrame:
-        """The table's rows, from the result of :func:`summary_subtotals`."""
+        """The table's rows, from one subtotal per ``gold_table`` and ``group_key``."""
         own = all_subtotals.where(F.col("gold_table") == self.name)
         return self._finished(own.withColumn(self.key, F.col("group_key").cast(self.key_type)), created_at)
 
@@ -49,20 +49,20 @@ BY_VENDOR = Summary("vendor_summary", "vendor_name", "string", ("avg_fare", "avg
 BY_DAY = Summary("daily_summary", "pickup_date", "date", ("total_revenue", "avg_fare", "avg_trip_distance"))
 SUMMARIES = (BY_HOUR, BY_PAYMENT, BY_VENDOR, BY_DAY)
 
-# The figures of all summaries side by side, where both mean distances share one column.
+# The columns of all summaries in one long table, where both mean distances share one column.
+STACKED_KEY = ["gold_table", "group_key"]
 STACKED_FIGURES = ("total_revenue", "avg_fare", "avg_distance", "avg_tip", "avg_duration_minutes")
 
 
-def summary_subtotals(trips: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """One subtotal per ``gold_table`` and ``group_key`` for silver trips, added to an ``earlier`` such result.
+def summary_parts(trips: DataFrame, *apart: str) -> DataFrame:
+    """Subtotals of silver trips that add up, per ``gold_table`` and ``group_key``, to all four summaries.
 
-    The trips are scanned and aggregated once, by all four keys together. Only those subtotals, a few hundred
-    per day, are repeated for each summary.
+    The trips are scanned and aggregated once, by all four keys together and by any columns to keep ``apart``.
+    Only those subtotals, a few hundred per day, are repeated for each summary.
     """
-    finest = subtotals(trips.withColumn("pickup_date", pickup_date()), *(summary.key for summary in SUMMARIES))
+    finest = subtotals(trips.withColumn("pickup_date", pickup_date()), *(each.key for each in SUMMARIES), *apart)
     keys = ", ".join(f"'{summary.name}', string({summary.key})" for summary in SUMMARIES)
-    parts = finest.selectExpr(f"stack({len(SUMMARIES)}, {keys}) AS (gold_table, group_key)", *SUBTOTAL_COLUMNS)
-    return combine(parts if earlier is None else parts.unionByName(earlier), "gold_table", "group_key")
+    return finest.selectExpr(f"stack({len(SUMMARIES)}, {keys}) AS (gold_table, group_key)", *apart, *SUBTOTAL_COLUMNS)
 
 
 def refresh(warehouse: Warehouse) -> dict[str, int]:
@@ -71,19 +71,14 @@ def refresh(warehouse: Warehouse) -> dict[str, int]:
     return refresh_from(warehouse, warehouse.silver.scan(silver), silver.number)
 
 
-def refresh_if_stale(warehouse: Warehouse) -> dict[str, int]:
-    """As :func:`refresh`, but do nothing if silver has not changed since the last one."""
-    return {} if is_current(warehouse) else refresh(warehouse)
-
-
 def refresh_from(warehouse: Warehouse, trips: DataFrame, silver_version: int | None = None) -> dict[str, int]:
     """Replace all gold tables with summaries of the given trips."""
-    with materialize(summary_subtotals(trips)) as stored:
+    with materialize(combine(summary_parts(trips), *STACKED_KEY)) as stored:
         return write_summaries(warehouse, stored.rows, silver_version)
 
 
 def write_summaries(warehouse: Warehouse, all_subtotals: DataFrame, silver_version: int | None) -> dict[str, int]:
-    """Replace all gold tables, side by side, from a stored result of :func:`summary_subtotals`."""
+    """Replace all gold tables, side by side, from one stored subtotal per ``gold_table`` and ``group_key``."""
     created_at = utc_now()
 
     def write(summary: Summary) -> tuple[str, int]:

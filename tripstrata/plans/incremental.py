@@ -1,7 +1,8 @@
 """Gold without rescanning history: running subtotals per summary key, into which each month is merged once.
 
-The list of merged months is part of the same commit as the subtotals, so the two cannot disagree, wherever
-a merge stops.
+Beside each key's running subtotal, the state keeps every month's contribution to it. A month that is later
+restated or withdrawn can therefore be exchanged without reading any other. The list of merged months is part
+of the same commit as the subtotals, so the two cannot disagree, wherever a merge stops.
 """
 
 from __future__ import annotations
@@ -9,15 +10,19 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripstrata.functions.months import file_of_month
-from tripstrata.operators.totals import MEANS, figure, precise_figure
+from tripstrata.operators.totals import MEANS, added_up, figure, precise_figure
 from tripstrata.plans import gold
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.sources.commit_log import Version
 
 STATE_TABLE = "running_subtotals"
 
+# The file whose contribution a row of the state holds; null in the running subtotals.
+CONTRIBUTOR = "_source_file"
+
 
 def merge_month(warehouse: Warehouse, month: str) -> bool:
     """Add one month (``YYYY-MM``) of silver to the state. False if it is already counted or not in silver."""
@@ -25,40 +30,44 @@ def merge_month(warehouse: Warehouse, month: str) -> bool:
 
 
 def merge_files(warehouse: Warehouse, silver: Version, files: Collection[str]) -> bool:
-    """Add files of a silver version to the state in one commit, reading only them and the state.
+    """Add files of a silver version to the state in one commit, and bring those counted earlier up to date.
 
-    Subtotals cannot be taken out again. If a counted month has since been restated, amended or rolled back,
-    the state is rebuilt from the months as they are now.
+    Only the state is read, and the files whose rows it has not counted yet. False if there was nothing to do.
     """
     state = warehouse.gold(STATE_TABLE)
     base = state.current()
     counted = base.notes.get("merged", {})
-    contents = {name: [segment.load, silver.rows_of(name)] for name, segment in silver.partitions.items()}
-    merged = {name: contents[name] for name in sorted({*counted, *files}) if name in contents}
+    wanted = sorted({*counted, *files} & silver.partitions.keys())
+    merged = {name: [segment.write for segment in silver.segments_of([name])] for name in wanted}
     if merged == counted:
         return False
 
-    reusable = bool(counted) and all(merged.get(name) == content for name, content in counted.items())
-    unread = merged.keys() - counted.keys() if reusable else merged.keys()
-    trips = warehouse.silver.scan(silver, silver.segments_of(unread))
-    subtotals = gold.summary_subtotals(trips, earlier=state.scan(base) if reusable else None)
-    state.overwrite(base, subtotals, notes={"merged": merged})
+    unchanged = {name for name in wanted if counted.get(name) == merged[name]}
+    trips = warehouse.silver.scan(silver, silver.segments_of(merged.keys() - unchanged))
+    parts = gold.summary_parts(trips, CONTRIBUTOR)
+    if unchanged:
+        parts = parts.unionByName(state.scan(base).where(F.col(CONTRIBUTOR).isin(*unchanged)))
+    per_file = [*gold.STACKED_KEY, CONTRIBUTOR]
+    updated = parts.groupingSets([per_file, gold.STACKED_KEY], *per_file).agg(*added_up())
+    state.overwrite(base, updated, notes={"merged": merged})
     return True
 
 
 def refresh(warehouse: Warehouse) -> dict[str, int]:
-    """Merge whatever silver has gained, then rewrite the gold tables from the state alone."""
+    """Merge whatever has changed in silver, then rewrite the gold tables from the state alone."""
     silver = warehouse.silver.current()
     merge_files(warehouse, silver, silver.partitions)
-    return gold.write_summaries(warehouse, _state(warehouse), silver.number)
+    return gold.write_summaries(warehouse, _running_subtotals(warehouse), silver.number)
 
 
 def merged_figures(warehouse: Warehouse) -> DataFrame:
     """Every figure for every summary key in the state: revenue to the cent, means at full precision."""
     figures = [precise_figure(name) if name in MEANS else figure(name) for name in gold.STACKED_FIGURES]
-    return _state(warehouse).select("gold_table", "group_key", "total_trips", *figures)
+    return _running_subtotals(warehouse).select(*gold.STACKED_KEY, "total_trips", *figures)
 
 
-def _state(warehouse: Warehouse) -> DataFrame:
+def _running_subtotals(warehouse: Warehouse) -> DataFrame:
     state = warehouse.gold(STATE_TABLE)
-    return state.read() if state.current().number else gold.summary_subtotals(warehouse.silver.read(partitions=()))
+    if not state.current().number:
+        return gold.summary_parts(warehouse.silver.read(partitions=()))
+    return state.read().where(F.col(CONTRIBUTOR).isNull())

@@ -49,12 +49,16 @@ def derive_files(
     target: VersionedTable,
     transform: Callable[[DataFrame], DataFrame],
     files: Iterable[str] | None = None,
+    redo: bool = False,
 ) -> list[Load]:
-    """Carry files from one table into the next, reading only those that it lacks or took from an earlier load."""
+    """Carry files from one table into the next.
+
+    Unless ``redo`` is set, only those are read that the target lacks or took from an earlier load.
+    """
     upstream, base = source.current(), target.current()
     offered, stored = upstream.partitions, {name: segment.load for name, segment in base.partitions.items()}
     wanted = sorted(offered if files is None else set(files))
-    pending = [name for name in wanted if name in offered and stored.get(name) != offered[name].load]
+    pending = [name for name in wanted if name in offered and (redo or stored.get(name) != offered[name].load)]
 
     loads = {}
     if pending:

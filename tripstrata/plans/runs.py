@@ -30,38 +30,42 @@ class RunReport:
         return [month_of_file(load.source_file) for load in self.bronze if load.outcome == MISSING]
 
 
-def run_month(
-    warehouse: Warehouse, source: MonthlyFiles, month: str, publish: bool = True, merge_gold: bool = False
-) -> RunReport:
+def run_month(warehouse: Warehouse, source: MonthlyFiles, month: str, publish: bool = True) -> RunReport:
     """Take one month (``YYYY-MM``) through all layers; its file must have landed.
 
-    ``publish=False`` leaves out the views and their tests. ``merge_gold=True`` updates gold from the new
-    month alone instead of recomputing it from all of silver.
+    ``publish=False`` leaves out the views and their tests.
     """
-    return _after_bronze(warehouse, [bronze.ingest_month(warehouse, source, month)], publish, merge_gold)
+    return _after_bronze(warehouse, [bronze.ingest_month(warehouse, source, month)], publish)
 
 
-def backfill(
-    warehouse: Warehouse, source: MonthlyFiles, first: str, last: str, publish: bool = True, merge_gold: bool = False
-) -> RunReport:
+def backfill(warehouse: Warehouse, source: MonthlyFiles, first: str, last: str, publish: bool = True) -> RunReport:
     """Catch up all months from ``first`` through ``last``, reporting those whose file is missing.
 
     The tables end as after one :func:`run_month` per month, but each layer is written by one job for all
     months together, and gold is computed once.
     """
     files = map(file_of_month, month_range(first, last))
-    return _after_bronze(warehouse, bronze.ingest_files(warehouse, source, files), publish, merge_gold)
+    return _after_bronze(warehouse, bronze.ingest_files(warehouse, source, files), publish)
 
 
-def run_landed(warehouse: Warehouse, source: MonthlyFiles, publish: bool = True, merge_gold: bool = False) -> RunReport:
+def run_landed(warehouse: Warehouse, source: MonthlyFiles, publish: bool = True) -> RunReport:
     """Catch up whichever months have landed, as :func:`backfill` does for a range."""
-    return _after_bronze(warehouse, bronze.ingest_files(warehouse, source), publish, merge_gold)
+    return _after_bronze(warehouse, bronze.ingest_files(warehouse, source), publish)
 
 
-def _after_bronze(warehouse: Warehouse, ingested: list[Load], publish: bool, merge_gold: bool) -> RunReport:
+def refresh_gold(warehouse: Warehouse) -> dict[str, int]:
+    """Replace the gold tables by the warehouse's method, and return the rows written to each."""
+    return incremental.refresh(warehouse) if warehouse.merge_gold else gold.refresh(warehouse)
+
+
+def update_gold(warehouse: Warehouse) -> dict[str, int]:
+    """As :func:`refresh_gold`, but do nothing if silver has not changed since the last refresh."""
+    return {} if gold.is_current(warehouse) else refresh_gold(warehouse)
+
+
+def _after_bronze(warehouse: Warehouse, ingested: list[Load], publish: bool) -> RunReport:
     transformed = silver.transform_files(warehouse, [load.source_file for load in ingested if load.outcome != MISSING])
-    refresh = incremental.refresh if merge_gold else gold.refresh
-    refreshed = {} if gold.is_current(warehouse) else refresh(warehouse)
+    refreshed = update_gold(warehouse)
     verdicts = None
     if publish:
         views.publish(warehouse)

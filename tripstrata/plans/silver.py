@@ -45,12 +45,13 @@ def transform_month(warehouse: Warehouse, month: str) -> Load:
     return load
 
 
-def transform_files(warehouse: Warehouse, files: Iterable[str] | None = None) -> list[Load]:
+def transform_files(warehouse: Warehouse, files: Iterable[str] | None = None, redo: bool = False) -> list[Load]:
     """Bring the named files, or all of bronze's, into silver, and report the rows read and kept for each."""
-    return derive_files(warehouse.bronze, warehouse.silver, partial(silver_rows, limits=warehouse.limits), files)
+    transform = partial(silver_rows, limits=warehouse.limits)
+    return derive_files(warehouse.bronze, warehouse.silver, transform, files, redo)
 
 
-def quarantine_files(warehouse: Warehouse, files: Iterable[str] | None = None) -> list[Load]:
+def quarantine_files(warehouse: Warehouse, files: Iterable[str] | None = None, redo: bool = False) -> list[Load]:
     """Keep the rejected rows of the named files, or of all of bronze's, once each."""
     transform = partial(quarantine_rows, limits=warehouse.limits)
-    return derive_files(warehouse.bronze, warehouse.quarantine, transform, files)
+    return derive_files(warehouse.bronze, warehouse.quarantine, transform, files, redo)

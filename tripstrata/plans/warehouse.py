@@ -22,7 +22,8 @@ class Warehouse:
     """Bronze, silver and gold tables under one root folder. All state lives in that folder.
 
     ``database`` is where the gold tables and views are published in the session's catalog; by default it is
-    named after the root folder.
+    named after the root folder. With ``merge_gold``, jobs update gold from the months that changed instead of
+    recomputing it from all of silver.
     """
 
     def __init__(
@@ -32,6 +33,7 @@ class Warehouse:
         database: str | None = None,
         limits: Limits = DEFAULT_LIMITS,
         report_window: tuple[date, date] = DEFAULT_REPORT_WINDOW,
+        merge_gold: bool = False,
     ):
         self.spark = spark
         self.root = Folder(spark, root).path
@@ -40,6 +42,7 @@ class Warehouse:
             raise ValueError(f"{self.database!r} is not a valid database name")
         self.limits = limits
         self.report_window = report_window
+        self.merge_gold = merge_gold
         self.bronze = VersionedTable(spark, f"{self.root}/bronze/trips", schemas.BRONZE, "_source_file")
         self.silver = VersionedTable(spark, f"{self.root}/silver/trips", schemas.SILVER, "_source_file")
         self.quarantine = VersionedTable(spark, f"{self.root}/quarantine/trips", schemas.QUARANTINE, "source_file")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.times import PLAUSIBLE_MINUTES, micros_between, pickup_date
+from tripstrata.functions.times import has_plausible_duration, micros_between, pickup_date
 from tripstrata.operators.joins import as_lookup
 from tripstrata.operators.quantiles import exact_quantiles
 from tripstrata.reports.places import timed_routes
@@ -47,7 +47,7 @@ def congestion(trips: DataFrame, free_flow_quantile: float = 0.1, min_route_trip
     crosstown rides out of ``travel_time_index``, which is the time taken over the free-flow time.
     """
     minutes, miles = F.col("minutes"), F.col("trip_distance")
-    timed = timed_routes(trips).where(minutes.between(*PLAUSIBLE_MINUTES))
+    timed = timed_routes(trips).where(has_plausible_duration())
     paces = exact_quantiles(timed.withColumn("pace", minutes / miles), ROUTE, "pace", {"free_pace": free_flow_quantile})
     day_kind = F.when(F.col("pickup_day_of_week") < 5, "weekday").otherwise("weekend")
     taken, free = F.sum(minutes), F.sum(miles * F.col("free_pace"))

@@ -1,4 +1,4 @@
-"""Months that the publisher issued again or took back.
+"""Months that change after they were loaded: issued again, taken back, or cleaned by other limits.
 
 Reissued rows carry a ``revision``. The rows of one file and revision are the whole file, so the highest
 revision replaces everything before it, and revisions are never mixed.
@@ -19,7 +19,7 @@ from tripstrata.functions.times import month_label, pickup_date
 from tripstrata.operators.bags import differing_rows
 from tripstrata.operators.cleaning import clean_trips
 from tripstrata.operators.materialize import materialize
-from tripstrata.plans import bronze, gold, silver
+from tripstrata.plans import bronze, runs, silver
 from tripstrata.plans.loading import Load
 from tripstrata.plans.upsert import upsert
 from tripstrata.plans.warehouse import Warehouse
@@ -55,7 +55,7 @@ def restate(warehouse: Warehouse, issues: Issues) -> list[Load]:
     loads = bronze.replace_files(warehouse, issues.rows, issues.revisions)
     silver.transform_files(warehouse, issues.revisions)
     silver.quarantine_files(warehouse, issues.revisions.keys() & warehouse.quarantine.current().partitions.keys())
-    gold.refresh_if_stale(warehouse)
+    runs.update_gold(warehouse)
     return loads
 
 
@@ -68,7 +68,18 @@ def withdraw(warehouse: Warehouse, files: Collection[str]) -> None:
         base = table.current()
         if segments := base.segments_of(files):
             table.commit(base, "delete", drop=segments)
-    gold.refresh_if_stale(warehouse)
+    runs.update_gold(warehouse)
+
+
+def reclean(warehouse: Warehouse) -> list[Load]:
+    """Derive silver and the quarantine anew from bronze after the limits have changed, and bring gold up to date.
+
+    Each month is exchanged in one commit, so readers never miss one. Returns what happened in silver.
+    """
+    loads = silver.transform_files(warehouse, warehouse.silver.current().partitions, redo=True)
+    silver.quarantine_files(warehouse, warehouse.quarantine.current().partitions, redo=True)
+    runs.update_gold(warehouse)
+    return loads
 
 
 def changed_rows(delivered: DataFrame, issues: Issues) -> DataFrame:
