@@ -5,10 +5,9 @@ import os
 import pytest
 
 from tests import awkward_inputs
-from tripstrata.operators.joins import BROADCAST_SETTING
-from tripstrata.operators.quantiles import HOT_KEY_SETTING
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.session import build_session, local_settings, overriding
+from tripstrata.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tripstrata.sources.landing import LandingFolder
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -39,8 +38,8 @@ def spark(tmp_path_factory):
 def tight_size_limits(spark):
     """Make small inputs take the paths of very large ones: no broadcasts, hot keys, and several partitions."""
     settings = {
-        BROADCAST_SETTING: "0",
-        HOT_KEY_SETTING: "20",
+        BROADCAST_BYTES.name: "0",
+        HOT_KEY_ROWS.name: "20",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -45,6 +45,7 @@ SIZE_DEPENDENT = [
     ("reports", "congestion_index"),
     ("reports", "route_duration_percentiles"),
     ("reports", "trips_in_progress"),
+    ("streaming", "stream_dedup_trips"),
     ("streaming", "stream_silver_transform"),
 ]
 

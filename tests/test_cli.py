@@ -3,8 +3,8 @@ from __future__ import annotations
 import pytest
 
 from tests.comparing import tuples
-from tests.rows import frame, land, three_months, trip
-from tripstrata import cli
+from tests.rows import frame, land, retyped, three_months, trip
+from tripstrata import cli, schemas
 from tripstrata.analyses import ANALYSES, Inputs, run_analysis
 from tripstrata.plans import reconciliation, seeding
 from tripstrata.session import in_parallel
@@ -94,3 +94,10 @@ def test_other_limits_move_rows_between_quarantine_and_silver(shell, warehouse,
     assert "replaced (2 rows read, 2 added" in shell("--max-fare 1000 reclean")[1]
     assert warehouse.quarantine.read().isEmpty()
     assert tuples(warehouse.gold("daily_summary").read().select("avg_fare")) == [(305.0,)]
+
+
+def test_the_stream_takes_files_of_a_later_schema(shell, warehouse, landing_path):
+    later = retyped(schemas.TRIP, passenger_count="bigint", district_fee="double")
+    land(landing_path, [trip(passenger_count=2, district_fee=0.75)], later)
+    shell(f"drain --landing {landing_path} --checkpoint {landing_path}-progress")
+    assert tuples(warehouse.bronze.read().select("passenger_count", "district_fee")) == [(2.0, 0.75)]

@@ -92,6 +92,15 @@ def test_spilled_trips_are_inserted_once_under_their_own_file(spark):
     assert {load.outcome for load in silver.transform_files(warehouse)} == {"skipped"}
 
 
+def test_a_later_merge_tells_unnamed_vendors_apart(spark):
+    warehouse = seeding.with_bronze_and_silver(frame(spark, [trip("2024-02-10", month="2024-01", vendorid=6)]))
+    spillover.merge_spilled(warehouse)
+    bronze.ingest_rows(warehouse, frame(spark, [trip("2024-02-10", month="2024-03", vendorid=code) for code in (6, 7)]))
+    silver.transform_files(warehouse)
+    spillover.merge_spilled(warehouse)
+    assert_same_rows(warehouse.silver.read().select("_source_file"), [(JANUARY,), (MARCH,)])
+
+
 @pytest.fixture
 def fragmented(spark, warehouse):
     bronze.ingest_rows(warehouse, frame(spark, [*three_months(), *[trip()] * 10]))

@@ -54,3 +54,9 @@ def test_what_is_left_to_do_shows_in_the_metadata(eventful, landing_path):
     pending = run_analysis("pending_loads", inputs).orderBy("load_order")
     assert tuples(pending.select("next_layer")) == [("silver",), ("bronze",)]
     assert tuples(run_analysis("stale_tables", inputs).select("layer")) == [("silver",)]
+
+
+def test_everything_is_pending_in_an_empty_warehouse(warehouse, landing_path):
+    land(landing_path, [trip()])
+    pending = run_analysis("pending_loads", Inputs(warehouse, landing_path=str(landing_path)))
+    assert tuples(pending.select("file_name", "next_layer")) == [(JANUARY, "bronze")]

@@ -93,6 +93,14 @@ def test_the_forecast_beats_both_naive_forecasts(spark, sample_dir):
     assert error < 1.05 * np.abs(actual - known.mean(axis=1, keepdims=True)).mean()
 
 
+def test_the_outlook_continues_steady_demand(spark):
+    rows = [trip(datetime(2024, 1, 1, 9) + timedelta(day)) for day in range(28) for _ in range(3)]
+    days = forecast.outlook(silver_frame(spark, rows), horizon_days=2).orderBy("pickup_date").collect()
+    assert [day.pickup_date.day for day in days] == [29, 30]
+    assert [day.predicted_trips for day in days] == pytest.approx([3, 3])
+    assert forecast.outlook(silver_frame(spark, [])).isEmpty()
+
+
 def test_the_forecast_learns_weekdays_and_ignores_held_out_days(spark):
     monday = datetime(2024, 1, 1, 9)
     history = [trip(monday + timedelta(day)) for day in range(56) for _ in range(100 if day % 7 == 0 else 10)]

@@ -68,6 +68,7 @@ ANALYSES = {
     "duration_model": (DurationModel().backtest, "silver"),
     "tip_model": (TipModel().backtest, "silver"),
     "zone_demand_forecast": (forecast.backtest, "silver"),
+    "zone_demand_outlook": (forecast.outlook, "silver"),
     "zone_profile_clusters": (clusters.cluster_zones, "silver"),
     "trip_anomaly_scores": (anomalies.score_trips, "silver"),
 }
@@ -112,7 +113,8 @@ class Inputs:
     def listings(self) -> DataFrame:
         if not self.landing_path:
             raise MissingInput("this analysis needs the landing folder")
-        return list_landing(self.warehouse.spark, self.landing_path, self.tables().first().warehouse_id)
+        any_table = self.tables().first()
+        return list_landing(self.warehouse.spark, self.landing_path, any_table.warehouse_id if any_table else 0)
 
 
 def run_analysis(name: str, inputs: Inputs) -> DataFrame:

@@ -123,8 +123,10 @@ def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 @command("drain", "--landing", "--checkpoint")
 def _drain(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Stream all newly landed files into bronze, then stop."""
-    load_bronze(landing_stream(_landing(warehouse, args)), warehouse, args.checkpoint)
+    """Stream all newly landed files into bronze, with the latest month's schema, then stop."""
+    landing = _landing(warehouse, args)
+    if files := landing.files():
+        load_bronze(landing_stream(landing, landing.schema_of(files[-1])), warehouse, args.checkpoint)
     print(f"bronze: {warehouse.bronze.current().total_rows:,} rows")
 
 
@@ -292,6 +294,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     limits, window = Limits(args.max_fare, args.max_distance), tuple(args.report_window)

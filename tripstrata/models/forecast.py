@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tripstrata.reports.demand import daily_pickups
 from tripstrata.sources.literals import small_table
 
+BACKTEST_SCHEMA = "pickup_location_id bigint, pickup_date date, actual_trips bigint, predicted_trips double"
+
 WEEKDAYS = range(7)
 HALF_LIFE_WEEKS = 6
 
@@ -48,12 +50,19 @@ def forecast_pickups(history: DataFrame, first: date, last: date, horizon_days:
     )
 
 
+def outlook(trips: DataFrame, horizon_days: int = 14) -> DataFrame:
+    """Forecast the ``horizon_days`` that follow the last of the silver trips."""
+    pickups = daily_pickups(trips.where(F.col("pickup_location_id").isNotNull()))
+    if not pickups.count:
+        return small_table(trips.sparkSession, [], BACKTEST_SCHEMA).drop("actual_trips")
+    return forecast_pickups(pickups.rows, pickups["first"], pickups["last"], horizon_days)
+
+
 def backtest(trips: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Forecast the last ``horizon_days`` of the silver trips from the days before, beside what happened."""
     pickups = daily_pickups(trips.where(F.col("pickup_location_id").isNotNull()))
     if not pickups.count or (pickups["last"] - pickups["first"]).days < horizon_days:
-        schema = "pickup_location_id bigint, pickup_date date, actual_trips bigint, predicted_trips double"
-        return small_table(trips.sparkSession, [], schema)
+        return small_table(trips.sparkSession, [], BACKTEST_SCHEMA)
 
     keys, known_until = ["pickup_location_id", "pickup_date"], pickups["last"] - timedelta(horizon_days)
     is_known = F.col("pickup_date") <= known_until

@@ -24,6 +24,14 @@ def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The values that occur more than once in a column.
+
+    On a hash of wide rows this finds all rows that may be repeats, and shuffles eight bytes per row to do so.
+    """
+    return rows.groupBy(column).count().where(F.col("count") > 1).select(column)
+
+
 def fingerprint(rows: DataFrame) -> tuple:
     """The row count and the sum of all row hashes: equal for the same rows, repeats included, in any order."""
     # The hash skips nulls, so their positions are hashed as well.

@@ -1,4 +1,4 @@
-"""Joins of trips with lookups whose size is not known in advance."""
+"""Putting tables together: lookups whose size is not known in advance, joins on nullable keys, and unions."""
 
 from __future__ import annotations
 
@@ -6,22 +6,16 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tripstrata.operators.materialize import Materialized, materialize
+from tripstrata.settings import BROADCAST_BYTES
 
-BROADCAST_SETTING = "spark.tripstrata.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
 
 
-def can_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether data of a measured size may be handed whole to a task."""
-    return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def store_lookup(rows: DataFrame) -> Materialized:
     """Compute the small side of a join once, and broadcast it only if it measures small enough.
 
@@ -35,7 +29,7 @@ def store_lookup(rows: DataFrame) -> Materialized:
         if isinstance(column.dataType, (StringType, BinaryType)):
             width += F.coalesce(F.octet_length(column.name), F.lit(0))
     stored = materialize(rows, size=F.sum(width))
-    strategy = "broadcast" if can_broadcast(rows.sparkSession, stored["size"] or 0) else "merge"
+    strategy = "broadcast" if (stored["size"] or 0) <= BROADCAST_BYTES.of(rows.sparkSession) else "merge"
     return replace(stored, rows=stored.rows.hint(strategy))
 
 

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import can_broadcast
 from tripstrata.operators.materialize import LoopState, materialize
+from tripstrata.settings import BROADCAST_BYTES
 
 EDGE_BYTES = 24
 
@@ -26,7 +26,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     ``weight`` is that of the direct edge, if there is one. Weights must be positive.
     """
     stored = materialize(edges.select("source", "target", "weight"))
-    compact = can_broadcast(edges.sparkSession, stored.count * EDGE_BYTES)
+    compact = stored.count * EDGE_BYTES <= BROADCAST_BYTES.of(edges.sparkSession)
     paths = (_paths_in_tasks if compact else _paths_by_joins)(stored.rows)
     return paths.join(stored.rows, ["source", "target"], "left")
 

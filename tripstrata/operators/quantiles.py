@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import store_lookup
 from tripstrata.operators.ordered import running_totals
-
-# A key with more rows than this is too large to be sorted in one piece.
-HOT_KEY_SETTING = "spark.tripstrata.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+from tripstrata.settings import HOT_KEY_ROWS
 
 
 def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column]) -> DataFrame:
@@ -24,8 +21,7 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, positions
 
     Positions count from 1 and are expressions of ``value_count``. Keys and values must not be null.
     """
-    values = rows.select(*keys, value)
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    values, limit = rows.select(*keys, value), HOT_KEY_ROWS.of(rows.sparkSession)
     hot = store_lookup(values.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
     if hot.count:
         small, large = (values.join(hot.rows, list(keys), how) for how in ("left_anti", "left_semi"))

@@ -27,6 +27,7 @@ class RunReport:
 
     @property
     def missing_months(self) -> list[str]:
+        """The requested months (``YYYY-MM``) whose file has not arrived."""
         return [month_of_file(load.source_file) for load in self.bronze if load.outcome == MISSING]
 
 

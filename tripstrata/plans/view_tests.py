@@ -71,6 +71,7 @@ class Verdicts:
         return not self.failed
 
     def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per test, with its number of failures and whether it passed."""
         rows = [(test.model, test.column, test.kind, count, count == 0) for test, count in self.failures]
         schema = "model_name string, column_name string, test_name string, failures bigint, passed boolean"
         return small_table(spark, sorted(rows, key=lambda row: row[:3]), schema)

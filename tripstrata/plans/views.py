@@ -50,11 +50,13 @@ class Report:
         return f"stg_{self.summary.name}"
 
     def staging_sql(self, source: str, window: tuple[date, date]) -> str:
+        """The staging view's query on a gold table."""
         figures = ", ".join(f"{two_decimals_sql(name)} AS {name}" for name in self.summary.figures)
         condition = self.reportable.format(first=f"DATE '{window[0]}'", last=f"DATE '{window[1]}'")
         return f"SELECT {self.summary.key}, total_trips, {figures}, _created_at FROM {source} WHERE {condition}"
 
     def report_sql(self, source: str) -> str:
+        """The report view's query on its staging view."""
         added = ", ".join(f"{value} AS {name}" for name, value in self.adds.items())
         return f"SELECT * EXCEPT (_created_at), {added} FROM {source} ORDER BY {self.order}"
 

@@ -64,6 +64,7 @@ class Warehouse:
         return f"{name_sql(self.database)}.{name_sql(name)}"
 
     def create_database(self) -> None:
+        """Make sure that the catalog has the database in which tables and views are published."""
         location = text_sql(f"{self.root}/catalog")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name_sql(self.database)} LOCATION {location}")
 

@@ -10,6 +10,7 @@ from tripstrata.functions.amounts import is_finite, ratio, sum_where
 from tripstrata.functions.labels import first_match
 from tripstrata.functions.months import file_month, file_of_day
 from tripstrata.functions.times import minutes_between
+from tripstrata.operators.bags import repeated_values
 from tripstrata.operators.checks import evaluate_checks
 from tripstrata.operators.cleaning import in_file_month
 from tripstrata.operators.histograms import value_counts
@@ -32,9 +33,8 @@ def find_duplicates(delivered: DataFrame) -> DataFrame:
     the exact comparison of whole rows runs on those alone; a hash collision merely adds a suspect.
     """
     rows = delivered.where(F.col("tpep_pickup_datetime").isNotNull()).withColumn("ride_hash", F.xxhash64(*RIDE))
-    suspects = rows.groupBy("ride_hash").count().where(F.col("count") > 1).select("ride_hash")
     return (
-        rows.join(as_lookup(suspects), "ride_hash", "left_semi")
+        rows.join(as_lookup(repeated_values(rows, "ride_hash")), "ride_hash", "left_semi")
         .groupBy(*RIDE)
         .agg(
             F.count("*").alias("row_count"),

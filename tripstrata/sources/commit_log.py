@@ -45,6 +45,7 @@ class Segment:
     compacted: bool = False
 
     def stemming_from(self, source: Segment) -> Segment:
+        """This segment, marked as derived from another."""
         return replace(self, load=source.load, revision=source.revision)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstrata.functions.times import month_label
+from tripstrata.operators.bags import repeated_values
+from tripstrata.operators.joins import store_lookup
 from tripstrata.schemas import TRIP, TRIP_COLUMNS
 from tripstrata.sources.commit_log import Version
 from tripstrata.sources.versioned import VersionedTable
@@ -35,18 +37,24 @@ def deduplicate(delivered: DataFrame, table: VersionedTable, checkpoint: str) ->
 
 
 def append_unseen(table: VersionedTable, batch: DataFrame) -> None:
-    """Append the batch's distinct rows that the table lacks. Doing so twice adds nothing."""
-    base = table.current()
-    unseen = (
+    """Append the batch's distinct rows that the table lacks. Doing so twice adds nothing.
+
+    A row whose hash occurs only once is new for certain, and is written where it lies. Only the few others
+    are shuffled and compared in full, so a hash collision cannot drop a row.
+    """
+    base, is_stored = table.current(), F.col("is_stored")
+    rows = (
         _stored_around(table, base, batch)
-        .select(*TRIP_COLUMNS, F.lit(True).alias("stored"))
-        .unionByName(batch.withColumn("stored", F.lit(False)))
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.bool_or("stored").alias("stored"))
-        .where(~F.col("stored"))
-        .select(*TRIP_COLUMNS, _pickup_month())
+        .select(*TRIP_COLUMNS, F.lit(True).alias("is_stored"))
+        .unionByName(batch.withColumn("is_stored", F.lit(False)))
+        .withColumn("row_hash", F.xxhash64(*TRIP_COLUMNS))
     )
-    if segments := table.stage(unseen):
+    with store_lookup(repeated_values(rows, "row_hash")) as suspects:
+        single, alike = (rows.join(suspects.rows, "row_hash", how) for how in ("left_anti", "left_semi"))
+        compared = alike.groupBy(*TRIP_COLUMNS).agg(F.bool_or(is_stored).alias("is_stored"))
+        unseen = compared.unionByName(single.drop("row_hash")).where(~is_stored)
+        segments = table.stage(unseen.select(*TRIP_COLUMNS, _pickup_month()))
+    if segments:
         table.commit(base, "append", segments)
 
 

@@ -19,14 +19,11 @@ from tripstrata.operators.materialize import materialize
 from tripstrata.operators.totals import figure, precise_figure, subtotals
 from tripstrata.plans.upsert import upsert
 from tripstrata.session import overriding
+from tripstrata.settings import STATE_PARTITIONS
 from tripstrata.sources.commit_log import Version
 from tripstrata.sources.versioned import VersionedTable
 from tripstrata.streaming.sinks import drain, once_per_batch
 
-# Scanning tasks aggregate before the shuffle, so state of a few keys per day needs few stores, and each
-# store costs a file per batch.
-STATE_PARTITIONS = 4
-
 WINDOW_KEYS = ("pickup_location_id", "window_start", "window_end")
 ZONE_DEMAND_SCHEMA = (
     "pickup_location_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, "
@@ -76,9 +73,10 @@ def _upsert_updates(
     def sink(changed: DataFrame, _: int) -> None:
         upsert(table, table.current(), changed, keys, keep)
 
-    if not (base := table.current()).schema:
+    spark, base = aggregate.sparkSession, table.current()
+    if not base.schema:
         table.commit(base, "create", schema=aggregate.schema)
-    with overriding(aggregate.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+    with overriding(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS.of(spark))}):
         drain(aggregate.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
@@ -102,6 +100,7 @@ def count_zone_demand(
                 .unionByName(counts.rows)
                 .groupBy(*WINDOW_KEYS, "window_month")
                 .agg(F.sum("total_trips").alias("total_trips"), F.sum("total_passengers").alias("total_passengers"))
+                .hint("rebalance", "window_month")
             )
             table.overwrite(base, merged.select(*base.schema.names), counts["months"], notes)
 

@@ -109,7 +109,8 @@ def reissue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_spilled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge trips from neighbouring months' files into silver, and report the insertions per pickup date."""
-    return spillover.merge_spilled(seeding.with_bronze_and_silver(read_raw_trips(spark, data_dir)))
+    delivered = read_raw_trips(spark, data_dir)
+    return spillover.merge_spilled(seeding.with_silver_only(delivered), bronze.with_provenance(delivered))
 
 
 def expire_versions(spark: SparkSession, data_dir: str) -> DataFrame:
