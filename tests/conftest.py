@@ -39,7 +39,7 @@ def tight_size_limits(spark):
     """Make small inputs take the paths of very large ones: no broadcasts, hot keys, and several partitions."""
     settings = {
         BROADCAST_BYTES.name: "0",
-        HOT_KEY_ROWS.name: "20",
+        HOT_KEY_ROWS.name: "8",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -32,6 +32,15 @@ def test_a_month_is_loaded_once_with_its_provenance(spark, warehouse, landing, l
     assert stored.select("_source_file", "_ingested_at").dropna().distinct().count() == 3
 
 
+def test_a_month_may_be_a_folder_of_parts(warehouse, landing, landing_path):
+    land(landing_path, [trip("2024-02-02")])
+    (landing_path / JANUARY).mkdir()
+    for part in ("part-0.parquet", "yellow_tripdata_2024-01_rest.parquet"):
+        pq.write_table(arrow([trip()], schemas.TRIP), landing_path / JANUARY / part)
+    loads = bronze.ingest_files(warehouse, landing)
+    assert [(load.source_file, load.rows_added) for load in loads] == [(JANUARY, 2), (FEBRUARY, 1)]
+
+
 def test_months_can_be_loaded_from_an_archive(spark, warehouse):
     archive = TripArchive(frame(spark, three_months()))
     assert bronze.ingest_month(warehouse, archive, "2024-02") == Load(FEBRUARY, "loaded", 1, 1, 1)

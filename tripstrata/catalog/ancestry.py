@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.catalog.history import COMMIT_ORDER
 from tripstrata.operators.materialize import LoopState, materialize
-from tripstrata.operators.ordered import BLOCK, with_blocks
+from tripstrata.operators.ordered import BLOCK, hot_keys, with_blocks
 from tripstrata.operators.pointers import find_loops, follow_to_end
 
 
@@ -28,22 +28,7 @@ class Ancestry:
     """
 
     def __init__(self, snapshots: DataFrame):
-        log = snapshots.select("table_id", *COMMIT_ORDER, "parent_snapshot_id")
-        block = Window.partitionBy("table_id", BLOCK).orderBy(*COMMIT_ORDER)
-        continues = F.coalesce(F.col("parent_snapshot_id") == F.lag("snapshot_id").over(block), F.lit(False))
-        opener = F.last(F.when(~F.col("continues"), F.struct("snapshot_id", "index")), ignorenulls=True)
-        self.members = materialize(
-            with_blocks(log, ["table_id", *COMMIT_ORDER])
-            .withColumns({"index": F.row_number().over(block), "continues": continues})
-            .withColumn("opener", opener.over(block.rowsBetween(Window.unboundedPreceding, 0)))
-            .select(
-                "snapshot_id",
-                "table_id",
-                "parent_snapshot_id",
-                F.col("opener.snapshot_id").alias("run"),
-                (F.col("index") - F.col("opener.index") + 1).cast("long").alias("position"),
-            )
-        ).rows
+        self.members = materialize(_fold_into_runs(snapshots)).rows
         parents = self._places().toDF("parent_snapshot_id", "parent_run", "parent_position")
         openers = self.members.where(F.col("position") == 1).select("run", "parent_snapshot_id")
         self.links = materialize(openers.join(parents, "parent_snapshot_id").drop("parent_snapshot_id"))
@@ -92,6 +77,27 @@ class Ancestry:
         return reached
 
 
+def _fold_into_runs(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot's ``run`` and ``position``. A very long log is cut into blocks, and each block opens a run."""
+    log = snapshots.select("table_id", *COMMIT_ORDER, "parent_snapshot_id", F.lit(0).alias(BLOCK))
+    if not hot_keys(log, ["table_id"]).isEmpty():
+        log = with_blocks(log, ["table_id", *COMMIT_ORDER])
+    block = Window.partitionBy("table_id", BLOCK).orderBy(*COMMIT_ORDER)
+    continues = F.coalesce(F.col("parent_snapshot_id") == F.lag("snapshot_id").over(block), F.lit(False))
+    opener = F.last(F.when(~F.col("continues"), F.struct("snapshot_id", "index")), ignorenulls=True)
+    return (
+        log.withColumns({"index": F.row_number().over(block), "continues": continues})
+        .withColumn("opener", opener.over(block.rowsBetween(Window.unboundedPreceding, 0)))
+        .select(
+            "snapshot_id",
+            "table_id",
+            "parent_snapshot_id",
+            F.col("opener.snapshot_id").alias("run"),
+            (F.col("index") - F.col("opener.index") + 1).cast("long").alias("position"),
+        )
+    )
+
+
 def _sizes_around_loops(snapshots: DataFrame) -> DataFrame:
     """Ancestry sizes of snapshots that lead into a loop: the steps up to the loop, plus the loop's length."""
     parents = materialize(snapshots.selectExpr("snapshot_id AS node", "parent_snapshot_id AS target", "table_id")).rows

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import from_epoch_millis
-from tripstrata.operators.ordered import running_totals
+from tripstrata.operators.ordered import with_row_number
 
 COMMIT_ORDER = ("sequence_number", "snapshot_id")
 
@@ -30,13 +30,12 @@ def with_current_marker(snapshots: DataFrame, tables: DataFrame) -> DataFrame:
 
 def list_versions(snapshots: DataFrame, tables: DataFrame) -> DataFrame:
     """Every snapshot with its place in commit order, its UTC time, operation, row counts and current marker."""
-    commits = snapshots.withColumn("commits", F.lit(1))
-    numbered = running_totals(commits, ["table_id"], COMMIT_ORDER, ["commits"])
+    numbered = with_row_number(snapshots, "ordinal", ["table_id"], COMMIT_ORDER)
     whole_second = F.col("timestamp_ms") - F.pmod("timestamp_ms", F.lit(1000))
     return with_current_marker(numbered, tables).select(
         "table_id",
         "snapshot_id",
-        F.col("commits_running").alias("ordinal"),
+        "ordinal",
         from_epoch_millis(whole_second).cast("string").alias("committed_utc"),
         F.coalesce("summary.operation", F.lit("?")).alias("operation"),
         logged_count("added_records").alias("rows_added"),

@@ -18,6 +18,7 @@ MONTH_PATTERN = "[0-9]{4}-(?:0[1-9]|1[0-2])"
 FILE_PATTERN = FILE_PREFIX + MONTH_PATTERN + re.escape(FILE_SUFFIX)
 FILE_GLOB = FILE_PREFIX + "[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}" + FILE_SUFFIX
 MONTH_LENGTH = len("YYYY-MM")
+FILE_NAME_LENGTH = len(FILE_PREFIX) + MONTH_LENGTH + len(FILE_SUFFIX)
 
 
 def checked_month(month: str) -> str:
@@ -70,3 +71,10 @@ def file_of_path(path: Column) -> Column:
     """The trip file's name within a path, also where the file is a folder of Parquet parts."""
     month = F.substring(F.substring_index(path, "/" + FILE_PREFIX, -1), 1, MONTH_LENGTH)
     return F.concat(F.lit(FILE_PREFIX), month, F.lit(FILE_SUFFIX))
+
+
+def scanned_file() -> Column:
+    """The name of the trip file that a scanned row comes from. Only parts of a folder need their path searched."""
+    name = F.col("_metadata.file_name")
+    is_whole_file = name.startswith(FILE_PREFIX) & (F.octet_length(name) == FILE_NAME_LENGTH)
+    return F.when(is_whole_file, name).otherwise(file_of_path(F.col("_metadata.file_path")))

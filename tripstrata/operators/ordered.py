@@ -1,4 +1,4 @@
-"""Running totals that never sort a large group in one task.
+"""Running totals and row numbers that never sort a large group in one task.
 
 A window over a key puts all the key's rows into one task. Here the sort order is cut into blocks of similar
 size instead. Blocks are totalled in parallel, a short window over those totals gives each block its offset,
@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.operators.materialize import materialize
+from tripstrata.settings import HOT_KEY_ROWS
 
 BLOCK = "_block"
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have too many rows to be sorted in one piece."""
+    return rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession)).drop("count")
+
+
 def with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a block number that never decreases along ``order``. Blocks are of similar size however skewed the keys.
 
@@ -39,6 +45,14 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], w
     )
 
 
+def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each key's rows from 1. Blocks are only cut if a key is hot; otherwise one window does it."""
+    if hot_keys(rows, keys).isEmpty():
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    counted = running_totals(rows.withColumn("_rows", F.lit(1)), keys, order, ["_rows"])
+    return counted.select(*rows.columns, F.col("_rows_running").alias(name))
+
+
 def _block_offsets(blocked: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Per key and block, each weight's sum ``_before`` the block and in ``_total`` for the key."""
     along = Window.partitionBy(*keys).orderBy(BLOCK)

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import store_lookup
-from tripstrata.operators.ordered import running_totals
-from tripstrata.settings import HOT_KEY_ROWS
+from tripstrata.operators.ordered import hot_keys, running_totals
 
 
 def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column]) -> DataFrame:
@@ -21,8 +20,8 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, positions
 
     Positions count from 1 and are expressions of ``value_count``. Keys and values must not be null.
     """
-    values, limit = rows.select(*keys, value), HOT_KEY_ROWS.of(rows.sparkSession)
-    hot = store_lookup(values.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
+    values = rows.select(*keys, value)
+    hot = store_lookup(hot_keys(values, keys))
     if hot.count:
         small, large = (values.join(hot.rows, list(keys), how) for how in ("left_anti", "left_semi"))
         ranked = _rank_in_one_piece(small, keys, value).unionByName(_rank_in_blocks(large, keys, value))

@@ -54,17 +54,19 @@ def ingest_month(warehouse: Warehouse, source: MonthlyFiles, month: str) -> Load
 
 def ingest_files(warehouse: Warehouse, source: MonthlyFiles, files: Iterable[str] | None = None) -> list[Load]:
     """Load the named files, or all that have arrived, and report on each in month order."""
-    arrived, stored = set(source.files()), warehouse.bronze.current().partitions
+    base = warehouse.bronze.current()
+    arrived, stored = set(source.files()), base.partitions
     wanted = sorted(arrived if files is None else set(files))
     loads = {}
     for names, delivered in source.scans([name for name in wanted if name in arrived and name not in stored]):
-        loads |= {load.source_file: load for load in ingest_rows(warehouse, delivered, names)}
-    versions = warehouse.bronze.current().number
+        group = _store(warehouse, base, delivered, dict.fromkeys(names, FIRST_ISSUE))
+        loads |= {load.source_file: load for load in group}
+        base = warehouse.bronze.version(group[-1].versions)
     for name in wanted:
         if name not in arrived and name not in stored:
             log.warning("%s has not arrived", name)
-            loads[name] = Load(name, MISSING, versions)
-    return [loads.get(name, Load(name, SKIPPED, versions)) for name in wanted]
+            loads[name] = Load(name, MISSING, base.number)
+    return [loads.get(name, Load(name, SKIPPED, base.number)) for name in wanted]
 
 
 def ingest_rows(warehouse: Warehouse, delivered: DataFrame, files: Iterable[str] | None = None) -> list[Load]:

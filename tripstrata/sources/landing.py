@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripstrata.functions.months import FILE_GLOB, file_of_path
+from tripstrata.functions.months import FILE_GLOB, scanned_file
 from tripstrata.session import in_parallel
 from tripstrata.sources.storage import Folder
 
@@ -28,7 +28,7 @@ class MonthlyFiles(Protocol):
 
 def with_source_file(scan: DataFrame) -> DataFrame:
     """Put the name of each row's monthly file in front of a scan of such files."""
-    return scan.select(file_of_path(F.col("_metadata.file_path")).alias("source_file"), "*")
+    return scan.select(scanned_file().alias("source_file"), "*")
 
 
 class LandingFolder:
