@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, tuples
 from tests.rows import JANUARY, land, three_months, trip
-from tripstrata.plans import gold, reconciliation, runs
+from tripstrata.plans import gold, reconciliation, runs, silver
 from tripstrata.plans.warehouse import Warehouse
 
 
@@ -36,6 +36,15 @@ def test_the_switch_leaves_out_views_and_tests(spark, warehouse, landing, landin
     assert not spark.catalog.databaseExists(warehouse.database)
 
 
+def test_runs_keep_the_quarantine_current_once_it_exists(warehouse, landing, landing_path):
+    land(landing_path, [trip(fare_amount=0.0), trip("2024-02-02", passenger_count=None)])
+    runs.run_month(warehouse, landing, "2024-01", publish=False)
+    assert warehouse.quarantine.current().number == 0
+    silver.quarantine_files(warehouse)
+    runs.run_month(warehouse, landing, "2024-02", publish=False)
+    assert_same_rows(warehouse.quarantine.read().select("reasons"), [("fare_not_positive",), ("passengers_missing",)])
+
+
 def test_a_failed_step_stops_the_later_ones_and_a_restart_finishes(
     spark, warehouse, landing, landing_path, monkeypatch
 ):

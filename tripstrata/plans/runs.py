@@ -65,7 +65,7 @@ def update_gold(warehouse: Warehouse) -> dict[str, int]:
 
 
 def _after_bronze(warehouse: Warehouse, ingested: list[Load], publish: bool) -> RunReport:
-    transformed = silver.transform_files(warehouse, [load.source_file for load in ingested if load.outcome != MISSING])
+    transformed = silver.clean_files(warehouse, [load.source_file for load in ingested if load.outcome != MISSING])
     refreshed = update_gold(warehouse)
     verdicts = None
     if publish:

@@ -5,7 +5,7 @@ Both are written in one stage without a shuffle, from just the bronze months tha
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import datetime
 from functools import partial
 
@@ -55,3 +55,11 @@ def quarantine_files(warehouse: Warehouse, files: Iterable[str] | None = None, r
     """Keep the rejected rows of the named files, or of all of bronze's, once each."""
     transform = partial(quarantine_rows, limits=warehouse.limits)
     return derive_files(warehouse.bronze, warehouse.quarantine, transform, files, redo)
+
+
+def clean_files(warehouse: Warehouse, files: Collection[str], redo: bool = False) -> list[Load]:
+    """Bring files into silver, and into the quarantine if one is being kept. Returns what happened in silver."""
+    loads = transform_files(warehouse, files, redo)
+    if warehouse.quarantine.current().number:
+        quarantine_files(warehouse, files, redo)
+    return loads

@@ -29,8 +29,9 @@ def by_hour_of_week(trips: DataFrame) -> DataFrame:
     hours = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23)))
     week = trips.sparkSession.range(0, 7, numPartitions=1).select("id", hours).toDF(*slot)
     share = percent(F.col("total_trips"), F.sum("total_trips").over(Window.partitionBy("pickup_day_of_week")))
+    # No slot lies outside the week. A left join would have Spark test that by working out every trip's slot twice.
     return (
-        week.join(observed, slot, "left")
+        week.join(observed, slot, "full")
         .fillna(0, ["total_trips"])
         .select(*slot, "total_trips", share.alias("pct_of_weekday_trips"), "avg_fare", "speed_mph")
     )

@@ -1,7 +1,8 @@
 """Months that change after they were loaded: issued again, taken back, or cleaned by other limits.
 
 Reissued rows carry a ``revision``. The rows of one file and revision are the whole file, so the highest
-revision replaces everything before it, and revisions are never mixed.
+revision replaces everything before it, and revisions are never mixed. Spilled trips that had been recovered
+from a replaced file go with it; merging them again brings back those that it still has.
 """
 
 from __future__ import annotations
@@ -53,8 +54,7 @@ def restate(warehouse: Warehouse, issues: Issues) -> list[Load]:
     A revision that is not higher than the stored one is ignored. Returns what happened in bronze.
     """
     loads = bronze.replace_files(warehouse, issues.rows, issues.revisions)
-    silver.transform_files(warehouse, issues.revisions)
-    silver.quarantine_files(warehouse, issues.revisions.keys() & warehouse.quarantine.current().partitions.keys())
+    silver.clean_files(warehouse, issues.revisions)
     runs.update_gold(warehouse)
     return loads
 
@@ -76,8 +76,7 @@ def reclean(warehouse: Warehouse) -> list[Load]:
 
     Each month is exchanged in one commit, so readers never miss one. Returns what happened in silver.
     """
-    loads = silver.transform_files(warehouse, warehouse.silver.current().partitions, redo=True)
-    silver.quarantine_files(warehouse, warehouse.quarantine.current().partitions, redo=True)
+    loads = silver.clean_files(warehouse, warehouse.silver.current().partitions, redo=True)
     runs.update_gold(warehouse)
     return loads
 
