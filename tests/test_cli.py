@@ -95,6 +95,9 @@ def test_other_limits_move_rows_between_quarantine_and_silver(shell, warehouse,
     assert warehouse.quarantine.read().isEmpty()
     assert tuples(warehouse.gold("daily_summary").read().select("avg_fare")) == [(305.0,)]
 
+    land(landing_path, [trip("2024-02-02", fare_amount=600.0)])
+    assert shell(f"run --landing {landing_path} --month 2024-02 --no-publish")[1].count("1 added") == 2
+
 
 def test_the_stream_takes_files_of_a_later_schema(shell, warehouse, landing_path):
     later = retyped(schemas.TRIP, passenger_count="bigint", district_fee="double")

@@ -231,6 +231,14 @@ def _expire(warehouse: Warehouse, args: argparse.Namespace) -> None:
         print(f"never committed: {folder}")
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    window = tuple(args.report_window)
+    warehouse = Warehouse(spark, args.warehouse, args.database, report_window=window, merge_gold=args.merge_gold)
+    stored = warehouse.limits
+    warehouse.limits = Limits(args.max_fare or stored.max_fare, args.max_distance or stored.max_distance)
+    return warehouse
+
+
 def _landing(warehouse: Warehouse, args: argparse.Namespace) -> LandingFolder:
     return LandingFolder(warehouse.spark, args.landing)
 
@@ -281,8 +289,8 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="YYYY-MM-DD",
         help="first and last date of the daily reports",
     )
-    parser.add_argument("--max-fare", type=float, default=Limits.max_fare, help="highest fare of a clean trip")
-    parser.add_argument("--max-distance", type=float, default=Limits.max_distance, help="most miles of a clean trip")
+    parser.add_argument("--max-fare", type=float, help="highest fare of a clean trip from now on")
+    parser.add_argument("--max-distance", type=float, help="most miles of a clean trip from now on")
     parser.add_argument("--merge-gold", action="store_true", help="update gold from the changed months alone")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, options) in COMMANDS.items():
@@ -297,10 +305,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    limits, window = Limits(args.max_fare, args.max_distance), tuple(args.report_window)
-    warehouse = Warehouse(spark or build_session(), args.warehouse, args.database, limits, window, args.merge_gold)
     try:
-        return args.handler(warehouse, args) or 0
+        return args.handler(_warehouse(spark or build_session(), args), args) or 0
     except REFUSALS as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 2

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -28,12 +28,18 @@ class Load:
     rows_added: int = 0
 
 
-def commit_files(table: VersionedTable, base: Version, staged: Iterable[Segment], schema: StructType) -> list[Load]:
+def commit_files(
+    table: VersionedTable,
+    base: Version,
+    staged: Iterable[Segment],
+    schema: StructType,
+    notes: Mapping[str, object] | None = None,
+) -> list[Load]:
     """Commit one version per staged file, in month order. A file that the table already holds is replaced."""
     loads = []
     for segment in staged:
         name, earlier = segment.partition, base.segments_of([segment.partition])
-        base = table.commit(base, "overwrite" if earlier else "append", [segment], earlier, schema)
+        base = table.commit(base, "overwrite" if earlier else "append", [segment], earlier, schema, notes)
         loads.append(Load(name, REPLACED if earlier else LOADED, base.number, segment.rows, segment.rows))
         log.info("%s: version %d adds %d rows of %s", table.path, base.number, segment.rows, name)
     return loads
@@ -50,6 +56,7 @@ def derive_files(
     transform: Callable[[DataFrame], DataFrame],
     files: Iterable[str] | None = None,
     redo: bool = False,
+    notes: Mapping[str, object] | None = None,
 ) -> list[Load]:
     """Carry files from one table into the next.
 
@@ -64,7 +71,7 @@ def derive_files(
     if pending:
         rows = transform(source.scan(upstream, upstream.segments_of(pending)))
         staged = [segment.stemming_from(offered[segment.partition]) for segment in target.stage(rows, pending)]
-        for load in commit_files(target, base, staged, rows.schema):
+        for load in commit_files(target, base, staged, rows.schema, notes):
             loads[load.source_file] = replace(load, rows_read=upstream.rows_of(load.source_file))
     versions = base.number + len(loads)
     for name in wanted:

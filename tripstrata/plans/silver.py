@@ -6,6 +6,7 @@ Both are written in one stage without a shuffle, from just the bronze months tha
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
+from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
@@ -48,7 +49,8 @@ def transform_month(warehouse: Warehouse, month: str) -> Load:
 def transform_files(warehouse: Warehouse, files: Iterable[str] | None = None, redo: bool = False) -> list[Load]:
     """Bring the named files, or all of bronze's, into silver, and report the rows read and kept for each."""
     transform = partial(silver_rows, limits=warehouse.limits)
-    return derive_files(warehouse.bronze, warehouse.silver, transform, files, redo)
+    notes = {"limits": asdict(warehouse.limits)}
+    return derive_files(warehouse.bronze, warehouse.silver, transform, files, redo, notes)
 
 
 def quarantine_files(warehouse: Warehouse, files: Iterable[str] | None = None, redo: bool = False) -> list[Load]:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tripstrata import schemas
 from tripstrata.functions.quoting import name_sql, text_sql
-from tripstrata.operators.cleaning import DEFAULT_LIMITS, Limits
+from tripstrata.operators.cleaning import Limits
 from tripstrata.sources.scratch import new_folder
 from tripstrata.sources.storage import Folder
 from tripstrata.sources.versioned import VersionedTable
@@ -23,7 +23,7 @@ class Warehouse:
 
     ``database`` is where the gold tables and views are published in the session's catalog; by default it is
     named after the root folder. With ``merge_gold``, jobs update gold from the months that changed instead of
-    recomputing it from all of silver.
+    recomputing it from all of silver. Unless ``limits`` are given, those that silver was last cleaned by apply.
     """
 
     def __init__(
@@ -31,7 +31,7 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         database: str | None = None,
-        limits: Limits = DEFAULT_LIMITS,
+        limits: Limits | None = None,
         report_window: tuple[date, date] = DEFAULT_REPORT_WINDOW,
         merge_gold: bool = False,
     ):
@@ -40,13 +40,13 @@ class Warehouse:
         self.database = database or re.sub("[^a-z0-9]+", "_", self.root.rpartition("/")[2].lower())
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"{self.database!r} is not a valid database name")
-        self.limits = limits
         self.report_window = report_window
         self.merge_gold = merge_gold
         self.bronze = VersionedTable(spark, f"{self.root}/bronze/trips", schemas.BRONZE, "_source_file")
         self.silver = VersionedTable(spark, f"{self.root}/silver/trips", schemas.SILVER, "_source_file")
         self.quarantine = VersionedTable(spark, f"{self.root}/quarantine/trips", schemas.QUARANTINE, "source_file")
         self._gold: dict[str, VersionedTable] = {}
+        self.limits = limits or Limits(**self.silver.current().notes.get("limits", {}))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
