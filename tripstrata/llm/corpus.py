@@ -46,6 +46,12 @@ def settle(rows: DataFrame, **aggregates: Column) -> Materialized:
         return materialize(rows, **aggregates)
 
 
+def run_for_effect(rows: DataFrame) -> None:
+    """Run a job whose tasks write their own files, and free its shuffle files."""
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.format("noop").mode("append").save()
+
+
 class IdSet:
     """The values of a ``doc_id`` column, null included, for picking documents.
 

@@ -2,13 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstrata.llm import exact_dedup, warc
-from tripstrata.sources.inputs import read_table
+from tripstrata.llm.language_model import LanguageModel
+from tripstrata.llm.toxicity import ToxicityModel
+from tripstrata.sources.inputs import read_table, read_tables
 from tripstrata.sources.scratch import new_folder
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels of four fifths of them."""
+    documents, labels = read_tables(spark, data_dir, "documents", "labels")
+    held_out = _fold(5) == 0
+    scores = ToxicityModel.fit(documents, labels.where(~held_out)).score(documents)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of six sevenths of them."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _fold(7) == 2
+    model = LanguageModel.fit(documents.where(~held_out))
+    scores = model.score(documents).withColumns(
+        {"held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("long")}
+    )
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, storing equal payloads once, and describe each record as it is read back."""
     archive = warc.Archive(spark, new_folder(spark, "warc"))
@@ -19,3 +43,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, and the number of copies."""
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id as text. A null id counts as the empty text."""
+    return F.crc32(F.concat_ws("", "doc_id")) % folds
