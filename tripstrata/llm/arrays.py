@@ -50,16 +50,6 @@ def group_by_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(changes(keys[order]))
 
 
-def positions_in(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key stands among the sorted ones, and -1 if it is absent."""
-    found = np.full(len(keys), -1)
-    if len(sorted_keys):
-        order = np.argsort(keys)
-        at = np.minimum(np.searchsorted(sorted_keys, keys[order]), len(sorted_keys) - 1)
-        found[order] = np.where(sorted_keys[at] == keys[order], at, -1)
-    return found
-
-
 def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of some whole-number columns. The order of the columns matters."""
     state = GOLDEN

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm import exact_dedup, warc
+from tripstrata.llm.jaccard_join import JaccardJoin
 from tripstrata.llm.language_model import LanguageModel
+from tripstrata.llm.passages import PassageFinder
 from tripstrata.llm.toxicity import ToxicityModel
 from tripstrata.sources.inputs import read_table, read_tables
 from tripstrata.sources.scratch import new_folder
@@ -20,6 +22,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the first one that a chain of near copies connects it to."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a trigram model of six sevenths of them."""
     documents = read_table(spark, data_dir, "documents")
@@ -40,6 +47,11 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of fifty words or more that repeat an earlier document's, each with its source."""
+    return PassageFinder().find_repeats(read_table(spark, data_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, and the number of copies."""
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))

@@ -1,19 +1,19 @@
-"""A join that spreads each key over several tasks."""
+"""Aggregates over a key that may hold a large part of all rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner join of rows, in which one key may be very frequent, with a lookup that has few rows per key.
+def with_aggregates(rows: DataFrame, key: str, spread_by: str, having: str, **aggregates: Column) -> DataFrame:
+    """The rows of the groups that meet a condition, each with its group's aggregates.
 
-    Rows are salted by another column into as many parts as there are shuffle partitions, and a lookup row is
-    copied only to the salts that its key occurs with. ``rows`` is read twice, so it should be a stored table.
+    A window would put a whole group into one task. Here rows are salted by another column into as many parts as
+    there are shuffle partitions, and a group's aggregates are copied only to the salts that it occurs with.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    used = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
-    copies = lookup.join(used, key).withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    groups = salted.groupBy(key).agg(*named, F.collect_set("_salt").alias("_salt")).where(having)
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")).hint("merge"), [key, "_salt"]).drop("_salt")

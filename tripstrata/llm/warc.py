@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm import files, warc_records
 from tripstrata.llm.corpus import settle
-from tripstrata.llm.salting import join_salted
+from tripstrata.llm.salting import with_aggregates
 from tripstrata.llm.workers import arrow_schema, portions, supply_package
 from tripstrata.operators.joins import as_lookup, join_null_safe
 from tripstrata.sources.storage import Folder
@@ -101,9 +101,8 @@ def coalesce_ranges(ranges: Iterable[ByteRange]) -> Iterator[list[ByteRange]]:
 def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
     """The pages that are revisits, and of which page. SHA-256 decides, since SHA-1 collisions can be made."""
     pages = settle(payloads.where(F.length("payload") >= min_bytes).select("page_id", "identity")).rows
-    groups = pages.groupBy("identity").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages"))
-    repeated = join_salted(pages, groups.where("pages > 1").drop("pages"), "identity", spread_by="page_id")
-    return as_lookup(repeated.where("NOT page_id <=> refers_to").distinct())
+    copies = with_aggregates(pages, "identity", "page_id", "pages > 1", pages=F.count("*"), refers_to=F.max("page_id"))
+    return as_lookup(copies.where("NOT page_id <=> refers_to").drop("pages").distinct())
 
 
 def _write_file(

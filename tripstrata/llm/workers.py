@@ -48,10 +48,10 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Cut rows into runs of about ``PORTION_BYTES`` of text. A single text is never cut."""
-    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // PORTION_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+def portions(*texts: pa.Array) -> Iterator[slice]:
+    """Cut rows into runs of about ``PORTION_BYTES`` in some text columns. A single row is never cut."""
+    sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in texts)
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION_BYTES)) + 1).tolist(), len(sizes)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
