@@ -25,6 +25,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def fold(folds: int) -> Column:
+    """A document's fold for holding out, from a checksum of its id as text. A null id counts as the empty text."""
+    return F.crc32(F.concat_ws("", "doc_id")) % folds
+
+
 def parts_needed(spark: SparkSession, amount: int, per_part: int) -> int:
     """Into how many parts to cut some work, so that each is small enough and every core gets one."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_part))

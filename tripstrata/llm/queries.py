@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.llm import exact_dedup, warc
+from tripstrata.llm import exact_dedup, personal_data, secret_scan, warc
+from tripstrata.llm.corpus import fold
+from tripstrata.llm.decontamination import Decontaminator
 from tripstrata.llm.jaccard_join import JaccardJoin
 from tripstrata.llm.language_model import LanguageModel
 from tripstrata.llm.passages import PassageFinder
+from tripstrata.llm.pieces import PieceTokenizer
+from tripstrata.llm.spans import listed
 from tripstrata.llm.toxicity import ToxicityModel
 from tripstrata.sources.inputs import read_table, read_tables
 from tripstrata.sources.scratch import new_folder
@@ -17,7 +23,7 @@ from tripstrata.sources.scratch import new_folder
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from the labels of four fifths of them."""
     documents, labels = read_tables(spark, data_dir, "documents", "labels")
-    held_out = _fold(5) == 0
+    held_out = fold(5) == 0
     scores = ToxicityModel.fit(documents, labels.where(~held_out)).score(documents)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
@@ -30,13 +36,11 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a trigram model of six sevenths of them."""
     documents = read_table(spark, data_dir, "documents")
-    held_out = _fold(7) == 2
+    held_out = fold(7) == 2
     model = LanguageModel.fit(documents.where(~held_out))
-    scores = model.score(documents).withColumns(
-        {"held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("long")}
-    )
-    return scores.select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
 
 
@@ -47,16 +51,45 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds, word for word or with other values."""
+    documents, benchmark = read_tables(spark, data_dir, "documents", "benchmark")
+    return Decontaminator(benchmark).verdicts(documents)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of fifty words or more that repeat an earlier document's, each with its source."""
     return PassageFinder().find_repeats(read_table(spark, data_dir, "documents"))
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether decoding them gives its text again."""
+    return PieceTokenizer().encode(read_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's credentials, with counts and a checksum of those that the rules find."""
+    documents = read_table(spark, data_dir, "documents")
+    found = secret_scan.SecretScanner.fit(documents).scan(documents)
+    return _span_summary(found, secret_scan.RULES, lambda span: span["kind"] != secret_scan.TAGGED)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, and the number of copies."""
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
 
 
-def _fold(folds: int) -> Column:
-    """A document's fold, from a checksum of its id as text. A null id counts as the empty text."""
-    return F.crc32(F.concat_ws("", "doc_id")) % folds
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, with counts and a checksum of what the rules find."""
+    found = personal_data.PersonalDataFinder().find(read_table(spark, data_dir, "documents"))
+    return _span_summary(found, personal_data.RULES, lambda span: span["by_rule"])
+
+
+def _span_summary(found: DataFrame, kinds: Iterable[str], is_by_rule: Callable[[Column], Column]) -> DataFrame:
+    def count(kind: str) -> Column:
+        return F.size(F.filter("by_rule", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    checksum = F.sha2(listed(F.col("by_rule")), 256).alias("base_sha256")
+    return found.withColumn("by_rule", F.filter("spans", is_by_rule)).select(
+        "doc_id", *map(count, kinds), checksum, listed(F.col("spans")).alias("spans")
+    )
