@@ -178,7 +178,8 @@ def _store_ngrams(ngrams: list[HashTable], n: int, shard: int, rows: pa.Table) -
     words, values = np.split(blocks.sum_equal(blocks.unpack(rows, n + fields), n), [n])
     ngrams[n - 1].write_shard(shard, hash_rows(words), values)
     if n > 1:
-        count = values[0]
+        # A run of starts is a context but never an n-gram, and so has no count.
+        words, count = words[:, values[0] > 0], values[0][values[0] > 0]
         yield _send(ngrams, n - 1, blocks.records_of(*words[1:], 1, 0, 0, 0, 0))
         yield _send(ngrams, n - 1, blocks.records_of(*words[:-1], 0, count, count == 1, count == 2, count > 2))
 
