@@ -61,11 +61,14 @@ def test_what_counts_as_evidence(spark, model):
 
 def test_each_class_model_is_a_distribution_but_for_the_mass_of_unknown_words(spark):
     texts = [insulting(n, 30) for n in range(30)] + [prose(n, 30) for n in range(30, 60)]
-    small = ToxicityModel.fit(corpus(spark, list(enumerate(texts))), labels_of(spark, [(n, int(n < 30)) for n in range(60)]))
+    labels = labels_of(spark, [(number, int(number < 30)) for number in range(60)])
+    small = ToxicityModel.fit(corpus(spark, list(enumerate(texts))), labels)
     known = {word for text in texts for word in text.split()}
     unknown = {word[:4] + "qq" for word in known if len(word) >= 4} | {"qqqq"}
-    for first, both in zip(*(small._compare(pa.array(each))[:2] for each in (["ka"], [f"ka {w}" for w in known | unknown]))):
-        assert 0.97 < sum(math.exp(2 * mean - first[0]) for mean in both) <= 1
+    continued = enumerate(["ka", *(f"ka {word}" for word in known | unknown)])
+    alone, *pairs = small.score(corpus(spark, list(continued))).orderBy("doc_id").collect()
+    for mean in ("toxic_log_likelihood", "ordinary_log_likelihood"):
+        assert 0.97 < sum(math.exp(2 * pair[mean] - alone[mean]) for pair in pairs) <= 1
 
 
 def test_odd_rows_are_scored_and_kept(spark, model):

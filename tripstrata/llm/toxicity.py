@@ -42,7 +42,7 @@ MAX_CHANCE_FINDINGS = 10
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 CLASSES = ("toxic", "ordinary")
-LIKELIHOODS = "toxic_log_likelihood double, ordinary_log_likelihood double, passage_margin double"
+LIKELIHOODS = "n_words long, toxic_log_likelihood double, ordinary_log_likelihood double, passage_margin double"
 
 _OCCURRENCE_FIELDS = ("is_toxic", "stem", "word", "context", "pair", "earlier", "pair_texts", "word_texts", "stem_texts")
 
@@ -60,6 +60,7 @@ class ToxicityModel:
     pairs: HashTable
     stem_norms: list[float]
     word_norms: list[float]
+    corpus_share: float
     weights: tuple[float, float, float] = (-math.inf, 0.0, 0.0)
 
     @classmethod
@@ -105,25 +106,29 @@ class ToxicityModel:
         stems, words, keys = self.stems.get(stem_keys), self.words.get(word_keys), word_keys[tokens.codes]
         contexts = _previous(keys, tokens.bounds)
         pairs = self.pairs.get(hash_rows([contexts, keys]))
-        known_stems = self.stem_norms[1] + self.stem_norms[3]
+        # All unknown stems together count as one, and a stem's mass is spread over its words and an unknown one.
+        stem_shares, per_word = np.where(stems[0], stems[1], self.corpus_share), np.maximum(stems[0], 1) / (stems[0] + 1)
         logs = []
         for number, name in enumerate(CLASSES):
             norms = slice(2 * number, 2 * number + 2)
-            of_stem = _interpolate(name, stems, self.stem_norms[norms], 1 / (known_stems + 1))
-            of_word = _interpolate(name, words, self.word_norms[norms], of_stem / (stems[0] + 1))
+            all_stems = self.stem_norms[norms][0] + _part(name, self.corpus_share)
+            of_word = _interpolate(name, words, self.word_norms[norms], _part(name, stem_shares) * per_word / all_stems)
             following = [_previous(field[tokens.codes], tokens.bounds) for field in words[2:][norms]]
             logs.append(np.log(_interpolate(name, pairs, following, of_word[tokens.codes])))
-        lengths = np.maximum(np.diff(tokens.bounds), 1)
-        means = [row_sums(each, tokens.bounds) / lengths for each in logs]
-        return [*means, _worst_passage(logs[0] - logs[1], tokens.bounds)]
+        lengths = np.diff(tokens.bounds)
+        means = [row_sums(each, tokens.bounds) / np.maximum(lengths, 1) for each in logs]
+        return [lengths, *means, _worst_passage(logs[0] - logs[1], tokens.bounds)]
 
 
-def _interpolate(name: str, entries: np.ndarray, norms: list, backoff: np.ndarray | float) -> np.ndarray:
+def _part(name: str, share: np.ndarray | Column | float) -> np.ndarray | Column | float:
+    return share if name == "toxic" else 1 - share
+
+
+def _interpolate(name: str, entries: np.ndarray, norms: list, backoff: np.ndarray) -> np.ndarray:
     """One Kneser-Ney step of a class: its share of the discounted count, plus the freed mass times the backoff."""
-    count, share = entries[0], entries[1] if name == "toxic" else 1 - entries[1]
-    total, types = norms
-    mass = np.maximum(count - DISCOUNT, 0) * share + DISCOUNT * types * backoff
-    return np.divide(mass, total, out=np.broadcast_to(backoff, mass.shape).copy(), where=np.greater(total, 0))
+    (count, share), (total, types) = entries[:2], norms
+    mass = np.maximum(count - DISCOUNT, 0) * _part(name, share) + DISCOUNT * types * backoff
+    return np.divide(mass, total, out=backoff.copy(), where=np.greater(total, 0))
 
 
 def _worst_passage(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -136,7 +141,9 @@ def _worst_passage(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _margins(likelihoods: Column) -> tuple[Column, Column]:
-    return likelihoods["toxic_log_likelihood"] - likelihoods["ordinary_log_likelihood"], likelihoods["passage_margin"]
+    """The margins of a whole text and of its worst passage. The mean of very few words counts for less."""
+    whole, words = likelihoods["toxic_log_likelihood"] - likelihoods["ordinary_log_likelihood"], likelihoods["n_words"]
+    return whole * words / (words + PASSAGE_WORDS), likelihoods["passage_margin"]
 
 
 def _expressions(texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
@@ -181,7 +188,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([column.astype(np.int64) for column in columns], _OCCURRENCE_FIELDS)
 
 
-def _estimate(examples: DataFrame) -> tuple[HashTable, HashTable, HashTable, list[float], list[float]]:
+def _estimate(examples: DataFrame) -> tuple[HashTable, HashTable, HashTable, list[float], list[float], float]:
     """Count pairs, words and stems, settle their shares from the stems down, and store the three tables."""
     pairs, words, stems = _count(examples)
     totals = stems.rows.agg(*(F.sum(name) for name in CLASSES)).first()
@@ -201,7 +208,7 @@ def _estimate(examples: DataFrame) -> tuple[HashTable, HashTable, HashTable, lis
     ]
     with pairs, words, stems:
         norms = [[value or 0.0 for value in rows.agg(*_norms()).first()] for rows in (stem_rows, word_rows)]
-        return *(_store(rows, stored.count) for rows, stored in contents), *norms
+        return *(_store(rows, stored.count) for rows, stored in contents), *norms, corpus_share
 
 
 def _count(examples: DataFrame) -> tuple:
@@ -242,9 +249,8 @@ def _share(inherited: Column, expressions: int) -> Column:
 
 
 def _norms() -> list[Column]:
-    shares = {"toxic": F.col("share"), "ordinary": 1 - F.col("share")}
-    parts = {"total": F.col("count"), "types": F.lit(1)}
-    return [F.sum(shares[name] * part).alias(f"{name}_{what}") for name in CLASSES for what, part in parts.items()]
+    shares, summed = {name: _part(name, F.col("share")) for name in CLASSES}, {"total": F.col("count"), "types": 1}
+    return [F.sum(shares[name] * value).alias(f"{name}_{what}") for name in CLASSES for what, value in summed.items()]
 
 
 def _store(rows: DataFrame, count: int) -> HashTable:
