@@ -44,7 +44,8 @@ def test_repeats_are_found_with_their_exact_offsets_and_first_source(spark):
     def span(number):
         return texts[number].index(passages[number]), texts[number].index(passages[number]) + len(passages[number])
 
-    assert_same_rows(found, [(n, *span(n), 50 + n % 20 * 3, n % 20, *span(n % 20), 1.0) for n in range(20, 80)])
+    expected = [(n, *span(n), 50 + n % 20 * 3, *span(n), n % 20, *span(n % 20), 1.0) for n in range(20, 80)]
+    assert_same_rows(found, expected)
 
 
 def test_edited_passages_are_found_and_every_finding_is_true(spark):

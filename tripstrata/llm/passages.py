@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.arrays import changes, owners
@@ -31,7 +31,7 @@ from tripstrata.llm.tokens import SHINGLE_WORDS, Tokens, shingles_of, words_of
 from tripstrata.llm.workers import arrow_schema, portions, valid_text
 
 REPEATS = (
-    "doc_id long, start long, end long, n_words long, "
+    "doc_id long, start long, end long, n_words long, shared_start long, shared_end long, "
     "source_doc_id long, source_start long, source_end long, similarity double"
 )
 
@@ -54,8 +54,10 @@ class PassageFinder(Census):
     def find_repeats(self, documents: DataFrame) -> DataFrame:
         """One row per verified passage and source, with the columns in ``REPEATS``; the source has the lower id.
 
-        Offsets are in code points, with the end excluded. Case in A to Z and white space do not matter. Repeats
-        within one document or id do not count, and null texts and rows without an id have none.
+        Offsets are in code points, with the end excluded. The *shared* part of a passage runs from its first to its
+        last shingle that the source has too; a passage whose shared part lies within another's is left out. Case in
+        A to Z and white space do not matter. Repeats within one document or id do not count, and null texts and
+        rows without an id have none.
         """
         texts = texts_of(documents).dropna()
         candidates = settle(self.take(texts)).rows
@@ -65,11 +67,16 @@ class PassageFinder(Census):
             "length(string(substring(whole, 1, int(source_from)))) AS source_offset",
             "make_valid_utf8(string(substring(whole, int(source_from + 1), int(source_to - source_from)))) AS source",
         )
-        return pairs.mapInArrow(partial(self._verify, arrow_schema(REPEATS)), REPEATS).distinct()
+        verified = pairs.mapInArrow(partial(self._verify, arrow_schema(REPEATS)), REPEATS)
+        order = "shared_start", F.desc("shared_end"), F.desc("similarity"), "source_doc_id", "source_start"
+        earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        reached = F.coalesce(F.max("shared_end").over(earlier), F.lit(0))
+        return verified.withColumn("reached", reached).where("shared_end > reached").drop("reached")
 
     def remove_repeats(self, documents: DataFrame) -> DataFrame:
-        """Every row's ``doc_id`` and ``text`` without its repeats, so that only first occurrences stay."""
-        spans = self.find_repeats(documents).groupBy("doc_id").agg(F.expr("collect_set(struct(start, end)) AS spans"))
+        """Every row's ``doc_id`` and ``text`` without the shared parts of its repeats. First occurrences stay."""
+        shared = F.expr("struct(shared_start AS start, shared_end AS end)")
+        spans = self.find_repeats(documents).groupBy("doc_id").agg(F.collect_list(shared).alias("spans"))
         joined = documents.select("doc_id", "text").join(spans, "doc_id", "left")
         return joined.select("doc_id", replace_spans(F.col("text"), F.col("spans"), "").alias("text"))
 
@@ -122,18 +129,26 @@ class PassageFinder(Census):
             own, other = (_rows_of(*shingles_of(side, self.shingle_words)) for side in words)
             found = [(row, *part) for row in range(len(batch)) for part in self._alike_parts(own[row], other[row])]
             if found:
-                rows, here, there, similarity = map(np.array, zip(*found, strict=True))
-                span = self._offsets(words[0], rows, here) + batch["offset"].to_numpy()[rows]
-                source_span = self._offsets(words[1], rows, there) + batch["source_offset"].to_numpy()[rows]
-                n_words = here[:, 1] - here[:, 0] + self.shingle_words - 1
-                columns = [batch["doc_id"].take(rows), *span, n_words, batch["source_doc_id"].take(rows), *source_span]
-                yield pa.record_batch([*columns, similarity], schema=schema)
+                rows, here, shared, there, similarity = map(np.array, zip(*found, strict=True))
+                matched = batch.drop_columns(["passage", "source"]).take(rows)
+                offset, source_offset = matched["offset"].to_numpy(), matched["source_offset"].to_numpy()
+                columns = [
+                    matched["doc_id"],
+                    *(self._offsets(words[0], rows, here) + offset),
+                    here[:, 1] - here[:, 0] + self.shingle_words - 1,
+                    *(self._offsets(words[0], rows, shared) + offset),
+                    matched["source_doc_id"],
+                    *(self._offsets(words[1], rows, there) + source_offset),
+                    similarity,
+                ]
+                yield pa.record_batch(columns, schema=schema)
 
     def _offsets(self, words: Tokens, rows: np.ndarray, shingle_ranges: np.ndarray) -> np.ndarray:
         first, after = shingle_ranges.T + words.bounds[rows]
-        return words.source.code_points(rows, np.stack([words.starts[first], words.ends[after + self.shingle_words - 2]]))
+        last = after + self.shingle_words - 2
+        return words.source.code_points(rows, np.stack([words.starts[first], words.ends[last]]))
 
-    def _alike_parts(self, own: np.ndarray, other: np.ndarray) -> Iterator[tuple[Range, Range, float]]:
+    def _alike_parts(self, own: np.ndarray, other: np.ndarray) -> Iterator[tuple[Range, Range, Range, float]]:
         """Trim two runs of shingles to what they share, and split them at their widest gap until parts are alike."""
         sides = own.tolist(), other.tolist()
         pending = [[(0, len(own)), (0, len(other))]] if min(len(own), len(other)) >= self._width else []
@@ -152,7 +167,7 @@ class PassageFinder(Census):
             similarity = overlap / (len(mine) + len(theirs) - overlap)
             gap, cut, side = max((*_widest_gap(at), side) for side, at in enumerate(shared))
             if similarity >= self.threshold and gap < self._width:
-                yield here, there, similarity
+                yield here, (shared[0][0], shared[0][-1] + 1), there, similarity
             elif gap:
                 for half in ((parts[side][0], cut), (cut, parts[side][1])):
                     pending.append([half if number == side else part for number, part in enumerate(parts)])
