@@ -24,6 +24,9 @@ BLOCK_SCHEMA = pa.schema([("bin", pa.int32()), ("block", pa.binary())])
 
 _HEADER = struct.Struct("<I")
 
+# The bytes of a plane are skewed but not repetitive, so short matches cost more than they save.
+_ENTROPY_CODING = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=6)
+
 
 def records_of(*fields: np.ndarray | int) -> np.ndarray:
     """Records from their fields, of which some may be constants."""
@@ -51,7 +54,7 @@ def pack(bins: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     steps[starts] = records[0][order[starts]]
     fields = [_byte_planes(steps), *(_byte_planes(field[order]) for field in records[1:])]
     widths, planes = bytes(map(len, fields)), [plane for field in fields for plane in field]
-    compressor, blocks = zstandard.ZstdCompressor(level=1), []
+    compressor, blocks = zstandard.ZstdCompressor(compression_params=_ENTROPY_CODING), []
     for start, end in pairwise([*starts.tolist(), len(order)]):
         stream = compressor.compressobj((end - start) * len(planes))
         parts = [stream.compress(each[start:end]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for each in planes]
@@ -90,4 +93,4 @@ def per_bin(blocks: DataFrame, bins: int, work: Callable[[int, pa.Table], Iterab
 
 def _byte_planes(values: np.ndarray) -> np.ndarray:
     width = (int(values.max(initial=0)).bit_length() + 7) // 8
-    return values.astype("<u8", copy=False).view(np.uint8).reshape(len(values), 8)[:, :width].T.copy()
+    return np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(len(values), 8)[:, :width].T.copy()

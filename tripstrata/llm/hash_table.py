@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm import files
-from tripstrata.llm.arrays import changes, hash_rows
+from tripstrata.llm.arrays import changes, hash_rows, list_array
 from tripstrata.llm.corpus import run_for_effect
 
 MAPPED_SHARDS = 16_384
@@ -28,13 +28,22 @@ _HALF = np.uint64(32)
 
 
 class _Shard(NamedTuple):
-    """Sorted hashes, as their upper halves and the rest, and their values as codes into the distinct rows."""
+    """Sorted hashes, as their upper halves and the rest, and a ``palette`` of their distinct rows of values.
+
+    Most keys have the same values, such as a count of one. Only the places of the ``unusual`` keys are listed with
+    their ``codes`` into the palette, followed by a place beyond the last key with the usual code.
+    """
 
     heads: np.ndarray
     tails: np.ndarray
+    unusual: np.ndarray
     codes: np.ndarray
     palette: np.ndarray
 
+    def values_at(self, places: np.ndarray) -> np.ndarray:
+        listed = np.searchsorted(self.unusual, places.astype(self.unusual.dtype))
+        return self.palette.take(self.codes[np.where(self.unusual[listed] == places, listed, -1)], axis=0)
+
 
 @dataclass(frozen=True)
 class HashTable:
@@ -58,12 +67,14 @@ class HashTable:
         """
         heads, tails = self._split(keys)
         order = np.argsort(heads.astype(np.uint64) << _HALF | tails)
-        distinct = pa.array(hash_rows(values.view(np.uint64))).dictionary_encode()
+        distinct = pa.array(hash_rows(values.view(np.uint64))[order]).dictionary_encode()
         codes, examples = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
-        examples[codes] = np.arange(len(codes))
-        palette = pa.FixedSizeListArray.from_arrays(pa.array(_narrow(values[:, examples].T.ravel())), len(values))
-        coded = pa.DictionaryArray.from_arrays(_narrow(codes[order]), palette)
-        batch = pa.record_batch({"head": heads[order], "tail": tails[order], "value": coded})
+        examples[codes] = order
+        usual = np.bincount(codes, minlength=1).argmax()
+        unusual = np.append(np.flatnonzero(codes != usual), len(codes))
+        coded = unusual, np.append(codes, usual)[unusual], values[:, examples].T.ravel()
+        lists = [list_array(each, [0, len(each)]) for each in (heads[order], tails[order], *map(_narrow, coded))]
+        batch = pa.record_batch([*lists, [len(values)]], [*_Shard._fields, "fields"])
         content = pa.BufferOutputStream()
         with pa.ipc.new_file(content, batch.schema) as writer:
             writer.write(batch)
@@ -101,14 +112,14 @@ class HashTable:
                 same_head = (at < len(shard.heads)) & (shard.heads.take(at, mode="clip") == heads[asked])
                 asked, at = asked[same_head], at[same_head]
                 hit = shard.tails[at] == tails[asked]
-                values[order[asked[hit]]] = shard.palette.take(shard.codes[at[hit]], axis=0)
+                values[order[asked[hit]]] = shard.values_at(at[hit])
                 asked, at = asked[~hit], at[~hit] + 1
         return values.T
 
     def values_in(self, shard: int, field: int) -> np.ndarray:
         """One field of all keys in a shard."""
         own = self._open(shard)
-        return own.palette[own.codes, field]
+        return own.values_at(np.arange(len(own.heads)))[:, field]
 
     def _open(self, shard: int) -> _Shard:
         folder = files.mounted_path(self.folder) or SparkFiles.get(posixpath.basename(self.folder))
@@ -126,6 +137,6 @@ def _narrow(values: np.ndarray) -> np.ndarray:
 @lru_cache(MAPPED_SHARDS)
 def _mapped(path: str) -> _Shard:
     with pa.memory_map(path) as mapping:
-        heads, tails, values = pa.ipc.open_file(mapping).get_batch(0).columns
-    palette = values.dictionary.flatten().to_numpy().reshape(-1, values.type.value_type.list_size)
-    return _Shard(heads.to_numpy(), tails.to_numpy(), values.indices.to_numpy(), palette)
+        *lists, fields = pa.ipc.open_file(mapping).get_batch(0).columns
+    *arrays, palette = (each.flatten().to_numpy() for each in lists)
+    return _Shard(*arrays, palette.reshape(-1, fields[0].as_py()))
