@@ -44,6 +44,17 @@ def test_every_record_comes_out_of_the_block_of_its_bin(count):
     assert sorted(seen) == sorted(records.T.tolist()) == sorted(blocks.unpack(packed, 4).T.tolist())
 
 
+def test_records_reach_more_bins_than_a_task_may_address(spark):
+    workers.supply_package(spark)
+    exchange, numbers = blocks.Exchange(bins=20, fan_out=3), np.arange(1_000)
+    sent = [exchange.send(part % 20, blocks.records_of(part)) for part in np.split(numbers, 10)]
+    assert max(map(len, sent)) == 3
+    delivered = exchange.deliver(spark.createDataFrame(pa.Table.from_batches(sent))).toArrow()
+    for own_bin in range(20):
+        (arrived,) = blocks.unpack(delivered.filter(delivered["bin"].to_numpy() == own_bin), 1)
+        assert sorted(arrived) == list(range(own_bin, 1_000, 20))
+
+
 def test_a_hash_table_tells_apart_keys_with_the_same_upper_half(tmp_path):
     generator, table = np.random.default_rng(0), HashTable(str(tmp_path), shards=700)
     keys = np.unique(generator.integers(0, 3, 4_000, np.uint64) << 62 | generator.integers(0, 2**32, 4_000, np.uint64))

@@ -7,7 +7,9 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.texts import ODD_ROWS, corpus, prose, words_in
+from tripstrata.llm.blocks import FAN_OUT
 from tripstrata.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel
+from tripstrata.session import overriding
 
 START, END = "<start of text>", "<end of text>"
 TRAINING = [*ODD_ROWS, *((number, prose(int(number**0.8), 60)) for number in range(150))]
@@ -55,9 +57,10 @@ class PlainKneserNey:
         return len(counts), sum(map(bool, counts)), base, score, 10 ** (-score / len(counts))
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_textbook_formulas(spark, order):
-    model = LanguageModel.fit(corpus(spark, TRAINING), order)
+@pytest.mark.parametrize(("order", "fan_out"), [(1, FAN_OUT.default), (3, FAN_OUT.default), (4, 2)])
+def test_scores_equal_the_textbook_formulas(spark, order, fan_out):
+    with overriding(spark, {FAN_OUT.name: str(fan_out)}):
+        model = LanguageModel.fit(corpus(spark, TRAINING), order)
     plain = PlainKneserNey([text for _, text in TRAINING], order)
     assert model.train_tokens == plain.tokens.total() and model.discounts[-1] != FALLBACK_DISCOUNTS
     rows = TRAINING + UNSEEN
@@ -73,7 +76,8 @@ def test_the_textbook_formulas_are_a_distribution():
 def test_a_stored_model_prefers_the_word_order_that_it_learnt(spark, tmp_path):
     LanguageModel.fit(corpus(spark, [(1, "the cat sat on the mat"), (2, "the dog sat on the rug")]), path=str(tmp_path))
     rows = [(1, "The dog sat on the mat"), (2, "mat the on sat dog the")]
-    perplexity = {row.doc_id: row.perplexity for row in LanguageModel.load(spark, tmp_path).score(corpus(spark, rows)).collect()}
+    scores = LanguageModel.load(spark, tmp_path).score(corpus(spark, rows))
+    perplexity = dict(scores.select("doc_id", "perplexity").collect())
     assert 3 * perplexity[1] < perplexity[2]
 
 

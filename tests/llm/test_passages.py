@@ -6,8 +6,10 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.texts import ODD_ROWS, corpus, edited, jaccard, prose, shingle_set, words_in
 from tripstrata.llm.arrays import bounds_of, hash_rows
+from tripstrata.llm.blocks import FAN_OUT
 from tripstrata.llm.compact_windows import band_signatures, compact_windows
 from tripstrata.llm.passages import PassageFinder
+from tripstrata.session import overriding
 
 
 def framed(seed: int, passage: str) -> str:
@@ -39,7 +41,8 @@ def test_repeats_are_found_with_their_exact_offsets_and_first_source(spark):
     texts = {number: framed(number, passage) for number, passage in passages.items()}
     short = [(100 + number, framed(100 + number, prose(6000, 40))) for number in range(10)]
     within_one = [(200, f"{prose(7000, 80)} " * 3), (201, "again and " * 5_000), (None, texts[0])]
-    found = PassageFinder().find_repeats(corpus(spark, [*texts.items(), *short, *within_one, (79, texts[79]), *ODD_ROWS]))
+    rows = [*texts.items(), *short, *within_one, (79, texts[79]), *ODD_ROWS]
+    found = PassageFinder().find_repeats(corpus(spark, rows))
 
     def span(number):
         return texts[number].index(passages[number]), texts[number].index(passages[number]) + len(passages[number])
@@ -53,9 +56,11 @@ def test_edited_passages_are_found_and_every_finding_is_true(spark):
     texts |= {100 + n: framed(100 + n, edited(prose(5000 + n, 150), n, 2 if n < 40 else 60)) for n in range(60)}
     texts[300] = f"{prose(5000, 150)} {prose(1234, 300)} {prose(5001, 150)}".replace(" ", "\n ").replace("k", "K")
     found = PassageFinder().find_repeats(corpus(spark, list(texts.items()))).collect()
-    assert {(row.doc_id, row.source_doc_id) for row in found} == {(100 + n, n) for n in range(40)} | {(300, 0), (300, 1)}
+    planted = {(100 + number, number) for number in range(40)} | {(300, 0), (300, 1)}
+    assert {(row.doc_id, row.source_doc_id) for row in found} == planted
     for row in found:
-        own, source = texts[row.doc_id][row.start : row.end], texts[row.source_doc_id][row.source_start : row.source_end]
+        own = texts[row.doc_id][row.start : row.end]
+        source = texts[row.source_doc_id][row.source_start : row.source_end]
         assert row.n_words == len(words_in(own)) >= 50
         assert row.similarity == jaccard(shingle_set(own), shingle_set(source)) >= 0.8
 
@@ -63,5 +68,6 @@ def test_edited_passages_are_found_and_every_finding_is_true(spark):
 def test_only_the_first_occurrence_stays(spark):
     passage = prose(1, 60)
     rows = [(1, f"first {passage}"), (2, f"é {passage} between {prose(2, 70)} {passage} last"), (3, passage), (4, None)]
-    cleaned = PassageFinder().remove_repeats(corpus(spark, rows))
+    with overriding(spark, {FAN_OUT.name: "2"}):
+        cleaned = PassageFinder().remove_repeats(corpus(spark, rows))
     assert_same_rows(cleaned, [rows[0], (2, f"é  between {prose(2, 70)}  last"), (3, ""), (4, None)])

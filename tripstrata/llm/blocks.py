@@ -9,20 +9,26 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm.arrays import changes, group_by_key, hash_rows
+from tripstrata.settings import Setting
+
+# A task divides its records among at most this many blocks.
+FAN_OUT = Setting("spark.tripstrata.blockFanOut", 512)
 
 BLOCKS = "bin int, block binary"
 BLOCK_SCHEMA = pa.schema([("bin", pa.int32()), ("block", pa.binary())])
 
-_HEADER = struct.Struct("<I")
+# A block begins with its numbers of records and of fields.
+_HEADER = struct.Struct("<IB")
 
 # The bytes of a plane are skewed but not repetitive, so short matches cost more than they save.
 _ENTROPY_CODING = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=6)
@@ -58,7 +64,7 @@ def pack(bins: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     for start, end in pairwise([*starts.tolist(), len(order)]):
         stream = compressor.compressobj((end - start) * len(planes))
         parts = [stream.compress(each[start:end]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for each in planes]
-        blocks.append(b"".join([_HEADER.pack(end - start), widths, *parts, stream.flush()]))
+        blocks.append(b"".join([_HEADER.pack(end - start, len(fields)), widths, *parts, stream.flush()]))
     return pa.record_batch([bins[order[starts]].astype(np.int32), blocks], schema=BLOCK_SCHEMA)
 
 
@@ -81,14 +87,64 @@ def unpack(blocks: pa.Table, fields: int) -> np.ndarray:
     return records
 
 
-def per_bin(blocks: DataFrame, bins: int, work: Callable[[int, pa.Table], Iterable[pa.RecordBatch]]) -> DataFrame:
-    """Shuffle blocks, and call ``work`` once for every bin, even one without blocks. It yields further blocks."""
+@dataclass(frozen=True)
+class Exchange:
+    """Brings records to one of some ``bins``.
+
+    With very many bins, a task would have but a record or two for each. It then addresses ranges of bins, and
+    further shuffles merge the blocks of a range and divide them again, so that blocks stay large at any scale.
+    """
+
+    bins: int
+    fan_out: int
+
+    @classmethod
+    def over(cls, spark: SparkSession, bins: int) -> Exchange:
+        return cls(bins, max(FAN_OUT.of(spark), 2))
+
+    def send(self, bins: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        """The blocks that a task gives out for records and their bins."""
+        return _addressed(bins.astype(np.int64), records, self._range_sizes()[0])
+
+    def deliver(self, blocks: DataFrame) -> DataFrame:
+        """Turn sent blocks into blocks of single bins."""
+        for size, smaller in pairwise(self._range_sizes()):
+            blocks = _divided(blocks, size, smaller)
+        return blocks
+
+    def per_bin(self, blocks: DataFrame, work: Callable[[int, pa.Table], Iterable[pa.RecordBatch]]) -> DataFrame:
+        """Deliver blocks, and call ``work`` once for every bin, even one without any. It yields further blocks."""
+
+        def apply(key: tuple, rows: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(work(key[0].as_py(), rows), BLOCK_SCHEMA)
+
+        all_bins = blocks.sparkSession.range(self.bins, numPartitions=1).select(F.col("id").cast("int"), F.lit(None))
+        return self.deliver(blocks).union(all_bins).groupBy("bin").applyInArrow(apply, BLOCKS)
+
+    def _range_sizes(self) -> list[int]:
+        sizes = [1]
+        while sizes[0] * self.fan_out < self.bins:
+            sizes.insert(0, sizes[0] * self.fan_out)
+        return sizes
+
+
+def _addressed(bins: np.ndarray, records: np.ndarray, size: int) -> pa.RecordBatch:
+    """Blocks for ranges of ``size`` bins, in which a last field holds each record's place within its range."""
+    return pack(bins, records) if size == 1 else pack(bins // size, records_of(*records, bins % size))
+
+
+def _divided(blocks: DataFrame, size: int, smaller: int) -> DataFrame:
+    def divide(key: tuple, rows: pa.Table) -> pa.Table:
+        records = unpack(rows, _fields_in(rows["block"][0].as_py()))
+        return pa.table(_addressed(key[0].as_py() * size + records[-1].astype(np.int64), records[:-1], smaller))
+
+    # A range is worked on in as many parts as it has bins, so that each part is about as large as a bin.
+    parts = blocks.withColumn("part", F.pmod(F.hash("block"), F.lit(size))).groupBy("bin", "part")
+    return parts.applyInArrow(divide, BLOCKS)
 
-    def apply(key: tuple, rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(work(key[0].as_py(), rows), BLOCK_SCHEMA)
 
-    all_bins = blocks.sparkSession.range(bins, numPartitions=1).select(F.col("id").cast("int"), F.lit(None))
-    return blocks.union(all_bins).groupBy("bin").applyInArrow(apply, BLOCKS)
+def _fields_in(block: bytes) -> int:
+    return _HEADER.unpack_from(block)[1]
 
 
 def _byte_planes(values: np.ndarray) -> np.ndarray:

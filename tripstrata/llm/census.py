@@ -14,7 +14,7 @@ from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripstrata.llm import blocks
@@ -50,15 +50,17 @@ class Census(ABC):
         spark, texts = documents.sparkSession, texts_of(documents)
         supply_package(spark)
         size = text_bytes(texts)
-        chunk = F.pmod(F.hash("doc_id", "text"), F.lit(parts_needed(spark, size, PORTION_BYTES)))
-        steps = _Steps(self, parts_needed(spark, size, TEXT_BYTES_PER_BIN), arrow_schema(self.columns))
+        to_chunks = blocks.Exchange.over(spark, parts_needed(spark, size, PORTION_BYTES))
+        to_bins = blocks.Exchange.over(spark, parts_needed(spark, size, TEXT_BYTES_PER_BIN))
+        steps = _Steps(self, to_bins, to_chunks, arrow_schema(self.columns))
+        chunk = F.pmod(F.hash("doc_id", "text"), F.lit(to_chunks.bins))
 
-        def chunks():
+        def chunks() -> GroupedData:
             return texts.select(chunk.alias("chunk"), "doc_id", valid_text().alias("text")).groupBy("chunk")
 
         # Spark counts the parameters of a grouped function, and would take a method's `self` for one.
         reports = chunks().applyInArrow(lambda own: steps.report(own), blocks.BLOCKS)
-        answers = blocks.per_bin(reports, steps.bins, steps.answer).groupBy("bin")
+        answers = to_chunks.deliver(to_bins.per_bin(reports, steps.answer)).groupBy("bin")
         return chunks().cogroup(answers).applyInArrow(lambda own, news: steps.conclude(own, news), self.columns)
 
 
@@ -67,19 +69,20 @@ class _Steps:
     """The parts of a census that run on the executors."""
 
     census: Census
-    bins: int
+    to_bins: blocks.Exchange
+    to_chunks: blocks.Exchange
     schema: pa.Schema
 
     def report(self, chunk: pa.Table) -> pa.Table:
         keys, values, _, _ = self._observe(chunk)
         records = blocks.records_of(keys, chunk["chunk"][0].as_py(), *values)
-        return pa.table(blocks.pack(keys >> np.uint64(self.census.key_bits), records))
+        return pa.table(self.to_bins.send(keys >> np.uint64(self.census.key_bits), records))
 
     def answer(self, _: int, reports: pa.Table) -> Iterator[pa.RecordBatch]:
         (keys, chunks), values = np.split(blocks.unpack(reports, 2 + self.census.fields), [2])
         _, merged, group = self._merge(keys, values)
         news = np.flatnonzero((merged.take(group, axis=1) != values).any(axis=0))
-        yield blocks.pack(chunks[news], blocks.records_of(keys[news], *merged.take(group[news], axis=1)))
+        yield self.to_chunks.send(chunks[news], blocks.records_of(keys[news], *merged.take(group[news], axis=1)))
 
     def conclude(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         keys, values, group, notes = self._observe(chunk)
@@ -90,7 +93,7 @@ class _Steps:
 
     def _observe(self, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, Any]:
         hashes, values, notes = self.census.observe(chunk["doc_id"].combine_chunks(), chunk["text"].combine_chunks())
-        return *self._merge(hashes % np.uint64(self.bins << self.census.key_bits), values), notes
+        return *self._merge(hashes % np.uint64(self.to_bins.bins << self.census.key_bits), values), notes
 
     def _merge(self, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sorted distinct keys, their merged values, and which of them each given key is."""

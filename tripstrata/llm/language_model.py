@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm import blocks
 from tripstrata.llm.arrays import bounds_of, hash_rows, ranges, row_sums
+from tripstrata.llm.blocks import Exchange
 from tripstrata.llm.corpus import parts_needed, run_for_effect, text_bytes, texts_of
 from tripstrata.llm.hash_table import HashTable
 from tripstrata.llm.tokens import hash_strings, words_of
@@ -71,13 +72,15 @@ class LanguageModel:
         shards = parts_needed(spark, text_bytes(texts), TEXT_BYTES_PER_SHARD)
         vocabulary = HashTable(folder / f"words-{run}", shards)
         ngrams = [HashTable(folder / f"{n}-grams-{run}", shards, tail_bits=16) for n in range(1, order + 1)]
-        words = _blocks_of(texts, partial(_count_words, vocabulary))
-        run_for_effect(blocks.per_bin(words, shards, partial(_store_words, vocabulary)))
+        exchange = Exchange.over(spark, shards)
+
+        words = _blocks_of(texts, partial(_count_words, exchange, vocabulary))
+        run_for_effect(exchange.per_bin(words, partial(_store_words, vocabulary)))
         vocabulary.distribute(spark)
 
-        counts = _blocks_of(texts, partial(_count_longest, vocabulary, ngrams))
+        counts = _blocks_of(texts, partial(_count_longest, exchange, vocabulary, ngrams))
         for n in range(order, 0, -1):
-            counts = blocks.per_bin(counts, shards, partial(_store_ngrams, ngrams, n))
+            counts = exchange.per_bin(counts, partial(_store_ngrams, exchange, ngrams, n))
         run_for_effect(counts)
         for table in ngrams:
             table.distribute(spark)
@@ -132,11 +135,11 @@ def _blocks_of(texts: DataFrame, count: Callable[[pa.Array], pa.RecordBatch]) ->
     return texts.select(valid_text()).mapInArrow(counted, blocks.BLOCKS)
 
 
-def _count_words(vocabulary: HashTable, texts: pa.Array) -> pa.RecordBatch:
+def _count_words(exchange: Exchange, vocabulary: HashTable, texts: pa.Array) -> pa.RecordBatch:
     words = words_of(texts)
     keys = hash_strings(pa.concat_arrays([words.vocabulary, END]))
     counts = np.append(np.bincount(words.codes), len(texts))
-    return blocks.pack(vocabulary.shard_of(keys), blocks.records_of(keys, counts))
+    return exchange.send(vocabulary.shard_of(keys), blocks.records_of(keys, counts))
 
 
 def _store_words(vocabulary: HashTable, shard: int, rows: pa.Table) -> list[pa.RecordBatch]:
@@ -161,18 +164,23 @@ def _numbered_tokens(vocabulary: HashTable, texts: pa.Array, order: int) -> tupl
     return numbered, predicted, bounds_of(lengths)
 
 
-def _count_longest(vocabulary: HashTable, ngrams: list[HashTable], texts: pa.Array) -> pa.RecordBatch:
+def _count_longest(
+    exchange: Exchange, vocabulary: HashTable, ngrams: list[HashTable], texts: pa.Array
+) -> pa.RecordBatch:
     order = len(ngrams)
     (ids, _), predicted, _ = _numbered_tokens(vocabulary, texts, order)
-    return _send(ngrams, order, blocks.records_of(*(ids[predicted + step] for step in range(1 - order, 1)), 1))
+    occurrences = blocks.records_of(*(ids[predicted + step] for step in range(1 - order, 1)), 1)
+    return _send(exchange, ngrams, order, occurrences)
 
 
-def _send(ngrams: list[HashTable], n: int, records: np.ndarray) -> pa.RecordBatch:
+def _send(exchange: Exchange, ngrams: list[HashTable], n: int, records: np.ndarray) -> pa.RecordBatch:
     summed = blocks.sum_equal(records, n)
-    return blocks.pack(ngrams[n - 1].shard_of(hash_rows(summed[:n])), summed)
+    return exchange.send(ngrams[n - 1].shard_of(hash_rows(summed[:n])), summed)
 
 
-def _store_ngrams(ngrams: list[HashTable], n: int, shard: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+def _store_ngrams(
+    exchange: Exchange, ngrams: list[HashTable], n: int, shard: int, rows: pa.Table
+) -> Iterator[pa.RecordBatch]:
     """Finish a shard of one order, and tell the order below what precedes and follows its n-grams."""
     fields = 1 if n == len(ngrams) else NGRAM_FIELDS
     words, values = np.split(blocks.sum_equal(blocks.unpack(rows, n + fields), n), [n])
@@ -180,8 +188,9 @@ def _store_ngrams(ngrams: list[HashTable], n: int, shard: int, rows: pa.Table) -
     if n > 1:
         # A run of starts is a context but never an n-gram, and so has no count.
         words, count = words[:, values[0] > 0], values[0][values[0] > 0]
-        yield _send(ngrams, n - 1, blocks.records_of(*words[1:], 1, 0, 0, 0, 0))
-        yield _send(ngrams, n - 1, blocks.records_of(*words[:-1], 0, count, count == 1, count == 2, count > 2))
+        below = partial(_send, exchange, ngrams, n - 1)
+        yield below(blocks.records_of(*words[1:], 1, 0, 0, 0, 0))
+        yield below(blocks.records_of(*words[:-1], 0, count, count == 1, count == 2, count > 2))
 
 
 def _counts_of_counts(spark: SparkSession, tables: list[HashTable]) -> list[list[int]]:
