@@ -30,7 +30,7 @@ CASES = {
     "who painted the sleeping dog": None,
     "13 + 7 * 3 - 9 / 5": None,
 }
-ROWS = [(number, f"{prose(100 + number, 50)} so {text} so {prose(200 + number, 9)}") for number, text in enumerate(CASES)]
+ROWS = [(n, f"{prose(100 + n, 50)} so {text} so {prose(200 + n, 9)}") for n, text in enumerate(CASES)]
 
 
 def decontaminator(spark, items) -> Decontaminator:

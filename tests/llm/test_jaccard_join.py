@@ -66,7 +66,8 @@ def test_components_and_pairs_equal_those_of_comparing_all_sets(spark, threshold
 
 
 def test_an_id_with_two_texts_has_the_links_of_both(spark, tight_size_limits):
-    rows = [(5, prose(1, 99)), (5, prose(2, 99)), (1, edited(prose(1, 99), 0, 1)), (9, prose(2, 99)), (None, prose(2, 99))]
+    one, other = prose(1, 99), prose(2, 99)
+    rows = [(5, one), (5, other), (1, edited(one, 0, 1)), (9, other), (None, other)]
     found = JaccardJoin(corpus(spark, rows)).components().drop("n_shingles")
     assert_same_rows(found, [(5, 1), (5, 1), (1, 1), (9, 1), (None, None)])
 
@@ -74,7 +75,7 @@ def test_an_id_with_two_texts_has_the_links_of_both(spark, tight_size_limits):
 def test_the_tree_loses_no_similar_set_and_prunes_most_others():
     generator = np.random.default_rng(0)
     families = generator.integers(-(2**63), 2**63, (20, 100))
-    sets = [generator.choice(families[number % 20], generator.integers(70, 101), replace=False) for number in range(300)]
+    sets = [generator.choice(families[n % 20], generator.integers(70, 101), replace=False) for n in range(300)]
     sizes = np.array([len(each) for each in sets])
     points = count_vectors(np.concatenate(sets), bounds_of(sizes))
     tree = RTree(points, sizes)

@@ -10,7 +10,7 @@ from tests.llm.texts import ODD_ROWS, corpus, prose
 from tripstrata.llm.personal_data import PersonalDataFinder
 from tripstrata.sources.literals import small_table
 
-BITS = ["a", "b.c", "@", ".", "+", "-", " ", "(", "1", "00", "25", "256", ".7.8", "4111 1111 1111 1111", "\U0001f600", "\x01"]
+BITS = [*"a@.+- (1\U0001f600\x01", "b.c", "00", "25", "256", ".7.8", "4111 1111 1111 1111"]
 
 
 def plain_rule_spans(text: str) -> list[tuple[str, int, int]]:

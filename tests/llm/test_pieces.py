@@ -15,7 +15,7 @@ from tripstrata.llm.pieces import DEFAULT_MODEL, SPACE, PieceTokenizer
 from tripstrata.llm.viterbi import MergeViterbi, UnigramViterbi
 from tripstrata.sources.literals import small_table
 
-BITS = [" ", "  ", " " * 17, "\n", "\t", "a", "aa", "the", "ing", "-", "=", "0", "é", "ж", "梦", "\U0001f9ff", "<s>", SPACE]
+BITS = [*" \n\ta-=0éж梦\U0001f9ff", "  ", " " * 17, "aa", "the", "ing", "<s>", SPACE]
 ROWS = [
     *ODD_ROWS,
     *((number, "".join(random.Random(number).choices(BITS, k=number % 60))) for number in range(400)),

@@ -12,7 +12,7 @@ import corpus_pipeline
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm import test_personal_data, test_secret_scan
 from tests.llm.test_toxicity import insulting
-from tests.llm.texts import ODD_ROWS, corpus, edited, prose
+from tests.llm.texts import ODD_ROWS, corpus, edited, prose, words_in
 from tripstrata.crosscheck import statement
 from tripstrata.llm import queries
 from tripstrata.operators.materialize import materialize
@@ -70,18 +70,30 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, sample_d
 
 
 def test_every_whole_benchmark_item_in_a_document_is_found(spark, sample_dir):
-    texts, items = column_of(sample_dir, "documents", "doc_id", "text"), column_of(sample_dir, "benchmark", "item_id", "text")
+    texts = column_of(sample_dir, "documents", "doc_id", "text")
+    items = column_of(sample_dir, "benchmark", "item_id", "text")
     whole = {(doc_id, item_id) for doc_id, text in texts.items() for item_id, item in items.items() if item in text}
-    found = {(row.doc_id, item) for row in queries.benchmark_leaks(spark, sample_dir).collect() for item in row.item_ids}
+    found = set(queries.benchmark_leaks(spark, sample_dir).selectExpr("doc_id", "explode(item_ids)").collect())
     assert whole and whole <= found and len(found) <= 1.2 * len(whole)
 
 
+def test_every_document_that_repeats_fifty_words_of_an_earlier_one_is_found(spark, sample_dir):
+    first_holders, repeating = {}, set()
+    for doc_id, text in sorted(column_of(sample_dir, "documents", "doc_id", "text").items()):
+        words = words_in(text)
+        runs = {hash(tuple(words[at : at + 50])) for at in range(len(words) - 49)}
+        if {first_holders.setdefault(run, doc_id) for run in runs} - {doc_id}:
+            repeating.add(doc_id)
+    found = {row.doc_id for row in queries.repeated_passages(spark, sample_dir).collect()}
+    assert repeating and repeating <= found and len(found) <= 1.2 * len(repeating)
+
+
 def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     toxic = [(number, insulting(number, 50)) for number in range(40)]
     exact = [(40, prose(150, 100).replace("k", "K")), ODD_ROWS[0], ODD_ROWS[4], ODD_ROWS[7]]
     near, leaking = [(900, edited(prose(151, 100), 0, 1))], [(41, f"{prose(41, 80)} {prose(42, 20)}")]
     rows = [*toxic, exact[0], *near, *leaking, *((n, prose(n, 100)) for n in range(100, 200)), *ODD_ROWS]
-    pq.write_table(pa.table({"doc_id": range(200), "toxic": [int(n < 40) for n in range(200)]}), tmp_path / "labels.parquet")
+    pq.write_table(pa.table({"doc_id": range(200), "toxic": [1] * 40 + [0] * 160}), tmp_path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [prose(42, 20)]}), tmp_path / "benchmark.parquet")
     docs = corpus(spark, rows)
     for (_, stage), dropped in zip(corpus_pipeline.STAGES[:-1], [toxic, exact, near, leaking], strict=True):

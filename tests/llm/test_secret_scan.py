@@ -17,7 +17,7 @@ from tripstrata.llm.arrays import bounds_of
 from tripstrata.llm.secret_scan import TAGGED, SecretScanner
 from tripstrata.sources.literals import small_table
 
-BITS = ["PassWord", "api_key", "APIKEY", "toKen", "secret", "=", ": ", " ", '"', "AKIA", "0A1B2C3", "deadbeef", "é", "."]
+BITS = [*'= "é.', ": ", "PassWord", "api_key", "APIKEY", "toKen", "secret", "AKIA", "0A1B2C3", "deadbeef"]
 
 
 def plain_rule_spans(text: str) -> list[tuple[str, int, int]]:
@@ -82,11 +82,13 @@ def test_the_tagger_finds_unseen_secrets_that_no_rule_knows(spark, scanner):
     generator, texts, wanted = random.Random(1), [], set()
     for number in range(200):
         key = "".join(generator.choices(string.ascii_letters + string.digits, k=32))
-        lead, secret = [("Bearer ", key), ("", f"zq_{key}"), ("PWD: ", key[:11]), ("pin ", str(7000 + number))][number % 4]
+        kinds = [("Bearer ", key), ("", f"zq_{key}"), ("PWD: ", key[:11]), ("pin ", str(7000 + number))]
+        lead, secret = kinds[number % len(kinds)]
         before = f"{prose(9000 + number, 30)} {lead}"
         texts.append(f"{before}{secret} {prose(-9000 - number, 30)}")
         wanted.add((number, len(before), len(before) + len(secret)))
-    harmless = "see https://example.org/docs/index on 2024-03-01, ask jo.17@example.org at 10.0.0.12 about HttpRequestBuilder"
+    harmless = "see https://example.org/docs/index on 2024-03-01, ask jo.17@example.org at 10.0.0.12"
+    harmless += " about HttpRequestBuilder"
     texts += [f"{prose(number, 100)} {harmless} the password is unknown" for number in range(5000, 5200)]
     rows = scanner.scan(corpus(spark, list(enumerate(texts)))).collect()
     found = {(row.doc_id, span.start, span.end) for row in rows for span in row.spans}

@@ -3,7 +3,6 @@ from __future__ import annotations
 import math
 import random
 
-import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows

@@ -70,7 +70,8 @@ class ChainCrf:
         # Once a token is outside, an inside tag after it has to become a beginning.
         lead[:-1] -= np.maximum(scores[1:, INSIDE] - scores[1:, BEGIN], 0)
         doubtful = np.flatnonzero(lead <= self._most_transitions_can_gain())
-        firsts = np.flatnonzero(changes(doubtful - np.arange(len(doubtful)), np.searchsorted(bounds, doubtful, "right")))
+        texts = np.searchsorted(bounds, doubtful, "right")
+        firsts = np.flatnonzero(changes(doubtful - np.arange(len(doubtful)), texts))
         lengths = np.diff(firsts, append=len(doubtful))
         tags = np.full(len(scores), OUTSIDE, np.int8)
         for length in np.unique(lengths):

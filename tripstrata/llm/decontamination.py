@@ -45,9 +45,9 @@ class Decontaminator:
             F.size(F.array_distinct(covered)).alias("matched_tokens"), _distinct_count("copied").alias("copied_tokens")
         )
         share = F.col("matched_tokens") / F.col("item_tokens")
-        return per_item.where((F.col("matched_tokens") >= self.min_tokens) | (share >= self.min_share)).select(
-            *ROW, "item_id", "matched_tokens", share.alias("share"), F.expr("copied_tokens = matched_tokens AS verbatim")
-        )
+        leaked = per_item.where((F.col("matched_tokens") >= self.min_tokens) | (share >= self.min_share))
+        verbatim = F.expr("copied_tokens = matched_tokens AS verbatim")
+        return leaked.select(*ROW, "item_id", "matched_tokens", share.alias("share"), verbatim)
 
     def verdicts(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``contaminated``, the ``item_ids``, and the most tokens matched of any one item.
@@ -105,8 +105,8 @@ class Decontaminator:
             .withColumn("width", F.least("item_tokens", F.lit(self.window)))
             .withColumn("template", F.explode(F.array("template", caseless)))
         )
-        original = F.array_join("values", " ").alias("original")
-        return self._windows(forms).select("key", "width", *ITEM, F.expr("position AS item_position"), original).distinct()
+        original, position = F.array_join("values", " ").alias("original"), F.expr("position AS item_position")
+        return self._windows(forms).select("key", "width", *ITEM, position, original).distinct()
 
     def _windows(self, templates: DataFrame) -> DataFrame:
         """Every run of ``width`` tokens with its ``key``. One that is mostly slots is known by its values instead."""

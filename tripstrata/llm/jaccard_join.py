@@ -33,6 +33,7 @@ from tripstrata.llm.rtree import RTree, count_vectors, reaches
 from tripstrata.llm.salting import with_aggregates
 from tripstrata.llm.tokens import SHINGLE_WORDS, shingles_of, words_of
 from tripstrata.operators.joins import as_lookup, store_lookup
+from tripstrata.operators.materialize import Materialized
 
 THRESHOLD = 0.8
 
@@ -118,7 +119,7 @@ class JaccardJoin:
             _places(members, F.col("each") * tiles + _tile(0, "tiles"), probes=False, indexed=True)
         )
 
-    def _connect(self, places: DataFrame):
+    def _connect(self, places: DataFrame) -> Materialized:
         return settle(self._join_tiles(places, _spanning_links, "node long, lower long"))
 
     def _join_tiles(self, places: DataFrame, join: Callable, columns: str) -> DataFrame:
@@ -178,7 +179,8 @@ def _cell_members(sets: DataFrame) -> DataFrame:
     identity = ["doc_id", "digest", "n_shingles"]
     rarest = sets.select(*identity, "indexing", F.expr("posexplode(slice(shared, 1, int(probing))) AS (rank, shingle)"))
     first = F.min(F.when(F.col("rank") < F.col("indexing"), F.col("doc_id")))
-    placed = with_aggregates(rarest, "shingle", "doc_id", "sets > 1 AND cell IS NOT NULL", sets=F.count("*"), cell=first)
+    may_link = "sets > 1 AND cell IS NOT NULL"
+    placed = with_aggregates(rarest, "shingle", "doc_id", may_link, sets=F.count("*"), cell=first)
     return placed.select("cell", *identity).distinct()
 
 
@@ -195,15 +197,15 @@ def _similar_rows(tile: pa.Table, threshold: Fraction, groups: np.ndarray) -> It
     """The similar rows of a tile that are in different ``groups``, which the caller may merge along the way."""
     shingles, bounds = flat_lists(tile["shared"].combine_chunks())
     sizes, probes, is_indexed = (tile[name].to_numpy() for name in ("n_shingles", "probes", "indexed"))
-    points, indexed, sets = count_vectors(shingles, bounds), np.flatnonzero(is_indexed), np.split(shingles, bounds[1:-1])
-    tree = RTree(points[indexed], sizes[indexed])
+    points, indexed = count_vectors(shingles, bounds), np.flatnonzero(is_indexed)
+    tree, sets = RTree(points[indexed], sizes[indexed]), np.split(shingles, bounds[1:-1])
     for row in np.flatnonzero(probes):
         found = indexed[tree.search(points[row], sizes[row], threshold)]
         has_probed = probes[found] & (found < row)
         for other in found[(groups[found] != groups[row]) & ~has_probed]:
             if groups[other] != groups[row]:
-                overlap, both = len(np.intersect1d(sets[row], sets[other], assume_unique=True)), sizes[row] + sizes[other]
-                if reaches(overlap, both, threshold):
+                overlap = len(np.intersect1d(sets[row], sets[other], assume_unique=True))
+                if reaches(overlap, both := sizes[row] + sizes[other], threshold):
                     yield row, other, overlap / (both - overlap)
 
 

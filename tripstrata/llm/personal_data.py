@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tripstrata.llm.corpus import settle, texts_of
 from tripstrata.llm.spans import let, matches, replace_spans
 from tripstrata.operators.joins import as_lookup, join_null_safe, store_lookup
+from tripstrata.sources.literals import small_table
 
 # Rows are told apart by their text as well, since ids may be null or repeated.
 ROW = ["doc_id", "text_hash"]
@@ -116,7 +117,7 @@ class PersonalDataFinder:
     def _bootstrap(self, mentions: DataFrame) -> DataFrame:
         """The (``value``, ``kind``, ``confidence``) of the instances that are personal though no rule says so."""
         edges = settle(mentions.select("value", "rule_kind", F.explode("patterns").alias("pattern")).distinct()).rows
-        given = edges.selectExpr("value", "rule_kind AS kind").limit(0) if self.seeds is None else self.seeds
+        given = small_table(edges.sparkSession, [], "value string, kind string") if self.seeds is None else self.seeds
         given = given.select("value", "kind", F.lit(1.0).alias("confidence")).dropna()
         known = store_lookup(_most_confident(given))
         for _ in range(self.passes):

@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.arrays import bounds_of, hash_rows, list_array, owners
+from tripstrata.llm.arrays import bounds_of, flat_lists, hash_rows, list_array, owners
 from tripstrata.llm.corpus import IdSet, texts_of
 from tripstrata.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf
 from tripstrata.llm.secret_examples import plant
 from tripstrata.llm.secret_features import FEATURE_BITS, templates, tokens_of
 from tripstrata.llm.spans import replace_spans
 from tripstrata.llm.tokens import Tokens
-from tripstrata.llm.workers import per_text, portions, supply_package, valid_text
+from tripstrata.llm.workers import per_text, supply_package, valid_text
 
 MAX_EXAMPLES = 1_000
 SEQUENCES_PER_EXAMPLE = 6
@@ -70,11 +70,12 @@ class SecretScanner:
         examples = examples.select("text", F.lit(None).cast("array<struct<start: int, end: int>>").alias("spans"))
         if marked is not None:
             spans = F.expr("coalesce(transform(spans, span -> struct(span.start, span.end)), array())")
-            examples = examples.union(marked.orderBy(F.xxhash64("text")).limit(max_examples).select(valid_text(), spans))
+            chosen = marked.orderBy(F.xxhash64("text")).limit(max_examples)
+            examples = examples.union(chosen.select(valid_text(), spans))
         sequences = examples.mapInArrow(_sequences, "key long, features array<int>, tags array<int>").toArrow()
         if not len(sequences):
             return cls(None)
-        features, tags = (column.combine_chunks().flatten().to_numpy() for column in sequences.sort_by("key").columns[1:])
+        features, tags = (flat_lists(column.combine_chunks())[0] for column in sequences.sort_by("key").columns[1:])
         shape = len(sequences), SEQUENCE_TOKENS
         return cls(ChainCrf.fit(features.reshape(*shape, -1), tags.reshape(shape), 1 << FEATURE_BITS))
 
@@ -128,24 +129,22 @@ def _labelled(text: str, spans: list[dict] | None) -> tuple[str, list[tuple[int,
     return text, planted + [match.span(1) for _, match in _rule_matches(text)]
 
 
-def _tags(tokens: Tokens, spans: list[list[tuple[int, int]]]) -> np.ndarray:
-    """The tags of the tokens that overlap their text's spans. A span that begins within another continues it."""
+def _tags(tokens: Tokens, spans: list[tuple[int, int]]) -> np.ndarray:
+    """The tags of one text's tokens by the spans that they overlap. A span that begins within another continues it."""
     starts, ends = tokens.source.code_points(owners(tokens.bounds), np.stack([tokens.starts, tokens.ends]))
     tags = np.full(len(starts), OUTSIDE, np.int32)
-    for row, own_spans in enumerate(spans):
-        own = slice(tokens.bounds[row], tokens.bounds[row + 1])
-        for start, end in own_spans:
-            covered = tags[own][np.searchsorted(ends[own], start, "right") : np.searchsorted(starts[own], end)]
-            covered[:1], covered[1:] = np.maximum(covered[:1], BEGIN), INSIDE
+    for start, end in spans:
+        covered = tags[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)]
+        covered[:1], covered[1:] = np.maximum(covered[:1], BEGIN), INSIDE
     return tags
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Training sequences around each example's secrets, and around the longest of its other words."""
-    for example in (row for batch in batches for rows in portions(batch["text"]) for row in batch[rows].to_pylist()):
+    for example in (row for batch in batches for row in batch.to_pylist()):
         text, spans = _labelled(**example)
         tokens = tokens_of(pa.array([text]))
-        tags, count = _tags(tokens, [spans]), len(tokens.codes)
+        tags, count = _tags(tokens, spans), len(tokens.codes)
         if not count:
             continue
         words = np.flatnonzero(np.append(True, tokens.starts[1:] != tokens.ends[:-1]))

@@ -43,13 +43,17 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     # With starts and ends sorted apart, text is uncovered exactly between an end and the next span's start.
     between = F.zip_with(ends, starts, lambda end, start: F.array(end + 1, start - end).cast("array<int>"))
     gaps = F.filter(between, lambda gap: gap[1] >= 0)
-    kept = let(F.split(text, ""), lambda all_: F.transform(gaps, lambda gap: F.array_join(F.slice(all_, gap[0], gap[1]), "")))
+    kept = let(
+        F.split(text, ""),
+        lambda characters: F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap[0], gap[1]), "")),
+    )
     return F.when(text.isNotNull() & (F.size(spans) > 0), F.array_join(kept, replacement)).otherwise(text)
 
 
 def listed(spans: Column) -> Column:
     """Spans that have a ``kind`` as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelt = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelt, ",")
 
 
 def _starts(pieces: Column) -> Column:

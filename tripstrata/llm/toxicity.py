@@ -28,6 +28,7 @@ from tripstrata.llm.hash_table import HashTable
 from tripstrata.llm.tokens import WHITE_SPACE, Tokens, hash_strings, tokenize
 from tripstrata.llm.workers import per_text, portions, supply_package, valid_text
 from tripstrata.operators.joins import as_lookup, stack
+from tripstrata.operators.materialize import Materialized
 from tripstrata.sources.scratch import ScratchFolder
 
 MAX_EXAMPLES_PER_CLASS = 4_000
@@ -44,7 +45,7 @@ SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 CLASSES = ("toxic", "ordinary")
 LIKELIHOODS = "n_words long, toxic_log_likelihood double, ordinary_log_likelihood double, passage_margin double"
 
-_OCCURRENCE_FIELDS = ("is_toxic", "stem", "word", "context", "pair", "earlier", "pair_texts", "word_texts", "stem_texts")
+_OCCURRENCE_FIELDS = "is_toxic stem word context pair earlier pair_texts word_texts stem_texts".split()
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,8 @@ class ToxicityModel:
         contexts = _previous(keys, tokens.bounds)
         pairs = self.pairs.get(hash_rows([contexts, keys]))
         # All unknown stems together count as one, and a stem's mass is spread over its words and an unknown one.
-        stem_shares, per_word = np.where(stems[0], stems[1], self.corpus_share), np.maximum(stems[0], 1) / (stems[0] + 1)
+        stem_shares = np.where(stems[0], stems[1], self.corpus_share)
+        per_word = np.maximum(stems[0], 1) / (stems[0] + 1)
         logs = []
         for number, name in enumerate(CLASSES):
             norms = slice(2 * number, 2 * number + 2)
@@ -211,7 +213,7 @@ def _estimate(examples: DataFrame) -> tuple[HashTable, HashTable, HashTable, lis
         return *(_store(rows, stored.count) for rows, stored in contents), *norms, corpus_share
 
 
-def _count(examples: DataFrame) -> tuple:
+def _count(examples: DataFrame) -> tuple[Materialized, Materialized, Materialized]:
     """Stored pairs, words and stems, each with its continuation ``count`` and its evidence per class.
 
     Evidence is the lesser of an expression's texts and its distinct contexts, so that neither copies of one text

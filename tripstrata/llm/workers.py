@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripstrata.llm.files import write_whole
-from tripstrata.sources.scratch import new_folder
+from tripstrata.sources.scratch import ScratchFolder
 
 # Working arrays take some thirty times the size of the text that they describe.
 PORTION_BYTES = 3 * 1024 * 1024
@@ -37,7 +37,7 @@ def supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as bundle:
         for source in root.rglob("*.py"):
             bundle.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark, 'tripstrata')}.zip"
+    path = f"{ScratchFolder(spark, 'tripstrata').path}.zip"
     write_whole(path, archive.getvalue())
     context.addPyFile(path)
     _supplied.add(context)
