@@ -183,6 +183,21 @@ def test_rate_cards_recover_a_tariff_change_despite_faulty_trips(spark):
     ]
     faulty = [trip(fare_amount=480.0), trip(seconds=None), trip(seconds=-5), trip(ratecodeid=NAN), trip(ratecodeid=2.0)]
     all_alike = [trip(ratecodeid=3.0)] * 30
-    cards = tuples(tariffs.rate_cards(silver_frame(spark, rows + faulty + all_alike)).orderBy("pickup_month"))
-    assert [card[:3] for card in cards] == [(month, "Metered", 200) for month in per_mile]
-    assert [card[3:] for card in cards] == [pytest.approx((3, rate, 0.5, 0), abs=1e-5) for rate in per_mile.values()]
+    cards = tariffs.rate_cards(silver_frame(spark, rows + faulty + all_alike)).orderBy("pickup_month").collect()
+    fitted = [card for card in cards if not card.unfitted]
+    assert [card[:3] for card in fitted] == [(month, "Metered", 200) for month in per_mile]
+    assert [card[3:7] for card in fitted] == [pytest.approx((3, rate, 0.5, 0), abs=1e-5) for rate in per_mile.values()]
+
+    others = {card[:2]: (card.timed_trips, card.per_mile, card.unfitted) for card in cards if card.unfitted}
+    assert others.pop(("2024-01", "Far airport")) == (30, None, "collinear")
+    assert others.pop(("2024-01", "Airport flat fare")) == (1, None, "too_few_trips")
+    assert list(others.values()) == [(0, None, "too_few_trips")] * 8
+
+
+def test_every_zone_and_the_missing_one_learn_effects_of_their_own(spark):
+    minutes = {39: 5, 999: 40, None: 10, 0: 20, 320: 30}
+    rows = [trip(seconds=60 * taken, pulocationid=zone) for zone, taken in minutes.items()]
+    rows += [trip("2024-02-12 08:00", pulocationid=zone) for zone in (*minutes, 7)]
+    scored = DurationModel().backtest(silver_frame(spark, rows)).select("pickup_location_id", "predicted_minutes")
+    typical = np.exp(np.mean(np.log(list(minutes.values()))))
+    assert dict(tuples(scored)) == pytest.approx(minutes | {7: typical}, rel=0.01)

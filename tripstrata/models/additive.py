@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,23 +22,34 @@ SOLVER_OPTIONS = {"regParam": 1e-4, "standardization": False, "tol": 1e-4, "weig
 class AdditiveModel:
     """An intercept, an effect for each value of each category, and a slope for each number.
 
-    It holds only lists of floats, so it can be stored as JSON, and it scores batches and streams without a UDF.
+    It holds only lists of numbers, so it can be stored as JSON, and it scores batches and streams without a UDF.
+    A category is a code from 0, unless it has ``levels``: the ids that it took in training.
     """
 
     intercept: float
     effects: Mapping[str, Sequence[float]]
     slopes: Mapping[str, float]
+    levels: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
     def score(self) -> Column:
         """The model's sum over the columns that are named as in training."""
-        effects = (constant(list(each), "array<double>")[F.col(name)] for name, each in self.effects.items())
+        codes = {name: F.col(name) for name in self.effects} | _codes(self.levels)
+        effects = (constant(list(each), "array<double>")[codes[name]] for name, each in self.effects.items())
         return sum([*effects, *(F.col(name) * slope for name, slope in self.slopes.items())], F.lit(self.intercept))
 
 
 def fit_additive(
-    cells: DataFrame, categories: Mapping[str, int], numbers: Sequence[str], logistic: bool = False
+    cells: DataFrame, categories: Mapping[str, int | None], numbers: Sequence[str], logistic: bool = False
 ) -> AdditiveModel:
-    """Regress ``label`` on rows with a ``weight``. A category holds codes from 0 to below its given size."""
+    """Regress ``label`` on rows with a ``weight``.
+
+    A category holds codes from 0 to below its given size. One without a size holds ids of any kind: each id in the
+    cells gets its own effect and so does null, while an id that is first seen later has none.
+    """
+    found = [F.sort_array(F.collect_set(name)).alias(name) for name, size in categories.items() if size is None]
+    levels = cells.agg(*found).first().asDict() if found else {}
+    cells = cells.withColumns(_codes(levels))
+    categories = {name: size or len(levels[name]) + 2 for name, size in categories.items()}
     inputs = [f"{name}_indicators" for name in categories]
     # Declared sizes spare a pass over the data, and keep the fit binary if all labels happen to be alike.
     for name, size in {**categories, **({"label": 2} if logistic else {})}.items():
@@ -50,4 +61,12 @@ def fit_additive(
     fitted = (LogisticRegression if logistic else LinearRegression)(**SOLVER_OPTIONS).fit(assembled)
     coefficients = iter(fitted.coefficients.toArray().tolist())
     effects = {name: list(islice(coefficients, size)) for name, size in categories.items()}
-    return AdditiveModel(fitted.intercept, effects, dict(zip(numbers, coefficients, strict=True)))
+    return AdditiveModel(fitted.intercept, effects, dict(zip(numbers, coefficients, strict=True)), levels)
+
+
+def _codes(levels: Mapping[str, Sequence[int]]) -> dict[str, Column]:
+    """Each id as its place among the levels, from 1. An unseen id is 0, and null comes after the last."""
+    return {
+        name: F.coalesce(F.array_position(constant(list(ids), "array<bigint>"), F.col(name)), F.lit(len(ids) + 1))
+        for name, ids in levels.items()
+    }

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.labels import TARIFFS, decode_sql
+from tripstrata.functions.labels import TARIFFS, decode_sql, first_match
 from tripstrata.functions.times import has_plausible_duration, month_label, pickup_month, trip_minutes
 from tripstrata.operators.joins import as_lookup
 
@@ -23,18 +23,31 @@ METER_STEP = 1.0
 
 
 def rate_cards(trips: DataFrame, min_trips: int = 20, max_errors: float = 3.0) -> DataFrame:
-    """The base fare and the rates per mile and per minute of every month and tariff with enough silver trips.
+    """The base fare and the rates per mile and per minute of every tariff in every month of some silver trips.
 
     The fit is done twice. The second leaves out the fares that miss the first by over ``max_errors`` typical
-    errors, since a few mistyped fares would otherwise bend the rates.
+    errors, since a few mistyped fares would otherwise bend the rates. ``timed_trips`` counts the trips with a
+    plausible duration. Where they give no rates, ``unfitted`` says why: ``too_few_trips`` or ``collinear``.
     """
-    fare = F.col("fare_amount")
-    usable = trips.where(F.col("ratecode_id").isin(*TARIFFS) & has_plausible_duration())
-    timed = usable.select(pickup_month(), "ratecode_id", "trip_distance", trip_minutes().alias("minutes"), fare)
-    rough = _fit(timed).where(F.col("fitted_trips") >= min_trips)
+    fare, is_timed = F.col("fare_amount"), F.col("ratecode_id").isin(*TARIFFS) & has_plausible_duration()
+    tariff = F.when(is_timed, F.col("ratecode_id")).alias("ratecode_id")
+    timed = trips.select(pickup_month(), tariff, "trip_distance", trip_minutes().alias("minutes"), fare)
+    rough = as_lookup(_fit(timed))
     expected = F.expr("base_fare + per_mile * trip_distance + per_minute * minutes")
     is_typical = F.abs(fare - expected) <= METER_STEP + max_errors * F.col("typical_error")
-    cards = _fit(timed.join(as_lookup(rough), CARD).where(is_typical))
+    fitted = _fit(timed.join(rough, CARD).where(is_typical & (F.col("fitted_trips") >= min_trips))).dropna()
+
+    every_tariff = F.explode(F.lit([float(code) for code in TARIFFS])).alias("ratecode_id")
+    reasons = {"too_few_trips": F.col("timed_trips") < min_trips, "collinear": F.col("per_mile").isNull()}
+    cards = (
+        rough.select("pickup_month")
+        .distinct()
+        .select("pickup_month", every_tariff)
+        .join(fitted, CARD, "left")
+        .join(rough.select(*CARD, F.col("fitted_trips").alias("timed_trips")), CARD, "left")
+        .fillna(0, ["fitted_trips", "timed_trips"])
+        .withColumn("unfitted", first_match(reasons))
+    )
     labels = {"pickup_month": month_label(F.col("pickup_month")), "tariff": F.expr(decode_sql("tariff", TARIFFS))}
     return cards.withColumnRenamed("ratecode_id", "tariff").withColumns(labels)
 
@@ -47,11 +60,10 @@ def _fit(timed: DataFrame) -> DataFrame:
     per_mile = (with_miles * F.var_pop(minutes) - with_minutes * shared) / determinant
     per_minute = (with_minutes * F.var_pop(miles) - with_miles * shared) / determinant
     unexplained = F.var_pop(fare) - per_mile * with_miles - per_minute * with_minutes
-    cards = timed.groupBy(*CARD).agg(
+    return timed.groupBy(*CARD).agg(
         F.count("*").alias("fitted_trips"),
         (F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)).alias("base_fare"),
         per_mile.alias("per_mile"),
         per_minute.alias("per_minute"),
         F.sqrt(F.greatest(unexplained, F.lit(0.0))).alias("typical_error"),
     )
-    return cards.where(F.col("per_mile").isNotNull())

@@ -18,9 +18,6 @@ from tripstrata.models.additive import AdditiveModel, fit_additive
 from tripstrata.operators.materialize import materialize
 from tripstrata.schemas import ROUTE
 
-# Zones share this many effects, which bounds a model's size whatever ids the trips bring.
-ZONE_SLOTS = 320
-
 
 class TripModel(ABC):
     """A way to predict one column of a silver trip."""
@@ -112,7 +109,7 @@ class DurationModel(TripModel):
     """The logarithm of the duration from that of the distance, the hour of a weekday or weekend, and both zones."""
 
     prediction_name = "predicted_minutes"
-    CATEGORIES = {"traffic_hour": 48, "origin": ZONE_SLOTS, "destination": ZONE_SLOTS}
+    CATEGORIES = {"traffic_hour": 48, **dict.fromkeys(ROUTE)}
 
     def usable(self, trips: DataFrame) -> DataFrame:
         return trips.where(has_plausible_duration())
@@ -141,8 +138,6 @@ class DurationModel(TripModel):
         return trips.withColumns(
             {
                 "traffic_hour": F.col("pickup_hour") + F.when(F.col("pickup_day_of_week") >= 5, 24).otherwise(0),
-                "origin": _zone_slot("pickup_location_id"),
-                "destination": _zone_slot("dropoff_location_id"),
                 "log_miles": F.log("trip_distance"),
             }
         )
@@ -155,7 +150,7 @@ class TipModel(TripModel):
     """
 
     prediction_name = "tip_probability"
-    CATEGORIES = {"vendor": len(VENDORS) + 1, "pickup_hour": 24, "origin": ZONE_SLOTS, "distance_class": 8}
+    CATEGORIES = {"vendor": len(VENDORS) + 1, "pickup_hour": 24, "pickup_location_id": None, "distance_class": 8}
 
     def usable(self, trips: DataFrame) -> DataFrame:
         return trips.where((F.col("payment_type") == PAYMENT_METHODS[1]) & nan_as_null(F.col("tip_amount")).isNotNull())
@@ -177,11 +172,6 @@ class TipModel(TripModel):
         return trips.withColumns(
             {
                 "vendor": F.array_position(F.lit(list(VENDORS.values())), F.col("vendor_name")),
-                "origin": _zone_slot("pickup_location_id"),
                 "distance_class": F.least(doublings, F.lit(self.CATEGORIES["distance_class"] - 1)),
             }
         )
-
-
-def _zone_slot(column: str) -> Column:
-    return F.pmod(F.coalesce(column, F.lit(0)), F.lit(ZONE_SLOTS))

@@ -1,23 +1,14 @@
 """Shortest paths over weighted (``source``, ``target``, ``weight``) edges, one row per pair.
 
-Any number of trips aggregates to at most one edge per pair of zones. The edges are stored and counted, and
-that count picks the method. Within the broadcast limit, the origins are shared out among tasks that search
-without a shuffle per step. Beyond it, every step is a distributed join.
+Any number of trips aggregates to at most one edge per pair of zones, and every step is a distributed join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.materialize import LoopState, materialize
-from tripstrata.settings import BROADCAST_BYTES
-
-EDGE_BYTES = 24
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -25,36 +16,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     ``weight`` is that of the direct edge, if there is one. Weights must be positive.
     """
-    stored = materialize(edges.select("source", "target", "weight"))
-    compact = stored.count * EDGE_BYTES <= BROADCAST_BYTES.of(edges.sparkSession)
-    paths = (_paths_in_tasks if compact else _paths_by_joins)(stored.rows)
-    return paths.join(stored.rows, ["source", "target"], "left")
-
-
-def _paths_in_tasks(edges: DataFrame) -> DataFrame:
-    """Broadcast the edges and share the origins out; each origin is relaxed until nothing gets shorter."""
-    sources, targets, weights = (column.to_numpy() for column in edges.toArrow().columns)
-    nodes = np.union1d(sources, targets)
-    indexed = (nodes, np.searchsorted(nodes, sources), np.searchsorted(nodes, targets), weights)
-    context = edges.sparkSession.sparkContext
-    graph = context.broadcast(indexed)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, starts, ends, lengths = graph.value
-        for origin in (origin for batch in batches for origin in batch["source"].to_pylist()):
-            best, known = np.where(ids == origin, 0.0, np.inf), None
-            while not np.array_equal(best, known):
-                known = best.copy()
-                np.minimum.at(best, ends, known[starts] + lengths)
-            reached = np.isfinite(best) & (ids != origin)
-            found = {"source": np.full(reached.sum(), origin), "target": ids[reached], "distance": best[reached]}
-            yield pa.record_batch(found)
-
-    origins = edges.select("source").distinct().repartition(context.defaultParallelism, "source")
-    return origins.mapInArrow(search, "source bigint, target bigint, distance double")
+    stored = materialize(edges.select("source", "target", "weight")).rows
+    return _relax(stored).join(stored, ["source", "target"], "left")
 
 
-def _paths_by_joins(edges: DataFrame) -> DataFrame:
+def _relax(edges: DataFrame) -> DataFrame:
     """Extend only the paths that the last step improved, by one edge, until none improves."""
     loop, onward = LoopState(), edges.toDF("target", "further", "weight")
     paths = edges.select("source", "target", F.col("weight").alias("distance"), F.lit(True).alias("improved"))

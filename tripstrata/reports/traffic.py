@@ -44,20 +44,25 @@ def congestion(trips: DataFrame, free_flow_quantile: float = 0.1, min_route_trip
 
     A route's free-flow pace, in minutes per mile, is the one that only ``free_flow_quantile`` of its trips
     beat. Measuring every trip against its own route keeps the changing mix of fast airport runs and slow
-    crosstown rides out of ``travel_time_index``, which is the time taken over the free-flow time.
+    crosstown rides out of ``travel_time_index``, which is the time taken over the free-flow time. A route with
+    under ``min_route_trips`` takes the pace of all trips of as many miles, and ``thin_route_trips`` counts those.
     """
     minutes, miles = F.col("minutes"), F.col("trip_distance")
     timed = timed_routes(trips).where(has_plausible_duration())
-    paces = exact_quantiles(timed.withColumn("pace", minutes / miles), ROUTE, "pace", {"free_pace": free_flow_quantile})
+    timed = timed.withColumns({"pace": minutes / miles, "whole_miles": F.ceil(miles)})
+    of_route = exact_quantiles(timed, ROUTE, "pace", {"route_pace": free_flow_quantile})
+    of_length = exact_quantiles(timed, ["whole_miles"], "pace", {"length_pace": free_flow_quantile})
     day_kind = F.when(F.col("pickup_day_of_week") < 5, "weekday").otherwise("weekend")
-    taken, free = F.sum(minutes), F.sum(miles * F.col("free_pace"))
+    taken, free = F.sum(minutes), F.sum(miles * F.coalesce("route_pace", "length_pace"))
     return (
-        timed.join(as_lookup(paces.where(F.col("value_count") >= min_route_trips)), list(ROUTE))
+        timed.join(as_lookup(of_route.where(F.col("value_count") >= min_route_trips)), list(ROUTE), "left")
+        .join(as_lookup(of_length), "whole_miles")
         .groupBy(day_kind.alias("day_kind"), "pickup_hour")
         .agg(
             F.count("*").alias("total_trips"),
             (taken / free).alias("travel_time_index"),
             ((taken - free) / 60).alias("delay_hours"),
+            F.count_if(F.col("route_pace").isNull()).alias("thin_route_trips"),
         )
     )
 
