@@ -15,14 +15,19 @@ from tripstrata.functions.amounts import percent, sum_where
 
 MIB = 1024 * 1024
 FILE = ["table_id", "file_path"]
+TIP_SALTS = 16
 
 
 def live_files(tips: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
     """Each row of ``tips`` with every manifest entry that is live in the snapshot named by its ``tip`` column."""
     ancestors, status = Ancestry(snapshots).of(tips.select("tip")), F.col("entry_status")
-    added = ancestors.join(tips, "tip").join(entries.where(status == "added"), "snapshot_id")
+    added = ancestors.join(entries.where(status == "added"), "snapshot_id")
     deleted = ancestors.join(entries.where(status == "deleted"), "snapshot_id").select("tip", "file_path")
-    return added.join(deleted.distinct(), ["tip", "file_path"], "left_anti")
+    live = added.join(deleted.distinct(), ["tip", "file_path"], "left_anti")
+    # One table may have most of the files, so its row is copied to several tasks.
+    salted = live.withColumn("salt", F.pmod(F.hash("file_path"), F.lit(TIP_SALTS)))
+    copies = tips.withColumn("salt", F.expr(f"explode(sequence(0, {TIP_SALTS - 1}))"))
+    return salted.join(copies, ["tip", "salt"]).drop("salt")
 
 
 def current_files(tables: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:

@@ -68,10 +68,12 @@ def audit_snapshot_log(snapshots: DataFrame, entries: DataFrame) -> DataFrame:
         "wrong_deleted": readable_count("deleted_records") != deleted,
         "wrong_total": total != F.when(has_parent, F.col("parent_total")).otherwise(0) + added - deleted,
     }
+    # Every table's first snapshot has no parent, and in the join they would all meet in one task.
+    children = snapshots.where(has_parent).join(parents, "parent_snapshot_id", "left")
     return (
-        snapshots.join(in_files, "snapshot_id", "left")
+        children.unionByName(snapshots.where(~has_parent), allowMissingColumns=True)
+        .join(in_files, "snapshot_id", "left")
         .fillna(0, ["added", "deleted"])
-        .join(parents, "parent_snapshot_id", "left")
         .select("table_id", "snapshot_id", all_matches(findings).alias("findings"))
         .where(F.col("findings") != "")
     )

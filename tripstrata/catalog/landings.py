@@ -24,16 +24,9 @@ def monthly_listings(listings: DataFrame) -> DataFrame:
 
 def find_pending_loads(listings: DataFrame, tables: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
     """Each warehouse's landed monthly files that bronze or silver lacks, with the layer to resume at, in order."""
-    loaded = (
-        current_files(tables.where(F.col("layer").isin(*ROW_LAYERS)), snapshots, entries)
-        .groupBy("warehouse_id", F.col("source_file").alias("file_name"))
-        .agg(*(F.bool_or(F.col("layer") == layer).alias(f"in_{layer}") for layer in ROW_LAYERS))
-    )
     in_month_order = Window.partitionBy("warehouse_id").orderBy("file_name")  # at most one row per month
     return (
-        monthly_listings(listings)
-        .join(loaded, LANDED_FILE, "left")
-        .fillna(False)
+        _with_presence(monthly_listings(listings), tables, snapshots, entries)
         .where(~(F.col("in_bronze") & F.col("in_silver")))
         .select(
             *LANDED_FILE,
@@ -90,7 +83,8 @@ def find_missing_months(listings: DataFrame) -> DataFrame:
 def measure_load_latency(listings: DataFrame, tables: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
     """For every landed monthly file, when its rows first reached bronze and silver, and how long each step took.
 
-    Listing times are taken to be UTC, as commit times are. A step that never happened is null.
+    Listing times are taken to be UTC, as commit times are. A step that never happened is null. A load that was
+    since rolled back or deleted keeps its time, and ``in_bronze`` and ``in_silver`` say whether readers see the file.
     """
     committed_at = from_epoch_millis(F.col("timestamp_ms"))
     first_commits = (
@@ -105,4 +99,14 @@ def measure_load_latency(listings: DataFrame, tables: DataFrame, snapshots: Data
         "minutes_to_bronze": minutes_between("landed_at", "bronze_at"),
         "minutes_to_silver": minutes_between("bronze_at", "silver_at"),
     }
-    return monthly_listings(listings).join(first_commits, LANDED_FILE, "left").withColumns(steps)
+    timed = monthly_listings(listings).join(first_commits, LANDED_FILE, "left").withColumns(steps)
+    return _with_presence(timed, tables, snapshots, entries)
+
+
+def _with_presence(files: DataFrame, tables: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
+    loaded = (
+        current_files(tables.where(F.col("layer").isin(*ROW_LAYERS)), snapshots, entries)
+        .groupBy("warehouse_id", F.col("source_file").alias("file_name"))
+        .agg(*(F.bool_or(F.col("layer") == layer).alias(f"in_{layer}") for layer in ROW_LAYERS))
+    )
+    return files.join(loaded, LANDED_FILE, "left").fillna(False)
