@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+import shlex
 
 import pytest
 
 from tests import awkward_inputs
+from tripstrata import cli
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.session import build_session, local_settings, overriding
 from tripstrata.settings import BROADCAST_BYTES, HOT_KEY_ROWS
@@ -53,14 +55,20 @@ def any_size_limits(request):
         request.getfixturevalue("tight_size_limits")
 
 
+def data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the input tables in {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -88,3 +96,14 @@ def landing_path(tmp_path):
 @pytest.fixture
 def landing(spark, landing_path) -> LandingFolder:
     return LandingFolder(spark, landing_path)
+
+
+@pytest.fixture
+def shell(spark, warehouse, capsys):
+    """Run a command line on the warehouse, and return its exit status and all that it printed."""
+
+    def run(line: str) -> tuple[int, str]:
+        status = cli.main(["--warehouse", warehouse.root, *shlex.split(line)], spark)
+        return status, "".join(capsys.readouterr())
+
+    return run

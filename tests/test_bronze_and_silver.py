@@ -37,6 +37,7 @@ def test_a_month_may_be_a_folder_of_parts(warehouse, landing, landing_path):
     (landing_path / JANUARY).mkdir()
     for part in ("part-0.parquet", "yellow_tripdata_2024-01_rest.parquet"):
         pq.write_table(arrow([trip()], schemas.TRIP), landing_path / JANUARY / part)
+    (landing_path / JANUARY / "_SUCCESS").touch()
     loads = bronze.ingest_files(warehouse, landing)
     assert [(load.source_file, load.rows_added) for load in loads] == [(JANUARY, 2), (FEBRUARY, 1)]
 
@@ -71,7 +72,7 @@ def test_later_files_may_respell_widen_reorder_and_add_columns(warehouse, landin
         schemas.TRIP, vendorid="int", passenger_count="bigint", payment_type="double", district_fee="double"
     )
     table = arrow([trip("2024-02-05", vendorid=2, passenger_count=3, payment_type=2.0, district_fee=0.75)], later)
-    table = table.select(table.column_names[::-1]).rename_columns({"vendorid": "VendorID"}).drop_columns("airport_fee")
+    table = table.select(table.column_names[::-1]).rename_columns({"vendorid": "VendorID"})
     pq.write_table(table, landing_path / FEBRUARY)
 
     bronze.ingest_files(warehouse, landing)
@@ -80,7 +81,7 @@ def test_later_files_may_respell_widen_reorder_and_add_columns(warehouse, landin
     assert warehouse.bronze.read().drop("district_fee").schema == schemas.BRONZE
     assert_same_rows(
         warehouse.bronze.read().select("vendorid", "passenger_count", "payment_type", "airport_fee", "district_fee"),
-        [(1, 1.0, 1, 0.0, None), (2, 3.0, 2, None, 0.75), (1, 1.0, 1, 0.0, None)],
+        [(1, 1.0, 1, 0.0, None), (2, 3.0, 2, 0.0, 0.75), (1, 1.0, 1, 0.0, None)],
     )
     assert [load.rows_added for load in silver.transform_files(warehouse)] == [1, 1, 1]
 

@@ -1,24 +1,16 @@
 from __future__ import annotations
 
-import pytest
+import json
 
 from tests.comparing import tuples
 from tests.rows import frame, land, retyped, three_months, trip
-from tripstrata import cli, schemas
+from tripstrata import schemas
 from tripstrata.analyses import ANALYSES, Inputs, run_analysis
 from tripstrata.plans import reconciliation, seeding
+from tripstrata.plans.warehouse import Warehouse
 from tripstrata.session import in_parallel
 
 
-@pytest.fixture
-def shell(spark, warehouse, capsys):
-    def run(line: str) -> tuple[int, str]:
-        status = cli.main(["--warehouse", warehouse.root, *line.split()], spark)
-        return status, "".join(capsys.readouterr())
-
-    return run
-
-
 def test_layers_can_be_run_one_by_one_from_the_shell(shell, warehouse, landing_path):
     land(landing_path, three_months())
     assert "loaded (3 rows read, 3 added, 1 versions)" in shell(f"bronze --landing {landing_path} --month 2024-01")[1]
@@ -36,7 +28,10 @@ def test_layers_can_be_run_one_by_one_from_the_shell(shell, warehouse, landing_p
     assert "with 3 rows" in shell("rollback bronze --to 1")[1]
     assert "rollback" in shell("history bronze")[1]
     assert "2024-03-10" in shell("show bronze --version 3")[1]
-    assert shell("expire bronze --keep 1")[1].count("reclaimable") == 2
+    said = shell(f"expire bronze --keep 1 --output {landing_path}-unneeded")[1]
+    assert said.count("reclaimable") == 2 and "nothing was freed" in said
+    unneeded = warehouse.spark.read.parquet(f"{landing_path}-unneeded")
+    assert sorted(tuples(unneeded.selectExpr("rows", "bytes > 0"))) == [(1, True), (3, True)]
 
 
 def test_a_failing_column_test_fails_the_shell_command(shell, landing_path):
@@ -75,7 +70,8 @@ def test_impossible_requests_are_refused_with_a_message(shell, landing_path):
 def test_every_analysis_runs_on_the_stored_layers(spark, awkward_dir, landing_path):
     land(landing_path, [trip("2024-05-05"), *three_months()])
     warehouse = seeding.with_bronze_and_silver(frame(spark, three_months()))
-    inputs = Inputs(warehouse, f"{awkward_dir}/taxi_zones.parquet", str(landing_path))
+    checks = f"{awkward_dir}/column_checks.parquet"
+    inputs = Inputs(warehouse, f"{awkward_dir}/taxi_zones.parquet", str(landing_path), checks)
     sizes = in_parallel(spark, lambda name: (name, len(tuples(run_analysis(name, inputs)))), ANALYSES)
     assert {("trip_anomaly_scores", 6), ("reject_reasons", 30), ("top_routes", 3), ("missing_months", 1)} <= set(sizes)
 
@@ -104,3 +100,54 @@ def test_the_stream_takes_files_of_a_later_schema(shell, warehouse, landing_path
     land(landing_path, [trip(passenger_count=2, district_fee=0.75)], later)
     shell(f"drain --landing {landing_path} --checkpoint {landing_path}-progress")
     assert tuples(warehouse.bronze.read().select("passenger_count", "district_fee")) == [(2.0, 0.75)]
+
+
+def test_the_report_window_and_the_gold_method_outlast_the_run_that_chose_them(spark, shell, warehouse, landing_path):
+    land(landing_path, [trip("2025-01-05"), trip("2025-02-05")])
+    shell(f"--report-window 2025-01-01 2025-12-31 --merge-gold run --landing {landing_path} --month 2025-01")
+    shell(f"run --landing {landing_path} --month 2025-02")
+    assert spark.table(warehouse.qualified("weekly_trends")).count() == 2
+    assert Warehouse(spark, warehouse.root).merge_gold
+    shell("--no-merge-gold history silver")
+    assert not warehouse.merge_gold
+
+
+def test_a_rollback_of_bronze_alone_fails_the_reconciliation_until_it_is_repaired(shell, landing_path):
+    land(landing_path, three_months())
+    shell(f"catch-up --landing {landing_path} --no-publish")
+    shell("rollback bronze --to 2")
+    status, output = shell("reconcile")
+    assert status == 1 and "bronze 0, silver 3, gold 3 (the layers disagree)" in output
+    assert "2024-03.parquet removed" in shell("resync")[1]
+    assert shell("reconcile")[0] == 0
+
+
+def test_sql_on_the_trips_follows_loads_restatements_and_rollbacks(spark, shell, warehouse, landing_path):
+    def fares(layer: str) -> list[float]:
+        return sorted(fare for (fare,) in tuples(spark.sql(f"SELECT fare_amount FROM {warehouse.trips_name(layer)}")))
+
+    land(landing_path, [trip(), trip(fare_amount=0.0)])
+    shell(f"catch-up --landing {landing_path} --no-publish")
+    assert (fares("bronze"), fares("silver")) == ([0, 10], [10])
+    assert spark.table(warehouse.trips_name("silver")).schema == schemas.SILVER
+
+    land(landing_path, [trip(fare_amount=11.0, district_fee=0.75)], retyped(schemas.TRIP, district_fee="double"))
+    shell(f"restate --landing {landing_path} --month 2024-01 --revision 1")
+    assert (fares("bronze"), fares("silver")) == ([11], [11])
+    assert "0.75" in shell(f"sql 'SELECT district_fee FROM {warehouse.trips_name('bronze')}'")[1]
+    shell("rollback silver --to 1")
+    assert (fares("bronze"), fares("silver")) == ([11], [10])
+
+
+def test_tests_from_a_file_run_on_any_table_and_a_faulty_one_stops_no_other(shell, landing_path, tmp_path):
+    def run(declared: object) -> tuple[int, str]:
+        (tmp_path / "tests.json").write_text(json.dumps(declared))
+        return shell(f"test --tests {tmp_path}/tests.json")
+
+    land(landing_path, three_months())
+    shell(f"catch-up --landing {landing_path} --no-publish")
+    sound = {"bronze": {"vendorid": ["not_null", {"accepted_values": [1, 2]}]}, "peak_hours": {"pickup_hour": "unique"}}
+    assert run(sound)[0] == 0
+    status, output = run(sound | {"silver": {"pickup_datetime": ["unique", "uniq"]}, "nowhere": {"x": ["unique"]}})
+    assert (status, output.count("error"), output.splitlines()[-1]) == (1, 2, "tests: 3 passed, 3 failed")
+    assert run(["not", "models"])[0] == 2

@@ -9,6 +9,7 @@ from tests.comparing import assert_same_rows, tuples
 from tests.rows import FEBRUARY, JANUARY, MARCH, frame, silver_frame, three_months, trip
 from tripstrata import schemas
 from tripstrata.operators.bags import fingerprint
+from tripstrata.operators.cleaning import Limits
 from tripstrata.plans import bronze, seeding, silver
 from tripstrata.session import overriding
 from tripstrata.sources.literals import small_table
@@ -145,3 +146,40 @@ def test_a_rewrite_that_loses_repeated_rows_is_not_committed(fragmented, monkeyp
 def test_the_fingerprint_sees_a_null_change_places(spark):
     one, other = (small_table(spark, [row], "a bigint, b bigint") for row in ((1, None), (None, 1)))
     assert fingerprint(one) != fingerprint(other)
+
+
+def test_a_loaded_month_retires_just_the_recovered_trips_that_it_has(spark):
+    both, only_spilled = trip("2024-02-01", vendorid=6), trip("2024-02-01", vendorid=7)
+    january = [trip(), both | {"source_file": JANUARY}, only_spilled | {"source_file": JANUARY}]
+    recovered_first = seeding.with_bronze_and_silver(frame(spark, january))
+    spillover.merge_spilled(recovered_first)
+    compaction.compact(recovered_first.silver)
+    restatement.restate(recovered_first, restatement.Issues({both["source_file"]: 1}, frame(spark, [both])))
+
+    loaded_first = seeding.with_bronze_and_silver(frame(spark, [*january, both]))
+    spillover.merge_spilled(loaded_first)
+    assert loaded_first.silver.current().total_rows == 3
+    assert_same_rows(*(each.silver.read().drop(*history.LOAD_TIMES) for each in (recovered_first, loaded_first)))
+
+
+def test_other_limits_reach_all_months_in_one_commit(spark):
+    warehouse = seeding.with_bronze_and_silver(frame(spark, [*three_months(), trip(fare_amount=600.0)]))
+    before = warehouse.silver.current()
+    restatement.reclean(warehouse, Limits(max_fare=1000.0))
+    after = warehouse.silver.current()
+    assert (after.number, after.total_rows, warehouse.silver.read(before.number).count()) == (before.number + 1, 7, 6)
+
+
+def test_a_repair_notices_a_month_of_the_same_size_and_then_has_nothing_to_do(spark):
+    warehouse = seeding.with_bronze_and_silver(frame(spark, [trip(), trip("2024-02-02")]))
+    bronze.replace_files(warehouse, frame(spark, [trip(fare_amount=11.0)]), {JANUARY: 1})
+    assert list(restatement.resync(warehouse).values()) == ["rebuilt", "kept"]
+    repaired = warehouse.silver.current()
+    assert set(restatement.resync(warehouse).values()) == {"kept"} and warehouse.silver.current() == repaired
+
+
+def test_layouts_are_compared_by_files_rows_and_revenue(spark):
+    table = seeding.with_silver_only(frame(spark, [trip()] * 6).coalesce(1).repartition(3)).silver
+    before = table.current()
+    compaction.compact(table)
+    assert tuples(compaction.compare_layouts(table, before, table.current())) == [(JANUARY, 6, 6, 72.0, 3, 1)]

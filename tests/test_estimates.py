@@ -7,7 +7,8 @@ import math
 import numpy as np
 import pytest
 
-from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.comparing import assert_same_rows, assert_same_rows, run_sql, tuples
+from tests.rows import silver_frame, trip
 from tripstrata.crosscheck import with_shared_views
 from tripstrata.estimates import queries, sampling
 from tripstrata.session import overriding
@@ -85,3 +86,11 @@ def test_the_sample_depends_on_the_seed_but_not_on_the_tasks(spark, sample_dir):
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
         assert drawn(seed=1) == usual
     assert drawn(seed=2) != usual
+
+
+def test_the_sample_survives_a_rewrite_and_draws_copies_one_by_one(spark, tmp_path):
+    trips = silver_frame(spark, [trip(seconds=number) for number in range(500)] + [trip()] * 2_000)
+    trips.repartition(3).write.parquet(str(tmp_path / "rewritten"))
+    sample = sampling.draw_sample(trips, 0.1)
+    assert_same_rows(sample, sampling.draw_sample(spark.read.parquet(str(tmp_path / "rewritten")), 0.1))
+    assert 150 <= sample.where("trip_duration_minutes = 15").count() <= 250

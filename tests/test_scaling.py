@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows
 from tests.rows import JANUARY, frame, three_months
 from tripstrata.operators.joins import as_lookup
 from tripstrata.plans import bronze, gold, seeding, silver, views
+from tripstrata.quality import queries as quality
 from tripstrata.reports import queries as reports
 from tripstrata.sources.inputs import read_clean_trips, read_table
 from tripstrata.sources.scratch import shared_folder
@@ -43,6 +44,13 @@ def test_a_summary_reads_only_its_columns_and_shuffles_only_subtotals(spark, pla
     assert "partial_sum" in plan
 
 
+def test_finding_duplicates_in_large_data_shuffles_no_whole_rows(spark, small_dir, plan_of, tight_size_limits):
+    plan = plan_of(quality.duplicate_trips(spark, small_dir))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan)
+    assert "Broadcast" not in plan and shuffled
+    assert not any(re.search("fare_amount|store_and_fwd_flag|source_file", columns) for columns in shuffled)
+
+
 def test_the_report_window_reaches_the_scan(spark, small_dir, plan_of):
     plan = plan_of(views.WEEKLY_TRENDS.from_trips(read_clean_trips(spark, small_dir)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(tpep_pickup_datetime,2024-01-01", plan)

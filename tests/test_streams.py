@@ -11,12 +11,15 @@ from tests.comparing import assert_same_rows, tuples
 from tests.rows import FEBRUARY, JANUARY, MARCH, NAN, arrow, frame, land, three_months, trip
 from tripstrata import schemas
 from tripstrata.plans import bronze
+from tripstrata.session import overriding
 from tripstrata.sources.literals import small_table
 from tripstrata.sources.versioned import VersionedTable
 from tripstrata.streaming import layers, repeats, summaries
 from tripstrata.streaming.replay import replay_rows
 from tripstrata.streaming.sinks import drain
-from tripstrata.streaming.sources import feed_stream, landing_stream
+from tripstrata.streaming.sources import feed_stream
+
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Feed:
@@ -46,7 +49,7 @@ def feed(spark, tmp_path) -> Feed:
 
 def test_bronze_stream_loads_each_finished_file_once(spark, warehouse, landing, landing_path, feed):
     def run():
-        layers.load_bronze(landing_stream(landing), warehouse, feed.checkpoint)
+        layers.load_bronze(landing, warehouse, feed.checkpoint)
         return list(warehouse.bronze.current().revisions)
 
     assert run() == []
@@ -87,6 +90,40 @@ def test_repeats_are_dropped_across_batches_files_and_restarts(spark, feed):
     assert_same_rows(table.read().select(*schemas.TRIP_COLUMNS), frame(spark, first + later, schemas.TRIP))
 
 
+def test_a_late_batch_reads_only_its_own_days_and_whole_rows_only_on_a_match(spark, feed, monkeypatch):
+    table = repeats.distinct_trips_table(spark, feed.output)
+    month = [trip(f"2024-01-{day:02} {hour:02}:00") for day in range(1, 32) for hour in range(10)]
+    repeats.append_unseen(table, frame(spark, month, schemas.TRIP))
+    stored_on, read = repeats.stored_on, []
+
+    def counting(*arguments):
+        read.append(stored_on(*arguments).count())
+        return stored_on(*arguments)
+
+    monkeypatch.setattr(repeats, "stored_on", counting)
+    repeats.append_unseen(table, frame(spark, [trip("2024-01-01 23:00"), trip("2024-01-31 23:00")], schemas.TRIP))
+    repeats.append_unseen(table, frame(spark, [trip("2024-01-02 23:00"), month[150]], schemas.TRIP))
+    assert read == [20, 20, 10] and table.current().total_rows == len(month) + 3
+
+
+def test_the_list_of_segments_does_not_grow_with_the_batches(spark, feed, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_SEGMENTS_PER_MONTH", 2)
+    table, rows = repeats.distinct_trips_table(spark, feed.output), [trip(seconds=number) for number in range(6)]
+    for row in rows:
+        repeats.append_unseen(table, frame(spark, [row], schemas.TRIP))
+        assert len(table.current().segments) <= 2
+    assert_same_rows(table.read().select(*schemas.TRIP_COLUMNS), frame(spark, rows, schemas.TRIP))
+
+
+def test_a_summary_stream_leaves_other_jobs_their_partitions(spark, feed, monkeypatch):
+    seen = []
+    monkeypatch.setattr(summaries, "upsert", lambda *args: seen.append((args[2].count(), spark.conf.get(PARTITIONS))))
+    feed.send(trip())
+    with overriding(spark, {PARTITIONS: "7"}):
+        summaries.summarise_payments(feed.stream, VersionedTable(spark, feed.output), feed.checkpoint)
+    assert seen == [(1, "7")] and not (feed.progress / "state" / "0" / "4").exists()
+
+
 def test_late_rows_update_the_payment_summary_once(spark, feed):
     table = VersionedTable(spark, feed.output)
     feed.send(trip(), trip("2024-03-01", payment_type=2, tip_amount=None))

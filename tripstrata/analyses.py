@@ -33,6 +33,7 @@ ANALYSES = {
     "misdated_pickups": (rejects.classify_misdated, "bronze"),
     "delivery_scorecard": (rejects.score_deliveries, "bronze", "limits"),
     "cleaning_bias": (rejects.measure_cleaning_bias, "bronze", "limits"),
+    "declared_column_checks": (deliveries.run_declared_checks, "bronze", "checks"),
     "duplicate_trips": (deliveries.find_duplicates, "bronze"),
     "column_profile": (deliveries.profile_columns, "bronze"),
     "vendor_feed_gaps": (deliveries.find_feed_gaps, "bronze"),
@@ -79,12 +80,19 @@ class MissingInput(ValueError):
 
 
 class Inputs:
-    """What the analyses take from a warehouse, its zone lookup and its landing folder; each is opened when needed."""
-
-    def __init__(self, warehouse: Warehouse, zones_path: str | None = None, landing_path: str | None = None):
+    """What the analyses take from a warehouse and from the files beside it; each is opened when needed."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        zones_path: str | None = None,
+        landing_path: str | None = None,
+        checks_path: str | None = None,
+    ):
         self.warehouse = warehouse
         self.zones_path = zones_path
         self.landing_path = landing_path
+        self.checks_path = checks_path
         self._inventory = Inventory(warehouse.spark, [warehouse.root])
 
     def bronze(self) -> DataFrame:
@@ -110,6 +118,11 @@ class Inputs:
             raise MissingInput("this analysis needs the zone lookup")
         return self.warehouse.spark.read.parquet(self.zones_path)
 
+    def checks(self) -> DataFrame:
+        if not self.checks_path:
+            raise MissingInput("this analysis needs the table of declared checks")
+        return self.warehouse.spark.read.parquet(self.checks_path)
+
     def listings(self) -> DataFrame:
         if not self.landing_path:
             raise MissingInput("this analysis needs the landing folder")

@@ -18,22 +18,30 @@ from tripstrata.functions.months import checked_month, file_of_month
 from tripstrata.operators.cleaning import Limits
 from tripstrata.operators.evolution import SchemaMismatch
 from tripstrata.plans import bronze, gold, reconciliation, runs, silver, views
+from tripstrata.plans.declared_tests import UnreadableTests, run_test_file
 from tripstrata.plans.loading import Load
 from tripstrata.plans.view_tests import Verdicts, run_tests
-from tripstrata.plans.warehouse import DEFAULT_REPORT_WINDOW, Warehouse
+from tripstrata.plans.warehouse import Warehouse
 from tripstrata.session import build_session
 from tripstrata.sources.commit_log import ConcurrentCommit, UnreadableVersion
 from tripstrata.sources.landing import LandingFolder
 from tripstrata.sources.versioned import VersionedTable
 from tripstrata.streaming.layers import load_bronze
-from tripstrata.streaming.sources import landing_stream
 from tripstrata.upkeep import compaction, history, restatement, spillover
 
 # A handler returns the exit status, or nothing for success.
 Handler = Callable[[Warehouse, argparse.Namespace], int | None]
 
 # Problems with a request or its input, for which the message says more than a traceback.
-REFUSALS = (ConcurrentCommit, FileNotFoundError, MissingInput, SchemaMismatch, UnreadableVersion)
+REFUSALS = (
+    bronze.LateParts,
+    ConcurrentCommit,
+    FileNotFoundError,
+    MissingInput,
+    SchemaMismatch,
+    UnreadableTests,
+    UnreadableVersion,
+)
 
 ROW_TABLES = ("bronze", "silver", "quarantine")
 GOLD_TABLES = tuple(summary.name for summary in gold.SUMMARIES)
@@ -42,10 +50,13 @@ OPTIONS = {
     "table": {"choices": ROW_TABLES + GOLD_TABLES},
     "view": {"choices": views.STAGING_VIEWS + views.REPORT_VIEWS},
     "analysis": {"choices": sorted(ANALYSES), "metavar": "ANALYSIS", "help": "one of %(choices)s"},
+    "statement": {"help": "a query; the trips are <database>_bronze.trips and <database>_silver.trips"},
     "--landing": {"required": True, "help": "folder with the monthly files"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "--zones": {"help": "the zone lookup as Parquet, for analyses that name zones"},
     "--landed-in": {"help": "the landing folder, for analyses of its files"},
+    "--checks": {"help": "the declared column checks as Parquet, for the analysis that runs them"},
+    "--tests": {"required": True, "help": "JSON file that lists models, their columns and each column's tests"},
     "--month": MONTH,
     "--first": MONTH,
     "--last": MONTH,
@@ -103,6 +114,14 @@ def _publish(warehouse: Warehouse, _: argparse.Namespace) -> int:
     return _print_verdicts(run_tests(warehouse.spark, views.read_views(warehouse)))
 
 
+@command("test", "--tests")
+def _test(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Run the column tests that a file declares for any tables and views."""
+    verdicts = run_test_file(warehouse, args.tests)
+    verdicts.as_report(warehouse.spark).show(len(verdicts.failures), truncate=False)
+    return _print_verdicts(verdicts)
+
+
 @command("run", "--landing", "--month", "--no-publish")
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Take one month through all layers, the views and the tests."""
@@ -122,12 +141,11 @@ def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 
 @command("drain", "--landing", "--checkpoint")
-def _drain(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Stream all newly landed files into bronze, with the latest month's schema, then stop."""
-    landing = _landing(warehouse, args)
-    if files := landing.files():
-        load_bronze(landing_stream(landing, landing.schema_of(files[-1])), warehouse, args.checkpoint)
-    print(f"bronze: {warehouse.bronze.current().total_rows:,} rows")
+def _drain(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Stream all newly landed files into bronze, then stop."""
+    loads = load_bronze(_landing(warehouse, args), warehouse, args.checkpoint)
+    _print_loads("bronze", loads)
+    return _print_refusals([load.problem for load in loads if load.problem])
 
 
 @command("reconcile")
@@ -136,29 +154,43 @@ def _reconcile(warehouse: Warehouse, _: argparse.Namespace) -> int:
     files = reconciliation.audit_loads(warehouse).orderBy("source_file").collect()  # one row per month
     for file in files:
         counts = f"bronze {file.bronze_rows:,}, silver {file.silver_rows:,}, gold {file.gold_trips:,}"
-        print(f"{file.source_file}: {counts}{'' if file.reconciled else ' (gold differs from silver)'}")
+        print(f"{file.source_file}: {counts}{'' if file.reconciled else ' (the layers disagree)'}")
     return int(not all(file.reconciled for file in files))
 
 
+@command("resync")
+def _resync(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Bring silver and gold back in step with bronze."""
+    for name, action in restatement.resync(warehouse).items():
+        print(f"silver: {name} {action}")
+
+
+@command("sql", "statement", *RESULT_OPTIONS)
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print or export the result of a query on the published tables and views."""
+    views.publish(warehouse)
+    _deliver(warehouse.spark.sql(args.statement), args)
+
+
 @command("view", "view", *RESULT_OPTIONS)
 def _view(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Print or export a staging or report view."""
-    if not warehouse.is_published(args.view):
+    if args.report_window or not warehouse.is_published(args.view):
         views.publish(warehouse)
     _deliver(warehouse.spark.table(warehouse.qualified(args.view)), args)
 
 
-@command("analyse", "analysis", "--zones", "--landed-in", *RESULT_OPTIONS)
+@command("analyse", "analysis", "--zones", "--landed-in", "--checks", *RESULT_OPTIONS)
 def _analyse(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run an audit, report or model on the loaded trips or on the tables' metadata."""
-    _deliver(run_analysis(args.analysis, Inputs(warehouse, args.zones, args.landed_in)), args)
+    _deliver(run_analysis(args.analysis, Inputs(warehouse, args.zones, args.landed_in, args.checks)), args)
 
 
 @command("restate", "--landing", "--month", "--revision")
 def _restate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace a month in all layers with a reissued file."""
-    ((names, rows),) = _landing(warehouse, args).scans([file_of_month(args.month)])
-    _print_loads("bronze", restatement.restate(warehouse, restatement.Issues({names[0]: args.revision}, rows)))
+    issue = restatement.landed_issue(warehouse, _landing(warehouse, args), args.month, args.revision)
+    _print_loads("bronze", restatement.restate(warehouse, issue))
 
 
 @command("withdraw", "--month")
@@ -219,20 +251,25 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
         warehouse.repoint_gold(args.table)
 
 
-@command("expire", "table", "--keep")
+@command("expire", "table", "--keep", "--output")
 def _expire(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Retire a table's old versions, and list the folders that nothing needs any more."""
     table = _table(warehouse, args)
     expiry = table.expire(args.keep)
     print(f"{args.table}: the oldest readable version is {expiry.oldest_readable}")
-    for folder in expiry.reclaimable:
-        print(f"reclaimable: {folder}")
+    reclaimable = table.reclaimable()
+    folders = reclaimable.collect()
+    for folder in folders:
+        print(f"reclaimable: {folder.folder} ({folder.rows:,} rows, {folder.bytes:,} bytes)")
+    print(f"nothing was freed; removing the listed folders frees {sum(folder.bytes for folder in folders):,} bytes")
+    if args.output:
+        reclaimable.write.parquet(args.output)
     for folder in table.uncommitted():
         print(f"never committed: {folder}")
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    window = tuple(args.report_window)
+    window = args.report_window
     warehouse = Warehouse(spark, args.warehouse, args.database, report_window=window, merge_gold=args.merge_gold)
     stored = warehouse.limits
     warehouse.limits = Limits(args.max_fare or stored.max_fare, args.max_distance or stored.max_distance)
@@ -274,7 +311,13 @@ def _print_run(report: runs.RunReport) -> int:
     _print_loads("bronze", report.bronze)
     _print_loads("silver", report.silver)
     _print_gold(report.gold)
-    return _print_verdicts(report.tests) if report.tests else 0
+    return max(_print_verdicts(report.tests) if report.tests else 0, _print_refusals(report.problems))
+
+
+def _print_refusals(problems: Sequence[Exception]) -> int:
+    for problem in problems:
+        print(f"refused: {problem}", file=sys.stderr)
+    return 2 if problems else 0
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -285,13 +328,14 @@ def build_parser() -> argparse.ArgumentParser:
         "--report-window",
         nargs=2,
         type=date.fromisoformat,
-        default=DEFAULT_REPORT_WINDOW,
         metavar="YYYY-MM-DD",
-        help="first and last date of the daily reports",
+        help="first and last date of the daily reports from now on",
     )
     parser.add_argument("--max-fare", type=float, help="highest fare of a clean trip from now on")
     parser.add_argument("--max-distance", type=float, help="most miles of a clean trip from now on")
-    parser.add_argument("--merge-gold", action="store_true", help="update gold from the changed months alone")
+    parser.add_argument(
+        "--merge-gold", action=argparse.BooleanOptionalAction, help="from now on, update gold from changed months alone"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -308,5 +352,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         return args.handler(_warehouse(spark or build_session(), args), args) or 0
     except REFUSALS as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
-        return 2
+        return _print_refusals([refusal])

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.operators.bags import row_hash
+from tripstrata.operators.joins import as_lookup
+
 
 def draw_sample(trips: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Draw each silver trip of a Parquet scan with probability ``fraction``, without a shuffle.
+    """Draw each silver trip with probability ``fraction``. Repeated rows are drawn independently.
 
-    The draw is a hash of the seed and the row's place in its file. Repeated rows are drawn independently,
-    and unlike ``DataFrame.sample`` the result does not change with the way files are split into tasks.
+    The draw is a hash of the seed, the trip's values and which of its copies it is. So the sample depends neither
+    on files and tasks nor on load times, and a compaction leaves it as it is. First copies are drawn where they
+    lie; only hashes are shuffled to find the further ones.
     """
-    place = trips.metadataColumn("_metadata")
-    # Parts of different months can share a file name; the pickup keeps their draws apart.
-    draw = F.xxhash64(F.lit(seed), place["file_name"], place["row_index"], "pickup_datetime")
-    return trips.where(F.shiftrightunsigned(draw, 11) < int(fraction * 2**53))
+
+    def is_drawn(copy: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_hash", copy.cast("long")), 11) < int(fraction * 2**53)
+
+    hashed = trips.withColumn("row_hash", row_hash(name for name in trips.columns if not name.startswith("_")))
+    repeated = hashed.groupBy("row_hash").count().where("count > 1")
+    copies = repeated.selectExpr("row_hash", "explode(sequence(2, count)) AS copy")
+    drawn = as_lookup(copies.where(is_drawn(F.col("copy"))).groupBy("row_hash").count())
+    further = hashed.join(drawn, "row_hash").dropDuplicates(["row_hash"]).selectExpr("*", "explode(sequence(1, count))")
+    return hashed.where(is_drawn(F.lit(1))).select(trips.columns).union(further.select(trips.columns))
 
 
 def estimate_hours(trips: DataFrame, sample: DataFrame, fraction: float) -> DataFrame:

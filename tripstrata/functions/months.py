@@ -38,9 +38,14 @@ def month_of_file(name: str) -> str:
     return checked_month(name.removeprefix(FILE_PREFIX).removesuffix(FILE_SUFFIX))
 
 
+def month_index(month: str) -> int:
+    """A month's number, such that the next month has the next number."""
+    return int(checked_month(month)[:4]) * 12 + int(month[5:]) - 1
+
+
 def month_range(first: str, last: str) -> list[str]:
     """Every month from ``first`` through ``last``, in order."""
-    start, end = (int(month[:4]) * 12 + int(month[5:]) - 1 for month in map(checked_month, (first, last)))
+    start, end = month_index(first), month_index(last)
     if end < start:
         raise ValueError(f"the last month, {last}, lies before the first, {first}")
     return [f"{index // 12:04d}-{index % 12 + 1:02d}" for index in range(start, end + 1)]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.quoting import name_sql
@@ -24,16 +26,19 @@ def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The values that occur more than once in a column.
+def repeated_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """The values that occur more than once in some columns.
 
     On a hash of wide rows this finds all rows that may be repeats, and shuffles eight bytes per row to do so.
     """
-    return rows.groupBy(column).count().where(F.col("count") > 1).select(column)
+    return rows.groupBy(*columns).count().where(F.col("count") > 1).select(*columns)
+
+
+def row_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of some columns. Spark's own skips nulls, so their positions are hashed as well."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(name_sql, columns))})")
 
 
 def fingerprint(rows: DataFrame) -> tuple:
     """The row count and the sum of all row hashes: equal for the same rows, repeats included, in any order."""
-    # The hash skips nulls, so their positions are hashed as well.
-    parts = ", ".join(f"{name}, {name} IS NULL" for name in map(name_sql, rows.columns))
-    return tuple(rows.selectExpr("count(*)", f"sum(CAST(xxhash64({parts}) AS decimal(28, 0)))").first())
+    return tuple(rows.select(F.count("*"), F.sum(row_hash(rows.columns).cast("decimal(28, 0)"))).first())

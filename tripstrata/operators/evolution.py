@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
 from tripstrata.functions.quoting import name_sql
+from tripstrata.schemas import TRIP_COLUMNS
 
 # Casts that keep every value, and so need no look at the data.
 LOSSLESS = {
@@ -19,6 +22,28 @@ class SchemaMismatch(ValueError):
     """A delivery holds values that the table's column types cannot represent."""
 
 
+class MissingColumns(SchemaMismatch):
+    """Some part of a delivery lacks trip ``columns``."""
+
+    def __init__(self, files: Collection[str], columns: Collection[str]):
+        self.columns = sorted(columns)
+        super().__init__(f"{', '.join(files) or 'the delivery'} lacks {', '.join(self.columns)}")
+
+
+def conform_parts(files: Collection[str], scans: Sequence[DataFrame], stored: StructType) -> DataFrame:
+    """All rows of some files, whose parts may differ in schema, as :func:`conform` returns them.
+
+    Raises :class:`MissingColumns` unless every part has every trip column. A new column in any part is kept.
+    """
+    present = [{name.lower() for name in scan.columns} for scan in scans] or [set()]
+    if missing := set(TRIP_COLUMNS) - set.intersection(*present):
+        raise MissingColumns(files, missing)
+    rows = conform(scans[0], stored)
+    for scan in scans[1:]:
+        rows = rows.unionByName(conform(scan, rows.drop("source_file").schema), allowMissingColumns=True)
+    return rows
+
+
 def conform(delivered: DataFrame, stored: StructType) -> DataFrame:
     """Return ``source_file``, the stored columns in the stored types, then the delivery's new columns.
 
@@ -28,8 +53,6 @@ def conform(delivered: DataFrame, stored: StructType) -> DataFrame:
     names = [name.lower() for name in delivered.columns]
     if len(set(names)) < len(names):
         raise SchemaMismatch(f"column names differ only in case: {delivered.columns}")
-    if not set(names) & set(stored.names):
-        raise SchemaMismatch(f"the delivery shares no column with the table: {delivered.columns}")
     rows = delivered.toDF(*names)
     incoming = {column.name: column.dataType for column in rows.schema}
     _refuse_lossy_casts(rows, incoming, stored)

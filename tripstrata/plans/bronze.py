@@ -6,7 +6,7 @@ Whether a file is loaded is decided by its name and from the table's commit log;
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -16,18 +16,22 @@ from pyspark.sql.types import StructType
 
 from tripstrata.functions.months import file_of_month
 from tripstrata.functions.times import utc_now, wall_clock
-from tripstrata.operators.evolution import conform
-from tripstrata.plans.loading import MISSING, SKIPPED, Load, commit_files
+from tripstrata.operators.evolution import SchemaMismatch, conform_parts
+from tripstrata.plans.loading import MISSING, REFUSED, SKIPPED, WAITING, Load, commit_files
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.schemas import PROVENANCE
 from tripstrata.sources.commit_log import Version
-from tripstrata.sources.landing import MonthlyFiles
+from tripstrata.sources.landing import Delivery, MonthlyFiles
 
 log = logging.getLogger(__name__)
 
 FIRST_ISSUE = 0
 
 
+class LateParts(ValueError):
+    """Parts of a month landed after it had been marked as whole and loaded."""
+
+
 def with_provenance(delivered: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Delivered rows in the bronze layout: their own columns, ``_source_file`` and ``_ingested_at``."""
     provenance = {"_source_file": F.col("source_file"), "_ingested_at": wall_clock(loaded_at or utc_now())}
@@ -45,28 +49,46 @@ def is_loaded(warehouse: Warehouse, month: str) -> bool:
 
 
 def ingest_month(warehouse: Warehouse, source: MonthlyFiles, month: str) -> Load:
-    """Load one month (``YYYY-MM``) unless bronze has it. Raises ``FileNotFoundError`` if it has not arrived."""
+    """Load one month (``YYYY-MM``) unless bronze has it.
+
+    Raises ``FileNotFoundError`` if it has not arrived in full, and the problem if it is refused.
+    """
     (load,) = ingest_files(warehouse, source, [file_of_month(month)])
-    if load.outcome == MISSING:
-        raise FileNotFoundError(f"{load.source_file} has not arrived")
+    if load.outcome in (MISSING, WAITING):
+        raise FileNotFoundError(f"{load.source_file} has not arrived in full")
+    if load.problem:
+        raise load.problem
     return load
 
 
 def ingest_files(warehouse: Warehouse, source: MonthlyFiles, files: Iterable[str] | None = None) -> list[Load]:
-    """Load the named files, or all that have arrived, and report on each in month order."""
+    """Load the named files, or all that are there, and report on each in month order.
+
+    A file that lacks a trip column or whose values do not fit is refused before anything of it is written, and so
+    are parts that come after their month was loaded. Neither keeps the other files from being loaded.
+    """
     base = warehouse.bronze.current()
-    arrived, stored = set(source.files()), base.partitions
-    wanted = sorted(arrived if files is None else set(files))
-    loads = {}
-    for names, delivered in source.scans([name for name in wanted if name in arrived and name not in stored]):
-        group = _store(warehouse, base, delivered, dict.fromkeys(names, FIRST_ISSUE))
-        loads |= {load.source_file: load for load in group}
-        base = warehouse.bronze.version(group[-1].versions)
-    for name in wanted:
-        if name not in arrived and name not in stored:
-            log.warning("%s has not arrived", name)
-            loads[name] = Load(name, MISSING, base.number)
-    return [loads.get(name, Load(name, SKIPPED, base.number)) for name in wanted]
+    arrived, unfinished, stored = set(source.files()), set(source.unfinished()), base.partitions
+    wanted = sorted(arrived | unfinished if files is None else set(files))
+    new = [name for name in wanted if name in arrived and name not in stored]
+    loads = {load.source_file: load for load in _store_or_refuse(warehouse, base, source, new)}
+    versions = warehouse.bronze.current().number
+    for name in (name for name in wanted if name not in loads):
+        if name not in stored:
+            log.warning("%s has not arrived in full", name)
+            loads[name] = Load(name, WAITING if name in unfinished else MISSING, versions)
+        elif name in arrived and stored[name].parts and (late := source.count_parts(name) - stored[name].parts) > 0:
+            problem = LateParts(f"{name} has gained {late} parts since it was loaded; restate it to take them in")
+            loads[name] = Load(name, REFUSED, versions, problem=problem)
+        else:
+            loads[name] = Load(name, SKIPPED, versions)
+    return [loads[name] for name in wanted]
+
+
+def conformed_rows(base: Version, delivery: Delivery) -> DataFrame:
+    """A delivery's rows in the column order and types of a version of bronze."""
+    trip_columns = StructType([column for column in base.schema if column.name not in PROVENANCE.names])
+    return conform_parts(delivery.parts, delivery.scans, trip_columns)
 
 
 def ingest_rows(warehouse: Warehouse, delivered: DataFrame, files: Iterable[str] | None = None) -> list[Load]:
@@ -78,25 +100,45 @@ def ingest_rows(warehouse: Warehouse, delivered: DataFrame, files: Iterable[str]
     if files is not None:
         return replace_files(warehouse, delivered, dict.fromkeys(files, FIRST_ISSUE))
     base = warehouse.bronze.current()
-    return _store(warehouse, base, delivered.where(~F.col("source_file").isin(*base.partitions)), {})
+    return _store(warehouse, base, Delivery({}, [delivered.where(~F.col("source_file").isin(*base.partitions))]), {})
 
 
-def replace_files(warehouse: Warehouse, delivered: DataFrame, revisions: Mapping[str, int]) -> list[Load]:
+def replace_files(
+    warehouse: Warehouse, delivered: DataFrame, revisions: Mapping[str, int], parts: Mapping[str, int] | None = None
+) -> list[Load]:
     """Replace or add each file, in one version each, unless bronze holds that revision or a later one."""
     base = warehouse.bronze.current()
     stored = base.revisions
     newer = {name: revision for name, revision in revisions.items() if name not in stored or revision > stored[name]}
-    loads = _store(warehouse, base, delivered.where(F.col("source_file").isin(*newer)), newer) if newer else []
+    counts = {name: (parts or {}).get(name) for name in newer}
+    delivery = Delivery(counts, [delivered.where(F.col("source_file").isin(*newer))])
+    loads = _store(warehouse, base, delivery, newer) if newer else []
     skipped = [Load(name, SKIPPED, base.number + len(loads)) for name in revisions if name not in newer]
     return sorted(loads + skipped, key=lambda load: load.source_file)
 
 
-def _store(warehouse: Warehouse, base: Version, delivered: DataFrame, revisions: Mapping[str, int]) -> list[Load]:
-    """Write all files in one job. Those named in ``revisions`` count as loaded even if they have no rows."""
-    trip_columns = StructType([column for column in base.schema if column.name not in PROVENANCE.names])
-    rows = with_provenance(conform(delivered, trip_columns))
+def _store_or_refuse(warehouse: Warehouse, base: Version, source: MonthlyFiles, files: Sequence[str]) -> Iterator[Load]:
+    """Files that were to be stored together and do not all fit are tried one by one."""
+    pending = list(source.deliveries(files))
+    while pending:
+        delivery = pending.pop(0)
+        try:
+            loads = _store(warehouse, base, delivery, {})
+        except SchemaMismatch as problem:
+            if len(delivery.parts) == 1:
+                yield Load(*delivery.parts, REFUSED, base.number, problem=problem)
+            else:
+                pending[:0] = [alone for name in delivery.parts for alone in source.deliveries([name])]
+        else:
+            yield from loads
+            base = warehouse.bronze.version(loads[-1].versions)
+
+
+def _store(warehouse: Warehouse, base: Version, delivery: Delivery, revisions: Mapping[str, int]) -> list[Load]:
+    """Write all files in one job. Those that the delivery names count as loaded even if they have no rows."""
+    rows = with_provenance(conformed_rows(base, delivery))
     staged = [
-        replace(segment, revision=revisions.get(segment.partition, FIRST_ISSUE))
-        for segment in warehouse.bronze.stage(rows, revisions)
+        replace(each, revision=revisions.get(each.partition, FIRST_ISSUE), parts=delivery.parts.get(each.partition))
+        for each in warehouse.bronze.stage(rows, delivery.parts)
     ]
     return commit_files(warehouse.bronze, base, staged, rows.schema)

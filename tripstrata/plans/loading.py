@@ -15,17 +15,22 @@ from tripstrata.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 LOADED, REPLACED, SKIPPED, MISSING = "loaded", "replaced", "skipped", "missing"
+WAITING, REFUSED = "waiting", "refused"
 
 
 @dataclass(frozen=True)
 class Load:
-    """What happened to one file in one table. ``versions`` is the table's number of versions afterwards."""
+    """What happened to one file in one table, and the table's number of ``versions`` afterwards.
+
+    A file is waiting while its parts arrive. If it is refused, ``problem`` says why.
+    """
 
     source_file: str
     outcome: str
     versions: int
     rows_read: int = 0
     rows_added: int = 0
+    problem: Exception | None = None
 
 
 def commit_files(
@@ -34,14 +39,17 @@ def commit_files(
     staged: Iterable[Segment],
     schema: StructType,
     notes: Mapping[str, object] | None = None,
+    at_once: bool = False,
 ) -> list[Load]:
-    """Commit one version per staged file, in month order. A file that the table already holds is replaced."""
+    """Commit a version per staged file, in month order, or one for all. A file that the table holds is replaced."""
     loads = []
-    for segment in staged:
-        name, earlier = segment.partition, base.segments_of([segment.partition])
-        base = table.commit(base, "overwrite" if earlier else "append", [segment], earlier, schema, notes)
-        loads.append(Load(name, REPLACED if earlier else LOADED, base.number, segment.rows, segment.rows))
-        log.info("%s: version %d adds %d rows of %s", table.path, base.number, segment.rows, name)
+    with table.many_commits():
+        for group in [list(staged)] if at_once else ([segment] for segment in staged):
+            held, earlier = base.partitions, base.segments_of([segment.partition for segment in group])
+            base = table.commit(base, "overwrite" if earlier else "append", group, earlier, schema, notes)
+            for name, rows in ((segment.partition, segment.rows) for segment in group):
+                loads.append(Load(name, REPLACED if name in held else LOADED, base.number, rows, rows))
+                log.info("%s: version %d adds %d rows of %s", table.path, base.number, rows, name)
     return loads
 
 
@@ -50,6 +58,12 @@ def store_files(table: VersionedTable, rows: DataFrame) -> list[Load]:
     return commit_files(table, table.current(), table.stage(rows), rows.schema)
 
 
+def unmatched_files(table: Version, other: Version) -> set[str]:
+    """The files of one table that another lacks, or has from another load."""
+    stored = {name: segment.load for name, segment in other.partitions.items()}
+    return {name for name, segment in table.partitions.items() if stored.get(name) != segment.load}
+
+
 def derive_files(
     source: VersionedTable,
     target: VersionedTable,
@@ -60,19 +74,22 @@ def derive_files(
 ) -> list[Load]:
     """Carry files from one table into the next.
 
-    Unless ``redo`` is set, only those are read that the target lacks or took from an earlier load.
+    Only those are read that the target lacks or took from an earlier load. With ``redo`` all are, and they are
+    exchanged in one commit, so that no reader sees the results of two transforms mixed.
     """
     upstream, base = source.current(), target.current()
-    offered, stored = upstream.partitions, {name: segment.load for name, segment in base.partitions.items()}
+    offered, stored, lagging = upstream.partitions, base.partitions, unmatched_files(upstream, base)
     wanted = sorted(offered if files is None else set(files))
-    pending = [name for name in wanted if name in offered and (redo or stored.get(name) != offered[name].load)]
+    pending = [name for name in wanted if name in (offered if redo else lagging)]
 
     loads = {}
     if pending:
         rows = transform(source.scan(upstream, upstream.segments_of(pending)))
         staged = [segment.stemming_from(offered[segment.partition]) for segment in target.stage(rows, pending)]
-        for load in commit_files(target, base, staged, rows.schema, notes):
+        for load in commit_files(target, base, staged, rows.schema, notes, at_once=redo):
             loads[load.source_file] = replace(load, rows_read=upstream.rows_of(load.source_file))
+    else:
+        target.on_change()
     versions = base.number + len(loads)
     for name in wanted:
         if name not in loads and name not in stored:

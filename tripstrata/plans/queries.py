@@ -5,12 +5,18 @@ Queries that store tables build a warehouse of their own in the session's shared
 
 from __future__ import annotations
 
+from datetime import date
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.months import month_of_file, month_range
 from tripstrata.operators.cleaning import rejected_rows
+from tripstrata.operators.joins import stack
+from tripstrata.operators.materialize import materialize
 from tripstrata.plans import bronze, gold, incremental, reconciliation, runs, seeding, silver, views
+from tripstrata.plans.declared_tests import run_test_file
 from tripstrata.plans.loading import store_files
 from tripstrata.plans.reconciliation import per_file, side_by_side
 from tripstrata.plans.view_tests import run_tests
@@ -22,6 +28,8 @@ from tripstrata.sources.literals import small_table
 # First and last month of the monthly schedule.
 SCHEDULE = ("2024-01", "2024-10")
 
+WIDER_REPORT_WINDOW = (date(2023, 12, 15), date(2024, 12, 15))
+
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after every monthly file has been requested twice: each row once, with its file and load time."""
@@ -134,6 +142,31 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_tests(spark, views.read_views(_published(spark, data_dir))).as_table(spark)
 
 
+def warehouse_tests_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of each test in ``trip_tests.json`` on the tables and views of a loaded warehouse."""
+    warehouse = seeding.with_bronze_and_silver(read_raw_trips(spark, data_dir))
+    gold.refresh(warehouse)
+    with resources.as_file(resources.files(__package__) / "trip_tests.json") as path:
+        return run_test_file(warehouse, f"file:{path.resolve()}").as_report(spark)
+
+
+def change_report_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report after three runs: all months but the latest, a wider window, and the latest month.
+
+    Only the second run names a window, and the third finds it in the warehouse.
+    """
+    root, archive, reports = Warehouse.scratch(spark).root, read_archive(spark, data_dir), []
+    schedule = [(archive.files()[:-1], None), ([], WIDER_REPORT_WINDOW), (archive.files()[-1:], None)]
+    for run_no, (files, window) in enumerate(schedule, start=1):
+        warehouse = Warehouse(spark, root, report_window=window, publish_trips=False)
+        runs.run_files(warehouse, archive, files, publish=False)
+        views.publish(warehouse)
+        days = spark.table(warehouse.qualified(views.WEEKLY_TRENDS.name))
+        figures = days.selectExpr(f"{run_no}L AS run_no", "pickup_date", "total_trips", "total_revenue")
+        reports.append(materialize(figures).rows)
+    return stack(reports)
+
+
 def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every table and view after the latest month has been run twice on top of the earlier ones."""
     warehouse, archive = Warehouse.scratch(spark), read_archive(spark, data_dir)

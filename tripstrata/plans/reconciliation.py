@@ -14,6 +14,7 @@ from tripstrata.functions.months import file_of_day, file_of_month
 from tripstrata.functions.times import pickup_month
 from tripstrata.operators.joins import stack
 from tripstrata.plans import gold, views
+from tripstrata.plans.loading import unmatched_files
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.sources.literals import small_table
 from tripstrata.sources.versioned import VersionedTable
@@ -46,24 +47,29 @@ def side_by_side(files: DataFrame, *figures: DataFrame) -> DataFrame:
 
 
 def audit_loads(warehouse: Warehouse) -> DataFrame:
-    """Reconcile every loaded file's rows and money across bronze, silver and gold.
+    """Reconcile the rows and money of every file that any layer holds across bronze, silver and gold.
 
-    A trip that was recovered from a neighbouring file counts towards its pickup's month, as it does in gold.
+    A file is ``reconciled`` if gold shows silver's trips, and silver holds nothing of it but from bronze's current
+    load. A trip that was recovered from a neighbouring file counts towards its pickup's month, as it does in gold.
     """
+    bronze, silver = warehouse.bronze.current(), warehouse.silver.current()
+    outdated = unmatched_files(silver, bronze)
+    loaded = [(name, name not in outdated) for name in bronze.partitions | silver.partitions]
     in_silver = (
         warehouse.silver.read()
         .groupBy(pickup_month())
         .agg(F.count("*").alias("silver_rows"), money_sum("total_amount").alias("silver_amount"))
         .withColumn("source_file", file_of_day(F.col("pickup_month")))
     )
+    files = small_table(warehouse.spark, loaded, "source_file string, in_step boolean")
     layers = side_by_side(
-        small_table(warehouse.spark, zip(warehouse.bronze.current().partitions), "source_file string"),
+        files.join(gold_trips(warehouse), "source_file", "full"),
         per_file(warehouse.bronze.read(), "bronze_rows", "bronze_amount"),
         in_silver,
-        gold_trips(warehouse),
     )
     received, kept = F.col("bronze_rows"), F.col("silver_rows")
-    return layers.select(
+    agrees = F.col("gold_trips") == kept
+    return layers.where(F.col("in_step").isNotNull() | ~agrees).select(
         "source_file",
         received,
         kept,
@@ -72,7 +78,7 @@ def audit_loads(warehouse: Warehouse) -> DataFrame:
         "bronze_amount",
         "silver_amount",
         "gold_trips",
-        (F.col("gold_trips") == kept).alias("reconciled"),
+        (agrees & F.col("in_step")).alias("reconciled"),
     )
 
 

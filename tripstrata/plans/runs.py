@@ -6,6 +6,7 @@ An exception in one step keeps the later ones from starting.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from tripstrata.functions.months import file_of_month, month_of_file, month_range
@@ -30,6 +31,11 @@ class RunReport:
         """The requested months (``YYYY-MM``) whose file has not arrived."""
         return [month_of_file(load.source_file) for load in self.bronze if load.outcome == MISSING]
 
+    @property
+    def problems(self) -> list[Exception]:
+        """Why files were refused. The run has gone on with the others."""
+        return [load.problem for load in self.bronze if load.problem]
+
 
 def run_month(warehouse: Warehouse, source: MonthlyFiles, month: str, publish: bool = True) -> RunReport:
     """Take one month (``YYYY-MM``) through all layers; its file must have landed.
@@ -45,7 +51,11 @@ def backfill(warehouse: Warehouse, source: MonthlyFiles, first: str, last: str,
     The tables end as after one :func:`run_month` per month, but each layer is written by one job for all
     months together, and gold is computed once.
     """
-    files = map(file_of_month, month_range(first, last))
+    return run_files(warehouse, source, map(file_of_month, month_range(first, last)), publish)
+
+
+def run_files(warehouse: Warehouse, source: MonthlyFiles, files: Iterable[str], publish: bool = True) -> RunReport:
+    """Catch up the named files, as :func:`backfill` does for a range."""
     return _after_bronze(warehouse, bronze.ingest_files(warehouse, source, files), publish)
 
 
@@ -65,7 +75,8 @@ def update_gold(warehouse: Warehouse) -> dict[str, int]:
 
 
 def _after_bronze(warehouse: Warehouse, ingested: list[Load], publish: bool) -> RunReport:
-    transformed = silver.clean_files(warehouse, [load.source_file for load in ingested if load.outcome != MISSING])
+    stored = warehouse.bronze.current().partitions
+    transformed = silver.clean_files(warehouse, [load.source_file for load in ingested if load.source_file in stored])
     refreshed = update_gold(warehouse)
     verdicts = None
     if publish:

@@ -17,7 +17,8 @@ from tripstrata.functions.months import file_of_month
 from tripstrata.functions.times import utc_now, wall_clock
 from tripstrata.operators.cleaning import DEFAULT_LIMITS, Limits, is_clean, rejected_rows, silver_layout
 from tripstrata.plans.bronze import as_delivered
-from tripstrata.plans.loading import Load, derive_files
+from tripstrata.plans.loading import Load, derive_files, unmatched_files
+from tripstrata.plans.spills import retire_recovered
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.schemas import DELIVERED
 
@@ -46,8 +47,10 @@ def transform_month(warehouse: Warehouse, month: str) -> Load:
     return load
 
 
-def transform_files(warehouse: Warehouse, files: Iterable[str] | None = None, redo: bool = False) -> list[Load]:
+def transform_files(warehouse: Warehouse, files: Collection[str] | None = None, redo: bool = False) -> list[Load]:
     """Bring the named files, or all of bronze's, into silver, and report the rows read and kept for each."""
+    coming = unmatched_files(warehouse.bronze.current(), warehouse.silver.current())
+    retire_recovered(warehouse, coming if files is None else coming.intersection(files))
     transform = partial(silver_rows, limits=warehouse.limits)
     notes = {"limits": asdict(warehouse.limits)}
     return derive_files(warehouse.bronze, warehouse.silver, transform, files, redo, notes)

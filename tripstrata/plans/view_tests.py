@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripstrata.functions.labels import OFF_PEAK, PAYMENT_METHODS, TIME_PERIODS, VENDORS
+from tripstrata.functions.labels import OFF_PEAK, PAYMENT_METHODS, TIME_PERIODS, VENDORS, first_match
 from tripstrata.operators.checks import ACCEPTED_VALUES, NOT_NULL, UNIQUE, evaluate_checks
 from tripstrata.sources.literals import small_table
 
@@ -76,6 +77,11 @@ class Verdicts:
         schema = "model_name string, column_name string, test_name string, failures bigint, passed boolean"
         return small_table(spark, sorted(rows, key=lambda row: row[:3]), schema)
 
+    def as_report(self, spark: SparkSession) -> DataFrame:
+        """The same with a ``verdict`` instead: ``pass``, ``fail``, or ``error`` for a test that could not run."""
+        verdict = first_match({"pass": F.col("failures") == 0, "fail": F.col("failures") > 0}, "error")
+        return self.as_table(spark).withColumn("verdict", verdict).drop("passed")
+
 
 def run_tests(
     spark: SparkSession, models: Mapping[str, DataFrame], tests: Sequence[ColumnTest] = VIEW_TESTS

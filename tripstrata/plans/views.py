@@ -116,7 +116,12 @@ REPORT_VIEWS = tuple(report.name for report in REPORTS)
 
 
 def publish(warehouse: Warehouse) -> None:
-    """Create or update the eight views in the warehouse's database. They show later gold refreshes unchanged."""
+    """Create or update the eight views in the warehouse's database. They show later gold refreshes unchanged.
+
+    The names of bronze and silver are brought up to date too, for a catalog that has missed their last commits.
+    """
+    warehouse.bronze.on_change()
+    warehouse.silver.on_change()
     warehouse.create_database()
     in_parallel(warehouse.spark, lambda report: _publish_report(warehouse, report), REPORTS)
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tripstrata import schemas
 from tripstrata.functions.quoting import name_sql, text_sql
 from tripstrata.operators.cleaning import Limits
+from tripstrata.plans.trip_tables import TRIPS, publish_table
 from tripstrata.sources.scratch import new_folder
 from tripstrata.sources.storage import Folder
 from tripstrata.sources.versioned import VersionedTable
@@ -17,13 +20,19 @@ from tripstrata.sources.versioned import VersionedTable
 # First and last pickup date that the daily reports show.
 DEFAULT_REPORT_WINDOW = (date(2024, 1, 1), date(2024, 10, 31))
 
+TRIP_LAYERS = ("bronze", "silver")
+
 
 class Warehouse:
     """Bronze, silver and gold tables under one root folder. All state lives in that folder.
 
     ``database`` is where the gold tables and views are published in the session's catalog; by default it is
-    named after the root folder. With ``merge_gold``, jobs update gold from the months that changed instead of
-    recomputing it from all of silver. Unless ``limits`` are given, those that silver was last cleaned by apply.
+    named after the root folder. With ``publish_trips``, every commit to bronze or silver also shows under
+    ``<database>_<layer>.trips``. With ``merge_gold``, jobs update gold from the months that changed instead of
+    recomputing it from all of silver.
+
+    A ``report_window`` or ``merge_gold`` that is given is stored, and holds whenever none is. Unless ``limits`` are
+    given, those that silver was last cleaned by apply.
     """
 
     def __init__(
@@ -32,26 +41,39 @@ class Warehouse:
         root: str,
         database: str | None = None,
         limits: Limits | None = None,
-        report_window: tuple[date, date] = DEFAULT_REPORT_WINDOW,
-        merge_gold: bool = False,
+        report_window: tuple[date, date] | None = None,
+        merge_gold: bool | None = None,
+        publish_trips: bool = True,
     ):
         self.spark = spark
         self.root = Folder(spark, root).path
         self.database = database or re.sub("[^a-z0-9]+", "_", self.root.rpartition("/")[2].lower())
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"{self.database!r} is not a valid database name")
-        self.report_window = report_window
-        self.merge_gold = merge_gold
+        self._settings = VersionedTable(spark, f"{self.root}/settings", StructType())
+        self._remember(report_window=report_window and list(map(str, report_window)), merge_gold=merge_gold)
         self.bronze = VersionedTable(spark, f"{self.root}/bronze/trips", schemas.BRONZE, "_source_file")
         self.silver = VersionedTable(spark, f"{self.root}/silver/trips", schemas.SILVER, "_source_file")
         self.quarantine = VersionedTable(spark, f"{self.root}/quarantine/trips", schemas.QUARANTINE, "source_file")
         self._gold: dict[str, VersionedTable] = {}
         self.limits = limits or Limits(**self.silver.current().notes.get("limits", {}))
+        for layer in TRIP_LAYERS if publish_trips else ():
+            getattr(self, layer).on_change = partial(self.publish_layer, layer)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, publish_trips: bool = False) -> Warehouse:
         """A new, empty warehouse in the session's shared checkpoint folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        return cls(spark, new_folder(spark, "warehouse"), publish_trips=publish_trips)
+
+    @property
+    def report_window(self) -> tuple[date, date]:
+        """The first and last pickup date that the daily reports show."""
+        stored = self._settings.current().notes.get("report_window")
+        return tuple(map(date.fromisoformat, stored)) if stored else DEFAULT_REPORT_WINDOW
+
+    @property
+    def merge_gold(self) -> bool:
+        return self._settings.current().notes.get("merge_gold", False)
 
     def gold(self, name: str) -> VersionedTable:
         """An unpartitioned summary table."""
@@ -63,6 +85,14 @@ class Warehouse:
         """The catalog name of a published table or view."""
         return f"{name_sql(self.database)}.{name_sql(name)}"
 
+    def trips_name(self, layer: str) -> str:
+        """The catalog name of the bronze or silver trips."""
+        return f"{name_sql(f'{self.database}_{layer}')}.{TRIPS}"
+
+    def publish_layer(self, layer: str) -> None:
+        """Let :meth:`trips_name` show the layer's current version."""
+        publish_table(getattr(self, layer), f"{self.database}_{layer}")
+
     def create_database(self) -> None:
         """Make sure that the catalog has the database in which tables and views are published."""
         location = text_sql(f"{self.root}/catalog")
@@ -85,6 +115,12 @@ class Warehouse:
         if self.is_published(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {self._gold_location(name)}")
 
+    def _remember(self, **settings: object) -> None:
+        if given := {name: value for name, value in settings.items() if value is not None}:
+            base = self._settings.current()
+            if any(base.notes.get(name) != value for name, value in given.items()):
+                self._settings.commit(base, "overwrite", notes=given)
+
     def _gold_location(self, name: str) -> str:
         table = self.gold(name)
         (folder,) = [table.folder_of(segment) for segment in table.current().segments] or ["empty"]

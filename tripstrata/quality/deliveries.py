@@ -10,7 +10,7 @@ from tripstrata.functions.amounts import is_finite, ratio, sum_where
 from tripstrata.functions.labels import first_match
 from tripstrata.functions.months import file_month, file_of_day
 from tripstrata.functions.times import minutes_between
-from tripstrata.operators.bags import repeated_values
+from tripstrata.operators.bags import repeated_values, row_hash
 from tripstrata.operators.checks import evaluate_checks
 from tripstrata.operators.cleaning import in_file_month
 from tripstrata.operators.histograms import value_counts
@@ -29,18 +29,26 @@ def run_declared_checks(rows: DataFrame, checks: DataFrame) -> DataFrame:
 def find_duplicates(delivered: DataFrame) -> DataFrame:
     """Rides recorded more than once, with their number of rows, distinct variants, files and negative totals.
 
-    Almost every ride occurs once. A first pass shuffles only a hash of each ride to find the suspects, and
-    the exact comparison of whole rows runs on those alone; a hash collision merely adds a suspect.
+    Almost every ride occurs once, and a first pass shuffles only a hash of each ride to find the suspects. Rows
+    meet them reduced to their ride, their month and a 64-bit hash of all other values, which has to tell apart only
+    the variants of one ride. So no whole row is shuffled, even where the suspects are too many to broadcast.
     """
-    rows = delivered.where(F.col("tpep_pickup_datetime").isNotNull()).withColumn("ride_hash", F.xxhash64(*RIDE))
+    rows = delivered.where(F.col("tpep_pickup_datetime").isNotNull()).select(
+        *RIDE,
+        F.xxhash64(*RIDE).alias("ride_hash"),
+        file_month("source_file").alias("month"),
+        row_hash(RIDE_DETAILS).alias("variant"),
+        (F.col("total_amount") < 0).alias("is_negative"),
+    )
+    # Spark would push a semi join below the projection, and so shuffle the rows at full width.
     return (
-        rows.join(as_lookup(repeated_values(rows, "ride_hash")), "ride_hash", "left_semi")
+        rows.join(as_lookup(repeated_values(rows, "ride_hash")), "ride_hash")
         .groupBy(*RIDE)
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(*RIDE_DETAILS)).alias("variant_count"),
-            F.count_distinct("source_file").alias("file_count"),
-            F.count_if(F.col("total_amount") < 0).alias("negative_rows"),
+            F.count_distinct("variant").alias("variant_count"),
+            F.count_distinct("month").alias("file_count"),
+            F.count_if("is_negative").alias("negative_rows"),
         )
         .where(F.col("row_count") > 1)
     )

@@ -35,6 +35,7 @@ class Segment:
 
     ``load`` names the write by which the rows first entered the warehouse, and ``revision`` their issue. Both
     are passed on to whatever is derived from them, which is how a later layer sees that it is out of date.
+    ``parts`` counts the files that a month was delivered in, and ``recovered`` marks trips of a neighbouring month.
     """
 
     write: str
@@ -43,6 +44,8 @@ class Segment:
     load: str
     revision: int = 0
     compacted: bool = False
+    parts: int | None = None
+    recovered: bool = False
 
     def stemming_from(self, source: Segment) -> Segment:
         """This segment, marked as derived from another."""
@@ -87,6 +90,7 @@ class CommitLog:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._known = {0: Version(0, initial_schema)}
+        self._newest: int | None = None
 
     def __getitem__(self, number: int) -> Version:
         if number not in self._known:
@@ -96,8 +100,12 @@ class CommitLog:
         return self._known[number]
 
     def newest(self) -> int:
-        """The number of the last commit, and 0 before the first."""
-        return self.folder.count("[0-9]*.json")
+        """The number of the last commit, and 0 before the first. Only the first call lists the log."""
+        newest = self.folder.count("[0-9]*.json") if self._newest is None else self._newest
+        while self.folder.exists(_record_name(newest + 1)):
+            newest += 1
+        self._newest = newest
+        return newest
 
     def readable(self) -> range:
         """The numbers of the versions that have not expired."""

@@ -2,28 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tripstrata.functions.months import FILE_GLOB, scanned_file
+from tripstrata.functions.months import FILE_GLOB, UNFINISHED_SUFFIX, scanned_file
 from tripstrata.session import in_parallel
 from tripstrata.sources.storage import Folder
 
+# The file that says that a folder of parts is whole. Spark and Hadoop write it when a job commits.
+COMPLETION_MARKER = "_SUCCESS"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Whole monthly files: the number of ``parts`` of each, if known, and their rows in one scan per schema."""
+
+    parts: Mapping[str, int | None]
+    scans: Sequence[DataFrame]
+
 
 class MonthlyFiles(Protocol):
     """What the loading jobs need from a source of monthly files."""
 
     def files(self) -> list[str]:
-        """The names of the files that are there, in month order."""
+        """The names of the files that are there in full, in month order."""
+
+    def unfinished(self) -> list[str]:
+        """The names of the files whose parts are still arriving."""
+
+    def count_parts(self, name: str) -> int:
+        """How many parts a file has now."""
 
-    def scans(self, files: Sequence[str]) -> Iterator[tuple[list[str], DataFrame]]:
-        """Yield the named files, in as few groups as possible, each group with its delivered rows."""
+    def deliveries(self, files: Sequence[str]) -> Iterator[Delivery]:
+        """Yield the named files in as few groups as possible."""
 
 
 def with_source_file(scan: DataFrame) -> DataFrame:
@@ -32,7 +50,11 @@ def with_source_file(scan: DataFrame) -> DataFrame:
 
 
 class LandingFolder:
-    """A folder of monthly files. A month too large for one file is a folder of Parquet parts by that name."""
+    """A folder of monthly files.
+
+    A month too large for one file is a folder of Parquet parts by that name. It has landed only once it holds
+    the ``COMPLETION_MARKER``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -40,19 +62,32 @@ class LandingFolder:
 
     def files(self) -> list[str]:
         """The finished monthly files in month order; unfinished downloads and stray files are left out."""
-        return self.folder.names(FILE_GLOB)
+        return [name for name in self.folder.names(FILE_GLOB) if self._is_whole(name)]
+
+    def unfinished(self) -> list[str]:
+        """The folders of parts that lack their marker."""
+        return [name for name in self.folder.names(FILE_GLOB) if not self._is_whole(name)]
+
+    def count_parts(self, name: str) -> int:
+        return len(self._parts(name))
 
-    def schema_of(self, name: str) -> StructType:
-        """The schema that a file declares in its footer."""
-        return self.spark.read.parquet(self.folder / name).schema
+    def deliveries(self, files: Sequence[str]) -> Iterator[Delivery]:
+        """Every part is read by the schema in its own footer. Neighbouring files of equal schemas share their scans."""
+        parts = [(name, part) for name in files for part in self._parts(name)]
+        footers = in_parallel(self.spark, self.folder.parquet_columns, [part for _, part in parts])
+        by_schema = {name: defaultdict(list) for name in files}
+        for (name, part), columns in zip(parts, footers, strict=True):
+            by_schema[name][columns].append(self.folder / part)
+        for schemas, group in groupby(files, key=lambda name: sorted(by_schema[name])):
+            counts = {name: sum(map(len, by_schema[name].values())) for name in group}
+            paths = [[path for name in counts for path in by_schema[name][columns]] for columns in schemas]
+            yield Delivery(counts, [with_source_file(self.spark.read.parquet(*own)) for own in paths])
 
-    def scans(self, files: Sequence[str]) -> Iterator[tuple[list[str], DataFrame]]:
-        """Yield file names with their delivered rows; neighbouring files of one schema share a scan."""
-        schema_of = dict(zip(files, in_parallel(self.spark, self.schema_of, files), strict=True))
-        for schema, group in groupby(files, key=schema_of.get):
-            names = list(group)
-            scan = self.spark.read.schema(schema).parquet(*(self.folder / name for name in names))
-            yield names, with_source_file(scan)
+    def _is_whole(self, name: str) -> bool:
+        return not self.folder.is_folder(name) or self.folder.exists(f"{name}/{COMPLETION_MARKER}")
+
+    def _parts(self, name: str) -> list[str]:
+        return [part for part in self.folder.visible_files(name) if not part.endswith(UNFINISHED_SUFFIX)]
 
 
 class TripArchive:
@@ -65,10 +100,16 @@ class TripArchive:
         """The files that the rows came in, in month order: at most one per calendar month."""
         return sorted(self._names)
 
-    def scans(self, files: Sequence[str]) -> Iterator[tuple[list[str], DataFrame]]:
+    def unfinished(self) -> list[str]:
+        return []
+
+    def count_parts(self, name: str) -> int:
+        return 1
+
+    def deliveries(self, files: Sequence[str]) -> Iterator[Delivery]:
         """Yield all the named files with one scan, which skips the other files' row groups."""
         if files:
-            yield list(files), self.delivered.where(F.col("source_file").isin(*files))
+            yield Delivery(dict.fromkeys(files), [self.delivered.where(F.col("source_file").isin(*files))])
 
     @cached_property
     def _names(self) -> set[str]:

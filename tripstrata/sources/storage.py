@@ -17,7 +17,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(str(path))
-        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._fs = spark._jvm, location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
 
     def __truediv__(self, name: str) -> str:
@@ -32,6 +32,26 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._fs.isDirectory(self._at(name))
+
+    def visible_files(self, name: str) -> list[str]:
+        """A file itself, or all files below a folder but those that Spark hides, relative to this folder."""
+        if not self.is_folder(name):
+            return [name]
+        entries = sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
+        return [file for entry in entries if entry[0] not in "._" for file in self.visible_files(f"{name}/{entry}")]
+
+    def parquet_columns(self, name: str) -> str:
+        """The columns in a Parquet file's footer, as text that is equal for equal schemas. No job is run."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._at(name), self._fs.getConf())
+        reader = parquet.ParquetFileReader.open(file)
+        try:
+            return reader.getFileMetaData().getSchema().getFields().toString()
+        finally:
+            reader.close()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob, sorted."""
         return sorted(entry.getPath().getName() for entry in self._matches(pattern))

@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from contextlib import nullcontext
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,6 +47,7 @@ class VersionedTable:
 
     ``schema`` is what the table looks like before its first commit. Every commit names the version that it
     builds on and fails if that is no longer the newest, so a job's decisions always rest on what it saw.
+    ``on_change`` is called once readers can see a new version.
     """
 
     def __init__(
@@ -57,6 +58,7 @@ class VersionedTable:
         self.partition_by = partition_by
         self.data = Folder(spark, f"{path}/data")
         self.log = CommitLog(spark, f"{path}/log", schema)
+        self.on_change: Callable[[], None] = lambda: None
         self._own_folders: set[str] = set()
 
     def current(self) -> Version:
@@ -126,7 +128,17 @@ class VersionedTable:
         dropped = set(drop)
         segments = (*(segment for segment in base.segments if segment not in dropped), *add)
         version = Version(base.number + 1, schema or base.schema, segments, {**base.notes, **(notes or {})})
-        return self.log.append(version, base, operation)
+        return self._append(version, base, operation)
+
+    @contextmanager
+    def many_commits(self) -> Iterator[None]:
+        """Call ``on_change`` once, at the end of the block, instead of after each commit within it."""
+        on_change, self.on_change = self.on_change, lambda: None
+        try:
+            yield
+        finally:
+            self.on_change = on_change
+            on_change()
 
     def overwrite(
         self,
@@ -143,7 +155,7 @@ class VersionedTable:
         target = self.version(number) if number else self.log[0]
         newest = self.current()
         restored = replace(target, number=newest.number + 1, schema=target.schema or newest.schema)
-        return self.log.append(restored, target, "rollback")
+        return self._append(restored, target, "rollback")
 
     def expire(self, keep: int) -> Expiry:
         """Retire all but the newest ``keep`` versions and free the data that only retired versions need.
@@ -163,11 +175,25 @@ class VersionedTable:
         left = sorted(filter(self.data.exists, unneeded))
         return Expiry(kept.start, [self.data / folder for folder in deleted], [self.data / folder for folder in left])
 
+    def reclaimable(self) -> DataFrame:
+        """Each ``folder`` that only expired versions need and that is still there, with its ``rows`` and ``bytes``."""
+        kept = self.log.readable()
+        expired = (segment for number in range(1, kept.start) for segment in self.log[number].segments)
+        rows = {self.folder_of(segment): segment.rows for segment in expired}
+        left = filter(self.data.exists, sorted(rows.keys() - self._folders(kept)))
+        sizes = [(self.data / folder, rows[folder], self.data.size(folder)) for folder in left]
+        return small_table(self.spark, sizes, "folder string, rows bigint, bytes bigint")
+
     def uncommitted(self) -> list[str]:
         """The folders of writes that no version lists: those of jobs that died, and of jobs that are still running."""
         listed = {folder.partition("/")[0] for folder in self._folders(range(1, self.log.newest() + 1))}
         return [self.data / name for name in self.data.names(f"{WRITE_ID}=*") if name not in listed]
 
+    def _append(self, version: Version, parent: Version, operation: str) -> Version:
+        self.log.append(version, parent, operation)
+        self.on_change()
+        return version
+
     def _scan_folders(self, version: Version, folders: list[str], write_id: bool) -> DataFrame:
         if version.schema is None:
             raise UnreadableVersion(f"{self.path} has never been written")

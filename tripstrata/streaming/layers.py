@@ -1,4 +1,4 @@
-"""Bronze loading and cleaning as streams. Each takes a stream of delivered rows."""
+"""Bronze loading and cleaning as streams."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from tripstrata.operators.cleaning import DEFAULT_LIMITS, Limits, clean_trips
 from tripstrata.operators.joins import as_lookup
 from tripstrata.plans import bronze
+from tripstrata.plans.loading import LOADED, Load
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.reports.places import with_zone_attribute
 from tripstrata.schemas import ROUTE
+from tripstrata.sources.landing import LandingFolder
 from tripstrata.streaming.sinks import drain
+from tripstrata.streaming.sources import landing_stream
 
 ENRICHED_COLUMNS = (
     "vendor_name",
@@ -30,13 +33,22 @@ ENRICHED_COLUMNS = (
 )
 
 
-def load_bronze(monthly_files: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
-    """Load a stream of whole monthly files into bronze, one version per file.
+def load_bronze(landing: LandingFolder, warehouse: Warehouse, checkpoint: str) -> list[Load]:
+    """Load the months that a stream finds in a landing folder, one version each, and report on all that are there.
 
-    Bronze skips names that it holds, so neither a repeated batch nor a file that a scheduled run has loaded
-    adds anything.
+    The stream tells only which months have new rows. Each is then loaded as a scheduled run would: whole, once it
+    is finished, and by its parts' own schemas. Bronze skips names that it holds, so a repeated batch adds nothing.
     """
-    drain(monthly_files.writeStream.foreachBatch(lambda batch, _: bronze.ingest_rows(warehouse, batch)), checkpoint)
+    loaded = {}
+
+    def load_months(names: DataFrame, _: int) -> None:
+        months = [row.source_file for row in names.distinct().collect()]
+        loads = bronze.ingest_files(warehouse, landing, months)
+        loaded.update((load.source_file, load) for load in loads if load.outcome == LOADED)
+
+    drain(landing_stream(landing).select("source_file").writeStream.foreachBatch(load_months), checkpoint)
+    # A stream sees neither a completion marker nor a refused file that has been delivered again under its name.
+    return [loaded.get(load.source_file, load) for load in bronze.ingest_files(warehouse, landing)]
 
 
 def enriched_trips(delivered: DataFrame, zones: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -23,8 +23,8 @@ from tripstrata.streaming.replay import replay_files, replay_rows
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after a stream has picked the monthly files up from a landing folder."""
     warehouse, checkpoint = Warehouse.scratch(spark), new_folder(spark, "progress")
-    for stream in replay_files(read_raw_trips(spark, data_dir)):
-        layers.load_bronze(stream, warehouse, checkpoint)
+    for landing in replay_files(read_raw_trips(spark, data_dir)):
+        layers.load_bronze(landing, warehouse, checkpoint)
     return warehouse.bronze.read().drop("_ingested_at")
 
 
@@ -41,7 +41,7 @@ def stream_silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct trip row once, whichever file, batch or run its repeats came in."""
     table = repeats.distinct_trips_table(spark, new_folder(spark, "table"))
-    return _replay_into(table, repeats.deduplicate, data_dir, TRIP_COLUMNS).drop("pickup_month")
+    return _replay_into(table, repeats.deduplicate, data_dir, TRIP_COLUMNS).select(*TRIP_COLUMNS)
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,33 +1,39 @@
 """Dropping trip rows that a stream sends more than once, however late the repeat comes.
 
 With no limit on lateness, a state store would have to hold a copy of the whole output. The output table itself
-is the memory instead. Repeats share their pickup, so a batch is compared only with the stored rows of the
-times that it covers, which in a stream that is mostly on time is a sliver of the table.
+is the memory instead. It keeps each row's hash and pickup day, in files sorted by day. Repeats share their day, so
+a batch probes only the stored hashes of its own days, and its cost follows the batch rather than the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tripstrata.functions.times import month_label
-from tripstrata.operators.bags import repeated_values
-from tripstrata.operators.joins import store_lookup
+from tripstrata.functions.months import MONTH_LENGTH
+from tripstrata.operators.bags import repeated_values, row_hash
+from tripstrata.operators.joins import stack, store_lookup
 from tripstrata.schemas import TRIP, TRIP_COLUMNS
 from tripstrata.sources.commit_log import Version
 from tripstrata.sources.versioned import VersionedTable
 from tripstrata.streaming.sinks import drain
+from tripstrata.upkeep.compaction import compact
 
-PICKUP = "tpep_pickup_datetime"
-
-# The partition of rows whose pickup is missing or has no four-digit year.
+# The day and month of rows whose pickup is missing or has no four-digit year.
 UNDATED = "undated"
 
+FILE_ORDER = ("pickup_month", "pickup_day")
+MAX_SEGMENTS_PER_MONTH = 8
+
 
 def distinct_trips_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that :func:`deduplicate` fills: the trip columns, partitioned by pickup month."""
-    return VersionedTable(spark, path, StructType([*TRIP, StructField("pickup_month", StringType())]), "pickup_month")
+    """The table that :func:`deduplicate` fills: the trip columns and its own, partitioned by pickup month."""
+    own = StructType.fromDDL("row_hash bigint, pickup_day string, pickup_month string")
+    return VersionedTable(spark, path, StructType([*TRIP, *own]), "pickup_month")
 
 
 def deduplicate(delivered: DataFrame, table: VersionedTable, checkpoint: str) -> None:
@@ -39,41 +45,51 @@ def deduplicate(delivered: DataFrame, table: VersionedTable, checkpoint: str) ->
 def append_unseen(table: VersionedTable, batch: DataFrame) -> None:
     """Append the batch's distinct rows that the table lacks. Doing so twice adds nothing.
 
-    A row whose hash occurs only once is new for certain, and is written where it lies. Only the few others
-    are shuffled and compared in full, so a hash collision cannot drop a row.
+    A row whose hash occurs only once is new for certain, and is written where it lies. Only the few others are
+    shuffled and compared in full, so a hash collision cannot drop a row. Without any, no stored row is read whole.
     """
-    base, is_stored = table.current(), F.col("is_stored")
-    rows = (
-        _stored_around(table, base, batch)
-        .select(*TRIP_COLUMNS, F.lit(True).alias("is_stored"))
-        .unionByName(batch.withColumn("is_stored", F.lit(False)))
-        .withColumn("row_hash", F.xxhash64(*TRIP_COLUMNS))
-    )
-    with store_lookup(repeated_values(rows, "row_hash")) as suspects:
-        single, alike = (rows.join(suspects.rows, "row_hash", how) for how in ("left_anti", "left_semi"))
-        compared = alike.groupBy(*TRIP_COLUMNS).agg(F.bool_or(is_stored).alias("is_stored"))
-        unseen = compared.unionByName(single.drop("row_hash")).where(~is_stored)
-        segments = table.stage(unseen.select(*TRIP_COLUMNS, _pickup_month()))
+    base, unseen, probed = table.current(), _keyed(batch), ["row_hash", "pickup_day"]
+    hashes = unseen.select(probed)
+    if base.segments:
+        hashes = hashes.union(stored_on(table, base, _days_of(unseen)).select(probed))
+    with store_lookup(repeated_values(hashes, *probed)) as suspects:
+        if suspects.count:
+            stored = stored_on(table, base, _days_of(suspects.rows) if base.segments else ())
+            unseen = _keyed(_without_repeats(batch, stored, suspects.rows))
+        segments = table.stage(unseen.sortWithinPartitions(*FILE_ORDER))
     if segments:
-        table.commit(base, "append", segments)
-
-
-def _pickup_month() -> Column:
-    day = F.col(PICKUP).cast("date")
-    return F.when(F.year(day).between(1, 9999), month_label(day)).otherwise(UNDATED).alias("pickup_month")
-
-
-def _stored_around(table: VersionedTable, base: Version, batch: DataFrame) -> DataFrame:
-    """The stored rows from the batch's first to its last pickup of each month; Parquet statistics skip the rest."""
-    if not base.segments:
-        return table.scan(base)
-    # One row per calendar month.
-    spans = batch.groupBy(_pickup_month()).agg(F.min(PICKUP).cast("string"), F.max(PICKUP).cast("string")).collect()
-    months = {month for month, _, _ in spans} & base.partitions.keys()
-    covered = [
-        f"{PICKUP} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        for month, first, last in spans
-        if month in months and month != UNDATED
-    ]
-    dated = table.scan(base, base.segments_of(months - {UNDATED})).where(" OR ".join(covered) or "false")
-    return dated.union(table.scan(base, base.segments_of(months & {UNDATED})))
+        _merge_crowded_months(table, table.commit(base, "append", segments))
+
+
+def stored_on(table: VersionedTable, base: Version, days: Collection[str]) -> DataFrame:
+    """The stored rows of some pickup days. Other months are not opened, and Parquet statistics skip other days."""
+    months = {day[:MONTH_LENGTH] for day in days}
+    return table.scan(base, base.segments_of(months)).where(F.col("pickup_day").isin(*days))
+
+
+def _keyed(batch: DataFrame) -> DataFrame:
+    date = F.col("tpep_pickup_datetime").cast("date")
+    day = F.when(F.year(date).between(1, 9999), date.cast("string")).otherwise(UNDATED).alias("pickup_day")
+    keyed = batch.select(*TRIP_COLUMNS, row_hash(TRIP_COLUMNS).alias("row_hash"), day)
+    return keyed.withColumn("pickup_month", F.substring("pickup_day", 1, MONTH_LENGTH))
+
+
+def _without_repeats(batch: DataFrame, stored: DataFrame, suspects: DataFrame) -> DataFrame:
+    matched = stored.join(suspects, "row_hash", "left_semi")
+    sides = [rows.select(*TRIP_COLUMNS, F.lit(rows is matched).alias("is_stored")) for rows in (matched, batch)]
+    # Hashing must follow the union. Below it, the time to optimize the plan would double with every column.
+    rows = stack(sides).withColumn("row_hash", row_hash(TRIP_COLUMNS))
+    single, alike = (rows.join(suspects, "row_hash", how) for how in ("left_anti", "left_semi"))
+    compared = alike.groupBy(*TRIP_COLUMNS).agg(F.bool_or("is_stored").alias("is_stored"))
+    return compared.unionByName(single.drop("row_hash")).where("NOT is_stored")
+
+
+def _days_of(rows: DataFrame) -> list[str]:
+    return [row.pickup_day for row in rows.select("pickup_day").distinct().collect()]
+
+
+def _merge_crowded_months(table: VersionedTable, version: Version) -> None:
+    """Keep the list of segments, which every commit records, from growing with the number of batches."""
+    appended = Counter(segment.partition for segment in version.segments if not segment.compacted)
+    crowded = [month for month, count in appended.items() if count >= MAX_SEGMENTS_PER_MONTH]
+    compact(table, partitions=crowded, sort_by=FILE_ORDER)

@@ -1,6 +1,6 @@
 """Replaying an archive of delivered rows to a stream in instalments, as for a backfill or a trial run.
 
-Each generator releases one more instalment and yields the stream. The caller drains it, which stops the
+Each generator releases one more instalment and yields its source. The caller drains it, which stops the
 query, so every instalment after the first is picked up from saved progress. The rows are copied unchanged,
 and the copy is removed when the replay ends.
 """
@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.session import unsorted_writes
-from tripstrata.sources.landing import LandingFolder
+from tripstrata.sources.landing import COMPLETION_MARKER, LandingFolder
 from tripstrata.sources.scratch import ScratchFolder
-from tripstrata.streaming.sources import feed_stream, landing_stream
+from tripstrata.streaming.sources import feed_stream
 
 
-def replay_files(delivered: DataFrame, instalments: int = 2) -> Iterator[DataFrame]:
+def replay_files(delivered: DataFrame, instalments: int = 2) -> Iterator[LandingFolder]:
     """Let whole monthly files land, interleaved so that later instalments bring earlier months too."""
     with ScratchFolder(delivered.sparkSession, "replay") as scratch:
         landing = LandingFolder(delivered.sparkSession, scratch / "landing")
@@ -26,7 +26,8 @@ def replay_files(delivered: DataFrame, instalments: int = 2) -> Iterator[DataFra
         for instalment in range(instalments):
             for name in list(waiting)[instalment::instalments]:
                 scratch.move(waiting[name], landing.folder / name)
-            yield landing_stream(landing)
+                landing.folder.create_text(f"{name}/{COMPLETION_MARKER}", "")
+            yield landing
 
 
 def replay_rows(delivered: DataFrame, instalments: int = 2) -> Iterator[DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripstrata.sources.commit_log import Version
 from tripstrata.sources.versioned import VersionedTable
@@ -13,9 +13,14 @@ from tripstrata.sources.versioned import VersionedTable
 BatchSink = Callable[[DataFrame, int], None]
 
 
+def start_draining(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Begin to process everything that has arrived since the progress saved in ``checkpoint``."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived since the progress saved in ``checkpoint``, then stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    """As :func:`start_draining`, and wait until the stream has caught up and stopped."""
+    start_draining(writer, checkpoint).awaitTermination()
 
 
 def once_per_batch(table: VersionedTable, apply: Callable[[Version, DataFrame, Mapping], object]) -> BatchSink:

@@ -11,12 +11,9 @@ from tripstrata.schemas import DELIVERED, TRIP
 from tripstrata.sources.landing import LandingFolder, with_source_file
 
 
-def landing_stream(landing: LandingFolder, schema: StructType = TRIP) -> DataFrame:
-    """The monthly files of a landing folder as they arrive. Unfinished ``.part`` downloads are not seen.
-
-    Batches have no size limit here, so that a month which consists of several parts is never split.
-    """
-    return with_source_file(_reader(landing.spark, schema).parquet(landing.folder / FILE_GLOB))
+def landing_stream(landing: LandingFolder) -> DataFrame:
+    """The files and parts of a landing folder as they arrive. Unfinished ``.part`` downloads are not seen."""
+    return with_source_file(_reader(landing.spark, TRIP).parquet(landing.folder / FILE_GLOB))
 
 
 def feed_stream(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from tripstrata.session import overriding
 from tripstrata.settings import STATE_PARTITIONS
 from tripstrata.sources.commit_log import Version
 from tripstrata.sources.versioned import VersionedTable
-from tripstrata.streaming.sinks import drain, once_per_batch
+from tripstrata.streaming.sinks import drain, once_per_batch, start_draining
 
 WINDOW_KEYS = ("pickup_location_id", "window_start", "window_end")
 ZONE_DEMAND_SCHEMA = (
@@ -76,8 +76,10 @@ def _upsert_updates(
     spark, base = aggregate.sparkSession, table.current()
     if not base.schema:
         table.commit(base, "create", schema=aggregate.schema)
+    # A stream copies the session's settings when it starts, so other jobs get theirs back at once.
     with overriding(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS.of(spark))}):
-        drain(aggregate.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+        stream = start_draining(aggregate.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    stream.awaitTermination()
 
 
 def zone_demand_table(spark: SparkSession, path: str) -> VersionedTable:

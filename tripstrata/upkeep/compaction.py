@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -39,8 +39,11 @@ def count_files(table: VersionedTable, segments: Iterable[Segment]) -> int:
 
 
 def plan_rewrite(table: VersionedTable, segments: list[Segment], target_bytes: int) -> Rewrite | None:
-    """Choose those of a partition's segments whose files average under half the target, if merging them helps."""
-    sizes = {segment: table.data.size(table.folder_of(segment)) for segment in segments if segment.rows}
+    """Choose those of a partition's segments whose files average under half the target, if merging them helps.
+
+    Recovered trips stay apart, so that they can be retired without rewriting their month.
+    """
+    sizes = {each: table.data.size(table.folder_of(each)) for each in segments if each.rows and not each.recovered}
     files = {segment: count_files(table, [segment]) for segment in sizes}
     small = [segment for segment in sizes if sizes[segment] < files[segment] * target_bytes / 2]
     if len(small) == 1 and small[0].compacted:
@@ -49,21 +52,28 @@ def plan_rewrite(table: VersionedTable, segments: list[Segment], target_bytes: i
     return Rewrite(small, wanted) if wanted < sum(files[segment] for segment in small) else None
 
 
-def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Rewrite]:
-    """Compact every partition that needs it, verify the rows, commit one version, and return what was rewritten.
+def compact(
+    table: VersionedTable,
+    target_bytes: int = TARGET_FILE_BYTES,
+    partitions: Collection[str] | None = None,
+    sort_by: Sequence[str] = (),
+) -> list[Rewrite]:
+    """Compact the partitions that need it, verify the rows, commit one version, and return what was rewritten.
 
     Each task reads about ``target_bytes`` of neighbouring small files and writes one file, so nothing is
     shuffled and a large month spreads over as many tasks as it has target files.
     """
     base = table.current()
-    planned = (plan_rewrite(table, base.segments_of([partition]), target_bytes) for partition in base.partitions)
+    chosen = base.partitions if partitions is None else partitions
+    planned = (plan_rewrite(table, base.segments_of([partition]), target_bytes) for partition in chosen)
     rewrites = [rewrite for rewrite in planned if rewrite]
     if not rewrites:
         return []
 
     def run(rewrite: Rewrite) -> Segment:
-        (written,) = table.stage(table.scan(base, rewrite.segments).coalesce(rewrite.files))
-        return replace(written.stemming_from(rewrite.segments[0]), compacted=True)
+        rows, first = table.scan(base, rewrite.segments).coalesce(rewrite.files), rewrite.segments[0]
+        (written,) = table.stage(rows.sortWithinPartitions(*sort_by) if sort_by else rows)
+        return replace(written.stemming_from(first), compacted=True, parts=first.parts)
 
     old = [segment for rewrite in rewrites for segment in rewrite.segments]
     # Set once around all the writes, so that the first to finish does not take the setting from the others.

@@ -5,14 +5,18 @@ Queries that store tables build a warehouse of their own in the session's shared
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.operators.cleaning import Limits, has_sound_charge
+from tripstrata.operators.joins import stack
 from tripstrata.operators.materialize import materialize
 from tripstrata.plans import bronze, gold, seeding, silver
-from tripstrata.plans.loading import LOADED
-from tripstrata.plans.reconciliation import per_file, side_by_side
-from tripstrata.plans.warehouse import Warehouse
+from tripstrata.plans.loading import LOADED, commit_files
+from tripstrata.plans.reconciliation import gold_trips, per_file, side_by_side
+from tripstrata.plans.warehouse import TRIP_LAYERS, Warehouse
 from tripstrata.sources.inputs import read_archive, read_clean_trips, read_raw_trips, read_table, read_tables
 from tripstrata.sources.landing import by_revision
 from tripstrata.sources.literals import small_table
@@ -20,6 +24,8 @@ from tripstrata.upkeep import history, restatement, spillover
 
 ISSUES = ("raw_trips", "reissued_trips")
 
+REVISED_LIMITS = Limits(max_fare=1000.0, max_distance=30.0)
+
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze's versions after all monthly loads: operation, rows added and total rows, from the log alone."""
@@ -78,6 +84,77 @@ def restate_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL on the names of bronze and silver sees after a load, a write, its commit, and a rollback."""
+    first_issues, reissued = read_tables(spark, data_dir, *ISSUES)
+    warehouse, issues = Warehouse.scratch(spark, publish_trips=True), restatement.latest_issues(reissued)
+    tables = [getattr(warehouse, layer) for layer in TRIP_LAYERS]
+
+    def seen(stage: str) -> DataFrame:
+        figures = (
+            per_file(spark.sql(f"SELECT * FROM {warehouse.trips_name(layer)}"), "row_count", "billed_amount")
+            .selectExpr(f"'{stage}' AS stage", f"'{layer}' AS layer", "*")
+            for layer in TRIP_LAYERS
+        )
+        return materialize(stack(figures)).rows
+
+    bronze.ingest_rows(warehouse, first_issues)
+    silver.transform_files(warehouse)
+    loaded, stages = [table.current() for table in tables], [seen("loaded")]
+
+    received = bronze.with_provenance(issues.rows)
+    written = warehouse.bronze.stage(received, issues.revisions)
+    written = [replace(segment, revision=issues.revisions[segment.partition]) for segment in written]
+    cleaned = warehouse.silver.stage(silver.silver_rows(warehouse.bronze.scan(loaded[0], written)), issues.revisions)
+    stages.append(seen("uncommitted"))
+
+    cleaned = [segment.stemming_from(source) for segment, source in zip(cleaned, written, strict=True)]
+    for table, base, staged in zip(tables, loaded, (written, cleaned), strict=True):
+        commit_files(table, base, staged, base.schema)
+    stages.append(seen("restated"))
+
+    for table, base in zip(tables, loaded, strict=True):
+        table.rollback(base.number)
+    return stack([*stages, seen("rolled_back")])
+
+
+def reclean_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month gains and loses when all are cleaned again by other limits on fare and distance."""
+    warehouse = seeding.with_bronze_and_silver(read_raw_trips(spark, data_dir))
+    gold.refresh(warehouse)
+    before, old_limits = warehouse.silver.read(), warehouse.limits
+    restatement.reclean(warehouse, REVISED_LIMITS)
+    after = warehouse.silver.read()
+    figures = side_by_side(
+        small_table(spark, zip(warehouse.bronze.current().partitions), "source_file string"),
+        per_file(before, "rows_before", "revenue_before"),
+        per_file(after.where(~has_sound_charge(old_limits)), "admitted_rows"),
+        per_file(before.where(~has_sound_charge(REVISED_LIMITS)), "dropped_rows"),
+        per_file(after, "rows_after", "revenue_after"),
+        gold_trips(warehouse),
+    )
+    counts = "rows_before", "admitted_rows", "dropped_rows", "rows_after"
+    return figures.select("source_file", *counts, "revenue_before", "revenue_after", "gold_trips")
+
+
+def resync_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll back and restate bronze alone, repair silver and gold, and show what that did to each month."""
+    first_issues, reissued = read_tables(spark, data_dir, *ISSUES)
+    warehouse, issues = seeding.with_bronze_and_silver(first_issues), restatement.latest_issues(reissued)
+    gold.refresh(warehouse)
+    before = warehouse.silver.read()
+    warehouse.bronze.rollback(max(warehouse.bronze.current().number - 1, 0))
+    bronze.replace_files(warehouse, issues.rows, issues.revisions)
+    actions = restatement.resync(warehouse)
+    return side_by_side(
+        small_table(spark, actions.items(), "source_file string, action string"),
+        per_file(warehouse.bronze.read(), "bronze_rows"),
+        per_file(before, "silver_rows_before"),
+        per_file(warehouse.silver.read(), "silver_rows_after"),
+        gold_trips(warehouse),
+    )
+
+
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that a copy of silver must insert and delete to follow the restatement of the reissued months."""
     first_issues, reissued = read_tables(spark, data_dir, *ISSUES)

@@ -7,7 +7,7 @@ from a replaced file go with it; merging them again brings back those that it st
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,26 +15,38 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.amounts import from_hundredths, hundredths_sql, money_sum
 from tripstrata.functions.labels import all_matches, first_match
-from tripstrata.functions.months import month_of_file
+from tripstrata.functions.months import file_of_month, month_of_file
 from tripstrata.functions.times import month_label, pickup_date
 from tripstrata.operators.bags import differing_rows
-from tripstrata.operators.cleaning import clean_trips
+from tripstrata.operators.cleaning import Limits, clean_trips
 from tripstrata.operators.materialize import materialize
 from tripstrata.plans import bronze, runs, silver
-from tripstrata.plans.loading import Load
+from tripstrata.plans.loading import LOADED, REPLACED, SKIPPED, Load
 from tripstrata.plans.upsert import upsert
 from tripstrata.plans.warehouse import Warehouse
 from tripstrata.schemas import DELIVERED, RIDE, RIDE_DETAILS
+from tripstrata.sources.landing import MonthlyFiles
+from tripstrata.sources.versioned import VersionedTable
 
 DAILY_TOTALS = "daily_totals"
 
 
 @dataclass(frozen=True)
 class Issues:
-    """One issue of each of some files: its revision by file name, and all their delivered rows."""
+    """One issue of each of some files: its revision by file name, all their delivered rows, and their parts."""
 
     revisions: dict[str, int]
     rows: DataFrame
+    parts: Mapping[str, int] | None = None
+
+
+def landed_issue(warehouse: Warehouse, source: MonthlyFiles, month: str, revision: int) -> Issues:
+    """The file that a source now has for a month, checked as a first issue is."""
+    name = file_of_month(month)
+    if name not in source.files():
+        raise FileNotFoundError(f"{name} has not arrived in full")
+    (delivery,) = source.deliveries([name])
+    return Issues({name: revision}, bronze.conformed_rows(warehouse.bronze.current(), delivery), delivery.parts)
 
 
 def latest_issues(reissued: DataFrame) -> Issues:
@@ -53,7 +65,7 @@ def restate(warehouse: Warehouse, issues: Issues) -> list[Load]:
 
     A revision that is not higher than the stored one is ignored. Returns what happened in bronze.
     """
-    loads = bronze.replace_files(warehouse, issues.rows, issues.revisions)
+    loads = bronze.replace_files(warehouse, issues.rows, issues.revisions, issues.parts)
     silver.clean_files(warehouse, issues.revisions)
     runs.update_gold(warehouse)
     return loads
@@ -65,17 +77,38 @@ def withdraw(warehouse: Warehouse, files: Collection[str]) -> None:
     No data is rewritten, and earlier versions still show the files.
     """
     for table in (warehouse.bronze, warehouse.silver, warehouse.quarantine):
-        base = table.current()
-        if segments := base.segments_of(files):
-            table.commit(base, "delete", drop=segments)
+        _drop_files(table, files)
+    runs.update_gold(warehouse)
+
+
+def resync(warehouse: Warehouse) -> dict[str, str]:
+    """Bring the later layers back in step after bronze alone has changed, redoing only the months that differ.
+
+    The commit logs tell which load a month stems from, so one that was replaced is noticed whatever its row count.
+    Returns for each file whether silver ``kept``, ``added``, ``rebuilt`` or ``removed`` it.
+    """
+    held = warehouse.bronze.current().partitions.keys()
+    removed = warehouse.silver.current().partitions.keys() - held
+    for table in (warehouse.silver, warehouse.quarantine):
+        _drop_files(table, table.current().partitions.keys() - held)
+    loads = silver.clean_files(warehouse, held)
     runs.update_gold(warehouse)
+    actions = {SKIPPED: "kept", LOADED: "added", REPLACED: "rebuilt"}
+    return {load.source_file: actions[load.outcome] for load in loads} | dict.fromkeys(sorted(removed), "removed")
+
+
+def _drop_files(table: VersionedTable, files: Collection[str]) -> None:
+    base = table.current()
+    if segments := base.segments_of(files):
+        table.commit(base, "delete", drop=segments)
 
 
-def reclean(warehouse: Warehouse) -> list[Load]:
-    """Derive silver and the quarantine anew from bronze after the limits have changed, and bring gold up to date.
+def reclean(warehouse: Warehouse, limits: Limits | None = None) -> list[Load]:
+    """Derive silver and the quarantine anew from bronze, by other ``limits`` from now on, and bring gold up to date.
 
-    Each month is exchanged in one commit, so readers never miss one. Returns what happened in silver.
+    All months are exchanged in one commit, so readers never see two sets of limits. Returns what happened in silver.
     """
+    warehouse.limits = limits or warehouse.limits
     loads = silver.clean_files(warehouse, warehouse.silver.current().partitions, redo=True)
     runs.update_gold(warehouse)
     return loads
