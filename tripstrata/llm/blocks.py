@@ -42,9 +42,10 @@ def records_of(*fields: np.ndarray | int) -> np.ndarray:
 def sum_equal(records: np.ndarray, key_fields: int) -> np.ndarray:
     """Merge the records that agree in their first fields, adding up the other fields."""
     order, starts = group_by_key(hash_rows(records[:key_fields]))
-    firsts = order[starts]
-    keys = [field[firsts] for field in records[:key_fields]]
-    return records_of(*keys, *(np.add.reduceat(field[order], starts) for field in records[key_fields:]))
+    merged = records.take(order[starts], axis=1)
+    for field in range(key_fields, len(records)):
+        np.add.reduceat(records[field][order], starts, out=merged[field])
+    return merged
 
 
 def pack(bins: np.ndarray, records: np.ndarray) -> pa.RecordBatch:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -20,14 +19,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tripstrata.llm.arrays import bounds_of, list_array, ranges, row_sums
+from tripstrata.llm.arrays import bounds_of, list_array
 from tripstrata.llm.tokens import TextBytes, strings_at
 from tripstrata.llm.viterbi import MergeViterbi, UnigramViterbi
-from tripstrata.llm.workers import per_text, supply_package
+from tripstrata.llm.workers import map_texts, supply_package
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-CACHED_WORDS, LONGEST_CACHED_WORD = 250_000, 32
+
+# A worker remembers the ids of the words that it has met last, up to this much of their text.
+REMEMBERED_BYTES = 4 * 1024 * 1024
 
 Piece = ModelProto.SentencePiece
 
@@ -48,8 +49,7 @@ class PieceTokenizer:
         They do not where the model normalises the text, or where it holds U+2581, the models' sign for a space. A
         null or empty text has no ids, and repeated rows have the same.
         """
-        encoded = per_text(documents.sparkSession, self._encode, "ids array<int>, n_tokens long, lossless boolean")
-        return documents.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
+        return map_texts(documents, self._encode, "ids array<int>, n_tokens long, lossless boolean")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Per row of (``doc_id``, ``ids``): ``doc_id`` and ``text``.
@@ -74,51 +74,55 @@ class _Codec:
     def __init__(self, model: bytes):
         proto = ModelProto.FromString(model)
         searches = {TrainerSpec.UNIGRAM: UnigramViterbi, TrainerSpec.BPE: MergeViterbi}
-        self._trainer, self._rules = proto.trainer_spec, proto.normalizer_spec
+        trainer, rules, self._unknown = proto.trainer_spec, proto.normalizer_spec, proto.trainer_spec.unk_id
         has_special = any(each.type in (Piece.USER_DEFINED, Piece.UNUSED) for each in proto.pieces)
-        if self._trainer.model_type not in searches or has_special or self._trainer.treat_whitespace_as_suffix:
+        if trainer.model_type not in searches or has_special or trainer.treat_whitespace_as_suffix:
             raise ValueError("only unigram and byte-pair models with leading spaces and no special pieces can be used")
         self._normalise = SentencePieceProcessor(model_proto=model).normalize
         self._ids = {each.piece: number for number, each in enumerate(proto.pieces) if each.type == Piece.NORMAL}
-        self._search = searches[self._trainer.model_type]({p: proto.pieces[n].score for p, n in self._ids.items()})
+        self._search = searches[trainer.model_type]({p: proto.pieces[n].score for p, n in self._ids.items()})
         self._words_are_apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._ids)
-        surfaces = [self._surface(each) for each in proto.pieces]
+        surfaces = [_surface(each, trainer.unk_surface) for each in proto.pieces]
         self._byte_ids = {surfaces[n][0]: n for n, each in enumerate(proto.pieces) if each.type == Piece.BYTE}
-        self._surfaces = TextBytes.of(pa.array(surfaces))
-        self._opens_word = np.array([each.piece.startswith(SPACE) for each in proto.pieces])
-        self._remembered_ids = lru_cache(CACHED_WORDS)(self._ids_of)
+        # A second copy of the vocabulary lacks the space that the encoder puts before a text's first piece.
+        strips = rules.add_dummy_prefix or rules.remove_extra_whitespaces
+        opening = [surfaces[n][strips and each.piece.startswith(SPACE) :] for n, each in enumerate(proto.pieces)]
+        self._surfaces, self._is_visible = pa.array(surfaces + opening), np.array(list(map(bool, surfaces)))
+        self._remembered = self._searched(pa.array([], pa.large_string()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Where no piece spans two words, all paths meet between them, and each distinct word is searched once."""
         text = TextBytes.of(pa.array(map(self._normalise, texts.to_pylist()), pa.large_string()))
         cuts = np.union1d(text.bounds, _word_starts(text.data) if self._words_are_apart else text.bounds)
         words = strings_at(text.data, cuts).dictionary_encode()
-        found = [
-            self._remembered_ids(word) if len(word) <= LONGEST_CACHED_WORD else self._ids_of(word)
-            for word in words.dictionary.to_pylist()
-        ]
-        ids, sizes = np.frombuffer(b"".join(found), np.intc), np.fromiter(map(len, found), np.int64)
-        codes, lengths = words.indices.to_numpy(), sizes // ids.itemsize
-        in_order = ids[ranges(bounds_of(lengths)[codes], lengths[codes])]
-        return list_array(in_order, bounds_of(lengths[codes])[np.searchsorted(cuts, text.bounds)])
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text.bounds)])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids, bounds = lists.flatten().fill_null(-1).to_numpy(), bounds_of(lists.value_lengths().fill_null(0))
-        ids = np.where((ids >= 0) & (ids < len(self._opens_word)), ids, self._trainer.unk_id)
-        starts, lengths = self._surfaces.bounds[ids], np.diff(self._surfaces.bounds)[ids]
-        if self._rules.add_dummy_prefix or self._rules.remove_extra_whitespaces:
-            # The space that opens a text's first visible piece was put there by the encoder.
-            visible = np.append(np.flatnonzero(lengths), len(ids))
-            firsts = visible[np.searchsorted(visible, bounds[:-1])]
-            firsts = firsts[firsts < bounds[1:]]
-            starts[firsts] += self._opens_word[ids[firsts]]
-            lengths[firsts] -= self._opens_word[ids[firsts]]
-        data = self._surfaces.data[ranges(starts, lengths)]
-        texts = np.split(data, bounds_of(row_sums(lengths, bounds))[1:])[:-1]
-        return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
-
-    def _ids_of(self, characters: str) -> bytes:
-        ids, unknown = array("i"), self._trainer.unk_id
+        ids = np.where((ids >= 0) & (ids < len(self._is_visible)), ids, self._unknown)
+        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
+        firsts = visible[np.searchsorted(visible, bounds[:-1])]
+        ids[firsts[firsts < bounds[1:]]] += len(self._is_visible)
+        texts = pc.binary_join(list_array(self._surfaces.take(ids), bounds), b"")
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, which become the first of those remembered."""
+        places = pc.index_in(self._remembered["word"], words)
+        is_new = np.ones(len(words), bool)
+        is_new[known := places.drop_null().to_numpy()] = False
+        met = [self._remembered.filter(places.is_valid()), self._searched(words.filter(is_new))]
+        latest = pa.concat_batches([*met, self._remembered.filter(places.is_null())])
+        self._remembered = latest[: np.searchsorted(TextBytes.of(latest["word"]).bounds[1:], REMEMBERED_BYTES)]
+        return latest["ids"].take(np.argsort(np.append(known, np.flatnonzero(is_new))))
+
+    def _searched(self, words: pa.Array) -> pa.RecordBatch:
+        ids = pa.array(map(self._ids_of, words.to_pylist()), pa.list_(pa.int32()))
+        return pa.record_batch({"word": words, "ids": ids})
+
+    def _ids_of(self, characters: str) -> list[int]:
+        ids, unknown = [], self._unknown
         for piece in self._search.segment(characters):
             if piece in self._ids:
                 ids.append(self._ids[piece])
@@ -126,14 +130,15 @@ class _Codec:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
             elif not ids or ids[-1] != unknown:
                 ids.append(unknown)
-        return ids.tobytes()
-
-    def _surface(self, piece: Piece) -> bytes:
-        if piece.type == Piece.BYTE:
-            return bytes([int(piece.piece.strip("<>"), 16)])
-        if piece.type == Piece.UNKNOWN:
-            return self._trainer.unk_surface.encode()
-        return b"" if piece.type == Piece.CONTROL else piece.piece.replace(SPACE, " ").encode()
+        return ids
+
+
+def _surface(piece: Piece, unknown: str) -> bytes:
+    if piece.type == Piece.BYTE:
+        return bytes([int(piece.piece.strip("<>"), 16)])
+    if piece.type == Piece.UNKNOWN:
+        return unknown.encode()
+    return b"" if piece.type == Piece.CONTROL else piece.piece.replace(SPACE, " ").encode()
 
 
 @lru_cache(2)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -52,11 +52,26 @@ def portions(*texts: pa.Array) -> Iterator[slice]:
     """Cut rows into runs of about ``PORTION_BYTES`` in some text columns. A single row is never cut."""
     sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in texts)
     cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION_BYTES)) + 1).tolist(), len(sizes)]
-    return (slice(start, end) for start, end in pairwise(cuts))
+    for start, end in pairwise(cuts):
+        yield slice(start, end)
+        # Arrow would keep what the portion has freed, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
+
+
+def map_texts(documents: DataFrame, describe: Callable[[pa.Array], list], columns: str) -> DataFrame:
+    """Each row's ``doc_id`` and some columns. ``describe`` takes a portion of texts and returns an array per column."""
+    supply_package(documents.sparkSession)
+    schema = arrow_schema(columns := f"doc_id long, {columns}")
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in (batch[rows].columns for batch in batches for rows in portions(batch[1])):
+            yield pa.record_batch([ids, *describe(texts)], schema=schema)
+
+    return documents.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(described, columns)
 
 
 def per_text(spark: SparkSession, describe: Callable[[pa.Array], list], columns: str) -> Column:
-    """A struct column computed from ``text``. ``describe`` takes some texts and returns an array per field."""
+    """As :func:`map_texts`, but as a struct column. It suits small results, since a batch's are all held at once."""
     supply_package(spark)
     schema = arrow_schema(columns)
 
