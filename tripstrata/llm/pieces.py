@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -82,6 +84,8 @@ class _Codec:
         self._ids = {each.piece: number for number, each in enumerate(proto.pieces) if each.type == Piece.NORMAL}
         self._search = searches[trainer.model_type]({p: proto.pieces[n].score for p, n in self._ids.items()})
         self._words_are_apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._ids)
+        # Without byte fallback a run of unknown characters is one id, and must not be cut.
+        self._unjoined = _unjoined_bytes(self._ids) & trainer.byte_fallback
         surfaces = [_surface(each, trainer.unk_surface) for each in proto.pieces]
         self._byte_ids = {surfaces[n][0]: n for n, each in enumerate(proto.pieces) if each.type == Piece.BYTE}
         # A second copy of the vocabulary lacks the space that the encoder puts before a text's first piece.
@@ -91,9 +95,13 @@ class _Codec:
         self._remembered = self._searched(pa.array([], pa.large_string()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Where no piece spans two words, all paths meet between them, and each distinct word is searched once."""
+        """All paths meet at a boundary that no piece can span. Each distinct *word* between two is searched once."""
         text = TextBytes.of(pa.array(map(self._normalise, texts.to_pylist()), pa.large_string()))
-        cuts = np.union1d(text.bounds, _word_starts(text.data) if self._words_are_apart else text.bounds)
+        is_cut = np.ones(len(text.data) + 1, bool)
+        is_cut[1:-1] = self._unjoined[text.data[:-1], text.data[1:]]
+        is_cut[_word_starts(text.data)] |= self._words_are_apart
+        is_cut[text.bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = strings_at(text.data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text.bounds)])
@@ -147,6 +155,14 @@ def _codec(model: bytes) -> _Codec:
     return _Codec(model)
 
 
+def _unjoined_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether the second begins a character and follows the first in no piece."""
+    unjoined = np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        unjoined[pair] = False
+    return unjoined
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where in normalised UTF-8 each run of spaces begins."""
     sign = SPACE.encode()
