@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm import files, warc_records
-from tripstrata.llm.corpus import settle
+from tripstrata.llm.corpus import parts_needed, settle
 from tripstrata.llm.salting import with_aggregates
 from tripstrata.llm.workers import arrow_schema, portions, supply_package
 from tripstrata.operators.joins import as_lookup, join_null_safe
@@ -35,6 +35,7 @@ RECORDS = (
 # Reading across a gap of this size is cheaper than a second request.
 MAX_GAP_BYTES = 64 * 1024
 MAX_REQUEST_BYTES = 4 * 1024 * 1024
+BYTES_PER_TASK = 64 * 1024 * 1024
 
 ByteRange = tuple[int, int]
 
@@ -74,7 +75,8 @@ class Archive:
         Every response is checked against its digest. A large file is shared between tasks by offset.
         """
         ranges = (self.index() if selected is None else selected).select("file", "offset", "length")
-        dealt = ranges.repartition("file", F.floor(F.col("offset") / MAX_REQUEST_BYTES))
+        tasks = parts_needed(self._spark, ranges.agg(F.sum("length")).first()[0] or 0, BYTES_PER_TASK)
+        dealt = ranges.repartition(tasks, "file", F.floor(F.col("offset") / MAX_REQUEST_BYTES))
         read = partial(_read_ranges, self._folder / "records", arrow_schema(RECORDS))
         return dealt.sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
 
