@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm.corpus import parts_needed, releasing_shuffles
+from tripstrata.llm.salting import join_salted
 from tripstrata.operators.materialize import LoopState
 
 LINKS_PER_TASK = 2_000_000
@@ -15,14 +16,14 @@ def smallest_reachable(links: DataFrame, count: int) -> DataFrame:
     """For about ``count`` links (``node``, ``lower``), every node but a component's smallest, linked to that one.
 
     A node's parent is its lowest neighbour. Each pass hangs a node on its grandparent and moves all its other links
-    up to the parents of their ends (Liu and Tarjan, 2019), so the links never multiply. The centre of a large star
-    is a hot key only on the plain side of a join, where adaptive execution splits it.
+    up to the parents of their ends (Liu and Tarjan, 2019), so the links never multiply. The links to the centre of a
+    large star are salted.
     """
     loop, tasks = LoopState(), parts_needed(links.sparkSession, count, LINKS_PER_TASK)
     while True:
         parents = links.groupBy("node").agg(F.min("lower")).hint("merge")
-        ends = links.join(parents.toDF("node", "parent"), "node").coalesce(tasks)
-        ends = ends.join(parents.toDF("lower", "above").coalesce(tasks), "lower", "left")
+        ends = join_salted(links, parents.toDF("lower", "above"), "lower", "node", "left").coalesce(tasks)
+        ends = ends.join(parents.toDF("node", "parent"), "node")
         one = F.when(F.col("lower") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         other = F.coalesce("above", "lower")
         moved = ends.where(one != other).select(

@@ -65,10 +65,10 @@ class JaccardJoin:
         self._tasks = parts_needed(documents.sparkSession, sets.count, LINKS_PER_TASK)
 
         linkable = self._sets.dropna(subset=["doc_id", "digest"])
-        firsts = as_lookup(linkable.groupBy("digest").agg(F.min("doc_id").alias("lower")).coalesce(self._tasks))
-        holders = linkable.join(firsts, "digest")
-        self._copies = holders.where("doc_id > lower").select(F.col("doc_id").alias("node"), "lower")
-        self._members = settle(_cell_members(holders.where("doc_id = lower")).coalesce(self._tasks)).rows
+        self._copies = settle(_links_of_equal_sets(linkable).coalesce(self._tasks)).rows
+        firsts = as_lookup(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).coalesce(self._tasks))
+        distinct = linkable.join(firsts, ["digest", "doc_id"], "left_semi")
+        self._members = settle(_cell_members(distinct).coalesce(self._tasks)).rows
         self._crowded = store_lookup(self._tiles_of(self._members, "tiles").where("tiles > 1"))
 
     def components(self) -> DataFrame:
@@ -175,6 +175,13 @@ class _SharedShingles(Census):
         return [ids, sizes, digests, lists, probing, indexing]
 
 
+def _links_of_equal_sets(sets: DataFrame) -> DataFrame:
+    """Link every document to the first one with its set."""
+    holders = sets.select(F.col("doc_id").alias("node"), "digest")
+    linked = with_aggregates(holders, "digest", "node", "holders > 1", holders=F.count("*"), lower=F.min("node"))
+    return linked.where("node > lower").select("node", "lower")
+
+
 def _cell_members(sets: DataFrame) -> DataFrame:
     identity = ["doc_id", "digest", "n_shingles"]
     rarest = sets.select(*identity, "indexing", F.expr("posexplode(slice(shared, 1, int(probing))) AS (rank, shingle)"))

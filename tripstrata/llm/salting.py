@@ -1,19 +1,39 @@
-"""Aggregates over a key that may hold a large part of all rows."""
+"""Aggregates and joins over a key that may hold a large part of all rows.
+
+Rows are salted by another column into as many parts as there are shuffle partitions. What belongs to a key is copied
+only to the salts that the key occurs with, so a rare key costs one copy and a hot one is spread over all tasks.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALT = "_salt"
+
 
 def with_aggregates(rows: DataFrame, key: str, spread_by: str, having: str, **aggregates: Column) -> DataFrame:
     """The rows of the groups that meet a condition, each with its group's aggregates.
 
-    A window would put a whole group into one task. Here rows are salted by another column into as many parts as
-    there are shuffle partitions, and a group's aggregates are copied only to the salts that it occurs with.
+    A window would put a whole group into one task.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    salted = _salted(rows, spread_by)
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    groups = salted.groupBy(key).agg(*named, F.collect_set("_salt").alias("_salt")).where(having)
-    return salted.join(groups.withColumn("_salt", F.explode("_salt")).hint("merge"), [key, "_salt"]).drop("_salt")
+    groups = salted.groupBy(key).agg(*named, F.collect_set(SALT).alias(SALT)).where(having)
+    return _join_copies(salted, groups, key, "inner")
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a lookup of any size with few rows per key. ``rows`` are read twice."""
+    salted = _salted(rows, spread_by)
+    wanted = salted.groupBy(key).agg(F.collect_set(SALT).alias(SALT))
+    return _join_copies(salted, lookup.join(wanted.hint("merge"), key), key, how)
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(SALT, F.pmod(F.hash(spread_by), F.lit(salts)))
+
+
+def _join_copies(salted: DataFrame, per_key: DataFrame, key: str, how: str) -> DataFrame:
+    return salted.join(per_key.withColumn(SALT, F.explode(SALT)).hint("merge"), [key, SALT], how).drop(SALT)
