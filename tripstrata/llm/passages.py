@@ -25,7 +25,8 @@ from tripstrata.llm.arrays import changes, owners
 from tripstrata.llm.blocks import records_of
 from tripstrata.llm.census import Census
 from tripstrata.llm.compact_windows import band_signatures
-from tripstrata.llm.corpus import settle, texts_of
+from tripstrata.llm.corpus import IdSet, settle, texts_of
+from tripstrata.llm.salting import join_salted
 from tripstrata.llm.spans import replace_spans
 from tripstrata.llm.tokens import SHINGLE_WORDS, Tokens, shingles_of, words_of
 from tripstrata.llm.workers import arrow_schema, portions, valid_text
@@ -60,13 +61,7 @@ class PassageFinder(Census):
         rows without an id have none.
         """
         texts = texts_of(documents).dropna()
-        candidates = settle(self.take(texts)).rows
-        sources = texts.select(F.col("doc_id").alias("source_doc_id"), valid_text().cast("binary").alias("whole"))
-        pairs = candidates.join(sources.hint("merge"), "source_doc_id").selectExpr(
-            "* EXCEPT (whole, source_from, source_to)",
-            "length(string(substring(whole, 1, int(source_from)))) AS source_offset",
-            "make_valid_utf8(string(substring(whole, int(source_from + 1), int(source_to - source_from)))) AS source",
-        )
+        pairs = _with_sources(settle(self.take(texts)).rows, texts)
         verified = pairs.mapInArrow(partial(self._verify, arrow_schema(REPEATS)), REPEATS)
         order = "shared_start", F.desc("shared_end"), F.desc("similarity"), "source_doc_id", "source_start"
         earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -178,6 +173,17 @@ class PassageFinder(Census):
         return min(positions[0], end - self._width), end
 
 
+def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each candidate with the text that it may repeat. The candidates of a much-copied source are spread over tasks."""
+    needed = IdSet(candidates.selectExpr("source_doc_id AS doc_id")).among(texts)
+    sources = needed.select(F.col("doc_id").alias("source_doc_id"), valid_text().cast("binary").alias("whole"))
+    return join_salted(candidates, sources, "source_doc_id", "doc_id").selectExpr(
+        "* EXCEPT (whole, source_from, source_to)",
+        "length(string(substring(whole, 1, int(source_from)))) AS source_offset",
+        "make_valid_utf8(string(substring(whole, int(source_from + 1), int(source_to - source_from)))) AS source",
+    )
+
+
 def _rows_of(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return [values[start:end] for start, end in pairwise(bounds)]
 
