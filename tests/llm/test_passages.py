@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
@@ -9,6 +12,7 @@ from tripstrata.llm.arrays import bounds_of, hash_rows
 from tripstrata.llm.blocks import FAN_OUT
 from tripstrata.llm.compact_windows import band_signatures, compact_windows
 from tripstrata.llm.passages import PassageFinder
+from tripstrata.llm.tokens import shingles_of, words_of
 from tripstrata.session import overriding
 
 
@@ -16,6 +20,17 @@ def framed(seed: int, passage: str) -> str:
     return f"{prose(seed, 20 + seed % 90)} \U0001f600{seed} {passage} end{seed} {prose(-seed - 9000, seed % 70)}"
 
 
+def decoys_of(passage: str) -> list[str]:
+    """Per band, a text with the signature of a passage of fifty words, but with too few of its words to be alike."""
+
+    def signature(text: str, band: int) -> int:
+        return band_signatures(*shingles_of(words_of(pa.array([text]))), 46, band, 3).value[0]
+
+    unlike = (edited(passage, seed, 3) for seed in count())
+    unlike = (text for text in unlike if jaccard(shingle_set(text), shingle_set(passage)) < 0.6)
+    return [next(text for text in unlike if signature(text, band) == signature(passage, band)) for band in range(4)]
+
+
 @pytest.mark.parametrize("distinct_tokens", [3, 10_000])
 def test_every_long_subsequence_lies_in_exactly_one_window_with_its_minimum(distinct_tokens):
     bounds = bounds_of([40, 0, 5, 6, 70])
@@ -71,3 +86,15 @@ def test_only_the_first_occurrence_stays(spark):
     with overriding(spark, {FAN_OUT.name: "2"}):
         cleaned = PassageFinder().remove_repeats(corpus(spark, rows))
     assert_same_rows(cleaned, [rows[0], (2, f"é  between {prose(2, 70)}  last"), (3, ""), (4, None)])
+
+
+def test_a_repeat_is_found_though_earlier_texts_hold_all_its_signatures(spark, any_size_limits):
+    texts, expected = {}, []
+    for number in range(0, 50, 10):
+        passage = prose(8000 + number, 50)
+        texts |= dict(enumerate(decoys_of(passage), start=number))
+        texts |= {later: framed(later, passage) for later in range(100 + number, 103 + number)}
+        for later in (101 + number, 102 + number):
+            expected.append((later, start := texts[later].index(passage), start + len(passage), 100 + number))
+    found = PassageFinder().find_repeats(corpus(spark, list(texts.items())))
+    assert_same_rows(found.where("doc_id >= 100").select("doc_id", "start", "end", "source_doc_id"), expected)

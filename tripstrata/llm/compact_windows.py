@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tripstrata.llm.arrays import changes, hash_rows
+from tripstrata.llm.arrays import changes, hash_rows, ranges
 
 # Multiplying by an odd number permutes 32-bit positions, and multiplying by its inverse undoes that.
 _SCATTER = np.uint32(0x9E3779B1)
@@ -66,3 +66,10 @@ def band_signatures(tokens: np.ndarray, bounds: np.ndarray, width: int, band: in
     value = hash_rows([np.full(len(first), band), *(tokens[centre] for centre in centres)])
     runs = np.flatnonzero(changes(value, np.searchsorted(bounds, first, "right")))
     return Signatures(value[runs], first[runs], np.maximum.reduceat(np.min([*centres, *closings], axis=0), runs))
+
+
+def full_signatures(tokens: np.ndarray, bounds: np.ndarray, width: int) -> Signatures:
+    """The limit of ever longer bands: subsequences of the least width agree only if all their tokens do."""
+    first = ranges(bounds[:-1], np.maximum(np.diff(bounds) - width + 1, 0))
+    running = np.cumsum(np.append(np.uint64(0), tokens))
+    return Signatures(running[first + width] - running[first], first, first)

@@ -5,14 +5,16 @@ windows of a band of hash functions gives intervals with one signature. An inter
 interval in the corpus with its signature, so a passage in a million documents makes a million candidates and not
 all their pairs. Overlapping candidates are merged, and each is verified against the text of its source.
 
-A word-for-word repeat shares every signature with its original. A passage of the least length and a similarity of
-s shares some signature with probability 1 - (1 - s**3)**4: 94% at 0.8, 99.5% at 0.9, and more if it is longer.
+A first holder that fails verification can stand between two later ones that are equal. So wherever a candidate is
+not explained in full, all documents that point to its source are searched again with signatures of every token.
+No word-for-word repeat escapes that. An edited passage of the least length and a similarity of s shares some
+signature with probability 1 - (1 - s**3)**4: 94% at 0.8, 99.5% at 0.9, and more if it is longer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from tripstrata.llm.arrays import changes, owners
 from tripstrata.llm.blocks import records_of
 from tripstrata.llm.census import Census
-from tripstrata.llm.compact_windows import band_signatures
+from tripstrata.llm.compact_windows import Signatures, band_signatures, full_signatures
 from tripstrata.llm.corpus import IdSet, settle, texts_of
 from tripstrata.llm.salting import join_salted
 from tripstrata.llm.spans import replace_spans
@@ -61,8 +63,12 @@ class PassageFinder(Census):
         rows without an id have none.
         """
         texts = texts_of(documents).dropna()
-        pairs = _with_sources(settle(self.take(texts)).rows, texts)
-        verified = pairs.mapInArrow(partial(self._verify, arrow_schema(REPEATS)), REPEATS)
+        with settle(self.take(texts)) as candidates:
+            verified = settle(self._verified(candidates.rows, texts)).rows
+            in_doubt = _documents_in_doubt(candidates.rows, verified).among(texts)
+        hidden = settle(_unexplained(_EqualPassages(**asdict(self)).take(in_doubt), verified))
+        if hidden.count:
+            verified = verified.union(self._verified(hidden.rows, texts))
         order = "shared_start", F.desc("shared_end"), F.desc("similarity"), "source_doc_id", "source_start"
         earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         reached = F.coalesce(F.max("shared_end").over(earlier), F.lit(0))
@@ -79,12 +85,15 @@ class PassageFinder(Census):
     def _width(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    def _signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> Signatures:
+        bands = [band_signatures(shingles, bounds, self._width, n, self.hashes_per_band) for n in range(self.bands)]
+        return Signatures(*map(np.concatenate, zip(*bands, strict=True)))
+
     def observe(self, ids: pa.Array, texts: pa.Array) -> tuple:
         """Each signature, with its document and the byte range of its interval."""
         words = words_of(texts)
         shingles, bounds = shingles_of(words, self.shingle_words)
-        bands = [band_signatures(shingles, bounds, self._width, n, self.hashes_per_band) for n in range(self.bands)]
-        signature, first, last = map(np.concatenate, zip(*bands, strict=True))
+        signature, first, last = self._signatures(shingles, bounds)
         rows = np.searchsorted(bounds, first, "right") - 1
         to_word = (words.bounds - bounds)[rows]
         start, end = words.starts[first + to_word], words.ends[last + to_word + self.min_words - 1]
@@ -118,6 +127,9 @@ class PassageFinder(Census):
             np.maximum.reduceat((place >> 32) + (place & 0xFFFFFFFF), firsts),
         ]
 
+    def _verified(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
+        return _with_sources(candidates, texts).mapInArrow(partial(self._verify, arrow_schema(REPEATS)), REPEATS)
+
     def _verify(self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[rows] for whole in batches for rows in portions(whole["passage"], whole["source"])):
             words = [words_of(batch[name]) for name in ("passage", "source")]
@@ -173,6 +185,29 @@ class PassageFinder(Census):
         return min(positions[0], end - self._width), end
 
 
+class _EqualPassages(PassageFinder):
+    """Candidates that equal their source, so that the first holder of a signature can stand for all the others."""
+
+    def _signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> Signatures:
+        return full_signatures(shingles, bounds, self._width)
+
+
+def _unexplained(candidates: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The candidates that lie within the shared part of no repeat."""
+    shared = repeats.select("doc_id", F.col("shared_start").alias("offset"), "shared_end")
+    measured = candidates.withColumn("end", F.col("offset") + F.length("passage"))
+    reached = F.coalesce(F.max("shared_end").over(Window.partitionBy("doc_id").orderBy("offset")), F.lit(0))
+    both = measured.unionByName(shared, allowMissingColumns=True).withColumn("reached", reached)
+    return both.where(F.col("end") > F.col("reached")).select(candidates.columns)
+
+
+def _documents_in_doubt(candidates: DataFrame, repeats: DataFrame) -> IdSet:
+    """The sources of unexplained candidates, and every document that has a candidate with such a source."""
+    sources = _unexplained(candidates, repeats).select("source_doc_id").distinct()
+    pointing = join_salted(candidates.select("doc_id", "source_doc_id"), sources, "source_doc_id", "doc_id")
+    return IdSet(pointing.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id"))
+
+
 def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Each candidate with the text that it may repeat. The candidates of a much-copied source are spread over tasks."""
     needed = IdSet(candidates.selectExpr("source_doc_id AS doc_id")).among(texts)
