@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from tripstrata.llm import files
 from tripstrata.llm.arrays import changes, hash_rows, list_array
 from tripstrata.llm.corpus import run_for_effect
+from tripstrata.sources.storage import Folder
 
 MAPPED_SHARDS = 16_384
 
+# The file in a model's folder that describes it and its tables. It is written last.
+DESCRIPTION = "model.json"
+
 _HALF = np.uint64(32)
 
 
@@ -57,6 +61,13 @@ class HashTable:
     shards: int
     tail_bits: int = 32
 
+    @classmethod
+    def load(cls, spark: SparkSession, parent: Folder, described: dict) -> HashTable:
+        """A stored table by its fields. It is looked for in ``parent``, so a model's folder may be moved or copied."""
+        table = cls(**described | {"folder": parent / posixpath.basename(described["folder"])})
+        table.distribute(spark)
+        return table
+
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         return (keys.astype(np.uint32) % np.uint32(self.shards)).astype(np.min_scalar_type(self.shards))
 
@@ -81,7 +92,7 @@ class HashTable:
         files.write_whole(f"{self.folder}/{shard}.arrow", content.getvalue())
 
     def write(self, rows: DataFrame) -> None:
-        """Store a DataFrame of a ``key`` followed by the fields, as doubles."""
+        """Store a DataFrame of a ``key`` followed by the fields, as doubles, and let the executors reach it."""
 
         def store(shard: tuple, own: pa.Table) -> pa.Table:
             keys, *values = (column.to_numpy() for column in own.drop_columns("shard").drop_null().columns)
@@ -92,6 +103,7 @@ class HashTable:
         all_shards = rows.sparkSession.range(self.shards, numPartitions=1).toDF("shard")
         stored = dealt.unionByName(all_shards, allowMissingColumns=True).groupBy("shard")
         run_for_effect(stored.applyInArrow(store, "keys long"))
+        self.distribute(rows.sparkSession)
 
     def distribute(self, spark: SparkSession) -> None:
         """Have Spark copy a finished table to the executors, unless they can map it where it lies."""

@@ -25,7 +25,7 @@ from tripstrata.llm import blocks
 from tripstrata.llm.arrays import bounds_of, hash_rows, ranges, row_sums
 from tripstrata.llm.blocks import Exchange
 from tripstrata.llm.corpus import parts_needed, run_for_effect, text_bytes, texts_of
-from tripstrata.llm.hash_table import HashTable
+from tripstrata.llm.hash_table import DESCRIPTION, HashTable
 from tripstrata.llm.tokens import hash_strings, words_of
 from tripstrata.llm.workers import per_text, portions, supply_package, valid_text
 from tripstrata.sources.scratch import new_folder
@@ -34,7 +34,6 @@ from tripstrata.sources.storage import Folder
 ORDER = 3
 TEXT_BYTES_PER_SHARD = 8 * 1024 * 1024
 SCORES = "n_tokens long, n_known long, base_score double, score double"
-DESCRIPTION = "model.json"
 
 # Discounts of the counts 1, 2 and 3 or more, where a corpus is too small or too odd to estimate them from.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -94,11 +93,11 @@ class LanguageModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel:
-        """The model that was stored under ``path``."""
-        stored = json.loads(Folder(spark, path).read_text(DESCRIPTION))
-        vocabulary, *ngrams = (HashTable(**table) for table in [stored.pop("vocabulary"), *stored.pop("ngrams")])
-        for table in [vocabulary, *ngrams]:
-            table.distribute(spark)
+        """The model that was stored under ``path``, or copied there."""
+        folder = Folder(spark, path)
+        stored = json.loads(folder.read_text(DESCRIPTION))
+        vocabulary = HashTable.load(spark, folder, stored.pop("vocabulary"))
+        ngrams = [HashTable.load(spark, folder, table) for table in stored.pop("ngrams")]
         return cls(vocabulary, ngrams, **stored)
 
     def score(self, documents: DataFrame) -> DataFrame:

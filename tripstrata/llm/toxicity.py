@@ -11,25 +11,28 @@ insults vanish in the mean of a long text. A logistic curve turns the two margin
 
 from __future__ import annotations
 
+import json
 import math
 import string
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm.arrays import group_by_key, hash_rows, owners, row_sums
 from tripstrata.llm.corpus import parts_needed, settle, texts_of
-from tripstrata.llm.hash_table import HashTable
+from tripstrata.llm.hash_table import DESCRIPTION, HashTable
 from tripstrata.llm.tokens import WHITE_SPACE, Tokens, hash_strings, tokenize
 from tripstrata.llm.workers import per_text, portions, supply_package, valid_text
 from tripstrata.operators.joins import as_lookup, stack
 from tripstrata.operators.materialize import Materialized
-from tripstrata.sources.scratch import ScratchFolder
+from tripstrata.sources.scratch import new_folder
+from tripstrata.sources.storage import Folder
 
 MAX_EXAMPLES_PER_CLASS = 4_000
 DISCOUNT = 0.75
@@ -65,21 +68,36 @@ class ToxicityModel:
     weights: tuple[float, float, float] = (-math.inf, 0.0, 0.0)
 
     @classmethod
-    def fit(cls, documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES_PER_CLASS) -> ToxicityModel:
+    def fit(
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        max_examples: int = MAX_EXAMPLES_PER_CLASS,
+        path: str | None = None,
+    ) -> ToxicityModel:
         """Learn from (``doc_id``, ``toxic``) labels, on at most ``max_examples`` documents of each class.
 
         The examples are picked by a hash of their id. Null ids and labels are ignored, and a document with several
-        labels is toxic if any says so. Without examples of both classes, every text scores 0.
+        labels is toxic if any says so. Without examples of both classes, every text scores 0. The model is stored
+        under ``path``, or in a new folder within the shared one.
         """
-        supply_package(documents.sparkSession)
+        spark = documents.sparkSession
+        supply_package(spark)
+        folder = Folder(spark, path or new_folder(spark, "toxicity"))
         examples, labelled = _examples(documents, labels, max_examples)
-        model = cls(*_estimate(examples))
-        if not all(labelled):
-            return model
-        margins = examples.select("is_toxic", *_margins(per_text(examples.sparkSession, model._compare, LIKELIHOODS)))
-        is_toxic, *features = (column.to_numpy() for column in margins.toArrow().columns)
-        weight = np.where(is_toxic, labelled[0] / is_toxic.sum(), labelled[1] / (~is_toxic).sum())
-        return replace(model, weights=_fit_logistic(features, is_toxic, weight / weight.mean()))
+        model = cls(*_estimate(examples, folder))
+        if all(labelled):
+            model = model._calibrated(examples, labelled)
+        folder.create_text(DESCRIPTION, json.dumps(asdict(model)))
+        return model
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that was stored under ``path``, or copied there."""
+        folder = Folder(spark, path)
+        stored = json.loads(folder.read_text(DESCRIPTION))
+        tables = {name: HashTable.load(spark, folder, stored[name]) for name in ("stems", "words", "pairs")}
+        return cls(**stored | tables | {"weights": tuple(stored["weights"])})
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``score`` from 0 to 1, ``predicted``, and the columns in ``LIKELIHOODS``.
@@ -95,6 +113,13 @@ class ToxicityModel:
         """The rows that score under one half."""
         return documents.where(self._probability(self._likelihoods(documents)) < 0.5)
 
+    def _calibrated(self, examples: DataFrame, labelled: tuple[int, int]) -> ToxicityModel:
+        """Fit the logistic curve, with each example weighted by the labelled documents that it stands for."""
+        margins = examples.select("is_toxic", *_margins(per_text(examples.sparkSession, self._compare, LIKELIHOODS)))
+        is_toxic, *features = (column.to_numpy() for column in margins.toArrow().columns)
+        weight = np.where(is_toxic, labelled[0] / is_toxic.sum(), labelled[1] / (~is_toxic).sum())
+        return replace(self, weights=_fit_logistic(features, is_toxic, weight / weight.mean()))
+
     def _likelihoods(self, documents: DataFrame) -> Column:
         return per_text(documents.sparkSession, self._compare, LIKELIHOODS)
 
@@ -190,7 +215,9 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([column.astype(np.int64) for column in columns], _OCCURRENCE_FIELDS)
 
 
-def _estimate(examples: DataFrame) -> tuple[HashTable, HashTable, HashTable, list[float], list[float], float]:
+def _estimate(
+    examples: DataFrame, folder: Folder
+) -> tuple[HashTable, HashTable, HashTable, list[float], list[float], float]:
     """Count pairs, words and stems, settle their shares from the stems down, and store the three tables."""
     pairs, words, stems = _count(examples)
     totals = stems.rows.agg(*(F.sum(name) for name in CLASSES)).first()
@@ -210,7 +237,7 @@ def _estimate(examples: DataFrame) -> tuple[HashTable, HashTable, HashTable, lis
     ]
     with pairs, words, stems:
         norms = [[value or 0.0 for value in rows.agg(*_norms()).first()] for rows in (stem_rows, word_rows)]
-        return *(_store(rows, stored.count) for rows, stored in contents), *norms, corpus_share
+        return *(_store(rows, stored.count, folder) for rows, stored in contents), *norms, corpus_share
 
 
 def _count(examples: DataFrame) -> tuple[Materialized, Materialized, Materialized]:
@@ -255,10 +282,10 @@ def _norms() -> list[Column]:
     return [F.sum(shares[name] * value).alias(f"{name}_{what}") for name in CLASSES for what, value in summed.items()]
 
 
-def _store(rows: DataFrame, count: int) -> HashTable:
-    spark = rows.sparkSession
-    table = HashTable(ScratchFolder(spark, "toxicity").path, parts_needed(spark, count, KEYS_PER_SHARD))
-    table.write(rows.withColumnRenamed(rows.columns[0], "key"))
+def _store(rows: DataFrame, count: int, folder: Folder) -> HashTable:
+    kind = rows.columns[0]
+    table = HashTable(folder / f"{kind}s-{uuid.uuid4().hex}", parts_needed(rows.sparkSession, count, KEYS_PER_SHARD))
+    table.write(rows.withColumnRenamed(kind, "key"))
     return table
 
 
