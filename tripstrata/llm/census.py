@@ -8,7 +8,7 @@ The texts are shuffled once, and a hash that is in every document costs one reco
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripstrata.llm import blocks
 from tripstrata.llm.arrays import group_by_key, owners
 from tripstrata.llm.corpus import parts_needed, text_bytes, texts_of
-from tripstrata.llm.workers import PORTION_BYTES, arrow_schema, supply_package, valid_text
+from tripstrata.llm.workers import PORTION_BYTES, arrow_schema, release_memory, supply_package, valid_text
 
 TEXT_BYTES_PER_BIN = 12 * 1024 * 1024
 
@@ -64,6 +64,17 @@ class Census(ABC):
         return chunks().cogroup(answers).applyInArrow(lambda own, news: steps.conclude(own, news), self.columns)
 
 
+def _releasing(step: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """Release a step's working memory once its result is complete."""
+
+    def released(*arguments: Any) -> pa.Table:
+        result = step(*arguments)
+        release_memory()
+        return result
+
+    return released
+
+
 @dataclass(frozen=True)
 class _Steps:
     """The parts of a census that run on the executors."""
@@ -73,6 +84,7 @@ class _Steps:
     to_chunks: blocks.Exchange
     schema: pa.Schema
 
+    @_releasing
     def report(self, chunk: pa.Table) -> pa.Table:
         keys, values, _, _ = self._observe(chunk)
         records = blocks.records_of(keys, chunk["chunk"][0].as_py(), *values)
@@ -84,6 +96,7 @@ class _Steps:
         news = np.flatnonzero((merged.take(group, axis=1) != values).any(axis=0))
         yield self.to_chunks.send(chunks[news], blocks.records_of(keys[news], *merged.take(group[news], axis=1)))
 
+    @_releasing
     def conclude(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         keys, values, group, notes = self._observe(chunk)
         news = blocks.unpack(answers, 1 + self.census.fields)

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
 
-CACHED_STEPS = 200_000
+CACHED_STEPS = 60_000
 
 # A unigram model scores an unknown character this far below its worst piece.
 UNKNOWN_PENALTY = 10.0

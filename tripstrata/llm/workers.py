@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -27,6 +29,9 @@ PORTION_BYTES = 3 * 1024 * 1024
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
+# Only the GNU C library has this call.
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
 
 def supply_package(spark: SparkSession) -> None:
     """Let the executors import this package even if it is installed only where the job was started."""
@@ -54,8 +59,14 @@ def portions(*texts: pa.Array) -> Iterator[slice]:
     cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION_BYTES)) + 1).tolist(), len(sizes)]
     for start, end in pairwise(cuts):
         yield slice(start, end)
-        # Arrow would keep what the portion has freed, where NumPy cannot use it.
-        pa.default_memory_pool().release_unused()
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and NumPy would each keep their peak, even in an idle worker."""
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(0)
 
 
 def map_texts(documents: DataFrame, describe: Callable[[pa.Array], list], columns: str) -> DataFrame:
