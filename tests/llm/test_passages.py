@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from itertools import count
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -98,3 +98,17 @@ def test_a_repeat_is_found_though_earlier_texts_hold_all_its_signatures(spark, a
             expected.append((later, start := texts[later].index(passage), start + len(passage), 100 + number))
     found = PassageFinder().find_repeats(corpus(spark, list(texts.items())))
     assert_same_rows(found.where("doc_id >= 100").select("doc_id", "start", "end", "source_doc_id"), expected)
+
+
+def test_edited_passages_next_to_a_frequent_line_are_found_as_by_comparing_all_pairs(spark, any_size_limits):
+    line = prose(1, 40)
+    texts = {number: f"{line} own{number} {prose(100 + number, 9)}" for number in range(200)}
+    for number in range(120, 200):
+        words = texts[number].split()
+        texts[1000 + number] = " ".join([*words[:-3], "changed", *words[-2:]])
+    sets = {doc_id: shingle_set(text) for doc_id, text in texts.items()}
+    pairs = [(later, first, jaccard(sets[later], sets[first])) for first, later in combinations(sorted(sets), 2)]
+    expected = [pair for pair in pairs if pair[2] >= 0.8]
+    found = PassageFinder().find_repeats(corpus(spark, list(texts.items())))
+    assert len(expected) == 80
+    assert_same_rows(found.select("doc_id", "source_doc_id", "similarity"), expected)

@@ -5,14 +5,19 @@ windows of a band of hash functions gives intervals with one signature. An inter
 interval in the corpus with its signature, so a passage in a million documents makes a million candidates and not
 all their pairs. Overlapping candidates are merged, and each is verified against the text of its source.
 
-A first holder that fails verification can stand between two later ones that are equal. So wherever a candidate is
-not explained in full, all documents that point to its source are searched again with signatures of every token.
-No word-for-word repeat escapes that. An edited passage of the least length and a similarity of s shares some
-signature with probability 1 - (1 - s**3)**4: 94% at 0.8, 99.5% at 0.9, and more if it is longer.
+A first holder that fails verification can stand between two later ones that are alike. So wherever a candidate is
+not explained in full, all documents that point to its source are searched again. Signatures of every token give each
+word-for-word repeat its first source. Edited ones are then paired by their rarest shingles, of which two passages of
+the least length must share one if they differ in few. A passage meets ever more holders of those, until it is
+explained or none is left. Trying the holders of its signature instead would compare all pairs around a frequent line.
+
+An edited passage of the least length and a similarity of s shares some signature with probability
+1 - (1 - s**3)**4: 94% at 0.8, 99.5% at 0.9, and more if it is longer.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -20,10 +25,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.llm.arrays import changes, owners
+from tripstrata.llm.arrays import bounds_of, changes, owners, ranges
 from tripstrata.llm.blocks import records_of
 from tripstrata.llm.census import Census
 from tripstrata.llm.compact_windows import Signatures, band_signatures, full_signatures
@@ -32,12 +38,17 @@ from tripstrata.llm.salting import join_salted
 from tripstrata.llm.spans import replace_spans
 from tripstrata.llm.tokens import SHINGLE_WORDS, Tokens, shingles_of, words_of
 from tripstrata.llm.workers import arrow_schema, portions, valid_text
+from tripstrata.operators.joins import as_lookup, store_lookup
 
 REPEATS = (
     "doc_id long, start long, end long, n_words long, shared_start long, shared_end long, "
     "source_doc_id long, source_start long, source_end long, similarity double"
 )
 
+# Each pass lets a passage that is still unexplained meet this many times as many holders of its rare shingles.
+HOLDER_GROWTH = 32
+WINDOWS_AT_ONCE = 16_384
+
 Range = tuple[int, int]
 
 
@@ -68,7 +79,8 @@ class PassageFinder(Census):
             in_doubt = _documents_in_doubt(candidates.rows, verified).among(texts)
         hidden = settle(_unexplained(_EqualPassages(**asdict(self)).take(in_doubt), verified))
         if hidden.count:
-            verified = verified.union(self._verified(hidden.rows, texts))
+            verified = verified.union(settle(self._verified(hidden.rows, texts)).rows)
+        verified = self._with_edited_repeats(verified, in_doubt)
         order = "shared_start", F.desc("shared_end"), F.desc("similarity"), "source_doc_id", "source_start"
         earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         reached = F.coalesce(F.max("shared_end").over(earlier), F.lit(0))
@@ -127,6 +139,20 @@ class PassageFinder(Census):
             np.maximum.reduceat((place >> 32) + (place & 0xFFFFFFFF), firsts),
         ]
 
+    def _with_edited_repeats(self, repeats: DataFrame, texts: DataFrame) -> DataFrame:
+        """Add what rare shingles lead to. Holders take turns, so a crowd of near copies is not compared in pairs."""
+        draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
+        with settle(_RareShingles(**asdict(self)).take(texts)) as rare:
+            met = 0
+            while (probes := store_lookup(_unexplained(rare.rows.where(F.col("holders") > met), repeats))).count:
+                turn, until = draw * F.col("holders"), max(met, 1) * HOLDER_GROWTH
+                holders = rare.rows.where((turn >= met) & (turn < until))
+                with settle(_with_passages(_paired(probes.rows, holders), texts)) as candidates:
+                    if candidates.count:
+                        repeats = repeats.union(settle(self._verified(candidates.rows, texts)).rows)
+                met = until
+        return repeats
+
     def _verified(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
         return _with_sources(candidates, texts).mapInArrow(partial(self._verify, arrow_schema(REPEATS)), REPEATS)
 
@@ -192,10 +218,90 @@ class _EqualPassages(PassageFinder):
         return full_signatures(shingles, bounds, self._width)
 
 
+class _RareShingles(PassageFinder):
+    """The rarest shingles of every passage of the least length, one more than two alike ones can differ in.
+
+    Shingles that occur only once are left out. A row stands for overlapping passages, from ``byte_from`` to
+    ``byte_to``. They count as explained if a repeat covers ``offset`` to ``end``: all but the words that may differ.
+    """
+
+    fields = 1
+    columns = "doc_id long, shingle long, holders long, offset long, end long, byte_from long, byte_to long"
+
+    @property
+    def _slack(self) -> int:
+        return math.floor(self._width * (1 - self.threshold) / (1 + self.threshold) + 1e-9)
+
+    def observe(self, ids: pa.Array, texts: pa.Array) -> tuple:
+        words = words_of(texts)
+        shingles, bounds = shingles_of(words, self.shingle_words)
+        return shingles, np.ones((1, len(shingles)), np.uint64), (words, shingles, bounds)
+
+    def merge(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, starts, axis=1)
+
+    def conclude(self, ids: pa.Array, notes: tuple, merged: np.ndarray) -> list:
+        (words, shingles, bounds), holders = notes, merged[0]
+        at, first, last = np.concatenate([np.zeros((3, 0), np.int64), *self._rarest(shingles, bounds, holders)], axis=1)
+        rows = np.searchsorted(bounds, first, "right") - 1
+        to_word, margin = (words.bounds - bounds)[rows], min(self._slack, (self.min_words - 1) // 2)
+        first, last = first + to_word, last + to_word + self.min_words - 1
+        return [
+            ids.take(rows),
+            shingles[at].view(np.int64),
+            holders[at].view(np.int64),
+            *words.source.code_points(rows, np.stack([words.starts[first + margin], words.ends[last - margin]])),
+            *(np.stack([words.starts[first], words.ends[last]]) - words.source.bounds[rows]),
+        ]
+
+    def _rarest(self, shingles: np.ndarray, bounds: np.ndarray, holders: np.ndarray) -> Iterator[np.ndarray]:
+        """Where each rare shingle stands, and where the first and the last of a run of passages with it begin."""
+        starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - self._width + 1, 0))
+        single = bounds_of(holders == 1)
+        starts = starts[single[starts + self._width] - single[starts] <= self._slack]
+        ranks = np.minimum(holders, np.uint64(2**24 - 1)) << np.uint64(40) | shingles >> np.uint64(24)
+        for done in range(0, len(starts), WINDOWS_AT_ONCE):
+            some = starts[done : done + WINDOWS_AT_ONCE]
+            rarest = np.argpartition(sliding_window_view(ranks, self._width)[some], self._slack)[:, : self._slack + 1]
+            at, start = (rarest + some[:, None]).ravel(), np.repeat(some, self._slack + 1)
+            order = np.flatnonzero(holders[at] > 1)
+            order = order[np.argsort(shingles[at[order]], kind="stable")]
+            at, start = at[order], start[order]
+            apart = np.diff(start, prepend=0) >= self._width
+            runs = np.flatnonzero(changes(shingles[at]) | apart)
+            yield np.stack([at[runs], start[runs], np.maximum.reduceat(start, runs)])
+
+
+def _paired(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """The byte ranges that share a rare shingle with an earlier document. Those that overlap are merged per source."""
+    sources = holders.selectExpr(
+        "shingle", "doc_id AS source_doc_id", "byte_from AS source_from", "byte_to AS source_to"
+    )
+    pairs = sources.join(probes, "shingle").where("source_doc_id < doc_id")
+    in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("byte_from")
+    reached = F.max("byte_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pairs.withColumn("apart", F.col("byte_from") >= reached)
+    runs = marked.withColumn("run", F.count_if("apart").over(in_order))
+    starts = (F.min(name).alias(name) for name in ("byte_from", "source_from"))
+    ends = (F.max(name).alias(name) for name in ("byte_to", "source_to"))
+    return runs.groupBy("doc_id", "source_doc_id", "run").agg(*starts, *ends).drop("run")
+
+
+def _with_passages(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Turn pairs of byte ranges into candidates."""
+    wholes = texts.join(as_lookup(pairs), "doc_id").withColumn("whole", valid_text().cast("binary"))
+    return wholes.selectExpr(
+        "* EXCEPT (text, whole, byte_from, byte_to)",
+        "bigint(length(string(substring(whole, 1, int(byte_from))))) AS offset",
+        "make_valid_utf8(string(substring(whole, int(byte_from + 1), int(byte_to - byte_from)))) AS passage",
+    )
+
+
 def _unexplained(candidates: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The candidates that lie within the shared part of no repeat."""
+    """The candidates, with a ``passage`` or its ``end``, that lie within the shared part of no repeat."""
     shared = repeats.select("doc_id", F.col("shared_start").alias("offset"), "shared_end")
-    measured = candidates.withColumn("end", F.col("offset") + F.length("passage"))
+    end = F.col("end") if "end" in candidates.columns else F.col("offset") + F.length("passage")
+    measured = candidates.withColumn("end", end)
     reached = F.coalesce(F.max("shared_end").over(Window.partitionBy("doc_id").orderBy("offset")), F.lit(0))
     both = measured.unionByName(shared, allowMissingColumns=True).withColumn("reached", reached)
     return both.where(F.col("end") > F.col("reached")).select(candidates.columns)
