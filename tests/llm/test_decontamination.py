@@ -57,3 +57,18 @@ def test_rows_that_share_an_id_are_judged_apart(spark):
 
 def test_an_empty_benchmark_drops_nothing(spark):
     assert decontaminator(spark, []).drop_contaminated(corpus(spark, ROWS)).count() == len(ROWS)
+
+
+def test_variants_of_an_item_that_is_mostly_slots_leak(spark, any_size_limits):
+    # Made-up benchmark items.
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who is faster?"
+    items = [(1, race.format("Tom", 5, 20, "Ann", 3, 15)), (2, "1 2 3 4 5 6 7 and 8 9 10 11 12 13 14")]
+    cases = {
+        race.format("Bob", 7, 30, "Eve", 4, 25): ([1], 18, True),
+        items[0][1].title(): ([1], 18, False),
+        items[1][1]: ([2], 15, False),
+        race.format("Bob", 7, 30, "Bob", 4, 25): ([], 0, False),
+        "21 22 23 24 25 26 27 and 28 29 30 31 32 33 34": ([], 0, False),
+    }
+    verdicts = decontaminator(spark, items).verdicts(corpus(spark, list(enumerate(cases))))
+    assert_same_rows(verdicts.drop("contaminated"), [(n, *outcome) for n, outcome in enumerate(cases.values())])

@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, also with other numbers, names or units. DataFrame functions only.
 
-Items and documents become templates, and windows of template tokens are joined by hash. Matches at one offset form
-an *alignment*, which is a copy of the item only if its slots are consistent: a value that the item repeats is
-replaced alike each time, and different names stay different. Windows that agree word for word always count.
+Items and documents become templates. Their windows are joined by the hash of their values, and by that of their
+template if it has any literal word. Matches at one offset form an *alignment*, which is a copy of the item only if it
+has enough literal words and its slots are consistent: a value that the item repeats is replaced alike each time, and
+different names stay different. Windows that agree word for word always count.
 
 The benchmark's windows are broadcast if they measure small enough, and then only matches are ever shuffled.
 """
@@ -30,6 +31,9 @@ class Decontaminator:
     A document leaks an item if it matches ``min_tokens`` of the item's tokens, or ``min_share`` of them. An item
     shorter than a ``window`` must match whole, and one with fewer than ``min_item_tokens``, null and empty ones
     included, is too short to recognise. Case, punctuation and white space do not matter.
+
+    A match with other values needs ``min_literal_words`` that are no numbers, names or units, or half of the item's
+    tokens if that is fewer. Otherwise any row of figures would leak every item that lists as many.
     """
 
     benchmark: DataFrame
@@ -37,10 +41,13 @@ class Decontaminator:
     min_tokens: int = 13
     min_share: float = 0.7
     min_item_tokens: int = 4
+    min_literal_words: int = 3
 
     def leaks(self, documents: DataFrame) -> DataFrame:
         """Per distinct row and leaked item: ``matched_tokens``, their ``share``, and whether it is ``verbatim``."""
-        covered = F.flatten(F.collect_set(F.when(F.col("consistent"), F.col("matched")).otherwise(F.col("copied"))))
+        worded = F.col("literal_words") >= F.least(F.lit(self.min_literal_words), F.col("item_tokens") / 2)
+        is_copy = F.col("consistent") & worded
+        covered = F.flatten(F.collect_set(F.when(is_copy, F.col("matched")).otherwise(F.col("copied"))))
         per_item = self._alignments(documents).groupBy(*ROW, *ITEM).agg(
             F.size(F.array_distinct(covered)).alias("matched_tokens"), _distinct_count("copied").alias("copied_tokens")
         )
@@ -77,6 +84,7 @@ class Decontaminator:
         """Per row, item and offset, the item's ``matched`` and ``copied`` positions. The item bounds every list."""
         positions = F.sequence("item_position", F.col("item_position") + F.size("values") - 1)
         slots = F.filter(F.arrays_zip("template", "original", "values"), lambda each: is_slot(each["template"]))
+        literal = F.filter(positions, lambda _, at: ~is_slot(F.get("template", at)))
         names = F.filter("slots", lambda each: each["template"] == NAME)
         matched = self._matched_windows(documents).withColumn("slots", slots)
         bindings = F.transform("slots", lambda each: F.concat_ws(" ", each["original"], each["values"]))
@@ -85,6 +93,7 @@ class Decontaminator:
         return matched.groupBy(*ROW, *ITEM, F.expr("position - item_position AS offset")).agg(
             _union(positions).alias("matched"),
             _union(F.when(F.col("values") == F.col("original"), positions)).alias("copied"),
+            _distinct_count(literal).alias("literal_words"),
             (replaced_alike & names_stay_apart).alias("consistent"),
         )
 
@@ -106,15 +115,16 @@ class Decontaminator:
             .withColumn("template", F.explode(F.array("template", caseless)))
         )
         original, position = F.array_join("values", " ").alias("original"), F.expr("position AS item_position")
-        return self._windows(forms).select("key", "width", *ITEM, position, original).distinct()
+        telling = (F.col("key") == F.xxhash64("values")) | ~F.forall("template", is_slot)
+        return self._windows(forms).where(telling).select("key", "width", *ITEM, position, original).distinct()
 
     def _windows(self, templates: DataFrame) -> DataFrame:
-        """Every run of ``width`` tokens with its ``key``. One that is mostly slots is known by its values instead."""
+        """Every run of ``width`` tokens with its values as ``key``, and again with its template if it has slots."""
         placed = templates.withColumn("position", F.expr("explode(sequence(1, greatest(size(values) - width + 1, 1)))"))
         windows = placed.withColumns({name: F.slice(name, "position", "width") for name in ("template", "values")})
-        slots = sum(F.when(is_slot(F.get("template", at)), 1).otherwise(0) for at in range(self.window))
-        key = F.when(2 * slots > F.col("width"), F.xxhash64("values")).otherwise(F.xxhash64("template"))
-        return windows.withColumn("key", key)
+        hashed = windows.withColumns({"by_values": F.xxhash64("values"), "by_template": F.xxhash64("template")})
+        keyed = hashed.withColumn("key", F.expr("explode(array(by_values, nullif(by_template, by_values)))"))
+        return keyed.where("key IS NOT NULL").drop("by_values", "by_template")
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
