@@ -2,7 +2,8 @@
 
 Documents are dealt into chunks of a few megabytes. A chunk merges what it sees per hash and reports that to the
 hash's bin; the bin merges all reports and answers only where the result is news. The chunk then meets its answers.
-The texts are shuffled once, and a hash that is in every document costs one record per chunk.
+The texts are shuffled once, and a hash that is in every document costs one record per chunk. Rows that are equal in
+both id and text take part once, since no chunk could hold all repeats of one.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm import blocks
 from tripstrata.llm.arrays import group_by_key, owners
-from tripstrata.llm.corpus import parts_needed, text_bytes, texts_of
+from tripstrata.llm.corpus import IdSet, parts_needed, settle, text_bytes, texts_of
 from tripstrata.llm.workers import PORTION_BYTES, arrow_schema, release_memory, supply_package, valid_text
 
 TEXT_BYTES_PER_BIN = 12 * 1024 * 1024
+COPIES_AT_ONCE = 4096
 
 
 class Census(ABC):
@@ -33,6 +35,9 @@ class Census(ABC):
     key_bits: ClassVar[int]
     columns: ClassVar[str]
 
+    # Whether the result has a row for each of a chunk's rows, in order. It then repeats where the documents do.
+    per_row: ClassVar[bool] = False
+
     @abstractmethod
     def observe(self, ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Any]:
         """Hashes, their values as records, and whatever else :meth:`conclude` needs."""
@@ -47,21 +52,40 @@ class Census(ABC):
 
     def take(self, documents: DataFrame) -> DataFrame:
         """The conclusions for all documents."""
-        spark, texts = documents.sparkSession, texts_of(documents)
+        spark, texts = documents.sparkSession, _collapsed(texts_of(documents))
         supply_package(spark)
         size = text_bytes(texts)
         to_chunks = blocks.Exchange.over(spark, parts_needed(spark, size, PORTION_BYTES))
         to_bins = blocks.Exchange.over(spark, parts_needed(spark, size, TEXT_BYTES_PER_BIN))
-        steps = _Steps(self, to_bins, to_chunks, arrow_schema(self.columns))
+        columns = f"{self.columns}, copies long" if self.per_row else self.columns
+        steps = _Steps(self, to_bins, to_chunks, arrow_schema(columns))
         chunk = F.pmod(F.hash("doc_id", "text"), F.lit(to_chunks.bins))
 
         def chunks() -> GroupedData:
-            return texts.select(chunk.alias("chunk"), "doc_id", valid_text().alias("text")).groupBy("chunk")
+            return texts.select(chunk.alias("chunk"), "doc_id", valid_text().alias("text"), "copies").groupBy("chunk")
 
         # Spark counts the parameters of a grouped function, and would take a method's `self` for one.
         reports = chunks().applyInArrow(lambda own: steps.report(own), blocks.BLOCKS)
         answers = to_chunks.deliver(to_bins.per_bin(reports, steps.answer)).groupBy("bin")
-        return chunks().cogroup(answers).applyInArrow(lambda own, news: steps.conclude(own, news), self.columns)
+        concluded = chunks().cogroup(answers).applyInArrow(lambda own, news: steps.conclude(own, news), columns)
+        return _expanded(concluded) if self.per_row else concluded
+
+
+def _collapsed(texts: DataFrame) -> DataFrame:
+    """The distinct rows with their numbers of ``copies``. Only the texts of repeated ids are shuffled for that."""
+    with settle(texts.groupBy("doc_id").count().where("count > 1")) as counted:
+        if not counted.count:
+            return texts.withColumn("copies", F.lit(1).cast("long"))
+        repeated = IdSet(counted.rows)
+    distinct = settle(repeated.among(texts).groupBy("doc_id", "text").agg(F.count("*").alias("copies"))).rows
+    return distinct.union(repeated.apart_from(texts).withColumn("copies", F.lit(1)))
+
+
+def _expanded(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say. They are made a batch at a time, so no task holds them all."""
+    made = rows.withColumn("done", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_AT_ONCE))))
+    copy = F.explode(F.sequence(F.lit(1), F.least(F.col("copies") - F.col("done"), F.lit(COPIES_AT_ONCE))))
+    return made.withColumn("copy", copy).drop("copies", "done", "copy")
 
 
 def _releasing(step: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
@@ -102,7 +126,7 @@ class _Steps:
         news = blocks.unpack(answers, 1 + self.census.fields)
         values[:, np.searchsorted(keys, news[0])] = news[1:]
         columns = self.census.conclude(chunk["doc_id"].combine_chunks(), notes, values.take(group, axis=1))
-        return pa.table(columns, schema=self.schema)
+        return pa.table([*columns, chunk["copies"]] if self.census.per_row else columns, schema=self.schema)
 
     def _observe(self, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, Any]:
         hashes, values, notes = self.census.observe(chunk["doc_id"].combine_chunks(), chunk["text"].combine_chunks())

@@ -145,7 +145,7 @@ class _SharedShingles(Census):
     threshold: Fraction
     shingle_words: int
 
-    fields, key_bits = 1, 32
+    fields, key_bits, per_row = 1, 32, True
     columns = "doc_id long, n_shingles long, digest binary, shared array<long>, probing long, indexing long"
 
     def observe(self, ids: pa.Array, texts: pa.Array) -> tuple:
