@@ -135,6 +135,20 @@ def test_expiry_only_reports_folders_of_earlier_runs(table):
     assert [Path(folder.removeprefix("file:")).is_dir() for folder in expiry.reclaimable] == [True]
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_reclaimable_folders_are_found_without_opening_the_records_one_by_one(spark, tmp_path, partition_by):
+    table = VersionedTable(spark, str(tmp_path), partition_by=partition_by)
+    assert table.reclaimable().count() == 0
+    versions = [table.overwrite(table.current(), rows_of(table, *[("a", n)] * n)) for n in (1, 2, 3)]
+    table.rollback(2)
+    table.rollback(1)
+    later = VersionedTable(spark, str(tmp_path), partition_by=partition_by)
+    later.log.expire_before(5)
+    later.log.folder.read_text = lambda name: pytest.fail(f"opened {name}")
+    rows = {table.folder_of(segment): segment.rows for version in versions[1:] for segment in version.segments}
+    assert_same_rows(later.reclaimable(), [(table.data / name, rows[name], table.data.size(name)) for name in rows])
+
+
 def test_upsert_inserts_updates_and_deletes_in_one_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     upsert(table, table.current(), rows_of(table, ("kept", 1), ("emptied", 2), ("gone", 3)), ["part"])

@@ -18,6 +18,7 @@ HISTORY_SCHEMA = (
     "version_no bigint, parent_no bigint, committed_at timestamp_ntz, operation string, "
     "rows_added bigint, rows_deleted bigint, total_rows bigint"
 )
+SEGMENTS_SCHEMA = "version_no bigint, segments array<struct<write: string, partition: string, rows: bigint>>"
 EXPIRY_MARK = "_expired-before-"
 
 
@@ -138,13 +139,13 @@ class CommitLog:
         if number > self.readable().start:
             self.folder.create_text(f"{EXPIRY_MARK}{number}", "")
 
-    def as_table(self) -> DataFrame:
-        """One row per record, marked ``is_current`` and ``is_readable``."""
+    def as_table(self, schema: str = HISTORY_SCHEMA) -> DataFrame:
+        """One row per record with the fields in ``schema``, marked ``is_current`` and ``is_readable``."""
         readable, number = self.readable(), F.col("version_no")
         if readable:
-            records = self.spark.read.schema(HISTORY_SCHEMA).json(self.folder.path)
+            records = self.spark.read.schema(schema).json(self.folder.path)
         else:
-            records = small_table(self.spark, [], HISTORY_SCHEMA)
+            records = small_table(self.spark, [], schema)
         return records.withColumns({"is_current": number == readable.stop - 1, "is_readable": number >= readable.start})
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstrata.session import unsorted_writes
-from tripstrata.sources.commit_log import CommitLog, Segment, UnreadableVersion, Version
+from tripstrata.sources.commit_log import SEGMENTS_SCHEMA, CommitLog, Segment, UnreadableVersion, Version
 from tripstrata.sources.literals import small_table
 from tripstrata.sources.storage import Folder
 
@@ -177,12 +177,19 @@ class VersionedTable:
 
     def reclaimable(self) -> DataFrame:
         """Each ``folder`` that only expired versions need and that is still there, with its ``rows`` and ``bytes``."""
-        kept = self.log.readable()
-        expired = (segment for number in range(1, kept.start) for segment in self.log[number].segments)
-        rows = {self.folder_of(segment): segment.rows for segment in expired}
-        left = filter(self.data.exists, sorted(rows.keys() - self._folders(kept)))
-        sizes = [(self.data / folder, rows[folder], self.data.size(folder)) for folder in left]
-        return small_table(self.spark, sizes, "folder string, rows bigint, bytes bigint")
+        if not self.data.exists(""):
+            return small_table(self.spark, [], "folder string, rows bigint, bytes bigint")
+        levels = [F.concat(F.lit(f"{WRITE_ID}="), "write")]
+        if self.partition_by:
+            levels.append(F.concat(F.lit(f"{self.partition_by}="), "partition"))
+        segments = self.log.as_table(SEGMENTS_SCHEMA).select("is_readable", F.inline("segments"))
+        listed = segments.select("is_readable", F.concat_ws("/", *levels).alias("folder"), "rows")
+        unneeded = listed.where("NOT is_readable").join(listed.where("is_readable"), "folder", "left_anti").distinct()
+        files = self.spark.read.load(self.data.path, "binaryFile", recursiveFileLookup=True)
+        parent = F.array_join(F.slice(F.split("path", "/"), -len(levels) - 1, len(levels)), "/")
+        sizes = files.groupBy(parent.alias("folder")).agg(F.sum("length").alias("bytes"))
+        folder = F.concat(F.lit(self.data / ""), "folder").alias("folder")
+        return unneeded.join(sizes, "folder").select(folder, "rows", "bytes").orderBy("folder")
 
     def uncommitted(self) -> list[str]:
         """The folders of writes that no version lists: those of jobs that died, and of jobs that are still running."""
