@@ -99,3 +99,27 @@ def test_overlapping_findings_are_redacted_once(spark):
     rows = [(1, f"é token = {'ab12' * 5}, then {'0f' * 8}"), (2, None), (3, "nothing")]
     cleaned = SecretScanner(None).redact(corpus(spark, rows), "*")
     assert_same_rows(cleaned, [(1, "é *, then *"), (2, None), (3, "nothing")])
+
+
+@pytest.fixture
+def training_tags(monkeypatch):
+    """Fit a scanner, and return the tags of the windows that its tagger is given."""
+    monkeypatch.setattr(crf.ChainCrf, "fit", lambda features, tags, size: tags)
+    return lambda *tables, **options: SecretScanner.fit(*tables, **options).tagger
+
+
+def test_every_marked_secret_is_learnt(spark, training_tags):
+    text = " ".join(f"{prose(number, 40)} pin {1000 + number}" for number in range(30))
+    spans = [{"start": match.start(), "end": match.end()} for match in re.finditer(r"\d{4}", text)]
+    marked = small_table(spark, [(text, spans)], "text string, spans array<struct<start: int, end: int>>")
+    assert (training_tags(corpus(spark, []), marked) == crf.BEGIN).sum() >= 30
+
+
+def test_windows_are_as_many_as_asked_for_and_reach_late_secrets(spark, training_tags):
+    early, late = f"token = {'x' * 12}", f"token = {'.'.join('abcdefghijklmnopqrst')}"
+    secrets = [*[early] * 10, *[late] * 90]
+    text = " ".join([*["w" * 99] * 40, *(f"{prose(n, 30)} {secret}" for n, secret in enumerate(secrets))])
+    documents = corpus(spark, [(1, text)])
+    assert len(training_tags(documents)) == 6
+    tags = training_tags(documents, windows_per_example=20)
+    assert len(tags) == 20 and ((tags == crf.INSIDE).sum(axis=1) >= 14).sum() >= 5

@@ -10,6 +10,7 @@ import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -57,12 +58,22 @@ class SecretScanner:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, marked: DataFrame | None = None, max_examples: int = MAX_EXAMPLES
+        cls,
+        documents: DataFrame,
+        marked: DataFrame | None = None,
+        max_examples: int = MAX_EXAMPLES,
+        windows_per_example: int = SEQUENCES_PER_EXAMPLE,
     ) -> SecretScanner:
         """Learn from at most ``max_examples`` documents, picked by a hash, and as many rows of ``marked``.
 
         ``marked`` has a ``text`` and its secrets as ``spans`` of (``start``, ``end``).
+
+        An example gives up to ``windows_per_example`` windows of ``SEQUENCE_TOKENS`` tokens. Up to half of them lie
+        around secrets, drawn by a hash from the whole text, and the rest around its longest words. Marked secrets are
+        not drawn: each has a window, however many there are.
         """
+        if windows_per_example < 2:
+            raise ValueError("an example needs at least two windows, for a secret and for another word")
         supply_package(documents.sparkSession)
         texts = texts_of(documents)
         sample = IdSet(texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)).among(texts)
@@ -72,7 +83,8 @@ class SecretScanner:
             spans = F.expr("coalesce(transform(spans, span -> struct(span.start, span.end)), array())")
             chosen = marked.orderBy(F.xxhash64("text")).limit(max_examples)
             examples = examples.union(chosen.select(valid_text(), spans))
-        sequences = examples.mapInArrow(_sequences, "key long, features array<int>, tags array<int>").toArrow()
+        windows = partial(_sequences, windows=windows_per_example)
+        sequences = examples.mapInArrow(windows, "key long, features array<int>, tags array<int>").toArrow()
         if not len(sequences):
             return cls(None)
         features, tags = (flat_lists(column.combine_chunks())[0] for column in sequences.sort_by("key").columns[1:])
@@ -139,7 +151,7 @@ def _tags(tokens: Tokens, spans: list[tuple[int, int]]) -> np.ndarray:
     return tags
 
 
-def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sequences(batches: Iterator[pa.RecordBatch], windows: int) -> Iterator[pa.RecordBatch]:
     """Training sequences around each example's secrets, and around the longest of its other words."""
     for example in (row for batch in batches for row in batch.to_pylist()):
         text, spans = _labelled(**example)
@@ -149,8 +161,9 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         words = np.flatnonzero(np.append(True, tokens.starts[1:] != tokens.ends[:-1]))
         longest = words[np.argsort(-np.diff(tokens.starts[words], append=tokens.ends[-1]), kind="stable")]
-        secrets = np.flatnonzero(tags == BEGIN)[: SEQUENCES_PER_EXAMPLE // 2]
-        centres = np.append(secrets, longest)[:SEQUENCES_PER_EXAMPLE]
+        secrets = np.flatnonzero(tags == BEGIN)
+        drawn = secrets[np.argsort(hash_rows([tokens.hashes()[secrets], secrets]))[: windows // 2]]
+        centres = np.append(drawn if example["spans"] is None else secrets, longest[: windows - len(drawn)])
         at = (centres[:, None] + np.arange(SEQUENCE_TOKENS) - SEQUENCE_TOKENS // 4) % count
         features = np.stack([values[codes[at]] for values, codes in templates(tokens)], axis=2).reshape(len(at), -1)
         chosen = tags[at]
