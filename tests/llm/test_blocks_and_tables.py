@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.texts import ODD_ROWS, shingle_set, words_in
 from tripstrata.llm import blocks, files, workers
+from tripstrata.llm.arrays import sorting_order
 from tripstrata.llm.hash_table import HashTable
 from tripstrata.llm.tokens import shingles_of, words_of
 
@@ -31,6 +32,13 @@ def test_portions_cover_all_rows_and_cut_none(monkeypatch):
     ]
 
 
+@pytest.mark.parametrize("count", [0, 1, 4_096])
+@pytest.mark.parametrize("mask", [0, 0xFF, 2**63 | 0xFF, 2**64 - 1])
+def test_keys_are_sorted_stably_whichever_of_their_bits_differ(count, mask):
+    keys = np.random.default_rng(0).integers(0, 2**64, count, np.uint64) & np.uint64(mask)
+    assert sorting_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+
+
 @pytest.mark.parametrize("count", [0, 1, 5_000])
 def test_every_record_comes_out_of_the_block_of_its_bin(count):
     generator = np.random.default_rng(0)

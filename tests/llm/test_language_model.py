@@ -3,11 +3,14 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.texts import ODD_ROWS, corpus, prose, words_in
-from tripstrata.llm.blocks import FAN_OUT
+from tripstrata.llm.blocks import FAN_OUT, records_of
+from tripstrata.llm.hash_table import HashTable
 from tripstrata.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel
 from tripstrata.session import overriding
 
@@ -84,3 +87,22 @@ def test_a_stored_model_prefers_the_word_order_that_it_learnt(spark, tmp_path):
 def test_a_model_of_nothing_knows_nothing(spark):
     scores = LanguageModel.fit(corpus(spark, [])).score(corpus(spark, [(1, "two words"), (2, None)]))
     assert_same_rows(scores, [(1, 3, 0, 0.0, 0.0, 1.0), (2, 1, 0, 0.0, 0.0, 1.0)])
+
+
+def test_single_words_are_looked_up_once_however_often_they_occur(spark, monkeypatch):
+    model, asked, get = LanguageModel.fit(corpus(spark, [(1, "the cat sat")])), Counter(), HashTable.get
+    monkeypatch.setattr(HashTable, "get", lambda table, keys: asked.update({table: len(keys)}) or get(table, keys))
+    n_tokens, n_known, *_ = model._score(pa.array(["the dog sat " * 1_000]))
+    assert (n_tokens.tolist(), n_known.tolist()) == ([3_001], [2_001])
+    assert asked[model.ngrams[0]] == len([START, "the", "dog", "sat", END])
+
+
+@pytest.mark.parametrize("crowding", [0, 25])
+def test_a_large_shard_gives_the_counts_of_its_keys_however_they_are_spread(tmp_path, crowding):
+    generator, table = np.random.default_rng(0), HashTable(str(tmp_path), shards=1)
+    shifts = generator.integers(0, crowding + 1, 50_000, np.uint64)
+    keys = np.unique(generator.integers(0, 2**64, len(shifts), np.uint64) >> shifts)
+    counts = generator.choice([0, 1, 1, 1, 2, 900], len(keys))
+    table.write_shard(0, keys[counts > 0], records_of(counts[counts > 0]))
+    assert table.get(keys[::-1])[0].tolist() == counts[::-1].tolist()
+    assert table.values_in(0, field=0).tolist() == counts[counts > 0].tolist()

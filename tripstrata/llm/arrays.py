@@ -44,9 +44,33 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def bits_needed(values: np.ndarray) -> int:
+    """The number of bits in the largest of some whole numbers that are not negative."""
+    return int(values.max(initial=0)).bit_length()
+
+
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order that sorts ``uint64`` keys.
+
+    Sorting numbers is several times as fast as sorting places by them, so each key carries its place in its lowest
+    bits. If keys gave up bits for that and came out in the wrong order, a pass over the nearly sorted keys mends it.
+    """
+    place_bits = len(keys).bit_length()
+    dropped = max(bits_needed(keys) + place_bits - 64, 0)
+    packed = keys >> np.uint64(dropped)
+    packed <<= np.uint64(place_bits)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= np.uint64(2**place_bits - 1)
+    order = packed.view(np.int64)
+    if dropped and ((nearly := keys[order])[1:] < nearly[:-1]).any():
+        return order[np.argsort(nearly, kind="stable")]
+    return order
+
+
 def group_by_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that sorts the keys, and where in that order each distinct key begins."""
-    order = np.argsort(keys)
+    order = sorting_order(keys)
     return order, np.flatnonzero(changes(keys[order]))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm import files
-from tripstrata.llm.arrays import changes, hash_rows, list_array
+from tripstrata.llm.arrays import changes, hash_rows, list_array, sorting_order
 from tripstrata.llm.corpus import run_for_effect
 from tripstrata.sources.storage import Folder
 
@@ -30,6 +30,9 @@ DESCRIPTION = "model.json"
 
 _HALF = np.uint64(32)
 
+# Interpolation pays off from this many keys on, and leaves nearly all of them within this reach of their places.
+_MANY_KEYS, _REACH = 512, 16
+
 
 class _Shard(NamedTuple):
     """Sorted hashes, as their upper halves and the rest, and a ``palette`` of their distinct rows of values.
@@ -45,7 +48,7 @@ class _Shard(NamedTuple):
     palette: np.ndarray
 
     def values_at(self, places: np.ndarray) -> np.ndarray:
-        listed = np.searchsorted(self.unusual, places.astype(self.unusual.dtype))
+        listed = _places_among(self.unusual, places.astype(self.unusual.dtype))
         return self.palette.take(self.codes[np.where(self.unusual[listed] == places, listed, -1)], axis=0)
 
 
@@ -77,7 +80,7 @@ class HashTable:
         Every shard must be written, even an empty one. Writing it again, as a retried task does, is harmless.
         """
         heads, tails = self._split(keys)
-        order = np.argsort(heads.astype(np.uint64) << _HALF | tails)
+        order = sorting_order(heads.astype(np.uint64) << _HALF | tails)
         distinct = pa.array(hash_rows(values.view(np.uint64))[order]).dictionary_encode()
         codes, examples = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
         examples[codes] = order
@@ -113,25 +116,27 @@ class HashTable:
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The values of the keys as doubles, with a row per field. They are 0 for an absent key."""
         # Probing each shard in ascending order reads its pages once, front to back.
-        order, shards = np.argsort(keys), self.shard_of(keys)
-        order = order[np.argsort(shards[order], kind="stable")]
+        shards = self.shard_of(keys)
+        order = sorting_order(shards.astype(np.uint64) << _HALF | keys >> _HALF)
         shards, (heads, tails) = shards[order], self._split(keys[order])
         values = np.zeros((len(keys), self._open(0).palette.shape[1]))
         for start, end in pairwise([*np.flatnonzero(changes(shards)).tolist(), len(keys)]):
             shard = self._open(shards[start])
-            asked, at = np.arange(start, end), np.searchsorted(shard.heads, heads[start:end])
+            asked, at = np.arange(start, end), _places_among(shard.heads, heads[start:end])
             while len(asked) and len(shard.heads):
                 same_head = (at < len(shard.heads)) & (shard.heads.take(at, mode="clip") == heads[asked])
                 asked, at = asked[same_head], at[same_head]
                 hit = shard.tails[at] == tails[asked]
-                values[order[asked[hit]]] = shard.values_at(at[hit])
+                _whole_rows(values)[order[asked[hit]]] = _whole_rows(shard.values_at(at[hit]).astype(np.float64))
                 asked, at = asked[~hit], at[~hit] + 1
         return values.T
 
     def values_in(self, shard: int, field: int) -> np.ndarray:
         """One field of all keys in a shard."""
         own = self._open(shard)
-        return own.values_at(np.arange(len(own.heads)))[:, field]
+        codes = np.full(len(own.heads), own.codes[-1])
+        codes[own.unusual[:-1]] = own.codes[:-1]
+        return own.palette[:, field][codes]
 
     def _open(self, shard: int) -> _Shard:
         folder = files.mounted_path(self.folder) or SparkFiles.get(posixpath.basename(self.folder))
@@ -142,6 +147,27 @@ class HashTable:
         return (keys >> _HALF).astype(np.uint32), tails.astype(f"uint{self.tail_bits}")
 
 
+def _places_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """As ``np.searchsorted``, but reading little of the values where they are spread evenly, as hashes are."""
+    if min(len(values), len(wanted)) < _MANY_KEYS:
+        return np.searchsorted(values, wanted)
+    density, target = len(values) / (int(values[-1]) + 1), wanted.astype(np.float64)
+    guess = target * density
+    for _ in range(2):
+        guess += (target - values.take(guess.astype(np.intp), mode="clip")) * density
+    at, step = np.clip(guess.astype(np.intp) - _REACH, 0, len(values) - 2 * _REACH), 2 * _REACH
+    while step := step // 2:
+        at += (values[at + (step - 1)] < wanted) * step
+    missed = np.flatnonzero((values[at] < wanted) | (values[at - 1] >= wanted))
+    at[missed] = np.searchsorted(values, wanted[missed])
+    return at
+
+
+def _whole_rows(values: np.ndarray) -> np.ndarray:
+    """A view with one element per row, which NumPy copies much faster than a row of several."""
+    return values.view(f"V{values.itemsize * values.shape[1]}")[:, 0]
+
+
 def _narrow(values: np.ndarray) -> np.ndarray:
     return values if values.dtype.kind == "f" else values.astype(np.min_scalar_type(values.max(initial=0)))
 

@@ -111,17 +111,21 @@ class LanguageModel:
 
     def _score(self, texts: pa.Array) -> list[np.ndarray]:
         order, choices = len(self.ngrams), sum(self.root[1:]) + 1
-        (ids, counts), predicted, bounds = _numbered_tokens(self.vocabulary, texts, order)
+        (counts, word_ids), codes, predicted, bounds = _numbered_tokens(self.vocabulary, texts, order)
+        ids = word_ids[codes]
         probability, context = np.full(len(predicted), 1 / choices), np.array(self.root, float)[:, None]
         for n, (table, discounts) in enumerate(zip(self.ngrams, self.discounts, strict=True), start=1):
-            found = table.get(hash_rows(ids[step : len(ids) - n + 1 + step] for step in range(n)))
+            if n == 1:
+                found = table.get(hash_rows([word_ids])).T.take(codes, axis=0).T
+            else:
+                found = table.get(hash_rows(ids[step : len(ids) - n + 1 + step] for step in range(n)))
             count, total = found[0][predicted - n + 1], context[0]
             own = count - np.array([0, *discounts])[np.minimum(count, 3).astype(np.intp)]
             freed = sum(discount * types for discount, types in zip(discounts, context[1:], strict=True))
             np.divide(own + freed * probability, total, out=probability, where=total > 0)
             if n < order:
                 context = [field[predicted - n] for field in found[1:]]
-        known = counts[predicted]
+        known = counts[codes[predicted]]
         base = (known + 1) / (self.train_tokens + choices)
         sums = [row_sums(values, bounds) for values in (known > 0, np.log10(base), np.log10(probability))]
         return [np.diff(bounds), *sums]
@@ -150,24 +154,27 @@ def _store_words(vocabulary: HashTable, shard: int, rows: pa.Table) -> list[pa.R
     return []
 
 
-def _numbered_tokens(vocabulary: HashTable, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids and training counts of the tokens, padded with starts; the places of all but those, and their bounds."""
+def _numbered_tokens(vocabulary: HashTable, texts: pa.Array, order: int) -> tuple[np.ndarray, ...]:
+    """The training counts and ids of the distinct tokens, and all tokens as codes into them, padded with starts.
+
+    The places of all tokens but those starts follow, and their bounds.
+    """
     words = words_of(texts)
     counts, ids = vocabulary.get(hash_strings(pa.concat_arrays([words.vocabulary, END])))
-    codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
     lengths = np.diff(words.bounds) + 1
     padded = bounds_of(lengths + order - 1)
     predicted = ranges(padded[:-1] + order - 1, lengths)
-    numbered = blocks.records_of(np.full(padded[-1], START_ID), 0)
-    numbered[0, predicted], numbered[1, predicted] = ids[codes], counts[codes]
-    return numbered, predicted, bounds_of(lengths)
+    codes = np.full(padded[-1], len(ids))
+    codes[predicted] = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
+    return blocks.records_of(np.append(counts, 0), np.append(ids, START_ID)), codes, predicted, bounds_of(lengths)
 
 
 def _count_longest(
     exchange: Exchange, vocabulary: HashTable, ngrams: list[HashTable], texts: pa.Array
 ) -> pa.RecordBatch:
     order = len(ngrams)
-    (ids, _), predicted, _ = _numbered_tokens(vocabulary, texts, order)
+    (_, word_ids), codes, predicted, _ = _numbered_tokens(vocabulary, texts, order)
+    ids = word_ids[codes]
     occurrences = blocks.records_of(*(ids[predicted + step] for step in range(1 - order, 1)), 1)
     return _send(exchange, ngrams, order, occurrences)
 
