@@ -7,12 +7,14 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
+from tests.llm.effort import calls_made
 from tests.llm.texts import ODD_ROWS, corpus, edited, jaccard, prose, shingle_set, words_in
 from tripstrata.llm.arrays import bounds_of, hash_rows
 from tripstrata.llm.blocks import FAN_OUT
 from tripstrata.llm.compact_windows import band_signatures, compact_windows
-from tripstrata.llm.passages import PassageFinder
+from tripstrata.llm.passages import REPEATS, PassageFinder
 from tripstrata.llm.tokens import shingles_of, words_of
+from tripstrata.llm.workers import arrow_schema
 from tripstrata.session import overriding
 
 
@@ -112,3 +114,43 @@ def test_edited_passages_next_to_a_frequent_line_are_found_as_by_comparing_all_p
     found = PassageFinder().find_repeats(corpus(spark, list(texts.items())))
     assert len(expected) == 80
     assert_same_rows(found.select("doc_id", "source_doc_id", "similarity"), expected)
+
+
+def test_verifying_takes_less_than_a_call_per_candidate(spark):
+    sources = [prose(number, 60) for number in range(4_000)]
+    passages = [f"before {source} after" for source in sources]
+    numbers = dict.fromkeys(["doc_id", "offset", "source_doc_id", "source_offset"], np.arange(len(sources)))
+    candidates, found = pa.record_batch({**numbers, "passage": passages, "source": sources}), []
+    verified = PassageFinder()._verify(arrow_schema(REPEATS), [candidates])
+    assert calls_made(lambda: found.extend(verified)) < len(candidates) == sum(map(len, found))
+
+
+def test_searching_again_does_not_read_the_whole_corpus_again(spark):
+    passage, rows_read = prose(8000, 50), spark.sparkContext.accumulator(0)
+    texts = [*decoys_of(passage), framed(1, passage), framed(2, passage), *(prose(number, 80) for number in range(20))]
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    documents = corpus(spark, list(enumerate(texts)))
+    found = PassageFinder().find_repeats(documents.mapInArrow(counted, documents.schema))
+    assert_same_rows(found.where("doc_id >= 4").select("doc_id", "source_doc_id"), [(5, 4)])
+    # The first search reads for repeated ids, the size, the chunks (twice) and the sources; one more picks the rest.
+    assert rows_read.value <= 6 * len(texts)
+
+
+def test_a_text_is_signed_once_and_keeps_its_offsets_beside_others_of_its_id(spark):
+    signed = spark.sparkContext.accumulator(0)
+
+    class Counting(PassageFinder):
+        def observe(self, ids, texts):
+            signed.add(len(texts))
+            return super().observe(ids, texts)
+
+    passage = prose(1, 60)
+    rows = [(0, passage), *((1 + number % 2, f"{'é' * 1_000 * number}x {passage}") for number in range(30))]
+    found = Counting().find_repeats(corpus(spark, rows)).select("doc_id", "start", "source_doc_id")
+    assert_same_rows(found, [(doc_id, text.index(passage), 0) for doc_id, text in rows[1:]])
+    assert signed.value == len(rows)

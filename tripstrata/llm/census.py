@@ -38,6 +38,10 @@ class Census(ABC):
     # Whether the result has a row for each of a chunk's rows, in order. It then repeats where the documents do.
     per_row: ClassVar[bool] = False
 
+    # Whether a chunk gets its observations back instead of making them again. That needs a merge which picks one of
+    # its values. The notes are then the observations' rows, their values and the texts; unique hashes drop out.
+    recalls: ClassVar[bool] = False
+
     @abstractmethod
     def observe(self, ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Any]:
         """Hashes, their values as records, and whatever else :meth:`conclude` needs."""
@@ -58,7 +62,7 @@ class Census(ABC):
         to_chunks = blocks.Exchange.over(spark, parts_needed(spark, size, PORTION_BYTES))
         to_bins = blocks.Exchange.over(spark, parts_needed(spark, size, TEXT_BYTES_PER_BIN))
         columns = f"{self.columns}, copies long" if self.per_row else self.columns
-        steps = _Steps(self, to_bins, to_chunks, arrow_schema(columns))
+        steps = (_RecallingSteps if self.recalls else _Steps)(self, to_bins, to_chunks, arrow_schema(columns))
         chunk = F.pmod(F.hash("doc_id", "text"), F.lit(to_chunks.bins))
 
         def chunks() -> GroupedData:
@@ -138,3 +142,49 @@ class _Steps:
         group = np.empty(len(keys), np.int64)
         group[order] = owners(np.append(starts, len(keys)))
         return keys[order[starts]], self.census.merge(values.take(order, axis=1), starts), group
+
+
+class _RecallingSteps(_Steps):
+    """Steps in which a record also has the row of its observation, counted from 1; a merged value has 0.
+
+    A hash that a chunk saw once returns with the news about it. All observations of any other hash return anyway.
+    They wait in a bin that goes by the chunk, so a frequent hash still costs its own bin one record per chunk.
+    """
+
+    @_releasing
+    def report(self, chunk: pa.Table) -> pa.Table:
+        number = chunk["chunk"][0].as_py()
+        keys, merged, group, (rows, values, _) = self._observe(_in_order(chunk))
+        waiting, only_row = np.flatnonzero(np.bincount(group)[group] > 1), np.empty(len(keys), np.int64)
+        only_row[group] = rows + 1
+        only_row[group[waiting]] = 0
+        reports = blocks.records_of(keys, number, False, only_row, *merged)
+        kept = blocks.records_of(keys[group[waiting]], number, True, rows[waiting] + 1, *values[:, waiting])
+        bins = keys >> np.uint64(self.census.key_bits), np.full(len(waiting), number % self.to_bins.bins, np.uint64)
+        return pa.table(self.to_bins.send(np.concatenate(bins), np.concatenate([reports, kept], axis=1)))
+
+    def answer(self, _: int, reports: pa.Table) -> Iterator[pa.RecordBatch]:
+        (keys, chunks, waits, rows), values = np.split(blocks.unpack(reports, 4 + self.census.fields), [4])
+        asking = np.flatnonzero(waits == 0)
+        reported = values.take(asking, axis=1)
+        _, merged, group = self._merge(keys[asking], reported)
+        is_news = (merged.take(group, axis=1) != reported).any(axis=0)
+        news = asking[is_news]
+        returning = np.append(news[rows[news] > 0], np.flatnonzero(waits))
+        answers = blocks.records_of(keys[news], 0, *merged.take(group[is_news], axis=1))
+        recalled = blocks.records_of(keys[returning], rows[returning], *values.take(returning, axis=1))
+        yield self.to_chunks.send(chunks[np.append(news, returning)], np.concatenate([answers, recalled], axis=1))
+
+    @_releasing
+    def conclude(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, texts = (column.combine_chunks() for column in _in_order(chunk).select(["doc_id", "text"]).columns)
+        (keys, rows), values = np.split(blocks.unpack(answers, 2 + self.census.fields), [2])
+        _, merged, group = self._merge(keys, values)
+        own = np.flatnonzero(rows)
+        notes = rows[own].view(np.int64) - 1, values.take(own, axis=1), texts
+        return pa.table(self.census.conclude(ids, notes, merged.take(group[own], axis=1)), schema=self.schema)
+
+
+def _in_order(chunk: pa.Table) -> pa.Table:
+    """A chunk's rows in an order that does not depend on how they arrived."""
+    return chunk.sort_by([("doc_id", "ascending"), ("text", "ascending")])

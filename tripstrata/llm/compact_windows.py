@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tripstrata.llm.arrays import changes, hash_rows, ranges
+from tripstrata.llm.arrays import bounds_of, changes, hash_rows, owners, ranges
 
 # Multiplying by an odd number permutes 32-bit positions, and multiplying by its inverse undoes that.
 _SCATTER = np.uint32(0x9E3779B1)
@@ -59,13 +59,17 @@ def band_signatures(tokens: np.ndarray, bounds: np.ndarray, width: int, band: in
     multipliers = hash_rows([np.full(hashes, band), np.arange(hashes)]) | np.uint64(1)
     trees = [compact_windows(tokens * multiplier, bounds, width) for multiplier in multipliers]
     openings = [np.maximum(tree.left, tree.centre - width + 1) for tree in trees]
-    first = np.sort(np.concatenate(openings))
-    covering = [np.searchsorted(opening, first, "right") - 1 for opening in openings]
-    centres = [tree.centre[at] for tree, at in zip(trees, covering, strict=True)]
-    closings = [tree.right[at] - width for tree, at in zip(trees, covering, strict=True)]
-    value = hash_rows([np.full(len(first), band), *(tokens[centre] for centre in centres)])
-    runs = np.flatnonzero(changes(value, np.searchsorted(bounds, first, "right")))
-    return Signatures(value[runs], first[runs], np.maximum.reduceat(np.min([*centres, *closings], axis=0), runs))
+    # The openings of each tree are in order, so a stable sort only merges them.
+    opened = np.concatenate(openings)
+    order = np.argsort(opened, kind="stable")
+    opened, tree_of = opened[order], owners(bounds_of(list(map(len, openings))))[order]
+    complete = np.flatnonzero(np.roll(changes(opened), -1))
+    first, covering = opened[complete], [np.cumsum(tree_of == number)[complete] - 1 for number in range(hashes)]
+    minima = [tokens[tree.centre][at] for tree, at in zip(trees, covering, strict=True)]
+    closings = [np.minimum(tree.centre, tree.right - width)[at] for tree, at in zip(trees, covering, strict=True)]
+    value = hash_rows([np.full(len(first), band), *minima])
+    runs = np.flatnonzero(changes(value, owners(np.searchsorted(first, bounds))))
+    return Signatures(value[runs], first[runs], np.maximum.reduceat(np.min(closings, axis=0), runs))
 
 
 def full_signatures(tokens: np.ndarray, bounds: np.ndarray, width: int) -> Signatures:

@@ -21,7 +21,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +28,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.llm.arrays import bounds_of, changes, owners, ranges
+from tripstrata.llm.alike_parts import alike_parts
+from tripstrata.llm.arrays import bounds_of, changes, owners, ranges, sorting_order
 from tripstrata.llm.blocks import records_of
 from tripstrata.llm.census import Census
 from tripstrata.llm.compact_windows import Signatures, band_signatures, full_signatures
 from tripstrata.llm.corpus import IdSet, settle, texts_of
 from tripstrata.llm.salting import join_salted
 from tripstrata.llm.spans import replace_spans
-from tripstrata.llm.tokens import SHINGLE_WORDS, Tokens, shingles_of, words_of
+from tripstrata.llm.tokens import SHINGLE_WORDS, TextBytes, Tokens, shingles_of, words_of
 from tripstrata.llm.workers import arrow_schema, portions, valid_text
 from tripstrata.operators.joins import as_lookup, store_lookup
 
@@ -49,8 +49,6 @@ REPEATS = (
 HOLDER_GROWTH = 32
 WINDOWS_AT_ONCE = 16_384
 
-Range = tuple[int, int]
-
 
 @dataclass(frozen=True)
 class PassageFinder(Census):
@@ -62,7 +60,7 @@ class PassageFinder(Census):
     bands: int = 4
     hashes_per_band: int = 3
 
-    fields, key_bits = 2, 40
+    fields, key_bits, recalls = 2, 40, True
     columns = "doc_id long, offset long, passage string, source_doc_id long, source_from long, source_to long"
 
     def find_repeats(self, documents: DataFrame) -> DataFrame:
@@ -77,10 +75,8 @@ class PassageFinder(Census):
         with settle(self.take(texts)) as candidates:
             verified = settle(self._verified(candidates.rows, texts)).rows
             in_doubt = _documents_in_doubt(candidates.rows, verified).among(texts)
-        hidden = settle(_unexplained(_EqualPassages(**asdict(self)).take(in_doubt), verified))
-        if hidden.count:
-            verified = verified.union(settle(self._verified(hidden.rows, texts)).rows)
-        verified = self._with_edited_repeats(verified, in_doubt)
+        with settle(in_doubt) as stored:
+            verified = self._with_edited_repeats(self._with_equal_repeats(verified, stored.rows), stored.rows)
         order = "shared_start", F.desc("shared_end"), F.desc("similarity"), "source_doc_id", "source_start"
         earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         reached = F.coalesce(F.max("shared_end").over(earlier), F.lit(0))
@@ -110,7 +106,8 @@ class PassageFinder(Census):
         to_word = (words.bounds - bounds)[rows]
         start, end = words.starts[first + to_word], words.ends[last + to_word + self.min_words - 1]
         place = (start - words.source.bounds[rows]) << 32 | end - start
-        return signature, records_of(ids.to_numpy()[rows], place), (words.source, rows, start, end)
+        values = records_of(ids.to_numpy()[rows], place)
+        return signature, values, (rows, values, texts)
 
     def merge(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The first place in the first document."""
@@ -121,7 +118,10 @@ class PassageFinder(Census):
 
     def conclude(self, ids: pa.Array, notes: tuple, merged: np.ndarray) -> list:
         """Merge the overlapping intervals that point to one source into a candidate."""
-        (text, rows, start, end), (source, place) = notes, merged.view(np.int64)
+        (rows, values, texts), (source, place) = notes, merged.view(np.int64)
+        text, own_place = TextBytes.of(texts), values[1].view(np.int64)
+        start = text.bounds[rows] + (own_place >> 32)
+        end = start + (own_place & 0xFFFFFFFF)
         later = np.flatnonzero(source != ids.to_numpy()[rows])
         later = later[np.lexsort([start[later], source[later]])]
         rows, start, end, source, place = (field[later] for field in (rows, start, end, source, place))
@@ -139,6 +139,11 @@ class PassageFinder(Census):
             np.maximum.reduceat((place >> 32) + (place & 0xFFFFFFFF), firsts),
         ]
 
+    def _with_equal_repeats(self, repeats: DataFrame, texts: DataFrame) -> DataFrame:
+        """Add the word-for-word repeats that an unlike first holder hid."""
+        with settle(_unexplained(_EqualPassages(**asdict(self)).take(texts), repeats)) as hidden:
+            return repeats.union(settle(self._verified(hidden.rows, texts)).rows) if hidden.count else repeats
+
     def _with_edited_repeats(self, repeats: DataFrame, texts: DataFrame) -> DataFrame:
         """Add what rare shingles lead to. Holders take turns, so a crowd of near copies is not compared in pairs."""
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
@@ -158,62 +163,39 @@ class PassageFinder(Census):
 
     def _verify(self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[rows] for whole in batches for rows in portions(whole["passage"], whole["source"])):
-            words = [words_of(batch[name]) for name in ("passage", "source")]
-            own, other = (_rows_of(*shingles_of(side, self.shingle_words)) for side in words)
-            found = [(row, *part) for row in range(len(batch)) for part in self._alike_parts(own[row], other[row])]
-            if found:
-                rows, here, shared, there, similarity = map(np.array, zip(*found, strict=True))
+            sides = pa.concat_arrays([batch[name].cast(pa.large_string()) for name in ("passage", "source")])
+            words = words_of(sides.take(np.arange(len(sides)).reshape(2, -1).T.ravel()))
+            shingles, bounds = shingles_of(words, self.shingle_words)
+            if found := list(alike_parts(shingles, bounds, self._width, self.threshold)):
+                rows, parts, shared, similarity = map(np.concatenate, zip(*found, strict=True))
+                spans = np.stack([parts[:, 0], shared[:, 0], parts[:, 1]])
+                here, shared, there = self._offsets(words, bounds, spans)
                 matched = batch.drop_columns(["passage", "source"]).take(rows)
                 offset, source_offset = matched["offset"].to_numpy(), matched["source_offset"].to_numpy()
                 columns = [
                     matched["doc_id"],
-                    *(self._offsets(words[0], rows, here) + offset),
-                    here[:, 1] - here[:, 0] + self.shingle_words - 1,
-                    *(self._offsets(words[0], rows, shared) + offset),
+                    *(here + offset),
+                    parts[:, 0, 1] - parts[:, 0, 0] + self.shingle_words - 1,
+                    *(shared + offset),
                     matched["source_doc_id"],
-                    *(self._offsets(words[1], rows, there) + source_offset),
+                    *(there + source_offset),
                     similarity,
                 ]
                 yield pa.record_batch(columns, schema=schema)
 
-    def _offsets(self, words: Tokens, rows: np.ndarray, shingle_ranges: np.ndarray) -> np.ndarray:
-        first, after = shingle_ranges.T + words.bounds[rows]
-        last = after + self.shingle_words - 2
-        return words.source.code_points(rows, np.stack([words.starts[first], words.ends[last]]))
-
-    def _alike_parts(self, own: np.ndarray, other: np.ndarray) -> Iterator[tuple[Range, Range, Range, float]]:
-        """Trim two runs of shingles to what they share, and split them at their widest gap until parts are alike."""
-        sides = own.tolist(), other.tolist()
-        pending = [[(0, len(own)), (0, len(other))]] if min(len(own), len(other)) >= self._width else []
-        while pending:
-            parts = pending.pop()
-            common = set(sides[0][slice(*parts[0])]).intersection(sides[1][slice(*parts[1])])
-            shared = [
-                start + np.flatnonzero([shingle in common for shingle in side[start:end]])
-                for side, (start, end) in zip(sides, parts, strict=True)
-            ]
-            if min(map(len, shared)) < self.threshold * self._width:
-                continue
-            here, there = (self._around(at, len(side)) for at, side in zip(shared, sides, strict=True))
-            mine, theirs = set(sides[0][slice(*here)]), set(sides[1][slice(*there)])
-            overlap = len(mine & theirs)
-            similarity = overlap / (len(mine) + len(theirs) - overlap)
-            gap, cut, side = max((*_widest_gap(at), side) for side, at in enumerate(shared))
-            if similarity >= self.threshold and gap < self._width:
-                yield here, (shared[0][0], shared[0][-1] + 1), there, similarity
-            elif gap:
-                for half in ((parts[side][0], cut), (cut, parts[side][1])):
-                    pending.append([half if number == side else part for number, part in enumerate(parts)])
-
-    def _around(self, positions: np.ndarray, length: int) -> Range:
-        """The range from the first position to the last, widened to the least width."""
-        end = min(max(positions[-1] + 1, positions[0] + self._width), length)
-        return min(positions[0], end - self._width), end
+    def _offsets(self, words: Tokens, bounds: np.ndarray, shingle_ranges: np.ndarray) -> np.ndarray:
+        rows = np.searchsorted(bounds, shingle_ranges[..., 0], "right") - 1
+        to_word = (words.bounds - bounds)[rows]
+        first, last = shingle_ranges[..., 0] + to_word, shingle_ranges[..., 1] + to_word + self.shingle_words - 2
+        return words.source.code_points(rows, np.stack([words.starts[first], words.ends[last]])).swapaxes(0, 1)
 
 
 class _EqualPassages(PassageFinder):
     """Candidates that equal their source, so that the first holder of a signature can stand for all the others."""
 
+    # These signatures are many and cheap, so making them again costs less than sending them back.
+    recalls = False
+
     def _signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> Signatures:
         return full_signatures(shingles, bounds, self._width)
 
@@ -225,7 +207,7 @@ class _RareShingles(PassageFinder):
     ``byte_to``. They count as explained if a repeat covers ``offset`` to ``end``: all but the words that may differ.
     """
 
-    fields = 1
+    fields, recalls = 1, False
     columns = "doc_id long, shingle long, holders long, offset long, end long, byte_from long, byte_to long"
 
     @property
@@ -265,7 +247,7 @@ class _RareShingles(PassageFinder):
             rarest = np.argpartition(sliding_window_view(ranks, self._width)[some], self._slack)[:, : self._slack + 1]
             at, start = (rarest + some[:, None]).ravel(), np.repeat(some, self._slack + 1)
             order = np.flatnonzero(holders[at] > 1)
-            order = order[np.argsort(shingles[at[order]], kind="stable")]
+            order = order[sorting_order(shingles[at[order]])]
             at, start = at[order], start[order]
             apart = np.diff(start, prepend=0) >= self._width
             runs = np.flatnonzero(changes(shingles[at]) | apart)
@@ -323,14 +305,3 @@ def _with_sources(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         "length(string(substring(whole, 1, int(source_from)))) AS source_offset",
         "make_valid_utf8(string(substring(whole, int(source_from + 1), int(source_to - source_from)))) AS source",
     )
-
-
-def _rows_of(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    return [values[start:end] for start, end in pairwise(bounds)]
-
-
-def _widest_gap(positions: np.ndarray) -> tuple[int, int]:
-    """The most positions missing in a row, and the position after them. Of equal gaps the middle one is taken."""
-    gaps = np.diff(positions, prepend=positions[0] - 1) - 1
-    widest = np.flatnonzero(gaps == gaps.max())
-    return gaps.max(), positions[widest[len(widest) // 2]]
